@@ -1,0 +1,91 @@
+"""Training rows as cached blocks of NumPy arrays, for models that pass over them many times.
+
+Spark encodes, shuffles and packs the rows once. A pass then maps the blocks to small sums and adds
+those up in a tree. This is the one place that uses an RDD: a pass has nothing for the optimizer
+to plan, and skipping the planner halves its fixed cost. A lost block is rebuilt from its lineage.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+BLOCK_ROWS = 131_072
+BLOCKS_PER_TASK = 32
+REDUCE_FAN_IN = 32
+
+BuildBlock = Callable[[pa.Table], Any]
+
+
+def matrix(lists: pa.Array | pa.ChunkedArray, null: float | int = np.nan) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row per table row."""
+    values = pc.list_flatten(lists).fill_null(null)
+    return values.to_numpy().reshape(len(lists), len(values) // max(1, len(lists)))
+
+
+def by_label(weights: Mapping[int, float]) -> np.ndarray:
+    """Class weights as an array that a label indexes."""
+    return np.array([weights.get(0, 0.0), weights.get(1, 0.0)])
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Arrow batches joined into tables of about ``BLOCK_ROWS`` rows."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
+def blocks_in_place(rows: DataFrame, build: BuildBlock) -> RDD:
+    """Pack the rows where they are, without a shuffle."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_blocks(batches):
+            yield pa.record_batch({"block": [pickle.dumps(build(table))]})
+
+    return _unpacked(rows.mapInArrow(pack, "block binary"))
+
+
+def random_blocks(rows: DataFrame, draw: str, n_blocks: int, build: BuildBlock) -> RDD:
+    """Deal the rows into ``n_blocks`` random samples, numbered in the column ``block_no``.
+
+    A block's rows and their order follow from ``draw`` alone, never from the cluster.
+    """
+
+    def pack(table: pa.Table) -> pa.Table:
+        return pa.table({"block": [pickle.dumps(build(table.sort_by("draw")))]})
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_blocks, cores), math.ceil(n_blocks / BLOCKS_PER_TASK))
+    dealt = rows.selectExpr("*", f"{draw} AS draw", f"int(pmod({draw}, {n_blocks})) AS block_no")
+    grouped = dealt.repartitionById(n_tasks, "block_no").groupBy("block_no")
+    return _unpacked(grouped.applyInArrow(pack, "block binary"))
+
+
+def cached(blocks: RDD) -> RDD:
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def total(blocks: RDD, measure: Callable[[Any], tuple]) -> tuple:
+    """The sum over all blocks of ``measure``, part by part."""
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN)))
+    return blocks.map(measure).treeReduce(
+        lambda left, right: tuple(a + b for a, b in zip(left, right, strict=True)), depth
+    )
+
+
+def _unpacked(packed: DataFrame) -> RDD:
+    return cached(packed.rdd.map(lambda row: pickle.loads(row[0])))

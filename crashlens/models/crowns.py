@@ -1,0 +1,149 @@
+"""The lower part of a forest tree, grown inside one task from the rows of one cell."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# A row goes to ``left``, or to the node after it if its bin exceeds the threshold. A leaf points
+# to itself. ``value`` is the node's class-balanced share of serious rows.
+NODE = np.dtype([("left", "<i4"), ("value", "<f4"), ("feature", "<u2"), ("threshold", "u1")])
+NO_SPLIT = 255
+
+# A row's sort key holds, from the top: its node and candidate, its bin, its label and its count.
+_BIN_BITS, _COUNT_BITS = 8, 4
+_TAG_BITS = _COUNT_BITS + 1
+
+
+def new_leaves(first: int, class_weights: np.ndarray) -> np.ndarray:
+    """Leaves numbered from ``first``, given the weight of both classes in each."""
+    leaves = np.zeros(len(class_weights), NODE)
+    leaves["left"] = np.arange(first, first + len(leaves))
+    leaves["threshold"] = NO_SPLIT
+    leaves["value"] = class_weights[:, 1] / class_weights.sum(axis=1)
+    return leaves
+
+
+def descend(nodes: np.ndarray, bins: np.ndarray, root: int = 0) -> np.ndarray:
+    """The leaf that each row of ``bins`` (rows by features) ends in."""
+    left, feature = nodes["left"].astype(np.intp), nodes["feature"].astype(np.intp)
+    threshold, cells = nodes["threshold"].copy(), bins.ravel()
+    node, row_start = np.full(len(bins), root), np.arange(len(bins)) * bins.shape[1]
+    while True:
+        below = left[node] + (cells[row_start + feature[node]] > threshold[node])
+        if np.array_equal(below, node):
+            return node
+        node = below
+
+
+def draw_candidates(
+    generator: np.random.Generator, n_nodes: int, n_features: int, n_candidates: int
+) -> np.ndarray:
+    """For each node, the different features that it may split on."""
+    order = generator.random((n_nodes, n_features), np.float32).argsort(axis=1)
+    return np.ascontiguousarray(order[:, :n_candidates])
+
+
+def grow_crown(
+    bins: np.ndarray,
+    label: np.ndarray,
+    times: np.ndarray,
+    class_weight: np.ndarray,
+    depth: int,
+    n_candidates: int,
+    min_leaf_rows: int,
+    generator: np.random.Generator,
+) -> np.ndarray:
+    """A Gini tree of at most ``depth`` levels on rows that were drawn ``times`` times (1 to 15).
+
+    All nodes of a level are split together, so the work is a few array operations per level.
+    """
+    cells, n_features = bins.ravel(), bins.shape[1]
+    row_start, node = np.arange(len(bins)) * n_features, np.zeros(len(bins), np.intp)
+    tag = label << _COUNT_BITS | times
+    weights = (np.bincount(label, times, 2) * class_weight)[None]
+    sizes, levels = np.array([len(bins)]), [new_leaves(0, weights)]
+
+    for _ in range(depth):
+        is_open = (weights[:, 0] * weights[:, 1] > 0) & (sizes >= 2 * min_leaf_rows)
+        open_nodes, active = np.flatnonzero(is_open), np.flatnonzero(np.append(is_open, False)[node])
+        if not len(open_nodes):
+            break
+        row_start, tag, node = row_start[active], tag[active], (is_open.cumsum() - 1)[node[active]]
+        candidates = draw_candidates(generator, len(open_nodes), n_features, n_candidates)
+        keys = _sorted_keys(cells, row_start, tag, node, candidates)
+        split, candidate, threshold, draws, sizes = _best_splits(
+            keys, sizes[open_nodes], n_candidates, class_weight, min_leaf_rows
+        )
+
+        weights = draws * class_weight
+        parents, children = levels[-1], new_leaves(sum(map(len, levels)), weights)
+        parents["left"][open_nodes[split]] = children["left"][::2]
+        parents["feature"][open_nodes[split]] = candidates[split, candidate]
+        parents["threshold"][open_nodes[split]] = threshold
+        levels.append(children)
+
+        # Rows of a node that found no split go to a spare number past the children, and drop out.
+        first_child = np.full(len(open_nodes), len(children))
+        first_child[split] = np.arange(0, len(children), 2)
+        feature = parents["feature"][open_nodes].astype(np.intp)
+        goes_right = cells[row_start + feature[node]] > parents["threshold"][open_nodes][node]
+        node = first_child[node] + goes_right
+    return np.concatenate(levels)
+
+
+def _sorted_keys(
+    cells: np.ndarray,
+    row_start: np.ndarray,
+    tag: np.ndarray,
+    node: np.ndarray,
+    candidates: np.ndarray,
+) -> np.ndarray:
+    """One key per row and candidate feature. Sorted, they line up each candidate's rows by bin."""
+    shift = _BIN_BITS + _TAG_BITS
+    key_type = np.int32 if candidates.size < 2 ** (31 - shift) else np.int64
+    keys = np.empty((candidates.shape[1], len(node)), key_type)
+    base = (node.astype(key_type) * len(keys)) << shift | tag
+    for place, features in enumerate(candidates.T):
+        np.left_shift(cells[row_start + features[node]], _TAG_BITS, out=keys[place], dtype=key_type)
+        keys[place] += base + (place << shift)
+    keys = keys.ravel()
+    keys.sort()
+    return keys
+
+
+def _best_splits(
+    keys: np.ndarray,
+    sizes: np.ndarray,
+    n_candidates: int,
+    class_weight: np.ndarray,
+    min_leaf_rows: int,
+) -> tuple[np.ndarray, ...]:
+    """The nodes that can split, their candidate and threshold, and their children's contents."""
+    # Both classes' draws are summed at once, in the two halves of one integer.
+    counts = np.arange(2**_COUNT_BITS)
+    running = np.zeros(len(keys) + 1, np.int64)
+    np.cumsum(np.append(counts, counts << 32).take(keys & (2**_TAG_BITS - 1)), out=running[1:])
+    bounds = np.append(0, np.repeat(sizes, n_candidates).cumsum())
+
+    binned = keys >> _TAG_BITS
+    cut = np.flatnonzero(binned[1:] != binned[:-1]) + 1
+    run = (binned[cut] >> _BIN_BITS).astype(np.intp)
+    start, stop = bounds[run], bounds[run + 1]
+    allowed = np.flatnonzero(np.minimum(cut - start, stop - cut) >= min_leaf_rows)
+    cut, run, start, stop = cut[allowed], run[allowed], start[allowed], stop[allowed]
+
+    sides = np.stack([running[cut] - running[start], running[stop] - running[cut]])
+    light, serious = (sides & 0xFFFFFFFF) * class_weight[0], (sides >> 32) * class_weight[1]
+    impurity = (light * serious / (light + serious)).sum(axis=0)
+
+    node, lowest = run // n_candidates, np.full(len(sizes), np.inf)
+    np.minimum.at(lowest, node, impurity)
+    ties = np.flatnonzero(impurity == lowest[node])
+    best = ties[np.diff(node[ties], prepend=-1) > 0]
+
+    cut, bin_mask = cut[best], 2**_BIN_BITS - 1
+    threshold = ((binned[cut - 1] & bin_mask) + (binned[cut] & bin_mask)) // 2
+    children = sides[:, best].T.ravel()
+    draws = np.column_stack([children & 0xFFFFFFFF, children >> 32])
+    child_sizes = np.column_stack([cut - start[best], stop[best] - cut]).ravel()
+    return node[best], run[best] % n_candidates, threshold, draws, child_sizes
