@@ -1,0 +1,18 @@
+"""The two inputs that most modelling queries start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crashlens.operators.preparation import labelled, with_label
+from crashlens.sources.tables import table
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past accidents that have a severity, with their ``label``."""
+    return labelled(table(spark, data_dir, "accidents"))
+
+
+def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest extract, with a ``label`` where the severity is already known."""
+    return with_label(table(spark, data_dir, "new_accidents"))
