@@ -15,6 +15,8 @@ from crashlens.functions.cleaning import finite
 from crashlens.functions.literals import constant, literal, quoted
 
 HISTOGRAM_BUCKETS = 4096
+N_QUANTILE_BINS = 255
+SKETCH_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,16 @@ def fit_numerics(rows: DataFrame, columns: Sequence[str]) -> dict[str, NumericSt
     return statistics
 
 
+def fit_quantiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """Values that cut each column's finite values into about equally filled bins."""
+    if not columns:
+        return {}
+    levels = constant([n / N_QUANTILE_BINS for n in range(1, N_QUANTILE_BINS)], "array<double>")
+    sketches = (f"approx_percentile({finite(c)}, {levels}, {SKETCH_ACCURACY}) {c}" for c in columns)
+    found = rows.selectExpr(*sketches).first().asDict()
+    return {name: np.unique(quantiles) for name, quantiles in found.items() if quantiles}
+
+
 def transform_numerics(
     rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, NumericStats], scale: bool
 ) -> DataFrame:

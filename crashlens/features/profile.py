@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from crashlens.accidents import ALL_FEATURES, FeatureSet
-from crashlens.features.numeric import NumericStats, fit_numerics
+from crashlens.features.numeric import NumericStats, fit_numerics, fit_quantiles
 from crashlens.features.vocabulary import (
     MIN_FREQUENT_ROWS,
     PRIOR_RATE,
@@ -32,16 +33,23 @@ class TrainingProfile:
     vocabulary: Vocabulary
     numerics: dict[str, NumericStats]
     class_sizes: dict[int, int]
+    quantiles: dict[str, np.ndarray] | None = None
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: FeatureSet = ALL_FEATURES, min_rows: int = MIN_FREQUENT_ROWS
+        cls,
+        rows: DataFrame,
+        features: FeatureSet = ALL_FEATURES,
+        min_rows: int = MIN_FREQUENT_ROWS,
+        with_quantiles: bool = False,
     ) -> TrainingProfile:
+        """``with_quantiles`` also sketches the numerics' distributions, which trees need."""
         present = features.among(rows.columns)
         fits = [
             lambda: Vocabulary.fit(rows, present.categorical, min_rows),
             lambda: fit_numerics(rows, present.numeric),
             lambda: class_sizes(rows),
+            lambda: fit_quantiles(rows, present.numeric) if with_quantiles else None,
         ]
         return cls(*concurrently(rows.sparkSession, fits))
 
@@ -60,6 +68,7 @@ class TrainingProfile:
             self.vocabulary.restricted_to(kept.categorical),
             {name: self.numerics[name] for name in kept.numeric},
             self.class_sizes,
+            self.quantiles and {name: self.quantiles[name] for name in kept.numeric},
         )
 
     def linear_design(self, rows: DataFrame) -> DataFrame:

@@ -2,89 +2,104 @@
 
 The rows are put in a seeded random order, and each sees only the labels before it (Prokhorenkova
 et al., NeurIPS 2018).
+
+A window per column would shuffle the table once for each, and put half of it in one task for a
+two-valued code. Instead the order is cut into equal *stretches*, which no code can skew. Spark
+counts what each code has seen before each stretch, and a task continues those counts through its
+stretch for all columns at once.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from crashlens.accidents import ROW_KEY
 from crashlens.features.vocabulary import PRIOR_RATE
 from crashlens.functions.cleaning import category
 from crashlens.functions.hashing import DEFAULT_SEED, row_draw
+from crashlens.operators.blocks import block_count, block_of, by_block, prepare_worker
 from crashlens.operators.categories import are_integers, count_codes
 
-ROWS_PER_STRETCH = 500_000
-
+# With up to this many stretches, any task can combine its counts for all of them in memory.
+MAX_UNSORTED_STRETCHES = 64
 
-def ordered_target_rates(
-    rows: DataFrame,
-    columns: Sequence[str],
-    n_rows: int,
-    seed: int = DEFAULT_SEED,
-    key: str = ROW_KEY,
-    rows_per_stretch: int = ROWS_PER_STRETCH,
-) -> DataFrame:
-    """Add ``order_key`` and replace each code by its smoothed serious rate among earlier rows.
 
-    A window per column would shuffle the table once for each, and put half of it in one task
-    for a two-valued code. Instead the order is cut into equal stretches, which no code can skew.
-    Spark counts what each code has seen before each stretch, and a task continues those counts
-    through its stretch for all columns at once. ``n_rows`` only sizes the stretches.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    bits = math.ceil(math.log2(max(2, min(cores, n_rows // 1024), n_rows / rows_per_stretch)))
-    as_text = () if are_integers(rows, columns) else columns
-    ordered = rows.selectExpr(
-        *(f"{category(name)} AS {name}" if name in as_text else name for name in rows.columns),
-        f"{row_draw(key, seed, 'target order')} AS order_key",
-    )
-    stretch = f"int(shiftright(order_key, {64 - bits})) AS stretch"
+@dataclass(frozen=True)
+class OrderedRates:
+    columns: Sequence[str]
+    seed: int = DEFAULT_SEED
+    key: str = ROW_KEY
 
-    def stretches() -> DataFrame:
-        return ordered.selectExpr("*", stretch).repartitionById(2**bits, "stretch")
+    def transform(self, rows: DataFrame, n_stretches: int | None = None) -> DataFrame:
+        """Add ``order_key``, and replace each code by its smoothed rate among earlier rows."""
+        types = {**dict(rows.dtypes), **dict.fromkeys(self.columns, "double"), "order_key": "bigint"}
+        return self.map_stretches(
+            rows,
+            n_stretches or block_count(rows.count()),
+            lambda stretch: stretch.drop_columns("block_no"),
+            ", ".join(f"{name} {sql_type}" for name, sql_type in types.items()),
+        )
 
-    earlier = "OVER (PARTITION BY feature, code ORDER BY stretch ROWS UNBOUNDED PRECEDING)"
-    carried = count_codes(
-        stretches(), columns, "count_if(label = 1) AS n_serious", by=["stretch"]
-    ).selectExpr(
-        "stretch",
-        "feature",
-        "code",
-        f"sum(n_rows) {earlier} - n_rows AS n_rows",
-        f"sum(n_serious) {earlier} - n_serious AS n_serious",
-    )
+    def map_stretches(
+        self, rows: DataFrame, n_stretches: int, finish: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``finish`` makes of each encoded stretch, numbered in its column ``block_no``."""
+        as_text = () if are_integers(rows, self.columns) else self.columns
+        order_key = row_draw(self.key, self.seed, "target order")
+        ordered = rows.selectExpr(
+            *(f"{category(name)} AS {name}" if name in as_text else name for name in rows.columns),
+            f"{order_key} AS order_key",
+            f"{block_of(order_key, n_stretches)} AS block_no",
+        )
+        stretches = by_block(ordered, n_stretches)
+        counts = count_codes(
+            ordered if n_stretches <= MAX_UNSORTED_STRETCHES else stretches,
+            self.columns,
+            "count_if(label = 1) AS n_serious",
+            by=["block_no"],
+        )
+        so_far = "OVER (PARTITION BY feature, code ORDER BY block_no ROWS UNBOUNDED PRECEDING)"
+        carried = counts.selectExpr(
+            "block_no AS block_no",
+            "feature",
+            "code",
+            f"sum(n_rows) {so_far} - n_rows AS n_rows",
+            f"sum(n_serious) {so_far} - n_serious AS n_serious",
+        )
+        return (
+            stretches.groupBy("block_no")
+            .cogroup(by_block(carried, n_stretches).groupBy("block_no"))
+            .applyInArrow(lambda stretch, before: finish(self._encode(stretch, before)), schema)
+        )
 
-    def encode(part: pa.Table, before: pa.Table) -> pa.Table:
-        part = part.drop_columns("stretch").sort_by([("order_key", "ascending"), (key, "ascending")])
-        label = part["label"].to_numpy()
-        for name in columns:
+    def _encode(self, stretch: pa.Table, before: pa.Table) -> pa.Table:
+        prepare_worker()
+        stretch = stretch.sort_by([("order_key", "ascending"), (self.key, "ascending")])
+        label = stretch["label"].to_numpy()
+        for name in self.columns:
             known = before.filter(pc.equal(before["feature"], name))
-            code = pc.index_in(part[name], known["code"]).to_numpy()
-            same_code = pd.Series(label, dtype=np.int64).groupby(code, sort=False)
-            seen = known["n_rows"].to_numpy()[code] + same_code.cumcount().to_numpy()
-            serious = known["n_serious"].to_numpy()[code] + same_code.cumsum().to_numpy() - label
+            code = pc.index_in(stretch[name], known["code"]).to_numpy()
+            by_code = np.argsort(code.astype(np.min_scalar_type(known.num_rows)), kind="stable")
+            seen, serious = (
+                _earlier_sums(amount, code, by_code, known[carried].to_numpy())
+                for amount, carried in ((np.ones_like(label), "n_rows"), (label, "n_serious"))
+            )
             rates = pa.array((serious + PRIOR_RATE) / (seen + 1))
-            part = part.set_column(part.schema.get_field_index(name), name, rates)
-        return part
+            stretch = stretch.set_column(stretch.schema.get_field_index(name), name, rates)
+        return stretch
+
 
-    schema = StructType(
-        [
-            StructField(field.name, DoubleType() if field.name in columns else field.dataType)
-            for field in ordered.schema
-        ]
-    )
-    return (
-        stretches()
-        .groupBy("stretch")
-        .cogroup(carried.repartitionById(2**bits, "stretch").groupBy("stretch"))
-        .applyInArrow(encode, schema)
-    )
+def _earlier_sums(
+    amount: np.ndarray, code: np.ndarray, by_code: np.ndarray, carried: np.ndarray
+) -> np.ndarray:
+    """For each row, what its code carried in plus the amounts of earlier rows with that code."""
+    earlier = np.empty(len(amount))
+    earlier[by_code] = amount[by_code].cumsum()
+    per_code = np.bincount(code, amount, len(carried))
+    return earlier - amount + (carried + per_code - per_code.cumsum())[code]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from crashlens.functions.literals import constant, literal
@@ -45,7 +46,7 @@ class Vocabulary:
             counts.selectExpr("*", f"n_rows < {min_rows} AS is_rare"),
             ["feature"],
             ["category"],
-            {"seen": "1", "frequent": "int(NOT is_rare)"},
+            {"seen": "1", "frequent": "int(NOT is_rare)", "covered": "n_rows"},
         )
         table = settle(
             ranked.selectExpr(
@@ -53,6 +54,8 @@ class Vocabulary:
                 "is_rare",
                 "int(seen - 1) AS position",
                 "int(if(is_rare, frequent_total, frequent - 1)) AS slot",
+                "(covered - n_rows) / covered_total AS share_before",
+                "covered / covered_total AS share_through",
                 "seen_total AS n_categories",
                 "least(frequent_total + 1, seen_total) AS n_slots",
             )
@@ -88,6 +91,20 @@ class Vocabulary:
         starts = dict(zip(self.columns, accumulate(self.n_slots.values(), initial=0), strict=False))
         return f"{constant(starts, 'map<string, int>')}[feature] + slot"
 
+    def position_quantiles(self, n_bins: int) -> dict[str, np.ndarray]:
+        """Per column, the last position of each of at most ``n_bins`` runs, except the final run.
+
+        A column with that few categories has a run for each; otherwise runs are equally filled.
+        """
+        sizes = constant(self.n_categories, "map<string, bigint>")
+        ends_run = f"floor(share_before * {n_bins}) < floor(share_through * {n_bins})"
+        ends = self.table.where(f"share_through < 1 AND ({sizes}[feature] <= {n_bins} OR {ends_run})")
+        found = ends.selectExpr("feature", "position").collect()
+        return {
+            name: np.sort([float(position) for feature, position in found if feature == name])
+            for name in self.columns
+        }
+
     def lookup(self, value: str) -> CategoryLookup:
         return CategoryLookup(self.table.selectExpr("feature", "category", f"{value} AS value"))
 
@@ -107,6 +124,6 @@ class Vocabulary:
         """Replace each code by its smoothed serious rate over all training rows.
 
         This is for scoring. On the training rows themselves it would leak each row's own label;
-        those take ``ordered_target_rates``.
+        those take ``OrderedRates``.
         """
         return self.lookup(SERIOUS_RATE).replace(rows, self.columns, literal(PRIOR_RATE))

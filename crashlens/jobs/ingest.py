@@ -11,7 +11,7 @@ from crashlens import storage
 from crashlens.accidents import RECORD_TYPES, ROW_KEY, SEVERITY
 from crashlens.operators.cells import typed_columns
 from crashlens.operators.joins import lookup_join
-from crashlens.operators.partitioning import materialize, spread
+from crashlens.operators.partitioning import materialize
 from crashlens.operators.updates import merge_updates
 from crashlens.session import concurrently
 from crashlens.sources import csv_files, csv_lines
@@ -142,7 +142,7 @@ def apply_updates(accidents: DataFrame, updates: DataFrame, output_dir: str) ->
     """
     spark = accidents.sparkSession
     merged = VersionedTable(spark, f"{output_dir}/accidents")
-    current = merged.read() if merged.exists() else spread(accidents, ROW_KEY)
+    current = merged.read() if merged.exists() else accidents
     nameless = updates.where("accident_id IS NULL").dropDuplicates(["update_id"])
     concurrently(
         spark,

@@ -22,8 +22,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import storage
-from crashlens.accidents import ALL_FEATURES, ROW_KEY, SEVERITY, FeatureSet
-from crashlens.features.profile import TrainingProfile
+from crashlens.accidents import ALL_FEATURES, ROW_KEY, SEVERITY
 from crashlens.functions.hashing import DEFAULT_SEED
 from crashlens.functions.literals import literal
 from crashlens.jobs.experiments import (
@@ -34,7 +33,7 @@ from crashlens.jobs.experiments import (
     results_table,
 )
 from crashlens.jobs.manifest import MODELS_FOLDER, manifests, publish_manifests
-from crashlens.models.base import Classifier, scores
+from crashlens.models.base import Classifier, scores, shared_profile
 from crashlens.models.catalogue import study_models
 from crashlens.models.linear import LinearClassifier
 from crashlens.operators import comparisons, confusion
@@ -145,10 +144,10 @@ class TrainingRun:
         """
         results = {name: self._finished_result(name) for name in models}
         pending = {name: models[name] for name, result in results.items() if result is None}
-        needs = [model.features for model in pending.values() if isinstance(model, Classifier)]
+        sharing = [model for model in pending.values() if isinstance(model, Classifier)]
 
         started = time.perf_counter()
-        profile = TrainingProfile.fit(self.holdout.train, FeatureSet.union(needs)) if needs else None
+        profile = shared_profile(sharing, self.holdout.train) if sharing else None
         profile_seconds = time.perf_counter() - started
 
         for name, estimator in pending.items():

@@ -7,7 +7,9 @@ model carries its preprocessing, and adds ``prediction`` together with a ``proba
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,13 +30,26 @@ class Classifier(Stage):
     key: str = ROW_KEY
     profile: TrainingProfile | None = field(default=None, repr=False)
 
+    needs_quantiles: ClassVar[bool] = False
+
     def profile_of(self, rows: DataFrame) -> TrainingProfile:
-        profile = self.profile or TrainingProfile.fit(rows, self.features)
+        profile = self.profile
+        if profile is None or (self.needs_quantiles and profile.quantiles is None):
+            profile = shared_profile([self], rows)
         if not profile.n_rows:
             raise ValueError("There are no labelled rows to train on")
         return profile.restricted_to(self.features)
 
 
+def shared_profile(classifiers: Collection[Classifier], rows: DataFrame) -> TrainingProfile:
+    """One profile of ``rows`` that holds what any of the classifiers needs."""
+    return TrainingProfile.fit(
+        rows,
+        FeatureSet.union([classifier.features for classifier in classifiers]),
+        with_quantiles=any(classifier.needs_quantiles for classifier in classifiers),
+    )
+
+
 @dataclass(eq=False)
 class MajorityClassifier(Stage):
     """Always predicts the commonest training class; light on a tie."""

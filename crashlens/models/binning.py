@@ -2,44 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from crashlens.features.numeric import N_QUANTILE_BINS
 from crashlens.features.profile import TrainingProfile
-from crashlens.functions.literals import constant
-from crashlens.models.blocks import matrix
+from crashlens.operators.blocks import matrix, prepare_worker
 
-MAX_BINS = 255
-SKETCH_ACCURACY = 2_000
+# Serious rates lie between 0 and 1, and are cut into this many equal bins.
+RATE_BINS = 32
 
 # For each feature, the ascending upper ends of all its bins but the last.
 Edges = tuple[np.ndarray, ...]
 
 
-def quantile_edges(rows: DataFrame, values: Sequence[str]) -> list[np.ndarray]:
-    """Edges that give each SQL expression in ``values`` about equally filled bins."""
-    if not values:
-        return []
-    levels = constant([step / MAX_BINS for step in range(1, MAX_BINS)], "array<double>")
-    sketches = (f"approx_percentile({value}, {levels}, {SKETCH_ACCURACY})" for value in values)
-    return [np.unique(quantiles) for quantiles in rows.selectExpr(*sketches).first()]
+def tree_design_edges(profile: TrainingProfile) -> Edges:
+    """Edges for ``tree_design``: a bin per category where that fits, else equally filled bins."""
+    by_code = profile.vocabulary.position_quantiles(N_QUANTILE_BINS)
+    return (*by_code.values(), *profile.quantiles.values())
 
 
-def tree_design_edges(design: DataFrame, profile: TrainingProfile) -> Edges:
-    """Edges for ``TrainingProfile.tree_design``: a bin per category where that fits."""
-    sizes = [*profile.vocabulary.n_categories.values(), *[np.inf] * len(profile.numerics)]
-    crowded = [f"features[{place}]" for place, size in enumerate(sizes) if size > MAX_BINS]
-    by_quantile = iter(quantile_edges(design, crowded))
-    return tuple(next(by_quantile) if size > MAX_BINS else np.arange(size - 1.0) for size in sizes)
+def rate_design_edges(profile: TrainingProfile) -> Edges:
+    """Edges for ``rate_design``. A missing number gets the lowest bin to itself."""
+    return (
+        *[np.arange(1, RATE_BINS) / RATE_BINS] * len(profile.vocabulary.columns),
+        *(np.append(-np.inf, quantiles) for quantiles in profile.quantiles.values()),
+    )
 
 
-def to_bins(features: pa.Array | pa.ChunkedArray, edges: Edges) -> np.ndarray:
-    """The bins of a ``features`` column, one matrix row per feature. Null ranks lowest."""
-    columns = matrix(features, null=-np.inf).T
+def to_bins(features: pa.Array | pa.ChunkedArray | pa.Table, edges: Edges) -> np.ndarray:
+    """The bins of an array column, or of a table's columns: one matrix row per feature."""
+    prepare_worker()
+    if isinstance(features, pa.Table):
+        columns = [column.fill_null(-np.inf).to_numpy() for column in features.columns]
+    else:
+        columns = matrix(features, null=-np.inf).T
     bins = np.empty((len(edges), len(features)), np.uint8)
     for place, column in enumerate(columns):
         bins[place] = np.searchsorted(edges[place], column)
     return bins
+
+
+def binned(edges: Edges) -> Column:
+    """The column ``features`` as ``bins``: a byte string, an eighth of the size to shuffle."""
+
+    @F.arrow_udf("binary")
+    def pack(features: pa.Array) -> pa.Array:
+        packed = pa.py_buffer(to_bins(features, edges).T.tobytes())
+        fixed = pa.Array.from_buffers(pa.binary(len(edges)), len(features), [None, packed])
+        return fixed.cast(pa.binary())
+
+    return pack("features").alias("bins")
+
+
+def bin_matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A ``bins`` column as a matrix with one row per table row."""
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    width = len(packed[0].as_py())
+    fixed = packed.cast(pa.binary(width))
+    cells = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
+    return cells.reshape(len(fixed), width)

@@ -10,24 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.features.profile import TrainingProfile
-from crashlens.features.target_rates import ordered_target_rates
+from crashlens.features.target_rates import OrderedRates
 from crashlens.functions.cleaning import finite
 from crashlens.functions.hashing import DEFAULT_SEED, row_draw
 from crashlens.models.base import Classifier, from_margin
-from crashlens.models.binning import quantile_edges, tree_design_edges
-from crashlens.models.blocks import by_label
-from crashlens.models.boosting_passes import TREES_PER_PASS, Booster, Ensemble
+from crashlens.models.binning import (
+    bin_matrix,
+    binned,
+    rate_design_edges,
+    to_bins,
+    tree_design_edges,
+)
+from crashlens.models.boosting_passes import TREES_PER_PASS, Booster, Ensemble, pack_block
+from crashlens.models.passes import PACKED_SCHEMA, by_label
 from crashlens.models.tree_shapes import BestFirstTrees, SymmetricTrees
+from crashlens.operators.blocks import block_count, block_of, by_block
 from crashlens.operators.partitioning import spread
 from crashlens.operators.preparation import balanced_weights, max_scaled_weights
-from crashlens.operators.split import stratified_holdout
+from crashlens.operators.split import Holdout, stratified_holdout
 from crashlens.persistence import StoredModel
 from crashlens.session import concurrently
 from crashlens.sources.tables import local_table
 
-# Serious rates lie between 0 and 1, and are cut into this many equal bins.
-RATE_BINS = 32
-
 
 @dataclass(eq=False)
 class BoostedTreesClassifier(Classifier):
@@ -44,16 +48,27 @@ class BoostedTreesClassifier(Classifier):
     seed: int = DEFAULT_SEED
     trees_per_pass: int = TREES_PER_PASS
 
-    def _fit(self, rows: DataFrame) -> BoostedModel:
-        def encode():
-            profile = self.profile_of(rows)
-            design = profile.tree_design(spread(rows, self.key))
-            return profile, design, tree_design_edges(design, profile)
+    needs_quantiles = True
 
-        def split():
+    def _fit(self, rows: DataFrame) -> BoostedModel:
+        def split() -> Holdout:
             return stratified_holdout(rows, self.validation_share, self.seed, self.key, "validation")
 
-        (profile, design, edges), holdout = concurrently(rows.sparkSession, [encode, split])
+        def pack(block: pa.Table) -> pa.Table:
+            block = block.sort_by("draw")
+            return pack_block(block, bin_matrix(block["bins"]).T, block["validates"].to_numpy())
+
+        profile, holdout = concurrently(rows.sparkSession, [lambda: self.profile_of(rows), split])
+        edges, n_blocks = tree_design_edges(profile), block_count(profile.n_rows)
+        draw = row_draw(self.key, self.seed, "blocks")
+        dealt = profile.tree_design(rows).select(
+            "label",
+            binned(edges),
+            F.expr(f"NOT {holdout.in_train} AS validates"),
+            F.expr(f"{draw} AS draw"),
+            F.expr(f"{block_of(draw, n_blocks)} AS block_no"),
+        )
+        blocks = by_block(dealt, n_blocks).groupBy("block_no").applyInArrow(pack, PACKED_SCHEMA)
         booster = Booster(
             BestFirstTrees(self.max_depth, self.max_leaves, self.min_leaf_rows),
             self.max_trees,
@@ -63,13 +78,7 @@ class BoostedTreesClassifier(Classifier):
             patience=self.patience,
             trees_per_pass=self.trees_per_pass,
         )
-        ensemble, losses = booster.fit(
-            design.selectExpr(self.key, "label", "features", f"NOT {holdout.in_train} AS validates"),
-            profile.n_rows,
-            edges,
-            row_draw(self.key, self.seed, "blocks"),
-        )
-        return BoostedModel(profile, "ordinal", ensemble, losses)
+        return BoostedModel(profile, "ordinal", *booster.fit(blocks, n_blocks, edges))
 
 
 @dataclass(eq=False)
@@ -87,19 +96,24 @@ class CategoricalBoostingClassifier(Classifier):
     seed: int = DEFAULT_SEED
     trees_per_pass: int = TREES_PER_PASS
 
+    needs_quantiles = True
+
     def _fit(self, rows: DataFrame) -> BoostedModel:
         profile = self.profile_of(rows)
-        codes, numerics = profile.features.categorical, list(map(finite, profile.features.numeric))
-        edges = (
-            *[np.arange(1, RATE_BINS) / RATE_BINS] * len(codes),
-            *(np.append(-np.inf, e) for e in quantile_edges(spread(rows, self.key), numerics)),
-        )
-        encoded = ordered_target_rates(
-            rows.selectExpr(self.key, "label", *profile.features.columns),
-            codes,
-            profile.n_rows,
-            self.seed,
-            self.key,
+        features, edges = profile.features, rate_design_edges(profile)
+        n_blocks = block_count(profile.n_rows)
+
+        def pack(block: pa.Table) -> pa.Table:
+            bins = to_bins(block.select(features.columns), edges)
+            return pack_block(block, bins, np.zeros(block.num_rows, bool))
+
+        # A stretch of the random order is a random sample, so it serves as a block as it is.
+        numerics = (f"{finite(name)} AS {name}" for name in features.numeric)
+        blocks = OrderedRates(features.categorical, self.seed, self.key).map_stretches(
+            rows.selectExpr(self.key, "label", *features.categorical, *numerics),
+            n_blocks,
+            pack,
+            PACKED_SCHEMA,
         )
         booster = Booster(
             SymmetricTrees(self.depth),
@@ -109,14 +123,7 @@ class CategoricalBoostingClassifier(Classifier):
             by_label(max_scaled_weights(profile.class_sizes)),
             trees_per_pass=self.trees_per_pass,
         )
-        features = f"array({', '.join([*codes, *numerics])}) AS features"
-        ensemble, losses = booster.fit(
-            encoded.selectExpr(self.key, "label", features, "false AS validates"),
-            profile.n_rows,
-            edges,
-            row_draw(self.key, self.seed, "blocks"),
-        )
-        return BoostedModel(profile, "rates", ensemble, losses)
+        return BoostedModel(profile, "rates", *booster.fit(blocks, n_blocks, edges))
 
 
 @dataclass(eq=False, repr=False)

@@ -14,27 +14,20 @@ ones replace these in the next pass. With ``trees_per_pass=1`` nothing is estima
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashlens import storage
 from crashlens.models.binning import Edges, to_bins
-from crashlens.models.blocks import BLOCK_ROWS, cached, random_blocks, total
-from crashlens.models.linear import log_loss
-from crashlens.models.tree_shapes import BestFirstTrees, SymmetricTrees, leaves_of
+from crashlens.models.passes import Block, cached, cached_blocks, packed, total
+from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
 
 TREES_PER_PASS = 24
 PASSES_PER_CHECKPOINT = 32
 
-# Modest tables are still dealt into several blocks, while each is large enough to shape a tree.
-MIN_BLOCKS, PREFERRED_BLOCKS, MIN_BLOCK_ROWS = 2, 8, 2_048
-
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -64,21 +57,13 @@ class Booster:
     tolerance: float = 1e-7
     trees_per_pass: int = TREES_PER_PASS
 
-    def fit(
-        self, rows: DataFrame, n_rows: int, edges: Edges, draw: str
-    ) -> tuple[Ensemble, np.ndarray]:
-        """Boost on rows with ``features``, ``label`` and the flag ``validates``.
+    def fit(self, blocks: DataFrame, n_blocks: int, edges: Edges) -> tuple[Ensemble, np.ndarray]:
+        """Boost on random blocks that :func:`pack_block` has made.
 
         Also returns the class-balanced mean loss of the fitted and the validation rows, before
         the first tree and after each.
         """
-        storage.checkpoint_root(rows.sparkSession)
-        n_blocks = max(
-            MIN_BLOCKS,
-            min(PREFERRED_BLOCKS, n_rows // MIN_BLOCK_ROWS),
-            math.ceil(n_rows / BLOCK_ROWS),
-        )
-        held = [random_blocks(rows, draw, n_blocks, partial(_pack, edges=edges))]
+        held = [cached_blocks(blocks)]
         steps, values, losses = [], [], []
         try:
             while True:
@@ -103,8 +88,8 @@ class Booster:
                 if len(steps) % (PASSES_PER_CHECKPOINT * self.trees_per_pass) == 0:
                     held[-1].checkpoint()
         finally:
-            for blocks in held:
-                blocks.unpersist()
+            for state in held:
+                state.unpersist()
 
     def stopping_point(self, validation_losses: list[float]) -> int | None:
         """How many trees to keep, or None while boosting should go on."""
@@ -115,14 +100,15 @@ class Booster:
                     return n_trees
         return self.n_trees if len(validation_losses) > self.n_trees else None
 
-    def _report_and_propose(self, block: SimpleNamespace, wanted: range, n_blocks: int) -> tuple:
+    def _report_and_propose(self, block: Block, wanted: range, n_blocks: int) -> tuple:
         part, proposals = block.fitted, []
-        margin = part.margin
+        own_turns = [tree_no for tree_no in wanted if tree_no % n_blocks == block.block_no]
+        margin, splits = part.margin, Histograms(part.bins) if own_turns else None
         # Between two turns of this block, every other block adds a tree as well.
         rate = 1 - (1 - self.rate) ** n_blocks
-        for tree_no in (n for n in wanted if n % n_blocks == block.block_no):
+        for tree_no in own_turns:
             gradient, hessian = self._derivatives(margin, part.label)
-            shape = self.shape.grow(part.bins, gradient, hessian, self.l2)
+            shape = self.shape.grow(splits, gradient + 1j * hessian, self.l2)
             proposals.append((tree_no, shape))
             leaf = leaves_of(part.bins, shape)
             sums = self._per_leaf(leaf, gradient, hessian)
@@ -130,7 +116,7 @@ class Booster:
         class_sizes = [np.bincount(p.label, minlength=2) for p in (block.fitted, block.validation)]
         return block.loss_sums, np.array(class_sizes), proposals
 
-    def _leaf_sums(self, block: SimpleNamespace, shapes: list[np.ndarray], n_blocks: int) -> tuple:
+    def _leaf_sums(self, block: Block, shapes: list[np.ndarray], n_blocks: int) -> tuple:
         part, all_sums = block.fitted, []
         margin = part.margin
         for shape in shapes:
@@ -152,41 +138,37 @@ class Booster:
         return -rate * gradient / (hessian + l2)
 
 
-def _pack(table: pa.Table, edges: Edges) -> SimpleNamespace:
-    bins, label = to_bins(table["features"], edges), table["label"].to_numpy().astype(np.uint8)
-    validates = table["validates"].to_numpy()
+def pack_block(rows: pa.Table, bins: np.ndarray, validates: np.ndarray) -> pa.Table:
+    """``rows``, with their ``label`` and ``block_no``, as a fitted and a validation part."""
+    label = rows["label"].to_numpy().astype(np.uint8)
     fitted, validation = (
-        SimpleNamespace(
-            bins=np.ascontiguousarray(bins[:, rows]), label=label[rows], margin=np.zeros(rows.sum())
-        )
-        for rows in (~validates, validates)
-    )
-    return SimpleNamespace(
-        block_no=table["block_no"][0].as_py(),
-        fitted=fitted,
-        validation=validation,
-        loss_sums=np.array([[_loss_by_class(fitted), _loss_by_class(validation)]]),
+        Block(bins=bins.compress(side, axis=1), label=label[side], margin=np.zeros(side.sum()))
+        for side in (~validates, validates)
     )
+    loss_sums = np.array([[_loss_by_class(fitted), _loss_by_class(validation)]])
+    block_no = rows["block_no"][0].as_py()
+    return packed(Block(block_no=block_no, fitted=fitted, validation=validation, loss_sums=loss_sums))
 
 
 def _add_trees(
-    block: SimpleNamespace, trees: list[tuple[np.ndarray, np.ndarray]]
-) -> SimpleNamespace:
+    block: Block, trees: list[tuple[np.ndarray, np.ndarray]]
+) -> Block:
     """The block with the trees added to its margins, and its losses after each of them."""
-    parts = [SimpleNamespace(**vars(part)) for part in (block.fitted, block.validation)]
+    parts = [Block(**vars(part)) for part in (block.fitted, block.validation)]
     loss_sums = []
     for steps, values in trees:
         for part in parts:
             part.margin = part.margin + values[leaves_of(part.bins, steps)]
         loss_sums.append([_loss_by_class(part) for part in parts])
-    return SimpleNamespace(
+    return Block(
         block_no=block.block_no, fitted=parts[0], validation=parts[1], loss_sums=np.array(loss_sums)
     )
 
 
-def _loss_by_class(part: SimpleNamespace) -> np.ndarray:
-    losses, _ = log_loss((2.0 * part.label - 1) * part.margin)
-    return np.bincount(part.label, losses, 2)
+def _loss_by_class(part: Block) -> np.ndarray:
+    as_light = np.log1p(np.exp(-np.abs(part.margin))) + np.maximum(part.margin, 0)
+    of_serious = (as_light * part.label).sum()
+    return np.array([as_light.sum() - of_serious, of_serious - (part.margin * part.label).sum()])
 
 
 def _balanced_means(loss_sums: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.accidents import ROW_KEY
 from crashlens.functions.hashing import DEFAULT_SEED, row_draw
+from crashlens.operators.blocks import in_blocks
 from crashlens.operators.partitioning import spread
 
 N_BAGS = 200
@@ -48,7 +49,7 @@ def bag_weights(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, n_bags, 3), np.int64)
-        for batch in batches:
+        for batch in in_blocks(batches):
             for label, of_label in enumerate(counts):
                 draws = batch["draw"].to_numpy()[batch["label"].to_numpy() == label]
                 for bag, of_bag in enumerate(of_label):

@@ -86,11 +86,21 @@ def grow_crown(
         first_child = np.full(len(open_nodes), len(children))
         first_child[split] = np.arange(0, len(children), 2)
         feature = parents["feature"][open_nodes].astype(np.intp)
-        goes_right = cells[row_start + feature[node]] > parents["threshold"][open_nodes][node]
-        node = first_child[node] + goes_right
+        goes_right = _bins_asked(cells, row_start, feature, node) > parents["threshold"][open_nodes].take(node)
+        node = first_child.take(node)
+        node += goes_right
     return np.concatenate(levels)
 
 
+def _bins_asked(
+    cells: np.ndarray, row_start: np.ndarray, feature: np.ndarray, node: np.ndarray
+) -> np.ndarray:
+    """Each row's bin in the feature that its node asks about."""
+    place = feature.take(node, mode="wrap")
+    place += row_start
+    return cells.take(place, mode="wrap")
+
+
 def _sorted_keys(
     cells: np.ndarray,
     row_start: np.ndarray,
@@ -104,8 +114,9 @@ def _sorted_keys(
     keys = np.empty((candidates.shape[1], len(node)), key_type)
     base = (node.astype(key_type) * len(keys)) << shift | tag
     for place, features in enumerate(candidates.T):
-        np.left_shift(cells[row_start + features[node]], _TAG_BITS, out=keys[place], dtype=key_type)
-        keys[place] += base + (place << shift)
+        np.left_shift(_bins_asked(cells, row_start, features, node), _TAG_BITS, out=keys[place], dtype=key_type)
+        keys[place] += base
+        base += 1 << shift
     keys = keys.ravel()
     keys.sort()
     return keys
@@ -119,20 +130,25 @@ def _best_splits(
     min_leaf_rows: int,
 ) -> tuple[np.ndarray, ...]:
     """The nodes that can split, their candidate and threshold, and their children's contents."""
+    # Most features have few bins, so equal keys come in long runs; only run ends are looked at.
+    n_below = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+    keys = keys.take(n_below[:-1]).astype(np.intp)
+
     # Both classes' draws are summed at once, in the two halves of one integer.
     counts = np.arange(2**_COUNT_BITS)
-    running = np.zeros(len(keys) + 1, np.int64)
-    np.cumsum(np.append(counts, counts << 32).take(keys & (2**_TAG_BITS - 1)), out=running[1:])
-    bounds = np.append(0, np.repeat(sizes, n_candidates).cumsum())
+    draws = np.append(counts, counts << 32).take(keys & (2**_TAG_BITS - 1)) * np.diff(n_below)
+    drawn_below = np.concatenate([[0], draws.cumsum()])
 
     binned = keys >> _TAG_BITS
     cut = np.flatnonzero(binned[1:] != binned[:-1]) + 1
-    run = (binned[cut] >> _BIN_BITS).astype(np.intp)
+    run = binned[cut] >> _BIN_BITS
+    bounds = np.concatenate([[0], cut[np.flatnonzero(np.diff(run, prepend=0) > 0)], [len(keys)]])
     start, stop = bounds[run], bounds[run + 1]
-    allowed = np.flatnonzero(np.minimum(cut - start, stop - cut) >= min_leaf_rows)
+    n_left, n_right = n_below[cut] - n_below[start], n_below[stop] - n_below[cut]
+    allowed = np.flatnonzero(np.minimum(n_left, n_right) >= min_leaf_rows)
     cut, run, start, stop = cut[allowed], run[allowed], start[allowed], stop[allowed]
 
-    sides = np.stack([running[cut] - running[start], running[stop] - running[cut]])
+    sides = np.stack([drawn_below[cut] - drawn_below[start], drawn_below[stop] - drawn_below[cut]])
     light, serious = (sides & 0xFFFFFFFF) * class_weight[0], (sides >> 32) * class_weight[1]
     impurity = (light * serious / (light + serious)).sum(axis=0)
 
@@ -145,5 +161,5 @@ def _best_splits(
     threshold = ((binned[cut - 1] & bin_mask) + (binned[cut] & bin_mask)) // 2
     children = sides[:, best].T.ravel()
     draws = np.column_stack([children & 0xFFFFFFFF, children >> 32])
-    child_sizes = np.column_stack([cut - start[best], stop[best] - cut]).ravel()
+    child_sizes = np.column_stack([n_left[allowed[best]], n_right[allowed[best]]]).ravel()
     return node[best], run[best] % n_candidates, threshold, draws, child_sizes

@@ -18,17 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crashlens.features.profile import TrainingProfile
 from crashlens.functions.hashing import DEFAULT_SEED
 from crashlens.functions.literals import literal
 from crashlens.models.base import Classifier
-from crashlens.models.binning import Edges, to_bins, tree_design_edges
-from crashlens.models.blocks import BLOCK_ROWS, by_label, in_blocks
+from crashlens.models.binning import Edges, bin_matrix, binned, to_bins, tree_design_edges
 from crashlens.models.bootstrap import N_BAGS, bag_weights, bootstrap_draw, times_drawn
 from crashlens.models.crowns import NODE, descend, draw_candidates, grow_crown, new_leaves
+from crashlens.models.passes import by_label
+from crashlens.operators.blocks import BLOCK_ROWS, in_blocks, prepare_worker
 from crashlens.operators.joins import salt_hot_keys
 from crashlens.operators.partitioning import materialize, small_table_bytes, spread
 from crashlens.operators.preparation import balanced_weights
@@ -56,13 +57,14 @@ class ForestClassifier(Classifier):
     n_trunks: int = 8
     cell_rows: int = BLOCK_ROWS
 
+    needs_quantiles = True
+
     def _fit(self, rows: DataFrame) -> ForestModel:
         def encode():
             profile = self.profile_of(rows)
-            design = profile.tree_design(spread(rows, self.key))
-            edges = tree_design_edges(design, profile)
+            design, edges = profile.tree_design(rows), tree_design_edges(profile)
             draw = F.expr(f"{bootstrap_draw(self.key, self.seed)} AS draw")
-            return profile, edges, materialize(design.select("label", draw, _binned(edges)))
+            return profile, edges, materialize(design.select("label", draw, binned(edges)))
 
         def balance():
             weights = np.zeros((self.n_trees, 2))
@@ -70,7 +72,7 @@ class ForestClassifier(Classifier):
                 weights[drawn.bag, drawn.label] = drawn.weight
             return weights
 
-        (profile, edges, binned), weights = concurrently(rows.sparkSession, [encode, balance])
+        (profile, edges, coded), weights = concurrently(rows.sparkSession, [encode, balance])
         grower = _Grower(
             n_features=len(edges),
             n_candidates=min(len(edges), self.n_candidates or math.isqrt(len(edges))),
@@ -80,9 +82,9 @@ class ForestClassifier(Classifier):
             cell_rows=self.cell_rows,
             seed=self.seed,
         )
-        trunks, cells = grower.trunks(binned, profile.class_sizes)
+        trunks, cells = grower.trunks(coded, profile.class_sizes)
         size = Observation()
-        crowns = grower.crowns(binned, trunks, cells, weights).observe(
+        crowns = grower.crowns(coded, trunks, cells, weights).observe(
             size, F.expr("coalesce(sum(length(nodes)), 0) AS n_bytes")
         )
         crowns = materialize(crowns)
@@ -155,10 +157,10 @@ class ForestModel(StoredModel):
             if visitors.num_rows:
                 root, cell = (visitors[name][0].as_py() for name in ("root", "cell"))
                 trees = crowns.sort_by("tree")["nodes"].to_pylist()
-                votes = trunks.votes(root, cell, trees, _bin_matrix(visitors["bins"]))
+                votes = trunks.votes(root, cell, trees, bin_matrix(visitors["bins"]))
             return pa.table({key: visitors[key], "vote": votes})
 
-        design = self.profile.tree_design(spread(rows, key)).select(key, _binned(self.edges))
+        design = self.profile.tree_design(rows).select(key, binned(self.edges))
         visitors, crowns = salt_hot_keys(
             materialize(_with_cells(design, trunks.nodes, trunks.n_trunks)),
             self.crowns,
@@ -183,7 +185,7 @@ class _Grower:
     cell_rows: int
     seed: int
 
-    def trunks(self, binned: DataFrame, class_sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def trunks(self, coded: DataFrame, class_sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """The trunk nodes, and for each its root, depth and number of rows."""
         weight = by_label(balanced_weights(class_sizes))
         generator = np.random.default_rng(self.seed)
@@ -198,7 +200,7 @@ class _Grower:
                 break
             candidates = draw_candidates(generator, len(crowded), self.n_features, self.n_candidates)
             roots = np.unique(cells["root"][crowded])
-            histograms = self._histograms(binned, nodes, roots, crowded, candidates)
+            histograms = self._histograms(coded, nodes, roots, crowded, candidates)
             splits = self._best_splits(histograms, weight).toArrow().sort_by("node")
             parent, feature, threshold, *sides = (column.to_numpy() for column in splits.columns)
 
@@ -213,7 +215,7 @@ class _Grower:
 
     def _histograms(
         self,
-        binned: DataFrame,
+        coded: DataFrame,
         nodes: np.ndarray,
         roots: np.ndarray,
         crowded: np.ndarray,
@@ -224,7 +226,7 @@ class _Grower:
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batches):
-                bins, label = _bin_matrix(block["bins"]), block["label"].to_numpy()
+                bins, label = bin_matrix(block["bins"]), block["label"].to_numpy()
                 for root in roots:
                     node = descend(nodes, bins, root)
                     row = np.flatnonzero(np.isin(node, crowded))[:, None]
@@ -235,7 +237,7 @@ class _Grower:
 
         names = ["node", "feature", "bin", "label", "n_rows"]
         return (
-            binned.select("label", "bins")
+            coded.select("label", "bins")
             .mapInArrow(tally, ", ".join(f"{name} bigint" for name in names))
             .groupBy("node", "feature", "bin")
             .agg(F.expr("sum(n_rows * (1 - label)) AS light"), F.expr("sum(n_rows * label) AS serious"))
@@ -271,13 +273,14 @@ class _Grower:
         )
 
     def crowns(
-        self, binned: DataFrame, nodes: np.ndarray, cells: np.ndarray, weights: np.ndarray
+        self, coded: DataFrame, nodes: np.ndarray, cells: np.ndarray, weights: np.ndarray
     ) -> DataFrame:
         """``(cell, tree, nodes)`` for the cells that have depth left. ``weights`` is per tree."""
 
         def grow(rows: pa.Table) -> pa.Table:
+            prepare_worker()
             cell = rows["cell"][0].as_py()
-            bins, draws = _bin_matrix(rows["bins"]), rows["draw"].to_numpy()
+            bins, draws = bin_matrix(rows["bins"]), rows["draw"].to_numpy()
             label = rows["label"].to_numpy().astype(np.uint8)
             grown = []
             for tree in range(cells["root"][cell], len(weights), self.n_trunks):
@@ -301,9 +304,9 @@ class _Grower:
         growing = np.flatnonzero(
             _is_leaf(nodes) & (cells["n_rows"] <= self.cell_rows) & (cells["depth"] < self.max_depth)
         )
-        cores = binned.sparkSession.sparkContext.defaultParallelism
+        cores = coded.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(1, min(cores, len(growing)), len(growing) // CELLS_PER_TASK)
-        routed = _with_cells(binned, nodes, self.n_trunks, growing)
+        routed = _with_cells(coded, nodes, self.n_trunks, growing)
         # Each trunk holds all rows, so while tasks are few, a trunk per task is the even share.
         task = "root" if n_tasks <= self.n_trunks else "cell"
         return (
@@ -317,29 +320,8 @@ def _is_leaf(nodes: np.ndarray) -> np.ndarray:
     return nodes["left"] == np.arange(len(nodes))
 
 
-def _binned(edges: Edges) -> Column:
-    """The column ``features`` as ``bins``: one byte per feature."""
-
-    @F.arrow_udf("binary")
-    def pack(features: pa.Array) -> pa.Array:
-        packed = pa.py_buffer(to_bins(features, edges).T.tobytes())
-        fixed = pa.Array.from_buffers(pa.binary(len(edges)), len(features), [None, packed])
-        return fixed.cast(pa.binary())
-
-    return pack("features").alias("bins")
-
-
-def _bin_matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if isinstance(packed, pa.ChunkedArray):
-        packed = packed.combine_chunks()
-    width = len(packed[0].as_py())
-    fixed = packed.cast(pa.binary(width))
-    cells = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
-    return cells.reshape(len(fixed), width)
-
-
 def _with_cells(
-    binned: DataFrame, nodes: np.ndarray, n_trunks: int, wanted: np.ndarray | None = None
+    coded: DataFrame, nodes: np.ndarray, n_trunks: int, wanted: np.ndarray | None = None
 ) -> DataFrame:
     """Each row once per trunk, with that trunk's ``root`` and its ``cell``, if that is wanted."""
     number = np.arange(len(nodes), dtype=np.int32)
@@ -348,11 +330,11 @@ def _with_cells(
 
     @F.arrow_udf("array<int>")
     def cells_of(packed: pa.Array) -> pa.Array:
-        bins = _bin_matrix(packed)
+        bins = bin_matrix(packed)
         cells = np.column_stack([number[descend(nodes, bins, root)] for root in range(n_trunks)])
         return pa.ListArray.from_arrays(np.arange(len(bins) + 1) * n_trunks, cells.ravel())
 
-    routed = binned.select("*", F.posexplode_outer(cells_of("bins")).alias("root", "cell"))
+    routed = coded.select("*", F.posexplode_outer(cells_of("bins")).alias("root", "cell"))
     return routed.where("cell >= 0")
 
 

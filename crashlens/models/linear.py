@@ -9,10 +9,9 @@ preconditioner that cuts this to about a dozen.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
-from types import SimpleNamespace
 from typing import ClassVar
 
 import numpy as np
@@ -25,8 +24,9 @@ from crashlens.features.numeric import NumericStats
 from crashlens.features.profile import TrainingProfile
 from crashlens.functions.literals import literal, quoted
 from crashlens.models.base import Classifier, from_margin
-from crashlens.models.blocks import blocks_in_place, by_label, matrix, total
 from crashlens.models.descent import Descent, solver_for
+from crashlens.models.passes import PACKED_SCHEMA, Block, by_label, cached_blocks, packed, total
+from crashlens.operators.blocks import in_blocks, matrix
 from crashlens.operators.categories import CategoryLookup
 from crashlens.operators.partitioning import settle, spread
 from crashlens.operators.preparation import balanced_weights
@@ -42,6 +42,9 @@ RARE = "__RARE__"
 # Up to this many coefficients the preconditioner is a full matrix (32 MB); beyond, its diagonal.
 MAX_DENSE_WIDTH = 2048
 
+# Blocks this short keep their working arrays in the processor's cache.
+CACHE_SIZED_ROWS = 30_000
+
 # Every task holds one coefficient vector (128 MB at this width).
 MAX_WIDTH = 2**24
 
@@ -163,12 +166,11 @@ def fit_together(
     layout = _Layout.of(profile)
     if layout.width > MAX_WIDTH:
         raise ValueError(f"{layout.width} coefficients are too many; pool more categories as rare")
-    source = spread(rows, classifiers[0].key)
-    encoded = profile.linear_design(source).selectExpr("label", "slots", "numbers")
-    blocks = blocks_in_place(encoded, layout.pack)
+    encoded = profile.linear_design(rows).selectExpr("label", "slots", "numbers")
+    blocks = cached_blocks(spread(encoded.mapInArrow(layout.pack, PACKED_SCHEMA)))
     try:
         balanced = _row_weights(profile, balanced=True)
-        (gram,) = total(blocks, lambda block: (layout.gram(block, balanced),))
+        gram = layout.gram(total(blocks, lambda block: layout.products(block, balanced)))
         problems = [_Problem(classifier, profile, layout, gram) for classifier in classifiers]
         while searching := [problem for problem in problems if not problem.is_finished]:
             _advance(searching, blocks, layout)
@@ -200,33 +202,47 @@ class _Layout:
     def width(self) -> int:
         return self.numbers.stop
 
-    def pack(self, table: pa.Table) -> SimpleNamespace:
-        slots = matrix(table["slots"], null=-1) - [part.start for part in self.codes.values()]
-        if (slots < 0).any():
-            raise ValueError("A training row has a category that the profile has not seen")
-        return SimpleNamespace(
-            slots=np.ascontiguousarray(slots.T, np.min_scalar_type(self.width)),
-            numbers=np.vstack([matrix(table["numbers"]).T, np.ones(table.num_rows)]),
-            label=table["label"].to_numpy().astype(np.uint8),
-        )
-
-    def gram(self, block: SimpleNamespace, row_weights: np.ndarray) -> np.ndarray:
-        """The upper triangle of the weighted ``X'X``; for a wide design, its diagonal."""
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array([part.start for part in self.codes.values()], np.int32)
+        for table in in_blocks(batches, CACHE_SIZED_ROWS):
+            slots = matrix(table["slots"], null=-1) - starts
+            if (slots < 0).any():
+                raise ValueError("A training row has a category that the profile has not seen")
+            block = Block(
+                slots=np.ascontiguousarray(slots.T, np.min_scalar_type(self.width)),
+                numbers=np.vstack([matrix(table["numbers"]).T.copy(), np.ones(table.num_rows)]),
+                label=table["label"].to_numpy().astype(np.uint8),
+            )
+            yield from packed(block).to_batches()
+
+    def products(self, block: Block, row_weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The block's share of the weighted ``X'X``, in the pieces that :meth:`gram` assembles."""
         weight, slots = row_weights[block.label], block.slots.astype(np.intp)
         diagonal = self._column_sums(slots, block.numbers**2, weight)
         if self.width > MAX_DENSE_WIDTH:
-            return diagonal
+            return (diagonal,)
+        columns = zip(slots, (part.stop - part.start for part in self.codes.values()), strict=True)
+        pair_tables = (
+            np.bincount(first * n_second + second, weight, n_first * n_second).reshape(n_first, -1)
+            for (first, n_first), (second, n_second) in combinations(columns, 2)
+        )
+        by_number = [self._column_sums(slots, block.numbers, weight * x) for x in block.numbers]
+        return diagonal, np.array(by_number), *pair_tables
+
+    def gram(self, products: Sequence[np.ndarray]) -> np.ndarray:
+        """The weighted ``X'X``; for a wide design, only its diagonal."""
+        if self.width > MAX_DENSE_WIDTH:
+            return products[0]
+        diagonal, by_number, *pair_tables = products
         gram = np.diag(diagonal)
-        for (first, down), (second, across) in combinations(zip(slots, self.codes.values()), 2):
-            together = gram[down, across]
-            pairs = np.bincount(first * together.shape[1] + second, weight, together.size)
-            together[:] = pairs.reshape(together.shape)
-        for place, number in enumerate(block.numbers, self.numbers.start):
-            gram[:, place] = self._column_sums(slots, block.numbers, weight * number)
-        return np.triu(gram)
+        gram[self.numbers], gram[:, self.numbers] = by_number, by_number.T
+        pairs = combinations(self.codes.values(), 2)
+        for (first, second), together in zip(pairs, pair_tables, strict=True):
+            gram[first, second], gram[second, first] = together, together.T
+        return gram
 
     def objectives(
-        self, block: SimpleNamespace, trials: Sequence[tuple[Loss, np.ndarray, np.ndarray]]
+        self, block: Block, trials: Sequence[tuple[Loss, np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The block's summed loss and its gradient, for each loss, row weights and coefficients."""
         slots, sign = block.slots.astype(np.intp), 2.0 * block.label - 1
@@ -234,7 +250,7 @@ class _Layout:
         for loss, row_weights, coefficients in trials:
             margin = (coefficients[self.numbers, None] * block.numbers).sum(axis=0)
             for column, part in zip(slots, self.codes.values(), strict=True):
-                margin += coefficients[part][column]
+                margin += coefficients[part].take(column, mode="wrap")
             weight = row_weights[block.label]
             losses, slopes = loss(sign * margin)
             values.append((weight * losses).sum())
@@ -276,10 +292,9 @@ class _Problem:
         if gram.ndim == 1:
             diagonal = curvature * gram[self.used] + self.penalty
             return lambda vector: vector / diagonal
-        upper = curvature * gram[np.ix_(self.used, self.used)]
-        # Next to sums over trillions of rows the penalty would vanish in rounding errors.
-        ridge = self.penalty + 1e-10 * upper.diagonal()
-        return solver_for(upper + np.triu(upper, 1).T + np.diag(ridge))
+        hessian = curvature * gram[np.ix_(self.used, self.used)]
+        # Next to sums over trillions of rows the penalty would vanish in floating-point error.
+        return solver_for(hessian + np.diag(self.penalty + 1e-10 * hessian.diagonal()))
 
     @property
     def is_finished(self) -> bool:

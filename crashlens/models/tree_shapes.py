@@ -11,7 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 EVERY_LEAF = -1
-N_BINS = 256
+
+# A step that moves no row. Trees that stop early are padded with it, so all have one shape.
+NO_STEP = (0, 0, 255)
 
 
 def leaves_of(bins: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -26,6 +28,50 @@ def leaves_of(bins: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return leaf.astype(np.intp)
 
 
+class Histograms:
+    """Sums over one block's rows for every possible split, features laid end to end.
+
+    A row's derivatives travel as one complex number, ``gradient + hessian * 1j``, so that each
+    array operation sums both.
+    """
+
+    def __init__(self, bins: np.ndarray) -> None:
+        sizes = bins.max(axis=1, initial=0).astype(np.intp) + 1
+        self._ends = sizes.cumsum()
+        starts = self._ends - sizes
+        self.bins = bins
+        self.feature = np.repeat(np.arange(len(bins)), sizes)
+        self.threshold = np.arange(sizes.sum()) - starts[self.feature]
+        self._cells = np.add(bins.T, starts.astype(np.min_scalar_type(sizes.sum())), order="C")
+
+    def left_sums(
+        self,
+        rows: np.ndarray,
+        derivatives: np.ndarray,
+        leaf: np.ndarray | None = None,
+        n_leaves: int = 1,
+    ) -> np.ndarray:
+        """Per leaf and split, the summed derivatives of those ``rows`` that would stay left."""
+        sums = np.zeros((n_leaves, len(self.feature)), complex)
+        for some in _chunks(rows):
+            cells = self._cells.take(some, axis=0).astype(np.intp)
+            if leaf is not None:
+                cells += leaf[some, None] * len(self.feature)
+            np.add.at(sums.ravel(), cells.ravel(), derivatives[some].repeat(len(self.bins)))
+        return self._accumulated(sums)
+
+    def left_counts(self, rows: np.ndarray) -> np.ndarray:
+        counts = np.zeros((1, len(self.feature)))
+        for some in _chunks(rows):
+            counts += np.bincount(self._cells.take(some, axis=0).ravel(), minlength=counts.size)
+        return self._accumulated(counts)
+
+    def _accumulated(self, sums: np.ndarray) -> np.ndarray:
+        """Running sums that restart at each feature. All features have the same total."""
+        sums[:, self._ends[:-1]] -= sums[:, : self._ends[0]].sum(axis=1, keepdims=True)
+        return sums.cumsum(axis=1, out=sums)
+
+
 @dataclass(frozen=True)
 class SymmetricTrees:
     """Trees that ask the same question in every node of a level, which resists overfitting."""
@@ -36,24 +82,18 @@ class SymmetricTrees:
     def n_leaves(self) -> int:
         return 2**self.depth
 
-    def grow(
-        self, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l2: float
-    ) -> np.ndarray:
-        leaf, n_bins = np.zeros(bins.shape[1], np.intp), bins.max(axis=1).astype(int) + 1
-        steps = []
-        for level in range(self.depth):
-            fits = np.zeros((len(bins), N_BINS))
-            for feature, size in enumerate(n_bins):
-                cell = np.left_shift(bins[feature], level, dtype=np.intp) + leaf
-                below = [
-                    np.bincount(cell, amount, size << level).reshape(size, -1).cumsum(axis=0)
-                    for amount in (gradient, hessian)
-                ]
-                fits[feature, :size] = _fit_after_split(*below, l2).sum(axis=1)
-            feature, threshold = np.unravel_index(fits.argmax(), fits.shape)
-            leaf += (bins[feature] > threshold) << level
-            steps.append((EVERY_LEAF, feature, threshold))
-        return np.array(steps, np.int32)
+    def grow(self, splits: Histograms, derivatives: np.ndarray, l2: float) -> np.ndarray:
+        leaf, steps = np.zeros(len(derivatives), np.intp), []
+        sums = splits.left_sums(np.arange(len(leaf)), derivatives)
+        while True:
+            best = _fit_after_split(sums, l2).sum(axis=0).argmax()
+            steps.append((EVERY_LEAF, splits.feature[best], splits.threshold[best]))
+            if len(steps) == self.depth:
+                return np.array(steps, np.int32)
+            smaller = np.flatnonzero(_smaller_side(splits.bins[steps[-1][1]] > steps[-1][2]))
+            split_off = splits.left_sums(smaller, derivatives, leaf, len(sums))
+            leaf[smaller] += len(sums)
+            sums = np.concatenate([sums - split_off, split_off])
 
 
 @dataclass(frozen=True)
@@ -64,42 +104,31 @@ class BestFirstTrees:
     n_leaves: int = 31
     min_leaf_rows: int = 20
 
-    def grow(
-        self, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l2: float
-    ) -> np.ndarray:
-        n_features = len(bins)
-
-        def sums_below(rows: np.ndarray) -> np.ndarray:
-            cells = bins[:, rows] * np.intp(n_features) + np.arange(n_features)[:, None]
-            amounts = (np.tile(gradient[rows], n_features), np.tile(hessian[rows], n_features), None)
-            sums = [np.bincount(cells.ravel(), amount, N_BINS * n_features) for amount in amounts]
-            return np.reshape(sums, (3, N_BINS, n_features)).cumsum(axis=1)
-
-        everyone = np.arange(bins.shape[1])
-        leaves = [self._leaf(everyone, sums_below(everyone), 0, l2)]
-        # Steps that are not needed move no row, which keeps all trees the same shape.
-        steps = np.tile(np.array([0, 0, N_BINS - 1], np.int32), (self.n_leaves - 1, 1))
+    def grow(self, splits: Histograms, derivatives: np.ndarray, l2: float) -> np.ndarray:
+        def sums_of(rows: np.ndarray) -> np.ndarray:
+            return np.vstack([splits.left_sums(rows, derivatives), splits.left_counts(rows)])
+
+        everyone = np.arange(len(derivatives))
+        leaves = [self._leaf(everyone, sums_of(everyone), 0, l2)]
+        steps = np.tile(np.array(NO_STEP, np.int32), (self.n_leaves - 1, 1))
         for step in steps:
-            chosen = int(np.argmax([leaf.gain for leaf in leaves]))
+            chosen = max(range(len(leaves)), key=lambda number: leaves[number].gain)
             parent = leaves[chosen]
             if parent.gain <= 0:
                 break
-            step[:] = chosen, parent.feature, parent.threshold
-            moves = bins[parent.feature, parent.rows] > parent.threshold
+            step[:] = chosen, splits.feature[parent.best], splits.threshold[parent.best]
+            moves = splits.bins[step[1]][parent.rows] > step[2]
             stay, moved = parent.rows[~moves], parent.rows[moves]
-            # Only the smaller side is summed; the other is what remains of the parent.
-            sums = sums_below(stay) if len(stay) < len(moved) else parent.sums - sums_below(moved)
+            sums = sums_of(stay) if len(stay) < len(moved) else parent.sums - sums_of(moved)
             leaves[chosen] = self._leaf(stay, sums, parent.depth + 1, l2)
             leaves.append(self._leaf(moved, parent.sums - sums, parent.depth + 1, l2))
         return steps
 
     def _leaf(self, rows: np.ndarray, sums: np.ndarray, depth: int, l2: float) -> _Leaf:
-        gradients, hessians, counts = sums
-        fits = _fit_after_split(gradients, hessians, l2)
-        allowed = np.minimum(counts, len(rows) - counts) >= self.min_leaf_rows
+        fits, n_left = _fit_after_split(sums[0], l2), sums[1].real
+        allowed = np.minimum(n_left, len(rows) - n_left) >= self.min_leaf_rows
         gains = np.where(allowed & (depth < self.max_depth), fits - fits[-1], 0)
-        threshold, feature = np.unravel_index(gains.argmax(), gains.shape)
-        return _Leaf(rows, sums, depth, gains[threshold, feature], feature, threshold)
+        return _Leaf(rows, sums, depth, gains.argmax(), gains.max())
 
 
 @dataclass(frozen=True)
@@ -109,12 +138,22 @@ class _Leaf:
     rows: np.ndarray
     sums: np.ndarray
     depth: int
+    best: int
     gain: float
-    feature: int
-    threshold: int
 
 
-def _fit_after_split(gradients: np.ndarray, hessians: np.ndarray, l2: float) -> np.ndarray:
-    """Twice the loss that Newton steps on both sides remove, given running sums over the bins."""
-    left = gradients**2 / (hessians + l2)
-    return left + (gradients[-1] - gradients) ** 2 / (hessians[-1] - hessians + l2)
+def _chunks(rows: np.ndarray, size: int = 1024) -> list[np.ndarray]:
+    """Pieces short enough that their temporary arrays stay in the processor's cache."""
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _smaller_side(moves: np.ndarray) -> np.ndarray:
+    """Only the smaller side of a split is summed; the other is what remains of the parent."""
+    return moves if 2 * np.count_nonzero(moves) < len(moves) else ~moves
+
+
+def _fit_after_split(left_sums: np.ndarray, l2: float) -> np.ndarray:
+    """Twice the loss that Newton steps on both sides of each split would remove."""
+    gradient, hessian = left_sums.real.copy(), left_sums.imag.copy()
+    right = (gradient[..., -1:] - gradient) ** 2 / (hessian[..., -1:] + l2 - hessian)
+    return gradient**2 / (hessian + l2) + right

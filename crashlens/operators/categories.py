@@ -17,6 +17,16 @@ from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import BYTES_PER_VALUE, small_table_bytes
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
+_LOOKUPS_PER_METHOD = 8
+
+
+def in_short_methods(value: str) -> str:
+    """``value`` unchanged, but making the wide projection around it run several times faster.
+
+    Whole-stage code generation puts a projection into one Java method, and past 8 KB the JIT
+    compiler refuses that. A projection with a lambda in it is compiled in short methods instead.
+    """
+    return f"transform(array({value}), same -> same)[0]"
 
 
 def are_integers(rows: DataFrame, columns: Sequence[str]) -> bool:
@@ -76,6 +86,8 @@ class CategoryLookup:
                 values[name] = self._by_integer(name, inline[name])
             else:
                 values[name] = self._by_text(name, inline[name])
+        if len(columns) > _LOOKUPS_PER_METHOD:
+            values[columns[0]] = in_short_methods(values[columns[0]])
         return rows, values
 
     def replace(self, rows: DataFrame, columns: Sequence[str], default: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.accidents import ALL_FEATURES, CODE_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, FeatureSet
 from crashlens.features.numeric import fit_numerics, transform_numerics
 from crashlens.features.profile import TrainingProfile
-from crashlens.features.target_rates import ordered_target_rates
+from crashlens.features.target_rates import OrderedRates
 from crashlens.features.vocabulary import Vocabulary
 from crashlens.models.bootstrap import bag_weights
 from crashlens.operators import preparation
@@ -103,7 +103,7 @@ def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's codes as serious rates among the rows before it in a seeded order."""
     rows = training_rows(spark, data_dir).selectExpr(ROW_KEY, "label", *CODE_COLUMNS)
-    encoded = ordered_target_rates(rows, CODE_COLUMNS, rows.count())
+    encoded = OrderedRates(CODE_COLUMNS).transform(rows)
     return encoded.selectExpr(ROW_KEY, "label", "order_key", *CODE_COLUMNS)
 
 

@@ -87,7 +87,7 @@ def model_save_reload(
     """
     folder = output_dir or new_folder(spark, "models")
     training, new = training_rows(spark, data_dir), new_rows(spark, data_dir)
-    profile = TrainingProfile.fit(training)
+    profile = TrainingProfile.fit(training, with_quantiles=True)
     classifiers = {
         "logistic_regression": LogisticClassifier(profile=profile),
         "random_forest": ForestClassifier(profile=profile, n_trees=24, max_depth=10),
