@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from crashlens.features.vocabulary import (
     Vocabulary,
 )
 from crashlens.functions.cleaning import finite
-from crashlens.functions.literals import literal, quoted
+from crashlens.functions.literals import constant, literal, quoted
 from crashlens.operators.preparation import class_sizes
 from crashlens.session import concurrently
 
@@ -73,10 +73,14 @@ class TrainingProfile:
 
     def linear_design(self, rows: DataFrame) -> DataFrame:
         """Add the one-hot ``slots`` and the filled, standardized ``numbers``."""
-        numbers = ", ".join(stats.standardized(name) for name, stats in self.numerics.items())
-        return self.vocabulary.one_hot(rows).selectExpr(
-            "*", f"cast(array({numbers}) AS array<double>) AS numbers"
+        # The statistics enter as data, not as code, so every split shares one compiled projection.
+        statistics = constant(
+            [asdict(stats) for stats in self.numerics.values()],
+            "array<struct<fill: double, center: double, spread: double>>",
         )
+        numbers = f"""zip_with(array({", ".join(map(finite, self.numerics))}), {statistics},
+            (value, stats) -> (coalesce(value, stats.fill) - stats.center) / stats.spread)"""
+        return self.vocabulary.one_hot(rows).selectExpr("*", f"{numbers} AS numbers")
 
     def linear_entries(self, rows: DataFrame, key: str) -> DataFrame:
         """The linear design as a sparse matrix, ``(key, slot, amount)``; numerics come last."""

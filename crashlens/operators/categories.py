@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.cleaning import MISSING, category
 from crashlens.functions.literals import constant, literal
+from crashlens.operators.evaluation import in_short_methods
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import BYTES_PER_VALUE, small_table_bytes
 
@@ -20,15 +21,6 @@ _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _LOOKUPS_PER_METHOD = 8
 
 
-def in_short_methods(value: str) -> str:
-    """``value`` unchanged, but making the wide projection around it run several times faster.
-
-    Whole-stage code generation puts a projection into one Java method, and past 8 KB the JIT
-    compiler refuses that. A projection with a lambda in it is compiled in short methods instead.
-    """
-    return f"transform(array({value}), same -> same)[0]"
-
-
 def are_integers(rows: DataFrame, columns: Sequence[str]) -> bool:
     types = dict(rows.dtypes)
     return all(types[name] in _INTEGER_TYPES for name in columns)
@@ -137,10 +129,11 @@ class CategoryLookup:
     def _by_integer(self, name: str, entries: Mapping[str, Any]) -> str:
         codes = {text: value for text, value in entries.items() if _is_integer_text(text)}
         buckets = _bucketed(codes, int)
-        maps = constant(buckets, f"array<map<string, {self._value_type}>>")
+        for_null = {"0": entries[MISSING]} if MISSING in entries else {}
+        maps = constant([*buckets, for_null], f"array<map<string, {self._value_type}>>")
         typed = f"cast({maps} AS array<map<bigint, {self._value_type}>>)"
-        missing = f"{constant([entries.get(MISSING)], f'array<{self._value_type}>')}[0]"
-        return f"if({name} IS NULL, {missing}, get({typed}, int(pmod({name}, {len(buckets)})))[{name}])"
+        bucket = f"coalesce(int(pmod({name}, {len(buckets)})), {len(buckets)})"
+        return f"get({typed}, {bucket})[coalesce({name}, 0)]"
 
     def _by_text(self, name: str, entries: Mapping[str, Any]) -> str:
         buckets = _bucketed(entries, lambda text: zlib.crc32(text.encode()))
@@ -157,8 +150,9 @@ def _is_integer_text(text: str) -> bool:
         return False
 
 
-def _bucketed(entries: Mapping[str, Any], number_of) -> list[dict[str, Any]]:
-    buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) | 1)]
+def _bucketed(entries: Mapping[str, Any], number_of: Callable[[str], int]) -> list[dict[str, Any]]:
+    # Only a few bucket counts occur, so similar tables share their compiled code.
+    buckets: list[dict[str, Any]] = [{} for _ in range(2 ** (len(entries) | 15).bit_length() - 1)]
     for text, value in entries.items():
         buckets[number_of(text) % len(buckets)][text] = value
     return buckets

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.hashing import DEFAULT_SEED
 from crashlens.functions.literals import literal
 from crashlens.functions.metrics import CONFUSION_CELLS, FORMULAS, N_ROWS, metrics
+from crashlens.operators.partitioning import spread
 
 # Logged predictions that agree in these columns are copies of each other.
 PREDICTION_KEY = ["run_id", "model", "row_id"]
@@ -116,7 +117,7 @@ def macro_f1_intervals(
     def bounds(groups: pa.Array) -> pa.Array:
         return pa.array(map(interval, groups.to_pylist()), pa.list_(pa.float64()))
 
-    return counts.withColumn("bounds", bounds(F.array(*COUNTS))).selectExpr(
+    return spread(counts, *keys).withColumn("bounds", bounds(F.array(*COUNTS))).selectExpr(
         *keys,
         f"{N_ROWS} AS n_rows",
         *metrics("macro_f1"),

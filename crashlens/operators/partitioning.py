@@ -70,13 +70,3 @@ def settle(summary: DataFrame) -> DataFrame:
     if head.num_rows > most_rows:
         return materialize(summary)
     return summary.sparkSession.createDataFrame(head, summary.schema)
-
-
-def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns so that later filters read them instead of computing them again.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into it. It
-    does not push through a generator, so the values come out of a one-row generator.
-    """
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")

@@ -100,10 +100,14 @@ def unknown_codes(rows: DataFrame, code_labels: DataFrame, columns: Sequence[str
     in_use = count_codes(
         rows, columns, "min(year_source) AS first_year", "max(year_source) AS last_year"
     )
+    # An anti join would be pushed below the aggregation, and probe once per row and column.
+    listed = code_labels.selectExpr("field_name", "code", "true AS is_listed")
     return (
         in_use.where("code IS NOT NULL")
         .withColumnRenamed("feature", "field_name")
-        .join(code_labels, ["field_name", "code"], "anti")
+        .join(listed, ["field_name", "code"], "left")
+        .where("is_listed IS NULL")
+        .drop("is_listed")
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import literal, quoted
+from crashlens.operators.evaluation import evaluate_once
 from crashlens.operators.joins import lookup_join
-from crashlens.operators.partitioning import evaluate_once, materialize, spread
+from crashlens.operators.partitioning import materialize, spread
 
 PAGE_SCHEMA = (
     "page_id bigint, resource_id string, page_offset bigint, fetched_at timestamp, payload string"
@@ -30,6 +31,13 @@ _OUTLINE = (
     "total: bigint>>>, closed boolean"
 )
 
+# Finds any number that Spark would print differently: with an exponent, negative zero, of ten
+# million or more, below a thousandth, or with a long fraction or one that ends in zero.
+_REPRINTED_NUMBER = (
+    r"[.eE-](?=[-+\d])"
+    r"(?:(?<=\d[eE])|(?<=-)0(?!\.)|(?<=\d{8}\.)|(?<=\.)(?:000|\d{7}|\d+0(?!\d)))"
+)
+
 # Skips text, punctuation and plain integers, and captures the next number of any other form.
 _NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
@@ -138,8 +146,10 @@ def _parsed_records(payload: str, record_type: str) -> str:
 
 
 def _records(payload: str, record_type: str) -> str:
-    # Spark would print 1.50 as 1.5 and 1e3 as 1000.0; in quotes, numbers stay as written.
-    exact = f"""regexp_replace({payload}, {literal(_NEXT_FRACTION)}, '$1"$2"')"""
+    # Spark would turn 1.50 into 1.5 and 1e3 into 1000.0, but leaves numbers in quotes as written.
+    # Quoting them costs more than parsing does, so only the pages that need it get it.
+    with_quotes = f"""regexp_replace({payload}, {literal(_NEXT_FRACTION)}, '$1"$2"')"""
+    exact = f"if({payload} RLIKE {literal(_REPRINTED_NUMBER)}, {with_quotes}, {payload})"
     # One entry that is no object voids the typed array. Such a page is read entry by entry.
     return f"""coalesce(
         {_parsed_records(exact, record_type)},

@@ -78,8 +78,8 @@ class Portal:
                 offset, failures = offset + received, 0
 
 
-def download(resources: DataFrame, portal: Portal, landing: str) -> DataFrame:
-    """Append what the listed resources still lack to the page table ``landing``, and return it.
+def land_resources(resources: DataFrame, portal: Portal, landing: str) -> Download:
+    """Append what the listed resources still lack to the page table ``landing``.
 
     First pages come first, to learn each resource's size. The rest is then cut into ranges that
     are fetched in parallel, and a last sweep closes the gaps that failures left. Calling this
@@ -94,7 +94,7 @@ def download(resources: DataFrame, portal: Portal, landing: str) -> DataFrame:
         if not ranges.isEmpty():
             next_id = landed.selectExpr("coalesce(max(page_id), 0) + 1").first()[0]
             _fetch(ranges, portal, next_id).write.parquet(landing, mode="append")
-    return spark.read.schema(PAGE_SCHEMA).parquet(landing)
+    return Download(spark.read.schema(PAGE_SCHEMA).parquet(landing), resources)
 
 
 def _first_pages(so_far: Download) -> DataFrame:
