@@ -35,9 +35,13 @@ def ingest_pages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and compare the seven models, and keep the best."""
-    specs = optional_table(spark, args.input, "model_specs")
     return training.train_and_compare(
-        _accidents(spark, args), args.output, specs, source=args.input, resume=args.resume
+        _accidents(spark, args),
+        args.output,
+        specs=optional_table(spark, args.input, "model_specs"),
+        source=args.input,
+        resume=args.resume,
+        one_by_one=args.one_by_one,
     )
 
 
@@ -88,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--page-size", type=int, default=Portal.page_size)
     fetching.add_argument("--connections", type=int, default=Portal.connections)
     add("ingest", ingest_pages)
-    add("train", train).add_argument("--resume", action="store_true", help="keep finished models")
+    fitting = add("train", train)
+    fitting.add_argument("--resume", action="store_true", help="keep the split and finished models")
+    fitting.add_argument("--one-by-one", action="store_true", help="time each model on its own")
     add("report", report).add_argument("--training", help="output folder of a train job to chart")
     add("study", study)
     add("score", score).add_argument("--model", required=True, help="such as <training>/best_model")

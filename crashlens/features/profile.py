@@ -63,6 +63,7 @@ class TrainingProfile:
         return sum(self.class_sizes.values())
 
     def restricted_to(self, features: FeatureSet) -> TrainingProfile:
+        """The profile that fitting on just these features, in their order, would have given."""
         kept = features.among(self.features.columns)
         return TrainingProfile(
             self.vocabulary.restricted_to(kept.categorical),

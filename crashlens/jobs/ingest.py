@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import storage
@@ -126,10 +126,9 @@ def store_records(
 
 def scan_csv_lines(lines: DataFrame) -> tuple[DataFrame, int]:
     """The typed accidents in landed CSV lines, and how many records had to be left out."""
-    tally = Observation()
-    checked = csv_lines.check_records(lines, RECORD_TYPES).drop("line_text", "bad_field")
-    checked = materialize(checked.observe(tally, F.expr("count(reason) AS left_out")))
-    left_out = tally.get["left_out"]
+    checked = csv_lines.check_records(lines, RECORD_TYPES)
+    checked = materialize(checked.drop("line_text", "bad_field"))
+    left_out = checked.where("reason IS NOT NULL").count()
     log.log(logging.WARNING if left_out else logging.INFO, "CSV records left out: %d", left_out)
     return csv_lines.good_records(checked, RECORD_TYPES), left_out
 

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import storage
@@ -69,6 +69,7 @@ def train_and_compare(
     models: Mapping[str, Estimator] | None = None,
     source: str = "",
     resume: bool = False,
+    one_by_one: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the published comparison.
 
@@ -76,7 +77,7 @@ def train_and_compare(
     ``output_dir`` goes on with its split and its finished models.
     """
     run = TrainingRun.open(labelled(accidents), output_dir, resume=resume)
-    return run.publish(run.fit(models or study_models()), specs, source)
+    return run.publish(run.fit(models or study_models(), one_by_one), specs, source)
 
 
 def read_comparison(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -135,32 +136,38 @@ class TrainingRun:
     def model_dir(self, name: str) -> str:
         return f"{self.folder}/{MODELS_FOLDER}/{name}"
 
-    def fit(
-        self, models: Mapping[str, Estimator], on_saved: Callable[[str], None] | None = None
-    ) -> list[Result]:
-        """Fit, measure and save, in order, the models that this run has not finished yet.
+    def fit(self, models: Mapping[str, Estimator], one_by_one: bool = False) -> list[Result]:
+        """Fit, measure and save the models that this run has not finished yet.
 
-        Preprocessing is learned once for all of them, and its time is charged to each.
+        Side by side, one model's tasks fill the gaps between another's passes. ``one_by_one``
+        takes longer, but gives each model the cluster to itself while it is timed.
         """
-        results = {name: self._finished_result(name) for name in models}
-        pending = {name: models[name] for name, result in results.items() if result is None}
-        sharing = [model for model in pending.values() if isinstance(model, Classifier)]
+        steps = self.steps(models)
+        return [step() for step in steps] if one_by_one else concurrently(self.spark, steps)
 
+    def steps(self, models: Mapping[str, Estimator]) -> list[Callable[[], Result]]:
+        """For each model, the action that finishes it and returns its result.
+
+        Preprocessing is learned here, once for all of them, and its time is charged to each.
+        """
+        finished = {name: self._finished_result(name) for name in models}
+        sharing = [m for n, m in models.items() if isinstance(m, Classifier) and not finished[n]]
         started = time.perf_counter()
         profile = shared_profile(sharing, self.holdout.train) if sharing else None
         profile_seconds = time.perf_counter() - started
 
-        for name, estimator in pending.items():
+        def finish(name: str, estimator: Estimator) -> Result:
+            if finished[name]:
+                return finished[name]
+            charged = 0.0
             if isinstance(estimator, Classifier):
-                model, result = evaluate(name, replace(estimator, profile=profile), self.holdout)
-                result = replace(result, train_seconds=result.train_seconds + profile_seconds)
-            else:
-                model, result = evaluate(name, estimator, self.holdout)
+                estimator, charged = replace(estimator, profile=profile), profile_seconds
+            model, result = evaluate(name, estimator, self.holdout)
+            result = replace(result, train_seconds=result.train_seconds + charged)
             self._save(model, result, self.model_dir(name))
-            results[name] = result
-            if on_saved:
-                on_saved(name)
-        return list(results.values())
+            return result
+
+        return [partial(finish, name, estimator) for name, estimator in models.items()]
 
     def fit_linear(self, classifiers: Mapping[str, LinearClassifier]) -> list[Result]:
         """Like :meth:`fit`, but in shared passes: quicker, without a time for each model."""
@@ -204,7 +211,7 @@ class TrainingRun:
         write_csv(ordered, f"{self.folder}/{COMPARISON_FOLDER}")
         return read_comparison(self.spark, self.folder)
 
-    def _save(self, model, result: Result, folder: str) -> None:
+    def _save(self, model: Model, result: Result, folder: str) -> None:
         save_model(model, folder)
         stored = {"token": self.token, "result": asdict(result)}
         storage.write_json(self.spark, f"{folder}/{_RESULT_FILE}", stored)

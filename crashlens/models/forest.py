@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.features.profile import TrainingProfile
@@ -83,13 +83,10 @@ class ForestClassifier(Classifier):
             seed=self.seed,
         )
         trunks, cells = grower.trunks(coded, profile.class_sizes)
-        size = Observation()
-        crowns = grower.crowns(coded, trunks, cells, weights).observe(
-            size, F.expr("coalesce(sum(length(nodes)), 0) AS n_bytes")
-        )
-        crowns = materialize(crowns)
+        crowns = materialize(grower.crowns(coded, trunks, cells, weights))
+        crown_bytes = crowns.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0]
         voters = Trunks(trunks, grower.n_trunks, self.n_trees)
-        return ForestModel(profile, self.key, edges, voters, crowns, size.get["n_bytes"])
+        return ForestModel(profile, self.key, edges, voters, crowns, crown_bytes)
 
 
 @dataclass(frozen=True)

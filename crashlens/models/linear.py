@@ -276,7 +276,7 @@ class _Problem:
         gram: np.ndarray,
     ) -> None:
         self.classifier = classifier
-        self.profile = profile.restricted_to(classifier.features)
+        self.profile = profile.restricted_to(profile.features.among(classifier.features.columns))
         self.row_weights = classifier.c * _row_weights(profile, classifier.balanced)
 
         self.used = np.zeros(layout.width, bool)

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,8 +38,8 @@ def count_codes(
     codes = ", ".join(columns if are_integers(rows, columns) else map(category, columns))
     listed = f"array({codes})" if columns else "cast(array() AS array<int>)"
     return (
-        rows.selectExpr("*", f"posexplode({listed}) AS (feature_no, code)")
-        .groupBy(*by, "feature_no", "code")
+        rows.selectExpr("*", f"posexplode({listed}) AS (feature_no, listed_code)")
+        .groupBy(*by, "feature_no", F.expr("listed_code AS code"))
         .agg(*map(F.expr, ("count(*) AS n_rows", *more)))
         .selectExpr(
             f"{constant(list(columns), 'array<string>')}[feature_no] AS feature",
@@ -105,8 +106,9 @@ class CategoryLookup:
         entries = wanted.limit(limit + 1).collect()
         joined: set[str] = set()
         if len(entries) > limit:
-            sizes = wanted.groupBy("feature").count().collect()
-            joined = {name for name, size in sizes if size > limit // len(columns)}
+            sizes = sorted(wanted.groupBy("feature").count().collect(), key=lambda found: found[1])
+            so_far = accumulate(size for _, size in sizes)
+            joined = {name for (name, _), total in zip(sizes, so_far, strict=True) if total > limit}
             entries = self._of_features([n for n in columns if n not in joined]).collect()
         inline: dict[str, dict[str, Any]] = {name: {} for name in columns}
         for name, text, value in entries:

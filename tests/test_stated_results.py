@@ -85,16 +85,38 @@ STATED = {
     streams.stream_daily_metrics: streams_sql.DAILY_METRICS,
 }
 
+# The queries that choose between a plan for small tables and one for large tables, and a size
+# limit that makes the test tables take the second.
+SIZE_DEPENDENT = {
+    ingest.paged_scan: 0,
+    ingest.page_audit: 0,
+    ingest.page_quarantine: 0,
+    ingest.csv_rejects: 0,
+    stored_tables.merge_accident_updates: 0,
+    profiles.serious_rate_by_code: 0,
+    features.pool_rare: 0,
+    metrics.metrics_by_district: 0,
+    metrics.roc_auc: 0,
+    metrics.roc_curve: 0,
+    metrics.best_threshold: 0,
+    reports.comparison_roundtrip: 0,
+    reports.leaderboard: 0,
+    profiles.decode_default: 150_000,
+    features.tree_features: 150_000,
+    models.batch_predict: 150_000,
+}
+
 
 def _name(query) -> str:
     return query.__name__
 
 
 @pytest.mark.parametrize("query", STATED, ids=_name)
-def test_on_the_sample_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STATED[query], small_dir)
+def test_result(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
 
 
-@pytest.mark.parametrize("query", STATED, ids=_name)
-def test_on_awkward_tables(spark, awkward_dir, query):
+@pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=_name)
+def test_result_under_the_plan_for_large_tables(spark, awkward_dir, small_table_limit, query):
+    small_table_limit(SIZE_DEPENDENT[query])
     assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
