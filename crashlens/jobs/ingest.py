@@ -127,10 +127,10 @@ def store_records(
 def scan_csv_lines(lines: DataFrame) -> tuple[DataFrame, int]:
     """The typed accidents in landed CSV lines, and how many records had to be left out."""
     checked = csv_lines.check_records(lines, RECORD_TYPES)
-    checked = materialize(checked.drop("line_text", "bad_field"))
-    left_out = checked.where("reason IS NOT NULL").count()
+    accidents = materialize(csv_lines.good_records(checked, RECORD_TYPES))
+    left_out = lines.where("line_no != 0").count() - accidents.count()
     log.log(logging.WARNING if left_out else logging.INFO, "CSV records left out: %d", left_out)
-    return csv_lines.good_records(checked, RECORD_TYPES), left_out
+    return accidents, left_out
 
 
 def apply_updates(accidents: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:

@@ -16,11 +16,14 @@ from crashlens.functions.cleaning import MISSING, category
 from crashlens.functions.literals import constant, literal
 from crashlens.operators.evaluation import in_short_methods
 from crashlens.operators.joins import lookup_join
-from crashlens.operators.partitioning import BYTES_PER_VALUE, small_table_bytes
+from crashlens.operators.partitioning import small_table_bytes
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _LOOKUPS_PER_METHOD = 8
 
+# An entry in a plan is parsed, printed and shipped again and again, so it counts for this much.
+_BYTES_PER_INLINE_ENTRY = 1024
+
 
 def are_integers(rows: DataFrame, columns: Sequence[str]) -> bool:
     types = dict(rows.dtypes)
@@ -101,7 +104,7 @@ class CategoryLookup:
 
     def _entries(self, columns: Sequence[str]) -> tuple[dict[str, dict[str, Any]], set[str]]:
         """The entries of the features that are small enough, and the names of the others."""
-        limit = small_table_bytes(self.table) // (8 * BYTES_PER_VALUE)
+        limit = small_table_bytes(self.table) // _BYTES_PER_INLINE_ENTRY
         wanted = self._of_features(columns)
         entries = wanted.limit(limit + 1).collect()
         joined: set[str] = set()

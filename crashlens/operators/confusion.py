@@ -6,13 +6,14 @@ one aggregation, and a huge group is no heavier afterwards than a tiny one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.cleaning import category
 from crashlens.functions.hashing import DEFAULT_SEED
 from crashlens.functions.literals import literal
 from crashlens.functions.metrics import CONFUSION_CELLS, FORMULAS, N_ROWS, metrics
@@ -34,6 +35,25 @@ def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return predictions.where(IS_DECIDED).groupBy(*keys).agg(*cells)
 
 
+def sum_counts(counts: DataFrame, keys: Sequence[str], names: Iterable[str] = COUNTS) -> DataFrame:
+    """Counts added up over coarser groups."""
+    return counts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+
+
+def counts_by_scene(
+    predictions: DataFrame, accidents: DataFrame, codes: Mapping[str, str]
+) -> DataFrame:
+    """Confusion counts per model and category of the accidents; ``codes`` maps names to columns.
+
+    Predictions are first counted per model and accident, so the join meets no accident more
+    often than there are models, however many runs held it out.
+    """
+    per_accident = confusion_counts(predictions, ["model", "row_id"])
+    located = per_accident.join(accidents.select("row_id", *codes.values()), "row_id", "left")
+    named = located.selectExpr("*", *(f"{category(c)} AS {name}" for name, c in codes.items()))
+    return sum_counts(named, ["model", *codes])
+
+
 def with_metrics(counts: DataFrame, *names: str) -> DataFrame:
     return counts.selectExpr("*", *metrics(*names))
 

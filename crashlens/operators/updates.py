@@ -24,12 +24,13 @@ def merge_updates(accidents: DataFrame, updates: DataFrame) -> DataFrame:
     later edit comes, so feeds may be repeated or applied in any order.
     """
     candidates = updates.where("accident_id IS NOT NULL").selectExpr("accident_id", *_REVISION)
-    updated = candidates.select("accident_id").distinct()
+    updated = candidates.selectExpr("accident_id", "true AS is_updated").distinct()
     if "update_id" not in accidents.columns:
         accidents = accidents.selectExpr(
             "*", "bigint(NULL) AS update_id", "timestamp(NULL) AS revised_at"
         )
-    replaced = lookup_join(accidents, updated, ["accident_id"], "semi")
+    marked = lookup_join(accidents, updated, ["accident_id"], "left")
+    replaced, untouched = marked.where("is_updated"), marked.where("is_updated IS NULL")
     earlier_winners = replaced.where("update_id IS NOT NULL").selectExpr(*candidates.columns)
     winners = (
         candidates.union(earlier_winners)
@@ -42,7 +43,6 @@ def merge_updates(accidents: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .select("accident_id", "row_id", "winner.*")
     )
-    untouched = lookup_join(accidents, updated, ["accident_id"], "anti")
     columns = ("row_id", "update_id", *RECORD_COLUMNS, "revised_at")
     return untouched.selectExpr(*columns).union(winners.selectExpr(*columns))
 

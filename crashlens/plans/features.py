@@ -10,7 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.accidents import ALL_FEATURES, CODE_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, FeatureSet
+from crashlens.accidents import (
+    ALL_FEATURES,
+    CODE_COLUMNS,
+    FIRST_GUESS_FEATURES,
+    NUMERIC_COLUMNS,
+    ROW_KEY,
+    FeatureSet,
+)
 from crashlens.features.numeric import fit_numerics, transform_numerics
 from crashlens.features.profile import TrainingProfile
 from crashlens.features.target_rates import OrderedRates
@@ -29,6 +36,11 @@ def prepare_training_table(
     return preparation.training_table(table(spark, data_dir, "accidents"), features)
 
 
+def feature_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-guess model's view of the training table; the scan reads only its six features."""
+    return prepare_training_table(spark, data_dir, FIRST_GUESS_FEATURES)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled accident's side of the 80/20 split, the same on every run."""
     holdout = stratified_holdout(training_rows(spark, data_dir))

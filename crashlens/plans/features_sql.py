@@ -12,6 +12,10 @@ SELECT row_id, label, {for_each(CODE_COLUMNS, "coalesce({c}::text, '__MISSING__'
     {for_each(NUMERIC_COLUMNS, _FINITE + " AS {c}")}
 FROM {TRAINING}"""
 
+FIRST_GUESS_TABLE = f"""
+SELECT row_id, label, sug_dereh, shaa, yom_layla, yom_bashavua, mahoz, shnat_teuna
+FROM ({TRAINING_TABLE})"""
+
 SPLIT_SIZES = f"""
 WITH sizes AS (
     SELECT count(*) AS n, count(*) FILTER (label = 1) AS serious, (n + 4) // 5 AS n_test,

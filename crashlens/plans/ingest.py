@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.accidents import RECORD_TYPES, SEVERITY
 from crashlens.jobs import ingest
 from crashlens.operators import paging
+from crashlens.operators.cells import typed_columns
 from crashlens.sources import csv_lines, pages
 from crashlens.sources.download import ACCIDENTS, Download
 from crashlens.sources.tables import table, write_table
@@ -57,6 +58,13 @@ def page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return Download.in_folder(spark, data_dir).of_kind(ACCIDENTS).typed_landed_records(RECORD_TYPES)
 
 
+def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All years of the download as one typed accident table, without the detour through CSV."""
+    download = Download.in_folder(spark, data_dir).of_kind(ACCIDENTS)
+    cells = download.conformed_cells([name.upper() for name in RECORD_TYPES])
+    return typed_columns(cells, RECORD_TYPES).selectExpr(*RECORD_TYPES, "year_source")
+
+
 def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download's progress log: page sizes, running counts and whether totals were reached."""
     return paging.progress_log(pages.counting_pages(table(spark, data_dir, "api_pages")))

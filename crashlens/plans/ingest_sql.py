@@ -90,6 +90,10 @@ FROM (SELECT page_id, year_source, unnest(records) AS record,
           unnest(range(n_records)) AS record_index
       FROM usable JOIN resource_list USING (resource_id) WHERE kind = 'accidents')"""
 
+TYPED_YEARS = f"""{LANDED_PAGES}
+SELECT {_typed_record("json_extract_string(record, '/{}')")}, year_source
+FROM records_read WHERE kind = 'accidents'"""
+
 PROGRESS_LOG = f"""{LANDED_PAGES}
 SELECT resource_id, page_offset, page_id, n_records,
     (sum(n_records) OVER (PARTITION BY resource_id ORDER BY page_offset))::bigint AS so_far,

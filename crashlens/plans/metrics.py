@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.accidents import ROW_KEY
-from crashlens.functions.cleaning import category
 from crashlens.jobs.experiments import HEADLINE_METRICS
 from crashlens.operators import confusion, roc
 from crashlens.operators.comparisons import BASELINE
-from crashlens.operators.joins import lookup_join
 from crashlens.sources.tables import table
 
 RUN_MODEL = ["run_id", "model"]
@@ -38,11 +35,11 @@ def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model misses serious accidents, by district and road type, all runs pooled."""
-    scenes = table(spark, data_dir, "accidents").selectExpr(ROW_KEY, "mahoz", "sug_dereh")
-    located = lookup_join(_decisions(spark, data_dir), scenes, [ROW_KEY], "left").selectExpr(
-        "*", f"{category('mahoz')} AS district", f"{category('sug_dereh')} AS road_type"
+    counts = confusion.counts_by_scene(
+        _decisions(spark, data_dir),
+        table(spark, data_dir, "accidents"),
+        {"district": "mahoz", "road_type": "sug_dereh"},
     )
-    counts = confusion.confusion_counts(located, ["model", "district", "road_type"])
     return confusion.with_metrics(counts, "recall_serious", "macro_f1")
 
 

@@ -17,9 +17,6 @@ from crashlens.operators.evaluation import evaluate_once
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import materialize, spread
 
-PAGE_SCHEMA = (
-    "page_id bigint, resource_id string, page_offset bigint, fetched_at timestamp, payload string"
-)
 PAGE_SLOT = ["resource_id", "page_offset"]
 
 # The API's own row counter, which is not part of the published data.

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import storage
-from crashlens.operators.paging import follow_pages
+from crashlens.operators.paging import MAX_OFFSET, follow_pages
 from crashlens.operators.partitioning import materialize
 from crashlens.sources.download import Download
-from crashlens.sources.pages import PAGE_SCHEMA
-from crashlens.sources.tables import local_table
+from crashlens.sources.tables import SCHEMAS, local_table
 
+RANGES_PER_RESOURCE = 1024
+
+_PAGE_SCHEMA = SCHEMAS["api_pages"]
 _RESPONSE_SCHEMA = "resource_id string, page_offset bigint, fetched_at double, payload string"
 
 
@@ -87,14 +89,14 @@ def land_resources(resources: DataFrame, portal: Portal, landing: str) -> Downlo
     """
     spark = resources.sparkSession
     if not storage.exists(spark, landing):
-        local_table(spark, [], PAGE_SCHEMA).write.parquet(landing)
+        local_table(spark, [], _PAGE_SCHEMA).write.parquet(landing)
     for plan in (_first_pages, _even_ranges, _remainders):
-        landed = spark.read.schema(PAGE_SCHEMA).parquet(landing)
+        landed = spark.read.schema(_PAGE_SCHEMA).parquet(landing)
         ranges = materialize(plan(Download(landed, resources)))
         if not ranges.isEmpty():
             next_id = landed.selectExpr("coalesce(max(page_id), 0) + 1").first()[0]
             _fetch(ranges, portal, next_id).write.parquet(landing, mode="append")
-    return Download(spark.read.schema(PAGE_SCHEMA).parquet(landing), resources)
+    return Download(spark.read.schema(_PAGE_SCHEMA).parquet(landing), resources)
 
 
 def _first_pages(so_far: Download) -> DataFrame:
@@ -103,14 +105,17 @@ def _first_pages(so_far: Download) -> DataFrame:
 
 
 def _remainders(so_far: Download) -> DataFrame:
-    """For each unfinished resource, the range from where its path breaks off to its end."""
+    """For each unfinished resource, the range from where its path breaks off to its end.
+
+    A resource that declares no total has no known end, and is read until a page is empty.
+    """
     return (
-        follow_pages(so_far.index.fillna({"declared_total": 2**63 - 1}))
+        follow_pages(so_far.index.fillna({"declared_total": MAX_OFFSET}))
         .where("is_read")
         .groupBy("resource_id")
         .agg(
             F.expr("max_by(next_offset, page_offset) AS start"),
-            F.expr(f"nullif(max_by(declared_total, page_offset), {2**63 - 1}) AS stop"),
+            F.expr(f"nullif(max_by(declared_total, page_offset), {MAX_OFFSET}) AS stop"),
             F.expr("max(n_records) AS served"),
         )
         .where("start IS NOT NULL")
@@ -118,14 +123,13 @@ def _remainders(so_far: Download) -> DataFrame:
 
 
 def _even_ranges(so_far: Download) -> DataFrame:
-    """The remainders in pieces of the page size that the server has been seen to serve."""
-    starts = "sequence(start, coalesce(stop - 1, start), served)"
+    """The remainders in pieces of whole pages, of the size that the server was seen to serve."""
+    step = f"served * ceil(coalesce(stop - start, 1) / served / {RANGES_PER_RESOURCE}) AS step"
     return (
         _remainders(so_far)
-        .selectExpr("resource_id", "stop", "served", f"explode({starts}) AS start")
-        .selectExpr(
-            "resource_id", "start", "if(stop IS NULL, NULL, least(stop, start + served)) AS stop"
-        )
+        .selectExpr("resource_id", "start AS first", "stop AS last", step)
+        .selectExpr("*", "explode(sequence(first, coalesce(last - 1, first), step)) AS start")
+        .selectExpr("resource_id", "start", "if(step < last - start, start + step, last) AS stop")
     )
 
 

@@ -10,6 +10,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crashlens import storage
+from crashlens.accidents import RECORD_TYPES
+
+_RECORD = ", ".join(f"{name} {sql_type}" for name, sql_type in RECORD_TYPES.items())
+
+# The tables with a fixed layout. ``accidents`` and ``new_accidents`` are read under their own
+# schema instead, because an extract may lack columns.
+SCHEMAS = {
+    "resource_list": "resource_id string, kind string, year_source int",
+    "api_pages": """page_id bigint, resource_id string, page_offset bigint, fetched_at timestamp,
+        payload string""",
+    "csv_lines": "file_id bigint, line_no bigint, year_source int, line_text string",
+    "accident_updates": f"""update_id bigint, revised_at timestamp, received_at timestamp,
+        {_RECORD}, year_source int""",
+    "code_labels": "field_name string, code int, label_text string",
+    "holdout_scores": """run_id bigint, model string, row_id bigint, label int, prediction int,
+        probability double, margin double, scored_at timestamp""",
+    "model_comparisons": """run_id bigint, line_no bigint, model string, family string, act string,
+        accuracy double, balanced_accuracy double, macro_f1 double, f1_serious double,
+        roc_auc double, train_seconds double""",
+    "model_specs": """model string, story_position bigint, family string, act string,
+        display_name string, colour string""",
+    "linear_weights": """model string, link string, feature string, category string, weight double,
+        fill double, center double, spread double""",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +42,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     path = table_path(data_dir, name)
-    return spark.read.parquet(path) if storage.exists(spark, path) else None
+    if not storage.exists(spark, path):
+        return None
+    return spark.read.load(path, "parquet", SCHEMAS.get(name))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

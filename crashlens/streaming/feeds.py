@@ -14,22 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens import storage
-from crashlens.accidents import RECORD_TYPES
-from crashlens.sources.pages import PAGE_SCHEMA
-from crashlens.sources.tables import table_path
-
-FEED_SCHEMAS = {
-    "api_pages": PAGE_SCHEMA,
-    "accident_updates": ", ".join(
-        [
-            "update_id bigint, revised_at timestamp, received_at timestamp",
-            *(f"{name} {sql_type}" for name, sql_type in RECORD_TYPES.items()),
-            "year_source int",
-        ]
-    ),
-    "holdout_scores": """run_id bigint, model string, row_id bigint, label int, prediction int,
-        probability double, margin double, scored_at timestamp""",
-}
+from crashlens.sources.tables import SCHEMAS, table_path
 
 
 def feed(
@@ -43,7 +28,7 @@ def feed(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, file_name = posixpath.split(path)
         path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -56,6 +41,11 @@ def each_batch(
     )
 
 
+def write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
+    """Append to a table. A batch has its own partition, so writing it again doubles nothing."""
+    rows.write.parquet(f"{folder}/batch_no={batch_no}", mode="overwrite")
+
+
 def drain(job: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()

@@ -6,21 +6,20 @@ use no watermark. The keys are spread evenly over the state store; on a cluster,
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens.accidents import LIGHT_CODE, SEVERITY
 from crashlens.functions.cleaning import category, is_serious, utc_date
 from crashlens.functions.metrics import CONFUSION_CELLS
 from crashlens.models.weight_tables import score_with_weights
-from crashlens.operators.confusion import IS_DECIDED, PREDICTION_KEY, with_metrics
+from crashlens.operators.confusion import IS_DECIDED, PREDICTION_KEY, sum_counts, with_metrics
 from crashlens.operators.partitioning import persisted
 from crashlens.sources.versioned import VersionedTable
-from crashlens.streaming.feeds import each_batch
+from crashlens.streaming.feeds import each_batch, write_batch
 
 # Each daily count and the updates that it counts.
 SEVERITY_COUNTS = {
@@ -55,7 +54,7 @@ class SeverityCounts:
     @property
     def _table(self) -> VersionedTable:
         def fold(counts: DataFrame) -> DataFrame:
-            return _summed(counts, ["utc_day", "district"], SEVERITY_COUNTS)
+            return sum_counts(counts, ["utc_day", "district"], SEVERITY_COUNTS)
 
         return VersionedTable(self.spark, f"{self.folder}/counts", fold)
 
@@ -79,7 +78,7 @@ class DailyMetrics:
     @property
     def _table(self) -> VersionedTable:
         def fold(counts: DataFrame) -> DataFrame:
-            daily = _summed(counts, ["model", "utc_day"], CONFUSION_CELLS)
+            daily = sum_counts(counts, ["model", "utc_day"])
             return with_metrics(daily, "accuracy", "macro_f1", "f1_serious")
 
         return VersionedTable(self.spark, f"{self.folder}/metrics", fold)
@@ -96,10 +95,8 @@ class ScoreLog:
         def store(batch: DataFrame, batch_no: int) -> None:
             with persisted(batch):
                 scored = score_with_weights(batch, weights, key="update_id")
-                # A batch has its own folder, so writing it a second time doubles nothing.
-                scored.selectExpr("update_id", "model", "accident_id", "score", "prediction").write.parquet(
-                    f"{self.folder}/scores/batch_no={batch_no}", mode="overwrite"
-                )
+                kept = scored.selectExpr("update_id", "model", "accident_id", "score", "prediction")
+                write_batch(kept, f"{self.folder}/scores", batch_no)
 
         return each_batch(updates.dropDuplicates(["update_id"]), store, self.folder)
 
@@ -109,7 +106,3 @@ class ScoreLog:
 
 def _as_counts(conditions: Mapping[str, str]) -> list[str]:
     return [f"if({condition}, 1L, 0L) AS {name}" for name, condition in conditions.items()]
-
-
-def _summed(counts: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
-    return counts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens.operators import updates
 from crashlens.operators.joins import lookup_join
-from crashlens.operators.partitioning import persisted
+from crashlens.operators.partitioning import persisted, spread
 from crashlens.sources import pages
 from crashlens.sources.download import ACCIDENTS
 from crashlens.sources.versioned import VersionedTable
-from crashlens.streaming.feeds import each_batch
+from crashlens.streaming.feeds import each_batch, write_batch
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class PageStore:
         """Unusable and unlisted pages go to ``quarantine``, with their payload and a reason."""
 
         def store(batch: DataFrame, batch_no: int) -> None:
-            outlined = pages.outline(pages.distinct_pages(batch))
+            outlined = pages.outline(spread(batch, *pages.PAGE_SLOT))
             judged = lookup_join(outlined, resources, ["resource_id"], "left").selectExpr(
                 *batch.columns,
                 "kind",
@@ -44,11 +44,13 @@ class PageStore:
                 "coalesce(fault, if(kind IS NULL, 'unlisted_resource', NULL)) AS reason",
             )
             with persisted(judged):
-                usable = judged.where(f"reason IS NULL AND kind = '{ACCIDENTS}'").selectExpr(
+                latest = _latest_pages(judged.where(f"reason IS NULL AND kind = '{ACCIDENTS}'"))
+                decoded = latest.selectExpr(
                     *pages.PAGE_SLOT, "page_id", "year_source", f"{pages.record_maps()} AS records"
                 )
-                self._table.upsert(usable, batch_no)
-                _quarantine(judged.where("reason IS NOT NULL"), self.folder, batch_no)
+                self._table.upsert(decoded, batch_no)
+                faulty = judged.where("reason IS NOT NULL").dropDuplicates(["page_id"])
+                write_batch(faulty, f"{self.folder}/quarantine", batch_no)
 
         return each_batch(landed, store, self.folder)
 
@@ -77,7 +79,8 @@ class AccidentStore:
             with persisted(batch):
                 named = batch.where("accident_id IS NOT NULL")
                 self._table.upsert(updates.as_histories(named), batch_no)
-                _quarantine(batch.where("accident_id IS NULL"), self.folder, batch_no)
+                nameless = batch.where("accident_id IS NULL")
+                write_batch(nameless, f"{self.folder}/quarantine", batch_no)
 
         return each_batch(revisions.dropDuplicates(["update_id"]), store, self.folder)
 
@@ -89,10 +92,7 @@ class AccidentStore:
         return VersionedTable(self.spark, f"{self.folder}/accidents", updates.fold_histories)
 
 
-def _latest_pages(stored: DataFrame) -> DataFrame:
-    latest = F.expr("max_by(struct(page_id, year_source, records), page_id) AS page")
-    return stored.groupBy(*pages.PAGE_SLOT).agg(latest).select(*pages.PAGE_SLOT, "page.*")
-
-
-def _quarantine(rows: DataFrame, folder: str, batch_no: int) -> None:
-    rows.write.parquet(f"{folder}/quarantine/batch_no={batch_no}", mode="overwrite")
+def _latest_pages(landed: DataFrame) -> DataFrame:
+    content = ", ".join(name for name in landed.columns if name not in pages.PAGE_SLOT)
+    latest = F.expr(f"max_by(struct({content}), page_id) AS page")
+    return landed.groupBy(*pages.PAGE_SLOT).agg(latest).select(*pages.PAGE_SLOT, "page.*")

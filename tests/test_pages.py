@@ -10,21 +10,21 @@ import pytest
 from crashlens.jobs import ingest
 from crashlens.operators import paging
 from crashlens.sources.download import Download
-from crashlens.sources.pages import PAGE_SCHEMA
 from crashlens.sources.portal import Portal, land_resources
-from crashlens.sources.tables import local_table
+from crashlens.sources.tables import SCHEMAS, local_table
 from crashlens.sources.year_store import YearStore
 from tests.awkward_tables import NOON, numbered_records, payload
 from tests.support import assert_same_rows, file_stamps, rows_of
 
-RESOURCE_SCHEMA = "resource_id string, kind string, year_source int"
-
 
 def first_pages(spark, payloads: dict[str, str], years=None, kinds=None) -> Download:
     """A download in which each resource has one page."""
     pages = [(n, name, 0, NOON, text) for n, (name, text) in enumerate(payloads.items())]
     listed = [(n, (kinds or {}).get(n, "accidents"), (years or {}).get(n, 2024)) for n in payloads]
-    return Download(local_table(spark, pages, PAGE_SCHEMA), local_table(spark, listed, RESOURCE_SCHEMA))
+    return Download(
+        local_table(spark, pages, SCHEMAS["api_pages"]),
+        local_table(spark, listed, SCHEMAS["resource_list"]),
+    )
 
 
 def csv_records(folder: Path) -> tuple[set[tuple], list[list[str]]]:
@@ -135,7 +135,7 @@ def test_download_survives_short_pages_failures_and_missing_totals(spark, tmp_pa
             return json.dumps({"result": result | ({"total": 11} if resource_id == "sized" else {})})
 
     listed = [(name, "accidents", 2024) for name in ("sized", "endless", "down")]
-    resources = local_table(spark, listed, RESOURCE_SCHEMA)
+    resources = local_table(spark, listed, SCHEMAS["resource_list"])
     portal = GrudgingPortal("", page_size=5, pause_seconds=0, connections=2)
     landed = land_resources(resources, portal, str(tmp_path / "pages"))
 

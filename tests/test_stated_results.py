@@ -29,6 +29,7 @@ STATED = {
     ingest.resume_ingest: ingest_sql.STORED_RECORD_COUNTS,
     ingest.paged_scan: ingest_sql.RECORDS_READ,
     ingest.page_flatten: ingest_sql.FLATTENED_PAGES,
+    ingest.union_years: ingest_sql.TYPED_YEARS,
     ingest.page_audit: ingest_sql.PROGRESS_LOG,
     ingest.page_quarantine: ingest_sql.FAULTY_PAGES,
     ingest.download_completeness: ingest_sql.COMPLETENESS,
@@ -51,6 +52,7 @@ STATED = {
     profiles.decode_strict: profiles_sql.NAMED_SEVERITIES,
     profiles.decode_default: profiles_sql.LABELLED_CODES,
     features.prepare_training_table: features_sql.TRAINING_TABLE,
+    features.feature_subset: features_sql.FIRST_GUESS_TABLE,
     features.split_summary: features_sql.SPLIT_SIZES,
     features.class_weights: features_sql.CLASS_WEIGHTS,
     features.median_impute: features_sql.IMPUTED_NUMERICS,
@@ -101,9 +103,9 @@ SIZE_DEPENDENT = {
     metrics.best_threshold: 0,
     reports.comparison_roundtrip: 0,
     reports.leaderboard: 0,
-    profiles.decode_default: 150_000,
-    features.tree_features: 150_000,
-    models.batch_predict: 150_000,
+    profiles.decode_default: 600_000,
+    features.tree_features: 600_000,
+    models.batch_predict: 600_000,
 }
 
 

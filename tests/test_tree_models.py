@@ -166,7 +166,8 @@ def test_a_crowd_of_identical_rows_never_reaches_a_task(spark):
     )
     classifier = ForestClassifier(FeatureSet(("code",)), n_trees=4, max_depth=3, cell_rows=200)
     model = classifier.fit(rows)
-    assert model.crowns.count() == 4
+    crowd = {descend(model.trunks.nodes, np.zeros((1, 1), np.uint8), root)[0] for root in range(4)}
+    assert crowd.isdisjoint(frame(model.crowns, "cell").cell)
     by_code = frame(model.transform(rows).select("code", "probability").distinct(), "code")
     assert by_code.probability[0] == pytest.approx(0.5)
     assert by_code.probability[1] > 0.6
