@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from crashlens import storage
 from crashlens.jobs import ingest, training
 from crashlens.jobs.reporting import build_report
 from crashlens.operators import paging
+from crashlens.plans import QUERY_AREAS
 from crashlens.plans.experiments import run_full_study
 from crashlens.session import build_session
 from crashlens.sources.download import Download
@@ -66,6 +69,24 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(scored, table_path(args.output, "scores"))
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a named query from crashlens.plans, and store its result as <name>.parquet."""
+    run = named_queries()[args.name]
+    writes_files = "output_dir" in inspect.signature(run).parameters
+    options = {"output_dir": f"{args.output}/{args.name}"} if writes_files else {}
+    return write_table(run(spark, args.input, **options), table_path(args.output, args.name))
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    modules = (importlib.import_module(f"crashlens.plans.{area}") for area in QUERY_AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The table ``accidents``, or else the combined CSV that the ingest job left in the input."""
     combined = f"{args.input}/{ingest.COMBINED_FOLDER}"
@@ -98,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", report).add_argument("--training", help="output folder of a train job to chart")
     add("study", study)
     add("score", score).add_argument("--model", required=True, help="such as <training>/best_model")
+    add("query", query).add_argument("name", choices=sorted(named_queries()), metavar="name")
     return parser
 
 

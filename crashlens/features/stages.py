@@ -50,10 +50,11 @@ class LinearFeaturesModel(StoredModel):
     def _transform(self, rows: DataFrame) -> DataFrame:
         width = self.profile.vocabulary.width
         size = width + len(self.profile.numerics)
+        numeric_slots = ", ".join(map(str, range(width, size)))
         # A sparse vector has no SQL constructor, but Spark reads one from its stored form.
         stored_form = f"""to_json(named_struct('vector', named_struct(
             'type', 0, 'size', {size},
-            'indices', concat(array_compact(slots), array({", ".join(map(str, range(width, size)))})),
+            'indices', concat(array_compact(slots), array({numeric_slots})),
             'values', concat(array_repeat(1d, array_size(array_compact(slots))), numbers))))"""
         vector = F.from_json(F.expr(stored_form), StructType([StructField("vector", VectorUDT())]))
         encoded = self.profile.linear_design(rows)

@@ -38,7 +38,7 @@ class OrderedRates:
 
     def transform(self, rows: DataFrame, n_stretches: int | None = None) -> DataFrame:
         """Add ``order_key``, and replace each code by its smoothed rate among earlier rows."""
-        types = {**dict(rows.dtypes), **dict.fromkeys(self.columns, "double"), "order_key": "bigint"}
+        types = dict(rows.dtypes) | dict.fromkeys(self.columns, "double") | {"order_key": "bigint"}
         return self.map_stretches(
             rows,
             n_stretches or block_count(rows.count()),

@@ -98,8 +98,8 @@ class Vocabulary:
         """
         sizes = constant(self.n_categories, "map<string, bigint>")
         ends_run = f"floor(share_before * {n_bins}) < floor(share_through * {n_bins})"
-        ends = self.table.where(f"share_through < 1 AND ({sizes}[feature] <= {n_bins} OR {ends_run})")
-        found = ends.selectExpr("feature", "position").collect()
+        ends = self.table.where(f"{sizes}[feature] <= {n_bins} OR {ends_run}")
+        found = ends.where("share_through < 1").selectExpr("feature", "position").collect()
         return {
             name: np.sort([float(position) for feature, position in found if feature == name])
             for name in self.columns

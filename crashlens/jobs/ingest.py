@@ -142,12 +142,16 @@ def apply_updates(accidents: DataFrame, updates: DataFrame, output_dir: str) ->
     spark = accidents.sparkSession
     merged = VersionedTable(spark, f"{output_dir}/accidents")
     current = merged.read() if merged.exists() else accidents
+    quarantine = f"{output_dir}/quarantine"
     nameless = updates.where("accident_id IS NULL").dropDuplicates(["update_id"])
+    if storage.exists(spark, quarantine):
+        known = spark.read.schema(updates.schema).parquet(quarantine)
+        nameless = nameless.join(known, "update_id", "anti")
     concurrently(
         spark,
         [
             lambda: merged.replace(merge_updates(current, updates)),
-            lambda: write_table(nameless, f"{output_dir}/quarantine"),
+            lambda: nameless.write.parquet(quarantine, mode="append"),
         ],
     )
     return merged.read()

@@ -19,7 +19,7 @@ from crashlens.operators.decoding import named_severities, unknown_severities
 from crashlens.operators.partitioning import settle
 from crashlens.session import concurrently
 from crashlens.sources.csv_files import write_csv
-from crashlens.sources.tables import local_table
+from crashlens.sources.tables import SCHEMAS, local_table
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,9 @@ def build_report(
     """
     spark = accidents.sparkSession
     if comparison is None:
-        measured = ", ".join(f"{name} double" for name in ("accuracy", *BAR_FIGURES))
-        comparison = local_table(spark, [], f"run_id bigint, line_no bigint, model string, {measured}")
+        comparison = local_table(spark, [], SCHEMAS["model_comparisons"])
     if specs is None:
-        specs = local_table(spark, [], "model string, display_name string, colour string")
+        specs = local_table(spark, [], SCHEMAS["model_specs"])
 
     counts = settle(accidents.groupBy(SEVERITY, YEAR).agg(F.expr("count(*) AS n_rows")))
     overview = settle(_overview(counts))
@@ -50,7 +49,8 @@ def build_report(
         **{name: comparisons.metric_bars(comparison, specs, [name]) for name in BAR_FIGURES},
     }
     writes = [partial(write_csv, rows, f"{output_dir}/{name}") for name, rows in figures.items()]
-    concurrently(spark, [*writes, partial(_report_unknown, counts, f"{output_dir}/{ERRORS_FOLDER}")])
+    writes.append(partial(_report_unknown, counts, f"{output_dir}/{ERRORS_FOLDER}"))
+    concurrently(spark, writes)
 
     bars = comparisons.metric_bars(comparison, specs, ["accuracy", *BAR_FIGURES])
     return overview.union(bars.select("metric", "run_id", "line_no", "display_name", "amount"))
@@ -64,7 +64,8 @@ def _overview(counts: DataFrame) -> DataFrame:
     classes = f"""stack(2, 0, 'light', if({SEVERITY} = {LIGHT_CODE}, n_rows, 0),
                            1, 'serious', if({is_serious()}, n_rows, 0))"""
     by_class = counts.selectExpr("'class'", classes)
-    by_year = counts.where(f"{YEAR} IS NOT NULL").selectExpr("'year'", YEAR, f"string({YEAR})", "n_rows")
+    dated = counts.where(f"{YEAR} IS NOT NULL")
+    by_year = dated.selectExpr("'year'", YEAR, f"string({YEAR})", "n_rows")
     zeros = counts.sparkSession.sql("VALUES ('class', 0, 'light', 0), ('class', 1, 'serious', 0)")
     return (
         by_severity.union(by_class)

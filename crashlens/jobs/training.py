@@ -87,7 +87,8 @@ def read_comparison(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def as_run(comparison: DataFrame, run_id: int = 1) -> DataFrame:
     """One job's comparison with the ``run_id`` and ``line_no`` that a history of runs has."""
-    return comparison.selectExpr(f"{run_id}L AS run_id", "place + 1L AS line_no", "* EXCEPT (place)")
+    numbered = comparison.selectExpr(f"{run_id}L AS run_id", "place + 1L AS line_no", "*")
+    return numbered.drop("place")
 
 
 def score_with_stored(model_dir: str, rows: DataFrame) -> DataFrame:
@@ -196,8 +197,9 @@ class TrainingRun:
         best = self.promote(results)
         lines = results_table(self.spark, results).coalesce(1)
         features = ALL_FEATURES.among(self.holdout.rows.columns)
-        manifest = manifests(as_run(lines), self.holdout.quotas, features, source, self.holdout.seed)
-        report, ranking = confusion.class_report(lines, ["model"]), comparisons.leaderboard(as_run(lines))
+        run, holdout = as_run(lines), self.holdout
+        manifest = manifests(run, holdout.quotas, features, source, holdout.seed)
+        report, ranking = confusion.class_report(lines, ["model"]), comparisons.leaderboard(run)
         concurrently(
             self.spark,
             [
@@ -206,8 +208,8 @@ class TrainingRun:
                 lambda: publish_manifests(manifest, f"{self.folder}/{MANIFEST_FOLDER}"),
             ],
         )
-        comparison = described(lines, specs).selectExpr("*", f"model <=> {literal(best)} AS is_best")
-        ordered = comparison.selectExpr(*COMPARISON_TYPES).coalesce(1).sortWithinPartitions("place")
+        marked = described(lines, specs).selectExpr("*", f"model <=> {literal(best)} AS is_best")
+        ordered = marked.selectExpr(*COMPARISON_TYPES).coalesce(1).sortWithinPartitions("place")
         write_csv(ordered, f"{self.folder}/{COMPARISON_FOLDER}")
         return read_comparison(self.spark, self.folder)
 

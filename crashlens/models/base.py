@@ -36,18 +36,19 @@ class Classifier(Stage):
         profile = self.profile
         if profile is None or (self.needs_quantiles and profile.quantiles is None):
             profile = shared_profile([self], rows)
-        if not profile.n_rows:
-            raise ValueError("There are no labelled rows to train on")
         return profile.restricted_to(self.features)
 
 
 def shared_profile(classifiers: Collection[Classifier], rows: DataFrame) -> TrainingProfile:
     """One profile of ``rows`` that holds what any of the classifiers needs."""
-    return TrainingProfile.fit(
+    profile = TrainingProfile.fit(
         rows,
         FeatureSet.union([classifier.features for classifier in classifiers]),
         with_quantiles=any(classifier.needs_quantiles for classifier in classifiers),
     )
+    if not profile.n_rows:
+        raise ValueError("There are no labelled rows to train on")
+    return profile
 
 
 @dataclass(eq=False)
@@ -70,7 +71,7 @@ class MajorityModel(StoredModel):
 
 
 def from_margin(rows: DataFrame, is_log_odds: bool = True) -> DataFrame:
-    """Add the ``prediction`` that follows from ``margin`` and, for log odds, the ``probability``."""
+    """Add the ``prediction`` that ``margin`` implies and, for log odds, the ``probability``."""
     probability = ["1 / (1 + exp(-margin)) AS probability"] if is_log_odds else []
     return rows.selectExpr("*", *probability, "int(margin > 0) AS prediction")
 

@@ -52,7 +52,8 @@ class BoostedTreesClassifier(Classifier):
 
     def _fit(self, rows: DataFrame) -> BoostedModel:
         def split() -> Holdout:
-            return stratified_holdout(rows, self.validation_share, self.seed, self.key, "validation")
+            share = self.validation_share
+            return stratified_holdout(rows, share, self.seed, self.key, purpose="validation")
 
         def pack(block: pa.Table) -> pa.Table:
             block = block.sort_by("draw")

@@ -147,7 +147,8 @@ def pack_block(rows: pa.Table, bins: np.ndarray, validates: np.ndarray) -> pa.Ta
     )
     loss_sums = np.array([[_loss_by_class(fitted), _loss_by_class(validation)]])
     block_no = rows["block_no"][0].as_py()
-    return packed(Block(block_no=block_no, fitted=fitted, validation=validation, loss_sums=loss_sums))
+    block = Block(block_no=block_no, fitted=fitted, validation=validation, loss_sums=loss_sums)
+    return packed(block)
 
 
 def _add_trees(

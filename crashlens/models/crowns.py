@@ -2,45 +2,28 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-# A row goes to ``left``, or to the node after it if its bin exceeds the threshold. A leaf points
-# to itself. ``value`` is the node's class-balanced share of serious rows.
-NODE = np.dtype([("left", "<i4"), ("value", "<f4"), ("feature", "<u2"), ("threshold", "u1")])
-NO_SPLIT = 255
+from crashlens.models.tree_nodes import TreeSettings, bins_asked, new_leaves, split_leaves
 
-# A row's sort key holds, from the top: its node and candidate, its bin, its label and its count.
+# A sort key holds, from the top: the row's node and candidate feature, its bin in that feature,
+# and its tag, which is its label and the number of times it was drawn.
 _BIN_BITS, _COUNT_BITS = 8, 4
 _TAG_BITS = _COUNT_BITS + 1
 
-
-def new_leaves(first: int, class_weights: np.ndarray) -> np.ndarray:
-    """Leaves numbered from ``first``, given the weight of both classes in each."""
-    leaves = np.zeros(len(class_weights), NODE)
-    leaves["left"] = np.arange(first, first + len(leaves))
-    leaves["threshold"] = NO_SPLIT
-    leaves["value"] = class_weights[:, 1] / class_weights.sum(axis=1)
-    return leaves
+_CACHE_SIZED_ROWS = 12_288
 
 
-def descend(nodes: np.ndarray, bins: np.ndarray, root: int = 0) -> np.ndarray:
-    """The leaf that each row of ``bins`` (rows by features) ends in."""
-    left, feature = nodes["left"].astype(np.intp), nodes["feature"].astype(np.intp)
-    threshold, cells = nodes["threshold"].copy(), bins.ravel()
-    node, row_start = np.full(len(bins), root), np.arange(len(bins)) * bins.shape[1]
-    while True:
-        below = left[node] + (cells[row_start + feature[node]] > threshold[node])
-        if np.array_equal(below, node):
-            return node
-        node = below
+class _Splits(NamedTuple):
+    """The best split of each node that has one, and what its two children hold."""
 
-
-def draw_candidates(
-    generator: np.random.Generator, n_nodes: int, n_features: int, n_candidates: int
-) -> np.ndarray:
-    """For each node, the different features that it may split on."""
-    order = generator.random((n_nodes, n_features), np.float32).argsort(axis=1)
-    return np.ascontiguousarray(order[:, :n_candidates])
+    node: np.ndarray
+    candidate: np.ndarray
+    threshold: np.ndarray
+    child_draws: np.ndarray
+    child_sizes: np.ndarray
 
 
 def grow_crown(
@@ -48,118 +31,107 @@ def grow_crown(
     label: np.ndarray,
     times: np.ndarray,
     class_weight: np.ndarray,
-    depth: int,
-    n_candidates: int,
-    min_leaf_rows: int,
+    settings: TreeSettings,
     generator: np.random.Generator,
 ) -> np.ndarray:
-    """A Gini tree of at most ``depth`` levels on rows that were drawn ``times`` times (1 to 15).
+    """The nodes of a Gini tree on rows that were each drawn ``times`` times (1 to 15).
 
     All nodes of a level are split together, so the work is a few array operations per level.
     """
-    cells, n_features = bins.ravel(), bins.shape[1]
-    row_start, node = np.arange(len(bins)) * n_features, np.zeros(len(bins), np.intp)
+    row_start, node = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins), np.intp)
     tag = label << _COUNT_BITS | times
-    weights = (np.bincount(label, times, 2) * class_weight)[None]
-    sizes, levels = np.array([len(bins)]), [new_leaves(0, weights)]
+    draws, sizes = np.bincount(label, times, 2)[None], np.array([len(bins)])
+    levels = [new_leaves(0, draws * class_weight)]
 
-    for _ in range(depth):
-        is_open = (weights[:, 0] * weights[:, 1] > 0) & (sizes >= 2 * min_leaf_rows)
-        open_nodes, active = np.flatnonzero(is_open), np.flatnonzero(np.append(is_open, False)[node])
+    for _ in range(settings.max_depth):
+        is_open = (draws[:, 0] * draws[:, 1] > 0) & (sizes >= 2 * settings.min_leaf_rows)
+        open_nodes = np.flatnonzero(is_open)
         if not len(open_nodes):
             break
-        row_start, tag, node = row_start[active], tag[active], (is_open.cumsum() - 1)[node[active]]
-        candidates = draw_candidates(generator, len(open_nodes), n_features, n_candidates)
-        keys = _sorted_keys(cells, row_start, tag, node, candidates)
-        split, candidate, threshold, draws, sizes = _best_splits(
-            keys, sizes[open_nodes], n_candidates, class_weight, min_leaf_rows
-        )
-
-        weights = draws * class_weight
-        parents, children = levels[-1], new_leaves(sum(map(len, levels)), weights)
-        parents["left"][open_nodes[split]] = children["left"][::2]
-        parents["feature"][open_nodes[split]] = candidates[split, candidate]
-        parents["threshold"][open_nodes[split]] = threshold
+        node = np.append(np.where(is_open, is_open.cumsum() - 1, -1), -1).take(node, mode="wrap")
+        if node.min() < 0:
+            active = node >= 0
+            row_start, tag, node = row_start[active], tag[active], node[active]
+
+        candidates = settings.draw_candidates(generator, len(open_nodes))
+        keys = _sorted_keys(bins, row_start, tag, node, candidates)
+        splits = _best_splits(keys, len(open_nodes), class_weight, settings)
+        draws, sizes = splits.child_draws, splits.child_sizes
+        children = new_leaves(sum(map(len, levels)), draws * class_weight)
+        feature = candidates[splits.node, splits.candidate]
+        split_leaves(levels[-1], open_nodes[splits.node], feature, splits.threshold, children)
+
+        # The rows of a node that found no split get the number -1, and drop out.
+        parents, first_child = levels[-1][open_nodes], np.full(len(open_nodes), -1)
+        first_child[splits.node] = np.arange(0, len(children), 2)
+        asked = bins_asked(bins, row_start, parents["feature"].astype(np.intp), node)
+        goes_right = asked > parents["threshold"].take(node, mode="wrap")
+        node = first_child.take(node, mode="wrap") + goes_right
         levels.append(children)
-
-        # Rows of a node that found no split go to a spare number past the children, and drop out.
-        first_child = np.full(len(open_nodes), len(children))
-        first_child[split] = np.arange(0, len(children), 2)
-        feature = parents["feature"][open_nodes].astype(np.intp)
-        goes_right = _bins_asked(cells, row_start, feature, node) > parents["threshold"][open_nodes].take(node)
-        node = first_child.take(node)
-        node += goes_right
     return np.concatenate(levels)
 
 
-def _bins_asked(
-    cells: np.ndarray, row_start: np.ndarray, feature: np.ndarray, node: np.ndarray
-) -> np.ndarray:
-    """Each row's bin in the feature that its node asks about."""
-    place = feature.take(node, mode="wrap")
-    place += row_start
-    return cells.take(place, mode="wrap")
-
-
 def _sorted_keys(
-    cells: np.ndarray,
+    bins: np.ndarray,
     row_start: np.ndarray,
     tag: np.ndarray,
     node: np.ndarray,
     candidates: np.ndarray,
 ) -> np.ndarray:
     """One key per row and candidate feature. Sorted, they line up each candidate's rows by bin."""
-    shift = _BIN_BITS + _TAG_BITS
+    shift, by_place = _BIN_BITS + _TAG_BITS, np.ascontiguousarray(candidates.T)
     key_type = np.int32 if candidates.size < 2 ** (31 - shift) else np.int64
-    keys = np.empty((candidates.shape[1], len(node)), key_type)
-    base = (node.astype(key_type) * len(keys)) << shift | tag
-    for place, features in enumerate(candidates.T):
-        np.left_shift(_bins_asked(cells, row_start, features, node), _TAG_BITS, out=keys[place], dtype=key_type)
-        keys[place] += base
-        base += 1 << shift
+    keys = np.empty((len(by_place), len(node)), key_type)
+    for start in range(0, len(node), _CACHE_SIZED_ROWS):
+        rows = slice(start, start + _CACHE_SIZED_ROWS)
+        some = keys[:, rows]
+        for place, feature in enumerate(by_place):
+            some[place] = bins_asked(bins, row_start[rows], feature, node[rows])
+        some <<= _TAG_BITS
+        some += (node[rows].astype(key_type) * len(by_place)) << shift | tag[rows]
+        some += np.arange(len(by_place), dtype=key_type)[:, None] << shift
     keys = keys.ravel()
     keys.sort()
     return keys
 
 
 def _best_splits(
-    keys: np.ndarray,
-    sizes: np.ndarray,
-    n_candidates: int,
-    class_weight: np.ndarray,
-    min_leaf_rows: int,
-) -> tuple[np.ndarray, ...]:
-    """The nodes that can split, their candidate and threshold, and their children's contents."""
-    # Most features have few bins, so equal keys come in long runs; only run ends are looked at.
+    keys: np.ndarray, n_nodes: int, class_weight: np.ndarray, settings: TreeSettings
+) -> _Splits:
+    # Most features have few bins, so equal keys come in long runs; each run is looked at once.
     n_below = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-    keys = keys.take(n_below[:-1]).astype(np.intp)
+    keys = keys.take(n_below[:-1], mode="wrap").astype(np.intp)
 
     # Both classes' draws are summed at once, in the two halves of one integer.
     counts = np.arange(2**_COUNT_BITS)
-    draws = np.append(counts, counts << 32).take(keys & (2**_TAG_BITS - 1)) * np.diff(n_below)
-    drawn_below = np.concatenate([[0], draws.cumsum()])
+    draws = np.append(counts, counts << 32).take(keys & (2**_TAG_BITS - 1), mode="wrap")
+    drawn_below = np.concatenate([[0], (draws * np.diff(n_below)).cumsum()])
 
+    # A cut lies between two bins of one option, which is a node with one of its candidates.
     binned = keys >> _TAG_BITS
     cut = np.flatnonzero(binned[1:] != binned[:-1]) + 1
-    run = binned[cut] >> _BIN_BITS
-    bounds = np.concatenate([[0], cut[np.flatnonzero(np.diff(run, prepend=0) > 0)], [len(keys)]])
-    start, stop = bounds[run], bounds[run + 1]
+    option = binned[cut] >> _BIN_BITS
+    bounds = np.concatenate([[0], cut.compress(np.diff(option, prepend=0) > 0), [len(keys)]])
+    start, stop = bounds[option], bounds[option + 1]
     n_left, n_right = n_below[cut] - n_below[start], n_below[stop] - n_below[cut]
-    allowed = np.flatnonzero(np.minimum(n_left, n_right) >= min_leaf_rows)
-    cut, run, start, stop = cut[allowed], run[allowed], start[allowed], stop[allowed]
+    allowed = np.flatnonzero(np.minimum(n_left, n_right) >= settings.min_leaf_rows)
+    cut, option, start, stop = cut[allowed], option[allowed], start[allowed], stop[allowed]
 
     sides = np.stack([drawn_below[cut] - drawn_below[start], drawn_below[stop] - drawn_below[cut]])
     light, serious = (sides & 0xFFFFFFFF) * class_weight[0], (sides >> 32) * class_weight[1]
     impurity = (light * serious / (light + serious)).sum(axis=0)
 
-    node, lowest = run // n_candidates, np.full(len(sizes), np.inf)
+    node, lowest = option // settings.n_candidates, np.full(n_nodes, np.inf)
     np.minimum.at(lowest, node, impurity)
     ties = np.flatnonzero(impurity == lowest[node])
     best = ties[np.diff(node[ties], prepend=-1) > 0]
 
-    cut, bin_mask = cut[best], 2**_BIN_BITS - 1
-    threshold = ((binned[cut - 1] & bin_mask) + (binned[cut] & bin_mask)) // 2
+    below, above = (binned[cut[best] + side] & (2**_BIN_BITS - 1) for side in (-1, 0))
     children = sides[:, best].T.ravel()
-    draws = np.column_stack([children & 0xFFFFFFFF, children >> 32])
-    child_sizes = np.column_stack([n_left[allowed[best]], n_right[allowed[best]]]).ravel()
-    return node[best], run[best] % n_candidates, threshold, draws, child_sizes
+    return _Splits(
+        node=node[best],
+        candidate=option[best] % settings.n_candidates,
+        threshold=(below + above) // 2,
+        child_draws=np.column_stack([children & 0xFFFFFFFF, children >> 32]),
+        child_sizes=np.column_stack([n_left[allowed[best]], n_right[allowed[best]]]).ravel(),
+    )

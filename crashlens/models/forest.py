@@ -3,9 +3,9 @@
 Splitting a deep tree level by level from cluster-wide histograms drowns in tiny nodes, so a tree
 is grown in two parts (Panda et al., VLDB 2009; Gieseke and Igel, KDD 2018).
 
-- The *trunk* is split by Spark aggregations over all rows, until every leaf, a *cell*, is small
-  enough for a task. Bootstrap noise is negligible in nodes that large, so a group of trees shares
-  one trunk, and with it one shuffle of the rows.
+- The *trunk* is split by Spark aggregations, until every leaf, a *cell*, is small enough for a
+  task. Bootstrap noise is negligible in nodes that large, so a group of trees shares one trunk,
+  and with it one shuffle of the rows. Tree ``t`` stands on trunk ``t % n_trunks``.
 - The *crowns* continue each tree below a cell, from that cell's rows and the tree's own bootstrap
   counts. They stay a table, because their size grows with the data.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,15 @@ from pyspark.sql import functions as F
 
 from crashlens.features.profile import TrainingProfile
 from crashlens.functions.hashing import DEFAULT_SEED
-from crashlens.functions.literals import literal
 from crashlens.models.base import Classifier
 from crashlens.models.binning import Edges, bin_matrix, binned, to_bins, tree_design_edges
 from crashlens.models.bootstrap import N_BAGS, bag_weights, bootstrap_draw, times_drawn
-from crashlens.models.crowns import NODE, descend, draw_candidates, grow_crown, new_leaves
-from crashlens.models.passes import by_label
-from crashlens.operators.blocks import BLOCK_ROWS, in_blocks, prepare_worker
+from crashlens.models.crowns import grow_crown
+from crashlens.models.tree_nodes import NODE, TreeSettings, descend
+from crashlens.models.trunks import Trunks
+from crashlens.operators.blocks import BLOCK_ROWS, prepare_worker
 from crashlens.operators.joins import salt_hot_keys
 from crashlens.operators.partitioning import materialize, small_table_bytes, spread
-from crashlens.operators.preparation import balanced_weights
 from crashlens.persistence import StoredModel
 from crashlens.session import concurrently
 
@@ -60,54 +59,65 @@ class ForestClassifier(Classifier):
     needs_quantiles = True
 
     def _fit(self, rows: DataFrame) -> ForestModel:
-        def encode():
-            profile = self.profile_of(rows)
-            design, edges = profile.tree_design(rows), tree_design_edges(profile)
-            draw = F.expr(f"{bootstrap_draw(self.key, self.seed)} AS draw")
-            return profile, edges, materialize(design.select("label", draw, binned(edges)))
-
-        def balance():
-            weights = np.zeros((self.n_trees, 2))
-            for drawn in bag_weights(rows, self.n_trees, self.seed, self.key).collect():
-                weights[drawn.bag, drawn.label] = drawn.weight
-            return weights
-
-        (profile, edges, coded), weights = concurrently(rows.sparkSession, [encode, balance])
-        grower = _Grower(
-            n_features=len(edges),
-            n_candidates=min(len(edges), self.n_candidates or math.isqrt(len(edges))),
-            n_trunks=min(self.n_trunks, self.n_trees),
-            max_depth=self.max_depth,
-            min_leaf_rows=self.min_leaf_rows,
-            cell_rows=self.cell_rows,
-            seed=self.seed,
+        (profile, edges, encoded), weights = concurrently(
+            rows.sparkSession, [lambda: self._encode(rows), lambda: self._class_weights(rows)]
         )
-        trunks, cells = grower.trunks(coded, profile.class_sizes)
-        crowns = materialize(grower.crowns(coded, trunks, cells, weights))
+        n_candidates = min(len(edges), self.n_candidates or math.isqrt(len(edges)))
+        settings = TreeSettings(len(edges), n_candidates, self.max_depth, self.min_leaf_rows)
+        n_trunks = min(self.n_trunks, self.n_trees)
+        trunks = Trunks.grow(
+            encoded, profile.class_sizes, settings, n_trunks, self.cell_rows, self.seed
+        )
+        crowns = materialize(self._crowns(encoded, trunks, settings, weights))
         crown_bytes = crowns.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0]
-        voters = Trunks(trunks, grower.n_trunks, self.n_trees)
-        return ForestModel(profile, self.key, edges, voters, crowns, crown_bytes)
-
-
-@dataclass(frozen=True)
-class Trunks:
-    """All trunks in one node array, their roots first. Tree ``t`` stands on ``t % n_trunks``."""
-
-    nodes: np.ndarray
-    n_trunks: int
-    n_trees: int
+        return ForestModel(profile, self.key, edges, self.n_trees, trunks, crowns, crown_bytes)
+
+    def _encode(self, rows: DataFrame) -> tuple[TrainingProfile, Edges, DataFrame]:
+        profile = self.profile_of(rows)
+        edges = tree_design_edges(profile)
+        draw = F.expr(f"{bootstrap_draw(self.key, self.seed)} AS draw")
+        encoded = profile.tree_design(rows).select("label", draw, binned(edges))
+        return profile, edges, materialize(encoded)
+
+    def _class_weights(self, rows: DataFrame) -> np.ndarray:
+        """For each tree, the weights that balance the classes in its bootstrap sample."""
+        weights = np.zeros((self.n_trees, 2))
+        for drawn in bag_weights(rows, self.n_trees, self.seed, self.key).collect():
+            weights[drawn.bag, drawn.label] = drawn.weight
+        return weights
+
+    def _crowns(
+        self, encoded: DataFrame, trunks: Trunks, settings: TreeSettings, weights: np.ndarray
+    ) -> DataFrame:
+        """``(cell, tree, nodes)`` for every tree in every cell that can grow further."""
+        seed, n_trunks, depth = self.seed, trunks.n_trunks, trunks.depth
 
-    def votes(self, root: int, cell: int, crowns: Iterable[bytes], bins: np.ndarray) -> np.ndarray:
-        """What a trunk's trees add to the probability of rows in one of its cells.
+        def grow(rows: pa.Table) -> pa.Table:
+            prepare_worker()
+            root, cell = (rows[name][0].as_py() for name in ("root", "cell"))
+            bins, label = bin_matrix(rows["bins"]), rows["label"].to_numpy().astype(np.uint8)
+            below = replace(settings, max_depth=settings.max_depth - depth[cell])
+            draws, grown = rows["draw"].to_numpy(), []
+            for tree in range(root, len(weights), n_trunks):
+                times = times_drawn(draws, tree)
+                if len(drawn := np.flatnonzero(times)):
+                    sample = bins.take(drawn, axis=0), label[drawn], times[drawn]
+                    generator = np.random.default_rng([seed, tree, cell])
+                    nodes = grow_crown(*sample, weights[tree], below, generator)
+                    grown.append({"cell": cell, "tree": tree, "nodes": nodes.tobytes()})
+            schema = pa.schema({"cell": pa.int32(), "tree": pa.int32(), "nodes": pa.binary()})
+            return pa.Table.from_pylist(grown, schema)
 
-        A tree without a crown there ends in the cell, and votes with the cell's own value.
-        """
-        own = float(self.nodes["value"][cell])
-        votes = np.full(len(bins), own * len(range(root, self.n_trees, self.n_trunks)))
-        for crown in crowns:
-            nodes = np.frombuffer(crown, NODE)
-            votes += nodes["value"].astype(float)[descend(nodes, bins)] - own
-        return votes / self.n_trees
+        # A cell that is still crowded could not be split, and stays a leaf without being shuffled.
+        growing = trunks.is_cell & (trunks.n_rows <= self.cell_rows) & (depth < self.max_depth)
+        n_tasks = max(n_trunks, int(growing.sum()) // CELLS_PER_TASK)
+        # Each trunk holds all rows, so while cells are few, a trunk per task is the even share.
+        return (
+            trunks.route(encoded, growing)
+            .repartitionById(n_tasks, "root" if n_tasks == n_trunks else "cell")
+            .groupBy("root", "cell")
+            .applyInArrow(grow, "cell int, tree int, nodes binary")
+        )
 
 
 @dataclass(eq=False, repr=False)
@@ -117,222 +127,74 @@ class ForestModel(StoredModel):
     profile: TrainingProfile
     key: str
     edges: Edges
+    n_trees: int
     trunks: Trunks
     crowns: DataFrame
     crown_bytes: int
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         fits = self.crown_bytes < BROADCAST_FACTOR * small_table_bytes(rows)
-        scored = self._score_in_place(rows) if fits else self._score_by_cell(rows)
+        voted = self._vote_in_place(rows) if fits else self._vote_by_cell(rows)
+        scored = voted.selectExpr("* EXCEPT (votes)", f"votes / {self.n_trees} AS probability")
         return scored.selectExpr("*", "int(probability > 0.5d) AS prediction")
 
-    def _score_in_place(self, rows: DataFrame) -> DataFrame:
+    @property
+    def _trees_per_trunk(self) -> np.ndarray:
+        return np.bincount(np.arange(self.n_trees) % self.trunks.n_trunks)
+
+    def _vote_in_place(self, rows: DataFrame) -> DataFrame:
         by_cell: dict[int, list[bytes]] = {}
-        for crown in self.crowns.toArrow().sort_by("tree").to_pylist():
+        for crown in sorted(self.crowns.toArrow().to_pylist(), key=lambda crown: crown["tree"]):
             by_cell.setdefault(crown["cell"], []).append(crown["nodes"])
         crowns = rows.sparkSession.sparkContext.broadcast(by_cell)
-        trunks, edges = self.trunks, self.edges
+        nodes, trees_per_trunk, edges = self.trunks.nodes, self._trees_per_trunk, self.edges
 
         @F.arrow_udf("double")
-        def probability(features: pa.Array) -> pa.Array:
-            bins, votes = np.ascontiguousarray(to_bins(features, edges).T), np.zeros(len(features))
-            for root in range(trunks.n_trunks):
-                for cell, inside in _rows_by_cell(descend(trunks.nodes, bins, root)):
-                    votes[inside] += trunks.votes(
-                        root, cell, crowns.value.get(cell, ()), bins[inside]
-                    )
+        def vote(features: pa.Array) -> pa.Array:
+            bins, votes = to_bins(features, edges).T.copy(), np.zeros(len(features))
+            for root, n_trees in enumerate(trees_per_trunk):
+                for cell, inside in _rows_by_cell(descend(nodes, bins, root)):
+                    grown = crowns.value.get(cell, ())
+                    votes[inside] += _votes(nodes[cell], n_trees, grown, bins[inside])
             return pa.array(votes)
 
         design = self.profile.tree_design(spread(rows))
-        return design.withColumn("probability", probability("features")).drop("features")
+        return design.withColumn("votes", vote("features")).drop("features")
 
-    def _score_by_cell(self, rows: DataFrame) -> DataFrame:
-        trunks, key = self.trunks, self.key
+    def _vote_by_cell(self, rows: DataFrame) -> DataFrame:
+        nodes, trees_per_trunk, key = self.trunks.nodes, self._trees_per_trunk, self.key
 
         def vote(visitors: pa.Table, crowns: pa.Table) -> pa.Table:
             votes = np.empty(0)
             if visitors.num_rows:
                 root, cell = (visitors[name][0].as_py() for name in ("root", "cell"))
-                trees = crowns.sort_by("tree")["nodes"].to_pylist()
-                votes = trunks.votes(root, cell, trees, bin_matrix(visitors["bins"]))
-            return pa.table({key: visitors[key], "vote": votes})
-
-        design = self.profile.tree_design(rows).select(key, binned(self.edges))
-        visitors, crowns = salt_hot_keys(
-            materialize(_with_cells(design, trunks.nodes, trunks.n_trunks)),
-            self.crowns,
-            ["cell"],
-            BLOCK_ROWS,
-        )
-        votes = (
+                grown = crowns.sort_by("tree")["nodes"].to_pylist()
+                bins = bin_matrix(visitors["bins"])
+                votes = _votes(nodes[cell], trees_per_trunk[root], grown, bins)
+            return pa.table({key: visitors[key], "votes": votes})
+
+        encoded = materialize(self.profile.tree_design(rows).select(key, binned(self.edges)))
+        routed = self.trunks.route(encoded, self.trunks.is_cell)
+        visitors, crowns = salt_hot_keys(routed, self.crowns, ["cell"], BLOCK_ROWS)
+        by_trunk = (
             visitors.groupBy("cell", "salt")
             .cogroup(crowns.groupBy("cell", "salt"))
-            .applyInArrow(vote, f"{key} {dict(rows.dtypes)[key]}, vote double")
-        )
-        return rows.join(votes.groupBy(key).agg(F.expr("sum(vote) AS probability")), key)
-
-
-@dataclass(frozen=True)
-class _Grower:
-    n_features: int
-    n_candidates: int
-    n_trunks: int
-    max_depth: int
-    min_leaf_rows: int
-    cell_rows: int
-    seed: int
-
-    def trunks(self, coded: DataFrame, class_sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The trunk nodes, and for each its root, depth and number of rows."""
-        weight = by_label(balanced_weights(class_sizes))
-        generator = np.random.default_rng(self.seed)
-        nodes = new_leaves(0, np.tile(by_label(class_sizes) * weight, (self.n_trunks, 1)))
-        cells = np.zeros(self.n_trunks, [("root", "i4"), ("depth", "i2"), ("n_rows", "i8")])
-        cells["root"], cells["n_rows"] = np.arange(self.n_trunks), sum(class_sizes.values())
-
-        # A node whose candidates cannot split it tries again with new ones in the next pass.
-        for _ in range(self.max_depth):
-            crowded = np.flatnonzero(_is_leaf(nodes) & (cells["n_rows"] > self.cell_rows))
-            if not len(crowded):
-                break
-            candidates = draw_candidates(generator, len(crowded), self.n_features, self.n_candidates)
-            roots = np.unique(cells["root"][crowded])
-            histograms = self._histograms(coded, nodes, roots, crowded, candidates)
-            splits = self._best_splits(histograms, weight).toArrow().sort_by("node")
-            parent, feature, threshold, *sides = (column.to_numpy() for column in splits.columns)
-
-            counts = np.column_stack(sides).reshape(-1, 2)
-            children, child_cells = new_leaves(len(nodes), counts * weight), cells[parent].repeat(2)
-            child_cells["depth"] += 1
-            child_cells["n_rows"] = counts.sum(axis=1)
-            nodes["left"][parent] = children["left"][::2]
-            nodes["feature"][parent], nodes["threshold"][parent] = feature, threshold
-            nodes, cells = np.append(nodes, children), np.append(cells, child_cells)
-        return nodes, cells
-
-    def _histograms(
-        self,
-        coded: DataFrame,
-        nodes: np.ndarray,
-        roots: np.ndarray,
-        crowded: np.ndarray,
-        candidates: np.ndarray,
-    ) -> DataFrame:
-        """The ``light`` and ``serious`` rows per crowded node, candidate feature and bin."""
-        shape = (len(nodes), self.n_features, 256, 2)
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
-                bins, label = bin_matrix(block["bins"]), block["label"].to_numpy()
-                for root in roots:
-                    node = descend(nodes, bins, root)
-                    row = np.flatnonzero(np.isin(node, crowded))[:, None]
-                    feature = candidates[np.searchsorted(crowded, node[row[:, 0]])]
-                    cell = (node[row], feature, bins[row, feature], label[row])
-                    found, n_rows = np.unique(np.ravel_multi_index(cell, shape), return_counts=True)
-                    yield pa.record_batch([*np.unravel_index(found, shape), n_rows], names)
-
-        names = ["node", "feature", "bin", "label", "n_rows"]
-        return (
-            coded.select("label", "bins")
-            .mapInArrow(tally, ", ".join(f"{name} bigint" for name in names))
-            .groupBy("node", "feature", "bin")
-            .agg(F.expr("sum(n_rows * (1 - label)) AS light"), F.expr("sum(n_rows * label) AS serious"))
+            .applyInArrow(vote, f"{key} {dict(rows.dtypes)[key]}, votes double")
         )
+        return rows.join(by_trunk.groupBy(key).agg(F.expr("sum(votes) AS votes")), key)
 
-    def _best_splits(self, histograms: DataFrame, weight: np.ndarray) -> DataFrame:
-        """Per node, the split of lowest Gini impurity and the class counts on its two sides."""
-        window = "PARTITION BY node, feature ORDER BY bin ROWS BETWEEN"
-        frames = {
-            "left": "UNBOUNDED PRECEDING AND CURRENT ROW",
-            "right": "1 FOLLOWING AND UNBOUNDED FOLLOWING",
-        }
-        counts = {
-            f"{name}_{side}": f"sum({name}) OVER ({window} {frame})"
-            for side, frame in frames.items()
-            for name in ("light", "serious")
-        }
-        light, serious = map(literal, weight)
-        impurity = " + ".join(
-            f"double(light_{side}) * serious_{side}"
-            f" / (light_{side} * {light} + serious_{side} * {serious})"
-            for side in frames
-        )
-        large_enough = (f"light_{side} + serious_{side} >= {self.min_leaf_rows}" for side in frames)
-        split = f"struct(feature, bin, {', '.join(counts)})"
-        return (
-            histograms.repartition("node")
-            .selectExpr("*", *(f"{count} AS {name}" for name, count in counts.items()))
-            .where(" AND ".join(large_enough))
-            .groupBy("node")
-            .agg(F.expr(f"min_by({split}, struct({impurity}, feature, bin)) AS split"))
-            .select("node", "split.*")
-        )
-
-    def crowns(
-        self, coded: DataFrame, nodes: np.ndarray, cells: np.ndarray, weights: np.ndarray
-    ) -> DataFrame:
-        """``(cell, tree, nodes)`` for the cells that have depth left. ``weights`` is per tree."""
 
-        def grow(rows: pa.Table) -> pa.Table:
-            prepare_worker()
-            cell = rows["cell"][0].as_py()
-            bins, draws = bin_matrix(rows["bins"]), rows["draw"].to_numpy()
-            label = rows["label"].to_numpy().astype(np.uint8)
-            grown = []
-            for tree in range(cells["root"][cell], len(weights), self.n_trunks):
-                times = times_drawn(draws, tree)
-                if len(drawn := np.flatnonzero(times)):
-                    crown = grow_crown(
-                        bins[drawn],
-                        label[drawn],
-                        times[drawn],
-                        weights[tree],
-                        self.max_depth - cells["depth"][cell],
-                        self.n_candidates,
-                        self.min_leaf_rows,
-                        np.random.default_rng([self.seed, tree, cell]),
-                    )
-                    grown.append({"cell": cell, "tree": tree, "nodes": crown.tobytes()})
-            schema = pa.schema({"cell": pa.int32(), "tree": pa.int32(), "nodes": pa.binary()})
-            return pa.Table.from_pylist(grown, schema)
+def _votes(cell: np.void, n_trees: int, crowns: Iterable[bytes], bins: np.ndarray) -> np.ndarray:
+    """The summed leaf values of a trunk's trees, for rows in one of its cells.
 
-        # A cell that is still crowded could not be split, and stays a leaf without being shuffled.
-        growing = np.flatnonzero(
-            _is_leaf(nodes) & (cells["n_rows"] <= self.cell_rows) & (cells["depth"] < self.max_depth)
-        )
-        cores = coded.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(1, min(cores, len(growing)), len(growing) // CELLS_PER_TASK)
-        routed = _with_cells(coded, nodes, self.n_trunks, growing)
-        # Each trunk holds all rows, so while tasks are few, a trunk per task is the even share.
-        task = "root" if n_tasks <= self.n_trunks else "cell"
-        return (
-            routed.repartitionById(n_tasks, task)
-            .groupBy("root", "cell")
-            .applyInArrow(grow, "cell int, tree int, nodes binary")
-        )
-
-
-def _is_leaf(nodes: np.ndarray) -> np.ndarray:
-    return nodes["left"] == np.arange(len(nodes))
-
-
-def _with_cells(
-    coded: DataFrame, nodes: np.ndarray, n_trunks: int, wanted: np.ndarray | None = None
-) -> DataFrame:
-    """Each row once per trunk, with that trunk's ``root`` and its ``cell``, if that is wanted."""
-    number = np.arange(len(nodes), dtype=np.int32)
-    if wanted is not None:
-        number[~np.isin(number, wanted)] = -1
-
-    @F.arrow_udf("array<int>")
-    def cells_of(packed: pa.Array) -> pa.Array:
-        bins = bin_matrix(packed)
-        cells = np.column_stack([number[descend(nodes, bins, root)] for root in range(n_trunks)])
-        return pa.ListArray.from_arrays(np.arange(len(bins) + 1) * n_trunks, cells.ravel())
-
-    routed = coded.select("*", F.posexplode_outer(cells_of("bins")).alias("root", "cell"))
-    return routed.where("cell >= 0")
+    A tree without a crown there ends in the cell, and votes with the cell's own value.
+    """
+    own = float(cell["value"])
+    votes = np.full(len(bins), own * n_trees)
+    for crown in crowns:
+        nodes = np.frombuffer(crown, NODE)
+        votes += nodes["value"][descend(nodes, bins)].astype(float) - own
+    return votes
 
 
 def _rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -130,7 +130,7 @@ class LinearModel(StoredModel):
         return from_margin(margins, is_log_odds=self.link == "logit")
 
     def coefficients(self) -> DataFrame:
-        """One row per model term, with the training rows behind it. Rare categories are one term."""
+        """One row per term, with the training rows behind it. Rare categories are one term."""
         indicators = self.categories.groupBy(
             "feature", F.expr(f"if(is_rare, '{RARE}', category) AS category")
         ).agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(weight) AS coefficient"))
@@ -257,7 +257,10 @@ class _Layout:
             gradients.append(self._column_sums(slots, block.numbers, weight * sign * slopes))
         return np.array(values), np.array(gradients)
 
-    def _column_sums(self, slots: np.ndarray, numbers: np.ndarray, amount: np.ndarray) -> np.ndarray:
+    def _column_sums(
+        self, slots: np.ndarray, numbers: np.ndarray, amount: np.ndarray
+    ) -> np.ndarray:
+        """``X' amount``, where ``X`` is the design matrix that slots and numbers stand for."""
         by_slot = [
             np.bincount(column, amount, part.stop - part.start)
             for column, part in zip(slots, self.codes.values(), strict=True)

@@ -1,0 +1,151 @@
+"""The upper part of forest trees, split by Spark aggregations over all rows.
+
+A trunk's leaves are its *cells*. Trunks stop growing once every cell is small enough for a task,
+and their size is bounded by the depth limit however many rows there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crashlens.functions.literals import literal
+from crashlens.models.binning import bin_matrix
+from crashlens.models.passes import by_label
+from crashlens.models.tree_nodes import TreeSettings, descend, new_leaves, split_leaves
+from crashlens.operators.blocks import in_blocks
+from crashlens.operators.preparation import balanced_weights
+
+
+@dataclass(frozen=True)
+class Trunks:
+    """Several trunks in one array of ``nodes``, roots first, and where each node stands."""
+
+    nodes: np.ndarray
+    root: np.ndarray
+    depth: np.ndarray
+    n_rows: np.ndarray
+
+    @classmethod
+    def grow(
+        cls,
+        rows: DataFrame,
+        class_sizes: dict[int, int],
+        settings: TreeSettings,
+        n_trunks: int,
+        cell_rows: int,
+        seed: int,
+    ) -> Trunks:
+        """Split ``(label, bins)`` rows, one pass per level, while a cell exceeds ``cell_rows``."""
+        weight, generator = by_label(balanced_weights(class_sizes)), np.random.default_rng(seed)
+        trunks = cls(
+            nodes=new_leaves(0, np.tile(by_label(class_sizes) * weight, (n_trunks, 1))),
+            root=np.arange(n_trunks),
+            depth=np.zeros(n_trunks, int),
+            n_rows=np.full(n_trunks, sum(class_sizes.values())),
+        )
+        # A cell whose candidates cannot split it tries again with new ones in the next pass.
+        for _ in range(settings.max_depth):
+            crowded = np.flatnonzero(trunks.is_cell & (trunks.n_rows > cell_rows))
+            if not len(crowded):
+                break
+            candidates = settings.draw_candidates(generator, len(crowded))
+            histograms = trunks._histograms(rows, crowded, candidates, settings.n_features)
+            splits = _best_splits(histograms, weight, settings.min_leaf_rows)
+            trunks = trunks._after(splits.toArrow().sort_by("node"), weight)
+        return trunks
+
+    @property
+    def n_trunks(self) -> int:
+        return int(self.root.max()) + 1
+
+    @property
+    def is_cell(self) -> np.ndarray:
+        return self.nodes["left"] == np.arange(len(self.nodes))
+
+    def route(self, rows: DataFrame, wanted: np.ndarray) -> DataFrame:
+        """Each row once per trunk, with that ``root`` and its ``cell`` there, if that is wanted."""
+        nodes, n_trunks = self.nodes, self.n_trunks
+        number = np.where(wanted, np.arange(len(nodes), dtype=np.int32), -1)
+
+        @F.arrow_udf("array<int>")
+        def cells_of(packed: pa.Array) -> pa.Array:
+            bins = bin_matrix(packed)
+            cells = np.column_stack([descend(nodes, bins, root) for root in range(n_trunks)])
+            starts = np.arange(len(bins) + 1) * n_trunks
+            return pa.ListArray.from_arrays(starts, number[cells.ravel()])
+
+        routed = rows.select("*", F.posexplode_outer(cells_of("bins")).alias("root", "cell"))
+        return routed.where("cell >= 0")
+
+    def _histograms(
+        self, rows: DataFrame, crowded: np.ndarray, candidates: np.ndarray, n_features: int
+    ) -> DataFrame:
+        """The ``light`` and ``serious`` rows per crowded node, candidate feature and bin."""
+        nodes, roots = self.nodes, np.unique(self.root[crowded])
+        names, shape = ["node", "feature", "bin", "label", "n"], (len(nodes), n_features, 256, 2)
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(batches):
+                bins, label = bin_matrix(block["bins"]), block["label"].to_numpy()
+                for root in roots:
+                    node = descend(nodes, bins, root)
+                    row = np.flatnonzero(np.isin(node, crowded))[:, None]
+                    feature = candidates[np.searchsorted(crowded, node[row[:, 0]])]
+                    index = (node[row], feature, bins[row, feature], label[row])
+                    found, n = np.unique(np.ravel_multi_index(index, shape), return_counts=True)
+                    yield pa.record_batch([*np.unravel_index(found, shape), n], names)
+
+        return (
+            rows.select("label", "bins")
+            .mapInArrow(tally, ", ".join(f"{name} bigint" for name in names))
+            .groupBy("node", "feature", "bin")
+            .agg(F.expr("sum(n * (1 - label)) AS light"), F.expr("sum(n * label) AS serious"))
+        )
+
+    def _after(self, splits: pa.Table, weight: np.ndarray) -> Trunks:
+        parent, feature, threshold, *sides = (column.to_numpy() for column in splits.columns)
+        counts = np.column_stack(sides).reshape(-1, 2)
+        children = new_leaves(len(self.nodes), counts * weight)
+        nodes = np.append(self.nodes, children)
+        split_leaves(nodes, parent, feature, threshold, children)
+        return Trunks(
+            nodes,
+            np.append(self.root, self.root[parent].repeat(2)),
+            np.append(self.depth, self.depth[parent].repeat(2) + 1),
+            np.append(self.n_rows, counts.sum(axis=1)),
+        )
+
+
+def _best_splits(histograms: DataFrame, weight: np.ndarray, min_leaf_rows: int) -> DataFrame:
+    """Per node, the split of lowest Gini impurity and the class counts on its two sides."""
+    window = "PARTITION BY node, feature ORDER BY bin ROWS BETWEEN"
+    frames = {
+        "left": "UNBOUNDED PRECEDING AND CURRENT ROW",
+        "right": "1 FOLLOWING AND UNBOUNDED FOLLOWING",
+    }
+    counts = {
+        f"{name}_{side}": f"sum({name}) OVER ({window} {frame})"
+        for side, frame in frames.items()
+        for name in ("light", "serious")
+    }
+    light, serious = map(literal, weight)
+    impurity = " + ".join(
+        f"double(light_{side}) * serious_{side}"
+        f" / (light_{side} * {light} + serious_{side} * {serious})"
+        for side in frames
+    )
+    split = f"struct(feature, bin, {', '.join(counts)})"
+    return (
+        histograms.repartition("node")
+        .selectExpr("*", *(f"{count} AS {name}" for name, count in counts.items()))
+        .where(" AND ".join(f"light_{side} + serious_{side} >= {min_leaf_rows}" for side in frames))
+        .groupBy("node")
+        .agg(F.expr(f"min_by({split}, struct({impurity}, feature, bin)) AS split"))
+        .select("node", "split.*")
+    )

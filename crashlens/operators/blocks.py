@@ -36,7 +36,9 @@ def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
     return rows.repartitionById(n_tasks, "block_no")
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch], block_rows: int = BLOCK_ROWS) -> Iterator[pa.Table]:
+def in_blocks(
+    batches: Iterator[pa.RecordBatch], block_rows: int = BLOCK_ROWS
+) -> Iterator[pa.Table]:
     """A task's Arrow batches, joined into tables of about ``block_rows`` rows."""
     prepare_worker()
     held, n_rows = [], 0

@@ -72,7 +72,7 @@ class CategoryLookup:
     table: DataFrame
 
     def attach(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-        """``rows``, maybe with helper columns, and SQL over them for each column's value or null."""
+        """``rows``, maybe with helper columns, and SQL for each column's value or null."""
         inline, joined = self._entries(columns)
         values = {}
         for name in columns:

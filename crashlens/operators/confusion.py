@@ -85,7 +85,10 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         ("macro avg", means(*(f"int({flag})" for flag in occurs)), N_ROWS, "true"),
         ("weighted avg", means(*supports), N_ROWS, "true"),
     ]
-    values = ", ".join(f"'{name}', {', '.join(line)}, {n}, {shown}" for name, line, n, shown in lines)
+    values = ", ".join(
+        ", ".join([literal(name), *line_scores, support, shown])
+        for name, line_scores, support, shown in lines
+    )
     columns = "report_line, precision_score, recall_score, f1_score, support, shown"
     stacked = counts.selectExpr(*keys, f"stack({len(lines)}, {values}) AS ({columns})")
     return stacked.where("shown").drop("shown")
@@ -126,8 +129,8 @@ def macro_f1_intervals(
     tails = [(1 - level) / 2, (1 + level) / 2]
 
     def interval(cells: list[int]) -> np.ndarray:
-        generator = np.random.default_rng([seed, *cells])
-        tp, fp, fn, tn = generator.multinomial(sum(cells), np.divide(cells, sum(cells)), resamples).T
+        generator, n_rows = np.random.default_rng([seed, *cells]), sum(cells)
+        tp, fp, fn, tn = generator.multinomial(n_rows, np.divide(cells, n_rows), resamples).T
         right = 2 * np.stack([tp, tn])
         mentions = right + fp + fn
         macro_f1 = (right / np.maximum(mentions, 1)).sum(axis=0) / (mentions > 0).sum(axis=0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -45,7 +46,7 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """A shuffle join in which no key, null included, sends much over ``rows_per_task`` to a task."""
+    """A shuffle join in which no key, even null, sends a task much over ``rows_per_task``."""
     facts, table = salt_hot_keys(facts, table, keys, rows_per_task)
     return facts.join(table, [*keys, "salt"], how).drop("salt")
 
@@ -56,15 +57,18 @@ def salt_hot_keys(
     """Give both sides a ``salt`` that cuts each hot key of ``facts`` into even pieces.
 
     The rows of ``table`` are repeated for every piece. A piece is at least 1/``MAX_HOT_KEYS`` of
-    all facts, which bounds the broadcast list of hot keys.
+    the facts with hot keys, which bounds the broadcast list of those keys.
     """
-    piece_rows = max(rows_per_task, facts.count() // MAX_HOT_KEYS)
     key = f"struct({', '.join(map(quoted, keys))})"
-    hot = materialize(
+    heavy = materialize(
         facts.groupBy(*map(quoted, keys))
-        .agg(F.expr(f"int(ceil(count(*) / {piece_rows})) AS pieces"))
-        .where("pieces > 1")
-        .selectExpr(f"{key} AS hot_key", "pieces")
+        .agg(F.expr("count(*) AS n_facts"))
+        .where(f"n_facts > {rows_per_task}")
+    )
+    n_heavy = heavy.selectExpr("coalesce(sum(n_facts), 0)").first()[0]
+    piece_rows = max(rows_per_task, math.ceil(n_heavy / MAX_HOT_KEYS))
+    hot = heavy.where(f"n_facts > {piece_rows}").selectExpr(
+        f"{key} AS hot_key", f"int(ceil(n_facts / {piece_rows})) AS pieces"
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

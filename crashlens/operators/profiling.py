@@ -11,6 +11,7 @@ from crashlens.accidents import SEVERITY, YEAR
 from crashlens.functions.cleaning import finite, without_nan
 from crashlens.functions.literals import constant
 from crashlens.operators.categories import count_categories, count_codes
+from crashlens.operators.confusion import sum_counts
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -20,16 +21,20 @@ IS_LATE = f"{YEAR} < year_source"
 
 def load_counts(accidents: DataFrame) -> DataFrame:
     """Rows per source year and in ``total``: all, unlabelled, late, and distinct accidents."""
-    return (
+    counts = {
+        "n_rows": "count(*)",
+        "n_unlabelled": f"count_if({SEVERITY} IS NULL)",
+        "n_late": f"count_if({IS_LATE})",
+        "n_accidents": "count(DISTINCT accident_id)",
+    }
+    rolled_up = (
         accidents.rollup("year_source")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count_if({SEVERITY} IS NULL) AS n_unlabelled"),
-            F.expr(f"count_if({IS_LATE}) AS n_late"),
-            F.expr("count(DISTINCT accident_id) AS n_accidents"),
-        )
-        .selectExpr("coalesce(string(year_source), 'total') AS loaded_from", "* EXCEPT (year_source)")
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        .selectExpr("coalesce(string(year_source), 'total') AS loaded_from", *counts)
     )
+    # A rollup over no rows has no total, so one of zeros is added in.
+    zeros = accidents.sparkSession.sql("VALUES ('total', 0, 0, 0, 0)")
+    return sum_counts(rolled_up.union(zeros), ["loaded_from"], counts)
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,7 +89,7 @@ def percentiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
     levels = constant([pct / 100 for pct in range(1, 100)], "array<double>")
     summaries = ", ".join(
         f"""struct('{name}' AS feature, count({finite(name)}) AS n_values,
-            approx_percentile({finite(name)}, {levels}, {round(2 / rank_error)}) AS estimates)"""
+            approx_percentile({finite(name)}, {levels}, {int(2 / rank_error)}) AS estimates)"""
         for name in columns
     )
     return (

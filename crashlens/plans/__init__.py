@@ -4,3 +4,15 @@ A query that writes files also takes ``output_dir``; without it, it works in a n
 ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL, which
 the tests compare the queries with.
 """
+
+QUERY_AREAS = (
+    "ingest",
+    "stored_tables",
+    "profiles",
+    "features",
+    "models",
+    "experiments",
+    "metrics",
+    "reports",
+    "streams",
+)

@@ -60,7 +60,8 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's class-balancing weight, on both scales that the models use."""
-    return preparation.with_class_weights(training_rows(spark, data_dir).selectExpr(ROW_KEY, "label"))
+    labels = training_rows(spark, data_dir).selectExpr(ROW_KEY, "label")
+    return preparation.with_class_weights(labels)
 
 
 def bootstrap_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def _typed(text: str, sql_type: str) -> str:
 
 def _typed_record(text: str) -> str:
     return ", ".join(
-        f"{_typed(text.format(name.upper()), kind)} AS {name}" for name, kind in RECORD_TYPES.items()
+        f"{_typed(text.format(name.upper()), kind)} AS {name}"
+        for name, kind in RECORD_TYPES.items()
     )
 
 
@@ -136,7 +137,8 @@ FROM sizes"""
 SCHEMA_DRIFT = f"""{LANDED_PAGES},
 named AS (
     SELECT *, unnest(list_distinct(fields || expected)) AS field_name
-    FROM (SELECT *, (SELECT expected FROM anchor) AS expected FROM headers WHERE kind = 'accidents')),
+    FROM (SELECT *, (SELECT expected FROM anchor) AS expected FROM headers)
+    WHERE kind = 'accidents'),
 placed AS (
     SELECT *, list_position(expected, field_name) AS anchor_place,
         list_position(fields, field_name) AS own_place

@@ -89,7 +89,8 @@ SELECT run_id, model, score_kind, count(score) FILTER (label = 1) AS n_serious,
 FROM ranked GROUP BY run_id, model, score_kind"""
 
 CURVE_POINTS = f"""{_SCORES}
-SELECT * EXCLUDE (fn, tn), tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr FROM cuts"""
+SELECT * EXCLUDE (fn, tn), tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr
+FROM cuts"""
 
 BEST_THRESHOLDS = f"""{_SCORES},
 near_best AS (

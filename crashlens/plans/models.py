@@ -100,7 +100,11 @@ def model_save_reload(
         before = fitted.transform(new).selectExpr(*new.columns, "probability AS score_before")
         after = load_model(spark, f"{folder}/{name}").transform(before)
         return after.selectExpr(
-            f"'{name}' AS model", ROW_KEY, "score_before", "probability AS score_after", "prediction"
+            f"'{name}' AS model",
+            ROW_KEY,
+            "score_before",
+            "probability AS score_after",
+            "prediction",
         )
 
     compared = concurrently(spark, [partial(compare, *entry) for entry in classifiers.items()])

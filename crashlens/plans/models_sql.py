@@ -19,7 +19,8 @@ def linear_scores(rows: str, key: str) -> str:
     WITH given AS (SELECT * FROM {rows}),
     models AS (SELECT model, bool_and(link = 'logit') AS is_logit FROM linear_weights GROUP BY ALL),
     terms AS (
-        SELECT unnest((SELECT list(model) FROM models)) AS model, {key}, 0::double AS term FROM given
+        SELECT unnest((SELECT list(model) FROM models)) AS model, {key}, 0::double AS term
+        FROM given
         UNION ALL
         SELECT model, {key}, weight FROM given JOIN linear_weights ON feature = 'intercept'
         UNION ALL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.accidents import ALL_FEATURES, CODE_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, SEVERITY
 from crashlens.features.vocabulary import MIN_FREQUENT_ROWS
 from crashlens.operators import decoding, exploration, profiling
-from crashlens.operators.preparation import labelled
+from crashlens.plans.inputs import training_rows
 from crashlens.sources.tables import table, write_table
 from crashlens.storage import new_folder
 
@@ -31,7 +31,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the training rows' numerics from one pass, for imputing and binning."""
-    return profiling.percentiles(labelled(table(spark, data_dir, "accidents")), NUMERIC_COLUMNS)
+    return profiling.percentiles(training_rows(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def validate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def validate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many codes of the new extract the fitted encoders will find frequent, rare or unknown."""
-    training, new = labelled(table(spark, data_dir, "accidents")), table(spark, data_dir, "new_accidents")
+    training, new = training_rows(spark, data_dir), table(spark, data_dir, "new_accidents")
     return profiling.category_coverage(training, new, CODE_COLUMNS, MIN_FREQUENT_ROWS)
 
 
@@ -53,12 +53,12 @@ def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serious_rate_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often accidents turn out serious for every value of every scene code."""
-    return exploration.serious_rates(labelled(table(spark, data_dir, "accidents")), CODE_COLUMNS)
+    return exploration.serious_rates(training_rows(spark, data_dir), CODE_COLUMNS)
 
 
 def preconception_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether night, non-urban roads and pedestrian or head-on collisions raise severity."""
-    return exploration.risk_factor_cube(labelled(table(spark, data_dir, "accidents")))
+    return exploration.risk_factor_cube(training_rows(spark, data_dir))
 
 
 def decode_strict(

@@ -50,7 +50,8 @@ SELECT shnat_teuna, count(*) AS n_rows,
     avg((humrat_teuna <= 2)::int) AS serious_rate
 FROM accidents WHERE shnat_teuna IS NOT NULL GROUP BY ALL"""
 
-_RATE_AND_LIFT = f"""count(*) AS n_rows, sum(label)::bigint AS n_serious, avg(label) AS serious_rate,
+_RATE_AND_LIFT = f"""
+    count(*) AS n_rows, sum(label)::bigint AS n_serious, avg(label) AS serious_rate,
     avg(label) / (SELECT nullif(avg(label), 0) FROM {TRAINING}) AS lift"""
 
 SERIOUS_RATES = f"""

@@ -55,7 +55,8 @@ FROM (SELECT DISTINCT run_id FROM model_comparisons)
 
 MANIFESTS = f"""
 WITH split AS ({SPLIT_SIZES}),
-stories AS (SELECT run_id, list(model ORDER BY line_no) AS story FROM model_comparisons GROUP BY ALL)
+stories AS (
+    SELECT run_id, list(model ORDER BY line_no) AS story FROM model_comparisons GROUP BY ALL)
 SELECT run_id, 'binary_serious_vs_light' AS task, story,
     {for_each(("n_train", "n_test", "pos_rate"), "(SELECT {c} FROM split) AS {c}")},
     best_model, best_macro_f1, {list(CODE_COLUMNS)} AS features_cat,

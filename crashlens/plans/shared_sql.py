@@ -20,8 +20,8 @@ MACRO_F1 = "list_avg([2 * tp / nullif(2 * tp + fp + fn, 0), 2 * tn / nullif(2 *
 
 
 def for_each(columns: Iterable[str], template: str, separator: str = ", ") -> str:
-    """``template`` once per column, with ``{c}`` its name, ``{C}`` in capitals, ``{n}`` its place."""
-    return separator.join(template.format(c=c, C=c.upper(), n=n) for n, c in enumerate(columns))
+    """``template`` once per column, with ``{c}`` its name and ``{C}`` that in capitals."""
+    return separator.join(template.format(c=c, C=c.upper()) for c in columns)
 
 
 def categories_of(rows: str, *kept: str) -> str:

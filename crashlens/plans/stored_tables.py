@@ -66,6 +66,7 @@ def merge_accident_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert corrected and late-registered accidents, and return the stored table."""
-    accidents, updates = table(spark, data_dir, "accidents"), table(spark, data_dir, "accident_updates")
+    accidents = table(spark, data_dir, "accidents")
+    updates = table(spark, data_dir, "accident_updates")
     merged = apply_updates(accidents, updates, output_dir or new_folder(spark, "merged"))
     return merged.drop("revised_at")

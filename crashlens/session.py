@@ -15,6 +15,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Files of a few megabytes are still split between cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The streams remember every message key, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A generated method beyond the JIT compiler's limit would run as interpreted bytecode.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,7 +35,7 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session tuned for these jobs. Without ``master``, spark-submit decides on one."""
     builder = SparkSession.builder.appName("crashlens").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

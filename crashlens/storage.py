@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -65,7 +66,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_json(spark: SparkSession, path: str, value: Any, indent: int | None = 2) -> None:
-    write_bytes(spark, path, json.dumps(value, indent=indent, ensure_ascii=False).encode() + b"\n")
+    """Write or replace a JSON file in one step, so that a restart never finds half of one."""
+    folder, name = posixpath.split(path)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}-{name}"
+    write_bytes(spark, draft, json.dumps(value, indent=indent, ensure_ascii=False).encode() + b"\n")
+
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    system, origin = _locate(spark, draft)
+    _, target = _locate(spark, path)
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, origin, target, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

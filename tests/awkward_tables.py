@@ -64,7 +64,8 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     }
     for name, rows in added.items():
         given = pq.read_table(source / f"{name}.parquet")
-        rows = [row if isinstance(row, dict) else dict(zip(given.schema.names, row)) for row in rows]
+        names = given.schema.names
+        rows = [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
         extra = pa.Table.from_pylist(rows, given.schema)
         pq.write_table(pa.concat_tables([extra, given]), target / f"{name}.parquet")
 
@@ -153,8 +154,9 @@ def _download() -> tuple[list[tuple], list[tuple]]:
 
 
 def _csv_lines() -> list[tuple]:
+    hours = ('"3"', " 03 ", "3.0", "3e1", "3.5", "2147483648", " ")
     records = [
-        *(f"1,{cell},1.5,note,4" for cell in ('"3"', " 03 ", "3.0", "3e1", "3.5", "2147483648", " ")),
+        *(f"1,{cell},1.5,note,4" for cell in hours),
         *(f"1,2,{cell},note,4" for cell in (".5", "5.", "-1E+2", "1d", "Infinity", '"NA"', "nan")),
         *(f"1,2,3,{cell},4" for cell in ('"a,""b""\nc"', "a\\", " NA", '""', 'a"b', '"a"b', '"a')),
         "9223372036854775807,,,,",
@@ -196,7 +198,8 @@ def _comparisons() -> list[tuple]:
     runs = {
         -1: [("majority_baseline", 0.9), ("b", nan), ("c", 0.0625), ("a", 0.0625), ("c", None)],
         -2: [("majority_baseline", 0.5)],
-        -3: [(" majority_baseline", 0.0005), ('a,"b"\n', -inf), ("trailing ", inf), ("", 1234.5675)],
+        -3: [(" majority_baseline", 0.0005), ('a,"b"\n', -inf), ("trailing ", inf)],
+        -5: [("", 1234.5675)],
         -4: [("1 " + "🌲" * 20, nan), ("linear_svm", None), ("naive_logreg", 0.0015)],
     }
     return [

@@ -52,7 +52,7 @@ class ExactLinearModel:
         terms = {}
         for name in self.features.categorical:
             counts, given = _categories(self.train[name]).value_counts(), _categories(rows[name])
-            terms |= {(name, category): given == category for category in counts.index[counts >= 40]}
+            terms |= {(name, text): given == text for text in counts.index[counts >= 40]}
             if (counts < 40).any():
                 terms[name, "__RARE__"] = given.isin(counts.index[counts < 40])
         for name in self.features.numeric:

@@ -68,11 +68,9 @@ def pair_auc(label, score) -> float:
 
 def macro_f1(label, prediction) -> float:
     label, prediction = np.asarray(label), np.asarray(prediction)
-    scores = [
-        2 * np.sum((label == c) & (prediction == c)) / (np.sum(label == c) + np.sum(prediction == c))
-        for c in {*label, *prediction}
-    ]
-    return float(np.mean(scores))
+    hits = np.bincount(label[label == prediction].astype(int), minlength=2)
+    mentions = np.bincount(np.append(label, prediction).astype(int), minlength=2)
+    return float(np.mean(2 * hits[mentions > 0] / mentions[mentions > 0]))
 
 
 def _sort_key(value) -> tuple:

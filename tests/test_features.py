@@ -47,11 +47,13 @@ def test_medians_are_exact_for_any_distribution(spark, n_rows):
         "long_tail": np.exp(generator.normal(size=n_rows) * 8),
     }
     statistics = fit_numerics(spark.createDataFrame(pa.table(columns)), list(columns))
-    assert {n: s.fill for n, s in statistics.items()} == {n: np.median(v) for n, v in columns.items()}
+    for name, values in columns.items():
+        assert statistics[name].fill == np.median(values)
 
 
 def test_rare_and_unseen_categories_are_kept_apart(spark):
-    training = local_table(spark, [(c, 0) for c in "a" * 40 + "b" * 39 + "ג"], "c string, label int")
+    seen = "a" * 40 + "b" * 39 + "ג"
+    training = local_table(spark, [(c, 0) for c in seen], "c string, label int")
     scored = local_table(spark, [(c,) for c in "abגz"], "c string")
     encoded = LinearFeatures(FeatureSet(("c",))).fit(training).transform(scored)
     vectors = {row.c: list(row.features.toArray()) for row in encoded.collect()}
@@ -99,4 +101,4 @@ def test_stages_save_and_load_inside_a_stock_pipeline(spark, tiny_dir, tmp_path)
     save_model(fitted, str(tmp_path))
     new = table(spark, tiny_dir, "new_accidents")
     loaded = load_model(spark, str(tmp_path))
-    assert_same_rows(scores(loaded.transform(new), "row_id"), scores(fitted.transform(new), "row_id"))
+    assert_same_rows(*(scores(model.transform(new), "row_id") for model in (loaded, fitted)))

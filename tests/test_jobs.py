@@ -50,7 +50,8 @@ def test_training_publishes_everything(spark, tiny_dir, tmp_path):
     assert comparison.model[comparison.family.isna()].tolist() == ["linear_svm"]
     assert (comparison.n_test == math.ceil(training_rows(spark, tiny_dir).count() / 5)).all()
     assert (comparison.train_seconds > 0).all()
-    assert comparison.loc[0, ["balanced_accuracy", "f1_serious", "roc_auc"]].tolist() == [0.5, 0, 0.5]
+    baseline = comparison.iloc[0]
+    assert (baseline.balanced_accuracy, baseline.f1_serious, baseline.roc_auc) == (0.5, 0, 0.5)
 
     ranking = comparison[1:].sort_values("macro_f1", ascending=False, kind="stable").model.tolist()
     assert published(tmp_path / "ranking").model.tolist() == ranking
@@ -61,8 +62,8 @@ def test_training_publishes_everything(spark, tiny_dir, tmp_path):
     assert (manifest["best_model"], manifest["story"]) == (ranking[0], list(models))
     assert manifest["features_cat"] == list(CODE_COLUMNS)
     new = table(spark, tiny_dir, "new_accidents")
-    winner = tmp_path / manifest["model_artifacts"][ranking[0]]
-    assert_same_rows(*(training.score_with_stored(str(f), new) for f in (winner, tmp_path / "best_model")))
+    copies = (manifest["model_artifacts"][ranking[0]], "best_model")
+    assert_same_rows(*(training.score_with_stored(f"{tmp_path}/{copy}", new) for copy in copies))
 
 
 def test_a_resumed_comparison_keeps_its_first_two_models(spark, tiny_dir, tmp_path):
@@ -108,7 +109,8 @@ def test_promotion_leaves_nothing_of_an_earlier_winner(spark, small_dir, tmp_pat
 
 
 def test_any_estimator_can_be_evaluated(spark, tiny_dir):
-    night = experiments.fit_and_evaluate(spark, tiny_dir, None, "night", rule("yom_layla = 2")).first()
+    at_night = rule("yom_layla = 2")
+    night = experiments.fit_and_evaluate(spark, tiny_dir, None, "night", at_night).first()
     assert (night.family, night.roc_auc) == (None, None)
     assert night.tp > 0
 
@@ -134,7 +136,8 @@ def test_the_study_goes_on_from_the_first_unfinished_stage(spark, tiny_dir, tmp_
     before = file_stamps(tmp_path / "data") | file_stamps(tmp_path / "training")
     assert not (tmp_path / "report").exists()
 
-    summary = run_study(download, None, str(tmp_path), {**first, "night": rule("yom_layla = 2")}).first()
+    repaired = {**first, "night": rule("yom_layla = 2")}
+    summary = run_study(download, None, str(tmp_path), repaired).first()
     assert before.items() <= file_stamps(tmp_path).items()
     cells = run_sql(ingest_sql.COMBINED_CELLS, tiny_dir)["cells"].to_pylist()
     severities = [int(record[1]) for record in cells if record[1]]
@@ -175,5 +178,8 @@ def test_commands_chain_through_their_folders(spark, tiny_dir, tmp_path):
     cli.main(["ingest", tiny_dir, str(tmp_path / "data")])
     cli.main(["report", str(tmp_path / "data"), str(tmp_path / "report")])
     assert set(published(tmp_path / "report/overview").series) == {"severity", "class", "year"}
+    cli.main(["query", tiny_dir, str(tmp_path), "yearly_sink"])
+    years = pd.read_parquet(tmp_path / "yearly_sink.parquet").year_source
+    assert all((tmp_path / f"yearly_sink/year_source={year}").exists() for year in years)
     with pytest.raises(FileNotFoundError, match="accidents is missing"):
         cli.main(["train", str(tmp_path / "report"), str(tmp_path / "training")])

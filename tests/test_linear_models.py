@@ -112,7 +112,8 @@ def test_backtest_trains_on_earlier_years_only(spark, tiny_dir):
 
 def test_balancing_trades_accuracy_for_recall(spark, tiny_dir):
     train, test = accidents(tiny_dir), accidents(tiny_dir, "new_accidents")
-    results = {row.weighting: row for row in experiments.class_weight_effect(spark, tiny_dir).collect()}
+    effect = experiments.class_weight_effect(spark, tiny_dir)
+    results = {row.weighting: row for row in effect.collect()}
     assert_measured_like(results["balanced"], ExactLinearModel(train), test)
     assert_measured_like(results["none"], ExactLinearModel(train, balanced=False), test)
     assert results["balanced"].recall_serious > results["none"].recall_serious

@@ -60,17 +60,18 @@ def test_estimated_area_is_close_on_any_scale(spark):
         "unbounded": np.sinh(signal * 40),
         "tied": np.where(np.abs(signal) < 0.5, 0, signal),
     }
-    scored = pd.concat(pd.DataFrame({"name": n, "label": label, "score": s}) for n, s in scales.items())
+    scored = pd.DataFrame({"label": label, **scales}).melt("label", None, "name", "score")
     for row in roc.approximate_area(spark.createDataFrame(scored), ["name"]).collect():
         assert row.auc_estimate == pytest.approx(pair_auc(label, scales[row.name]), abs=0.001)
 
 
 def test_intervals_match_resampling_the_rows(spark):
-    counts = local_table(spark, [("m", 90, 70, 60, 380)], "model string, tp int, fp int, fn int, tn int")
+    counts = results_table(spark, [Result("model", 0, 0.0, tp=90, fp=70, fn=60, tn=380)])
     found = confusion.macro_f1_intervals(counts, ["model"]).first()
     label, prediction = np.repeat([[1, 0, 1, 0], [1, 1, 0, 0]], [90, 70, 60, 380], axis=1)
     drawn = np.random.default_rng(6).integers(0, 600, (4_000, 600))
-    expected = np.quantile([macro_f1(label[rows], prediction[rows]) for rows in drawn], [0.025, 0.975])
+    resampled = [macro_f1(label[rows], prediction[rows]) for rows in drawn]
+    expected = np.quantile(resampled, [0.025, 0.975])
     assert [found.lower_bound, found.upper_bound] == pytest.approx(expected, abs=0.005)
     assert (found.n_rows, found.macro_f1) == (600, pytest.approx(macro_f1(label, prediction)))
 
@@ -78,7 +79,7 @@ def test_intervals_match_resampling_the_rows(spark):
 def test_intervals_are_repeatable_and_ordered(spark, awkward_dir):
     intervals = metrics.metric_intervals(spark, awkward_dir)
     assert_same_rows(intervals, metrics.metric_intervals(spark, awkward_dir))
-    in_order = intervals.where("0 <= lower_bound AND lower_bound <= upper_bound AND upper_bound <= 1")
+    in_order = intervals.where("lower_bound BETWEEN 0 AND upper_bound AND upper_bound <= 1")
     assert in_order.count() == run_sql(metrics_sql.HEADLINE_METRICS, awkward_dir).num_rows
 
 
@@ -91,7 +92,8 @@ def test_estimated_percentiles_are_within_their_rank_error(spark, small_dir):
         assert (found.n_values == len(values)).all()
         assert found.estimate.is_monotonic_increasing
         assert found.estimate.isin(values).all()
-        below, through = (np.searchsorted(values, found.estimate, side) for side in ("left", "right"))
+        below = np.searchsorted(values, found.estimate, "left")
+        through = np.searchsorted(values, found.estimate, "right")
         assert (below <= (found.pct / 100 + 0.001) * len(values) + 1).all()
         assert (through >= (found.pct / 100 - 0.001) * len(values) - 1).all()
 

@@ -40,7 +40,8 @@ def csv_records(folder: Path) -> tuple[set[tuple], list[list[str]]]:
 
 def test_numbers_stay_as_written(spark):
     generator = random.Random(1)
-    numbers = ["1.50", "1e3", "1E+3", "-0", "-0.0", "3.0", "0.001", "0.0001", "12345678.5", "1" * 25]
+    numbers = ["1.50", "1e3", "1E+3", "-0", "-0.0", "3.0", "0.001", "0.0001", "12345678.5"]
+    numbers.append("1" * 25)
     for _ in range(300):
         fraction = "".join(generator.choices("0123456789", k=generator.randint(1, 18)))
         numbers.append(f"{generator.randrange(10 ** generator.randint(1, 9))}.{fraction}")
@@ -93,7 +94,8 @@ def test_ingest_forces_all_years_onto_the_newest_fields(spark, tmp_path):
     )
     assert csv_records(tmp_path / "yearly/year_source=2020") == ({("A", "B")}, [["", "2"]] * 2)
     assert not (tmp_path / "yearly/year_source=1999").exists()
-    assert csv_records(tmp_path / "codebook/resource_id=book") == ({("CODE", "LABEL")}, [["1", "קלה"]])
+    codebook = csv_records(tmp_path / "codebook/resource_id=book")
+    assert codebook == ({("CODE", "LABEL")}, [["1", "קלה"]])
     counts = json.loads((tmp_path / "row_counts.json").read_text())
     assert counts == {"2020": 2, "2024": 1, "total": 3}
 
@@ -132,7 +134,8 @@ def test_download_survives_short_pages_failures_and_missing_totals(spark, tmp_pa
                 return None
             stop = min(11, offset + min(limit, 1 if offset == 3 else 3))
             result = {"fields": [{"id": "N"}], "records": [{"N": n} for n in range(offset, stop)]}
-            return json.dumps({"result": result | ({"total": 11} if resource_id == "sized" else {})})
+            total = {"total": 11} if resource_id == "sized" else {}
+            return json.dumps({"result": result | total})
 
     listed = [(name, "accidents", 2024) for name in ("sized", "endless", "down")]
     resources = local_table(spark, listed, SCHEMAS["resource_list"])

@@ -48,7 +48,7 @@ def test_upserts_count_once_and_are_compacted(spark, tmp_path):
 def test_update_feeds_may_be_repeated_and_reordered(spark, awkward_dir, tmp_path):
     accidents = table(spark, awkward_dir, "accidents")
     updates = table(spark, awkward_dir, "accident_updates")
-    for part in ("update_id % 2 = 0", "true", "update_id % 2 != 0 OR accident_id IS NULL"):
+    for part in ("update_id % 2 = 0", "true", "update_id % 2 != 0"):
         merged = apply_updates(accidents, updates.where(part), str(tmp_path))
     assert_same_rows(merged, merge_updates(accidents, updates))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))

@@ -7,8 +7,9 @@ from crashlens.accidents import FeatureSet
 from crashlens.models.base import scores
 from crashlens.models.binning import to_bins
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
-from crashlens.models.crowns import descend, grow_crown
+from crashlens.models.crowns import grow_crown
 from crashlens.models.forest import ForestClassifier
+from crashlens.models.tree_nodes import TreeSettings, descend
 from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
 from crashlens.operators.split import stratified_holdout
 from crashlens.plans import models
@@ -57,7 +58,8 @@ def test_each_step_of_a_best_first_tree_is_the_best_allowed(sample):
             for moves in every_split(bins)
             for leaf in range(step + 1)
         ]
-        best = max(newton_gain(leaf, derivatives) for leaf in options if np.bincount(leaf).min() >= 20)
+        allowed = [leaf for leaf in options if np.bincount(leaf).min() >= 20]
+        best = max(newton_gain(leaf, derivatives) for leaf in allowed)
         assert newton_gain(leaves_of(bins, steps[: step + 1]), derivatives) == pytest.approx(best)
 
     shallow = BestFirstTrees(max_depth=2).grow(Histograms(bins), derivatives, L2)
@@ -68,7 +70,8 @@ def test_each_node_of_a_crown_has_the_lowest_gini_split(sample):
     bins, label, generator = sample
     times, class_weight = generator.integers(1, 4, len(label), np.uint8), np.array([0.7, 1.9])
     by_row = np.ascontiguousarray(bins.T)
-    nodes = grow_crown(by_row, label, times, class_weight, 7, len(bins), 2, generator)
+    settings = TreeSettings(len(bins), n_candidates=len(bins), max_depth=7, min_leaf_rows=2)
+    nodes = grow_crown(by_row, label, times, class_weight, settings, generator)
     weight = times * class_weight[label]
 
     def gini(*sides: np.ndarray) -> float:
