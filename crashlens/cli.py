@@ -88,8 +88,9 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The table ``accidents``, or else the combined CSV that the ingest job left in the input."""
-    combined = f"{args.input}/{ingest.COMBINED_FOLDER}"
+    """The table ``accidents``, or else a combined CSV: the input itself, or the ingest job's."""
+    is_csv = args.input.endswith(".csv")
+    combined = args.input if is_csv else f"{args.input}/{ingest.COMBINED_FOLDER}"
     has_table = storage.exists(spark, table_path(args.input, "accidents"))
     if has_table or not storage.exists(spark, combined):
         return table(spark, args.input, "accidents")

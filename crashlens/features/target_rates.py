@@ -25,6 +25,7 @@ from crashlens.functions.cleaning import category
 from crashlens.functions.hashing import DEFAULT_SEED, row_draw
 from crashlens.operators.blocks import block_count, block_of, by_block, prepare_worker
 from crashlens.operators.categories import are_integers, count_codes
+from crashlens.operators.running import running_sums
 
 # With up to this many stretches, any task can combine its counts for all of them in memory.
 MAX_UNSORTED_STRETCHES = 64
@@ -64,13 +65,13 @@ class OrderedRates:
             "count_if(label = 1) AS n_serious",
             by=["block_no"],
         )
-        so_far = "OVER (PARTITION BY feature, code ORDER BY block_no ROWS UNBOUNDED PRECEDING)"
-        carried = counts.selectExpr(
+        so_far = {"seen": "n_rows", "serious": "n_serious"}
+        carried = running_sums(counts, ["feature", "code"], ["block_no"], so_far).selectExpr(
             "block_no AS block_no",
             "feature",
             "code",
-            f"sum(n_rows) {so_far} - n_rows AS n_rows",
-            f"sum(n_serious) {so_far} - n_serious AS n_serious",
+            "seen - n_rows AS n_rows",
+            "serious - n_serious AS n_serious",
         )
         return (
             stretches.groupBy("block_no")

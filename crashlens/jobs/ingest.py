@@ -94,18 +94,19 @@ def load_combined(spark: SparkSession, combined: str, working_copy: str) -> Data
     A field stands for the column whose upper-case name it bears; columns without a field are
     left out. The severity is cut to an integer.
     """
-    header = csv_files.read_header(spark, combined)[:-1]
-    types = {name: kind for name, kind in RECORD_TYPES.items() if name.upper() in header}
-    if SEVERITY not in types:
-        raise ValueError(f"{combined} has no {SEVERITY.upper()} column")
-    cells = ", ".join(f"cells[{header.index(name.upper())}]" for name in types)
-    records = csv_files.read_cells(spark, combined, len(header), "year_source int").selectExpr(
-        f"array({cells}) AS cells", "year_source"
-    )
-    typed = typed_columns(records, {**types, SEVERITY: "double"}).selectExpr(
+    header, records = csv_files.read_undeclared(spark, combined)
+    fields = {**{name: name.upper() for name in RECORD_TYPES}, "year_source": "year_source"}
+    present = [name for name, field in fields.items() if field in header]
+    if SEVERITY not in present:
+        raise ValueError(f"{combined} has no {fields[SEVERITY]} column")
+
+    types = {**RECORD_TYPES, "year_source": "int", SEVERITY: "double"}
+    cells = ", ".join(f"cells[{header.index(fields[name])}]" for name in present)
+    typed = typed_columns(
+        records.selectExpr(f"array({cells}) AS cells"), {name: types[name] for name in present}
+    ).selectExpr(
         f"monotonically_increasing_id() AS {ROW_KEY}",
-        *(f"try_cast({name} AS int) AS {name}" if name == SEVERITY else name for name in types),
-        "year_source",
+        *(f"try_cast({name} AS int) AS {name}" if name == SEVERITY else name for name in present),
     )
     return write_table(typed, working_copy)
 

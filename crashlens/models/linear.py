@@ -39,8 +39,8 @@ log = logging.getLogger(__name__)
 INTERCEPT = "intercept"
 RARE = "__RARE__"
 
-# Up to this many coefficients the preconditioner is a full matrix (32 MB); beyond, its diagonal.
-MAX_DENSE_WIDTH = 2048
+# Up to this many coefficients the preconditioner is a full matrix (128 MB); beyond, its diagonal.
+MAX_DENSE_WIDTH = 4096
 
 # Blocks this short keep their working arrays in the processor's cache.
 CACHE_SIZED_ROWS = 30_000

@@ -19,24 +19,28 @@ COMPRESSION_RATIO = 4
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to ``table`` as an inner, left, semi or anti join.
 
     ``table`` is broadcast if its size allows, which leaves ``facts`` unshuffled. Otherwise the
     join is a :func:`salted_join`.
     """
-    if not is_small(table):
-        table = materialize(table)
-        if measured_bytes(table) >= COMPRESSION_RATIO * small_table_bytes(table):
-            return salted_join(facts, table, keys, how)
-    return facts.join(F.broadcast(table), list(keys), how)
+    table, fits = _sized(table)
+    if fits:
+        return facts.join(F.broadcast(table), list(keys), how)
+    return salted_join(facts, table, keys, how, salt_by=salt_by)
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of ``table`` written out as text, plus a word for each value."""
-    row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+def prefiltered(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the facts without a match early, if that takes no shuffle; otherwise keep them all."""
+    table, fits = _sized(table.select(*keys))
+    return facts.join(F.broadcast(table), list(keys), "semi") if fits else facts
 
 
 def salted_join(
@@ -45,19 +49,25 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join in which no key, even null, sends a task much over ``rows_per_task``."""
-    facts, table = salt_hot_keys(facts, table, keys, rows_per_task)
+    facts, table = salt_hot_keys(facts, table, keys, rows_per_task, salt_by)
     return facts.join(table, [*keys, "salt"], how).drop("salt")
 
 
 def salt_hot_keys(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int,
+    salt_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``salt`` that cuts each hot key of ``facts`` into even pieces.
 
     The rows of ``table`` are repeated for every piece. A piece is at least 1/``MAX_HOT_KEYS`` of
-    the facts with hot keys, which bounds the broadcast list of those keys.
+    the facts with hot keys, which bounds the broadcast list of those keys. A fact's salt is a hash
+    of its columns ``salt_by``, by default all, so a task that is run again repeats it.
     """
     key = f"struct({', '.join(map(quoted, keys))})"
     heavy = materialize(
@@ -75,9 +85,18 @@ def salt_hot_keys(
         marked = side.join(F.broadcast(hot), F.expr(f"{key} = hot_key"), "left")
         return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS salt")
 
-    # The salt comes from the row itself, so a task that is run again repeats it.
-    row_hash = f"hash({', '.join(map(quoted, facts.columns))})"
+    row_hash = f"hash({', '.join(map(quoted, salt_by or facts.columns))})"
     return (
         salted(facts, f"if(pieces IS NULL, 0, pmod({row_hash}, pieces))"),
         salted(table, "explode(sequence(0, coalesce(pieces, 1) - 1))"),
     )
+
+
+def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it may be broadcast. Unless its files are small, it is measured."""
+    if is_small(table):
+        return table, True
+    table = materialize(table)
+    row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
+    n_bytes = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table, n_bytes < COMPRESSION_RATIO * small_table_bytes(table)

@@ -29,7 +29,7 @@ def merge_updates(accidents: DataFrame, updates: DataFrame) -> DataFrame:
         accidents = accidents.selectExpr(
             "*", "bigint(NULL) AS update_id", "timestamp(NULL) AS revised_at"
         )
-    marked = lookup_join(accidents, updated, ["accident_id"], "left")
+    marked = lookup_join(accidents, updated, ["accident_id"], "left", salt_by=["row_id"])
     replaced, untouched = marked.where("is_updated"), marked.where("is_updated IS NULL")
     earlier_winners = replaced.where("update_id IS NOT NULL").selectExpr(*candidates.columns)
     winners = (

@@ -10,7 +10,6 @@ from crashlens.operators.comparisons import BASELINE
 from crashlens.sources.tables import table
 
 RUN_MODEL = ["run_id", "model"]
-_PER_KIND = [*RUN_MODEL, "kind"]
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,26 +44,24 @@ def metrics_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC, from probabilities where a model has any and from margins otherwise."""
-    candidates = roc.candidate_scores(_scores(spark, data_dir), RUN_MODEL)
-    areas = roc.area_under_curve(roc.score_histogram(candidates, _PER_KIND), _PER_KIND)
-    return roc.preferred_kind(areas, RUN_MODEL)
+    return roc.area_under_curve(_cuts(spark, data_dir), [*RUN_MODEL, "score_kind"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC to within 0.001, for holdouts too large to rank in full."""
     candidates = roc.candidate_scores(_scores(spark, data_dir), RUN_MODEL)
-    estimates = roc.approximate_area(candidates, _PER_KIND)
-    return roc.preferred_kind(estimates, RUN_MODEL).drop("score_kind")
+    estimates = roc.approximate_area(candidates, [*RUN_MODEL, "kind"])
+    return roc.preferred_kind(estimates, RUN_MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serious accidents caught against false alarms, at every possible cut."""
-    return roc.curve(_histogram(spark, data_dir), RUN_MODEL)
+    return roc.curve(_cuts(spark, data_dir), RUN_MODEL)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut with the highest macro-F1, the metric that picks the winner."""
-    return roc.best_threshold(_histogram(spark, data_dir), RUN_MODEL)
+    return roc.best_threshold(_cuts(spark, data_dir), RUN_MODEL)
 
 
 def _logged(spark: SparkSession, data_dir: str, usable: str, *columns: str) -> DataFrame:
@@ -85,5 +82,5 @@ def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.confusion_counts(_decisions(spark, data_dir), RUN_MODEL)
 
 
-def _histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roc.score_histogram(roc.preferred_scores(_scores(spark, data_dir), RUN_MODEL), RUN_MODEL)
+def _cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roc.preferred_cuts(_scores(spark, data_dir), RUN_MODEL)

@@ -57,20 +57,25 @@ def write_cells(
     _write(flat.toDF(*header, *others), folder, partition_by, mode)
 
 
-def read_cells(spark: SparkSession, folder: str, width: int, others: str) -> DataFrame:
-    """Read the first ``width`` cells as the array ``cells``; ``others`` declares what follows."""
+def read_cells(
+    spark: SparkSession, folder: str, width: int, *others: str, line_end: str = "\n"
+) -> DataFrame:
+    """Read the first ``width`` cells as the array ``cells``; ``others`` declare what follows."""
     names = [f"cell_{n}" for n in range(width)]
-    schema = ", ".join([*(f"{name} string" for name in names), others])
-    rows = _reader(spark, folder).csv(folder, schema=schema)
+    schema = ", ".join([*(f"{name} string" for name in names), *others])
+    rows = _reader(spark, folder).csv(folder, schema=schema, lineSep=line_end)
     return rows.selectExpr(
         f"cast(array({', '.join(names)}) AS array<string>) AS cells",
         *map(quoted, rows.columns[width:]),
     )
 
 
-def read_header(spark: SparkSession, folder: str) -> list[str]:
-    """The header exactly as written; Spark's own column names would hide repeats."""
-    return [name or "" for name in _reader(spark, folder).csv(folder, header=False).first()]
+def read_undeclared(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header exactly as written, and the ``cells`` of every record, from any CSV writer."""
+    header = [name or "" for name in _reader(spark, path).csv(path, header=False).first()]
+    line_end = "\r\n" if header[-1].endswith("\r") else "\n"
+    header[-1] = header[-1].removesuffix("\r")
+    return header, read_cells(spark, path, len(header), line_end=line_end)
 
 
 def _reader(spark: SparkSession, folder: str):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.functions.literals import literal
 from crashlens.operators import paging
 from crashlens.operators.cells import typed_columns
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import lookup_join, prefiltered
 from crashlens.operators.partitioning import materialize
 from crashlens.sources.pages import (
     counting_pages,
@@ -30,8 +30,8 @@ CODEBOOK = "codebook"
 class Download:
     """Landed ``pages`` together with ``resources``: ``(resource_id, kind, year_source)``.
 
-    Payloads are read twice: once, shallowly, to decide which pages count, and once to decode the
-    pages that do.
+    Payloads are nearly all of the bytes, so they are shuffled only once, to be decoded. What to
+    decode, and under which year and fields, is worked out beforehand on an index without them.
     """
 
     pages: DataFrame
@@ -48,15 +48,11 @@ class Download:
         """The part of the download whose resources meet ``condition``."""
         return Download(self.pages, self.resources.where(condition))
 
-    @cached_property
-    def listed_pages(self) -> DataFrame:
-        pages = self.pages.select("page_id", "resource_id", "page_offset", "payload")
-        return lookup_join(pages, self.resources, ["resource_id"], "semi")
-
     @cached_property
     def index(self) -> DataFrame:
-        """The pages that count, without payloads."""
-        return materialize(counting_pages(self.listed_pages))
+        """The listed resources' pages that count, without payloads."""
+        counting = counting_pages(self._candidates)
+        return materialize(lookup_join(counting, self.resources, ["resource_id"], "semi"))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -68,40 +64,50 @@ class Download:
         years = self.resources.select("resource_id", "year_source")
         return lookup_join(rows, years, ["resource_id"])
 
+    def with_payloads(self, wanted: DataFrame) -> DataFrame:
+        """The pages that ``wanted`` names by ``page_id``, once each, with its other columns."""
+        return distinct_pages(self._candidates).join(wanted.drop("resource_id"), "page_id")
+
     def anchor(self) -> list[str] | None:
         return paging.anchor_fields(self.with_years(self.index))
 
-    def pages_read(self) -> DataFrame:
-        """The pages on each resource's path from offset 0, once each, with payloads."""
-        read = paging.follow_pages(self.index).where("is_read").select("page_id")
-        return distinct_pages(self.listed_pages).join(read, "page_id", "semi")
-
     def records(self) -> DataFrame:
         """Every record read, whole, as a map from field to text."""
-        return _one_row_per_record(self.with_years(self.pages_read()), "year_source")
+        return _one_row_per_record(self.with_payloads(self.with_years(self._path)), "year_source")
 
     def own_cells(self) -> DataFrame:
         """Every record read, as ``cells`` under its own resource's ``fields``."""
-        pages = lookup_join(self.pages_read(), self.headers, ["resource_id"])
+        pages = self.with_payloads(lookup_join(self._path, self.headers, ["resource_id"]))
         return _one_row_per_record(pages, "fields").selectExpr(
             "* EXCEPT (record)", "transform(fields, name -> try_element_at(record, name)) AS cells"
         )
 
     def conformed_cells(self, fields: Sequence[str]) -> DataFrame:
         """Every record read, from all years, as ``cells`` under ``fields`` plus ``year_source``."""
-        pages = self.with_years(self.pages_read())
+        pages = self.with_payloads(self.with_years(self._path))
         return record_cells(pages, fields).select("cells", "year_source")
 
     def typed_landed_records(self, types: Mapping[str, str]) -> DataFrame:
         """The records of every usable page, on the path or not, as the columns of ``types``."""
-        pages = self.with_years(outline(distinct_pages(self.listed_pages)).where("fault IS NULL"))
+        listed = self.with_years(self.pages.select("page_id", "resource_id").distinct())
+        usable = outline(self.with_payloads(listed)).where("fault IS NULL")
         cells = record_cells(
-            pages.select("page_id", "year_source", "payload"), [name.upper() for name in types]
+            usable.select("page_id", "year_source", "payload"), [name.upper() for name in types]
         )
         return typed_columns(cells, types).selectExpr(
             "page_id", "record_index", *types, "year_source"
         )
 
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        pages = self.pages.select("page_id", "resource_id", "page_offset", "payload")
+        return prefiltered(pages, self.resources, ["resource_id"])
+
+    @cached_property
+    def _path(self) -> DataFrame:
+        """The pages that a reader gets to, starting from each resource's offset 0."""
+        return paging.follow_pages(self.index).where("is_read").select("page_id", "resource_id")
+
 
 def _one_row_per_record(pages: DataFrame, carried: str) -> DataFrame:
     return pages.selectExpr(

@@ -40,7 +40,7 @@ def test_area_with_ties_and_with_more_pairs_than_64_bits_hold(spark):
     histogram = [(0.1, 0, 1), (0.4, 1, 1), (0.8, 1, 1), (0.9, 1, 0)]
     scaled = [(n, score, p * n, q * n) for n in (1, 10**12) for score, p, q in histogram]
     rows = local_table(spark, scaled, "n bigint, score double, serious bigint, light bigint")
-    areas = rows_of(roc.area_under_curve(rows, ["n"]).select("roc_auc"))
+    areas = rows_of(roc.area_under_curve(roc.cuts(rows, ["n"]), ["n"]).select("roc_auc"))
     assert areas == [(pytest.approx(7 / 9),)] * 2
 
 

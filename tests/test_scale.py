@@ -8,7 +8,7 @@ import pytest
 
 from crashlens.operators.joins import lookup_join, salt_hot_keys, salted_join
 from crashlens.operators.running import running_sums
-from crashlens.plans import features, metrics, models, profiles, reports
+from crashlens.plans import features, ingest, metrics, models, profiles, reports
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -65,6 +65,15 @@ def test_fitted_state_is_applied_without_a_shuffle_or_python(spark, tiny_dir, qu
     assert not re.search(r"\bExchange|Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [ingest.paged_scan, ingest.page_flatten, ingest.union_years])
+def test_payloads_are_shuffled_once_even_if_nothing_is_small(
+    spark, tiny_dir, small_table_limit, query
+):
+    small_table_limit(0)
+    shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(query(spark, tiny_dir)))
+    assert sum("payload" in columns for columns in shuffled) == 1
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir):
     plan = physical_plan(profiles.severity_by_year(spark, tiny_dir))
     assert "ReadSchema: struct<humrat_teuna:int,shnat_teuna:int>" in plan

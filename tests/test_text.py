@@ -13,6 +13,7 @@ import pytest
 from crashlens.functions import parsing
 from crashlens.functions.formatting import three_decimals
 from crashlens.functions.literals import constant, literal
+from crashlens.jobs.ingest import load_combined
 from crashlens.plans import ingest
 from crashlens.sources.csv_files import read_csv, write_csv
 from crashlens.sources.tables import local_table
@@ -75,6 +76,16 @@ def test_reading_csv_checks_the_header(spark, tmp_path):
         read_csv(spark, str(tmp_path), "b int, a int").collect()
 
 
+def test_a_combined_file_from_another_writer_is_typed_by_its_header(spark, tmp_path):
+    records = [("LOCATION_NOTE", "Shaa", "HUMRAT_TEUNA", "SHAA", "year_source")]
+    records += [('two\n"lines"', 1, 2.9, "7.0", 2024), ("", 1, "NA", "", 2023)]
+    with (tmp_path / "combined.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(records)
+    typed = load_combined(spark, str(tmp_path / "combined.csv"), str(tmp_path / "typed"))
+    assert typed.columns == ["row_id", "humrat_teuna", "shaa", "location_note", "year_source"]
+    assert rows_of(typed) == [(0, 2, 7, 'two\n"lines"', 2024), (1, None, None, None, 2023)]
+
+
 def test_missing_input_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="csv_lines is missing"):
         ingest.csv_scan(spark, str(tmp_path))
