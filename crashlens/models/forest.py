@@ -173,8 +173,8 @@ class ForestModel(StoredModel):
                 votes = _votes(nodes[cell], trees_per_trunk[root], grown, bins)
             return pa.table({key: visitors[key], "votes": votes})
 
-        encoded = materialize(self.profile.tree_design(rows).select(key, binned(self.edges)))
-        routed = self.trunks.route(encoded, self.trunks.is_cell)
+        encoded = self.profile.tree_design(rows).select(key, binned(self.edges))
+        routed = materialize(self.trunks.route(encoded, self.trunks.is_cell))
         visitors, crowns = salt_hot_keys(routed, self.crowns, ["cell"], BLOCK_ROWS)
         by_trunk = (
             visitors.groupBy("cell", "salt")

@@ -12,6 +12,8 @@ from crashlens.functions.literals import quoted
 from crashlens.operators.partitioning import is_small, materialize, small_table_bytes
 
 ROWS_PER_TASK = 2_000_000
+PIECES_PER_TASK = 4
+MIN_PIECE_ROWS = 100
 MAX_HOT_KEYS = 100_000
 
 # Measured bytes are uncompressed, so they get a wider allowance than bytes in files.
@@ -65,20 +67,22 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``salt`` that cuts each hot key of ``facts`` into even pieces.
 
-    The rows of ``table`` are repeated for every piece. A piece is at least 1/``MAX_HOT_KEYS`` of
-    the facts with hot keys, which bounds the broadcast list of those keys. A fact's salt is a hash
-    of its columns ``salt_by``, by default all, so a task that is run again repeats it.
+    The rows of ``table`` are repeated for every piece. A piece is a fraction of one task's even
+    share and at most ``rows_per_task``; but it is at least 1/``MAX_HOT_KEYS`` of all facts, which
+    bounds the broadcast list of hot keys. A fact's salt is a hash of its columns ``salt_by``, by
+    default all, so a task that is run again repeats it.
     """
+    n_facts = facts.count()
+    n_pieces = PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(
+        MIN_PIECE_ROWS, math.ceil(n_facts / MAX_HOT_KEYS), min(rows_per_task, n_facts // n_pieces)
+    )
     key = f"struct({', '.join(map(quoted, keys))})"
-    heavy = materialize(
+    hot = materialize(
         facts.groupBy(*map(quoted, keys))
-        .agg(F.expr("count(*) AS n_facts"))
-        .where(f"n_facts > {rows_per_task}")
-    )
-    n_heavy = heavy.selectExpr("coalesce(sum(n_facts), 0)").first()[0]
-    piece_rows = max(rows_per_task, math.ceil(n_heavy / MAX_HOT_KEYS))
-    hot = heavy.where(f"n_facts > {piece_rows}").selectExpr(
-        f"{key} AS hot_key", f"int(ceil(n_facts / {piece_rows})) AS pieces"
+        .agg(F.expr(f"int(ceil(count(*) / {piece_rows})) AS pieces"))
+        .where("pieces > 1")
+        .selectExpr(f"{key} AS hot_key", "pieces")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
