@@ -77,7 +77,7 @@ class ForestClassifier(Classifier):
         edges = tree_design_edges(profile)
         draw = F.expr(f"{bootstrap_draw(self.key, self.seed)} AS draw")
         encoded = profile.tree_design(rows).select("label", draw, binned(edges))
-        return profile, edges, materialize(encoded)
+        return profile, edges, materialize(spread(encoded, "draw"))
 
     def _class_weights(self, rows: DataFrame) -> np.ndarray:
         """For each tree, the weights that balance the classes in its bootstrap sample."""

@@ -25,7 +25,7 @@ from crashlens.features.vocabulary import Vocabulary
 from crashlens.models.bootstrap import bag_weights
 from crashlens.operators import preparation
 from crashlens.operators.split import Quotas, stratified_holdout
-from crashlens.plans.inputs import new_rows, training_rows
+from crashlens.plans.wiring import new_rows, training_rows
 from crashlens.sources.tables import local_table, table
 
 

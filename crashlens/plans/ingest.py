@@ -11,6 +11,7 @@ from crashlens.accidents import RECORD_TYPES, SEVERITY
 from crashlens.jobs import ingest
 from crashlens.operators import paging
 from crashlens.operators.cells import typed_columns
+from crashlens.plans.wiring import replaceable_folder
 from crashlens.sources import csv_lines, pages
 from crashlens.sources.download import ACCIDENTS, Download
 from crashlens.sources.tables import table, write_table
@@ -74,7 +75,7 @@ def page_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Set aside the responses that ingest cannot use, and list them with their reasons."""
     download = Download.in_folder(spark, data_dir)
     faulty = pages.faulty_pages(download.pages, download.resources)
-    stored = write_table(faulty, output_dir or new_folder(spark, "page-quarantine"))
+    stored = write_table(faulty, replaceable_folder(spark, output_dir, "page_quarantine"))
     return stored.select("page_id", "resource_id", "page_offset", "reason", "recovered")
 
 
@@ -93,7 +94,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def codebook_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the codebook to CSV under whatever fields it declares, and return that read back."""
     download = Download.in_folder(spark, data_dir)
-    return ingest.export_codebooks(download, output_dir or new_folder(spark, "codebook"))
+    return ingest.export_codebooks(download, replaceable_folder(spark, output_dir, "codebook"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the CSV records that do not fit the accident schema, each with its reason."""
     checked = csv_lines.check_records(table(spark, data_dir, "csv_lines"), RECORD_TYPES)
-    folder = output_dir or new_folder(spark, "csv-quarantine")
+    folder = replaceable_folder(spark, output_dir, "csv_quarantine")
     return write_table(csv_lines.bad_records(checked), folder)
 
 

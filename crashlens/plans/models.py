@@ -16,7 +16,7 @@ from crashlens.models.linear import LogisticClassifier, SvmClassifier
 from crashlens.models.weight_tables import score_with_weights
 from crashlens.operators.confusion import confusion_counts, with_metrics
 from crashlens.persistence import load_model, save_model
-from crashlens.plans.inputs import new_rows, training_rows
+from crashlens.plans.wiring import new_rows, replaceable_folder, training_rows
 from crashlens.session import concurrently
 from crashlens.sources.tables import table, write_table
 from crashlens.storage import new_folder
@@ -72,7 +72,7 @@ def svm_weight_export(
 ) -> DataFrame:
     """Store the support vector machine as a table of terms that the scoring jobs can use."""
     terms = SvmClassifier().fit(training_rows(spark, data_dir)).weight_table("linear_svm")
-    stored = write_table(terms, output_dir or new_folder(spark, "linear-weights"))
+    stored = write_table(terms, replaceable_folder(spark, output_dir, "linear_weights.parquet"))
     return stored.selectExpr(
         "feature", "coalesce(category, '') AS category", "weight", "fill", "center", "spread"
     )

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.accidents import ALL_FEATURES, CODE_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, SEVERITY
 from crashlens.features.vocabulary import MIN_FREQUENT_ROWS
 from crashlens.operators import decoding, exploration, profiling
-from crashlens.plans.inputs import training_rows
+from crashlens.plans.wiring import replaceable_folder, training_rows
 from crashlens.sources.tables import table, write_table
-from crashlens.storage import new_folder
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def decode_strict(
 ) -> DataFrame:
     """Name each accident's severity, and write the rows with an unknown code to an error output."""
     accidents = table(spark, data_dir, "accidents")
-    errors = output_dir or new_folder(spark, "unknown-severities")
+    errors = replaceable_folder(spark, output_dir, "unknown_severities")
     write_table(decoding.unknown_severities(accidents), errors)
     return decoding.named_severities(accidents.selectExpr(ROW_KEY, SEVERITY), stop_on_unknown)
 

@@ -10,7 +10,7 @@ from crashlens.jobs.reporting import BAR_FIGURES, build_report
 from crashlens.operators import comparisons
 from crashlens.operators.preparation import class_sizes
 from crashlens.operators.split import Quotas
-from crashlens.plans.inputs import training_rows
+from crashlens.plans.wiring import replaceable_folder, training_rows
 from crashlens.sources.csv_files import read_csv, write_csv
 from crashlens.sources.tables import optional_table, table, table_path
 from crashlens.storage import new_folder
@@ -37,7 +37,7 @@ def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = No
         ALL_FEATURES.among(rows.columns),
         source=table_path(data_dir, "accidents"),
     )
-    stored = publish_manifests(described, output_dir or new_folder(spark, "manifests"))
+    stored = publish_manifests(described, replaceable_folder(spark, output_dir, "manifests"))
     return stored.drop("cleaning", "target", "source", "model_artifacts")
 
 
@@ -45,7 +45,7 @@ def comparison_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each run's comparison as CSV in the study's order, and return it read back."""
-    folder = output_dir or new_folder(spark, "comparisons")
+    folder = replaceable_folder(spark, output_dir, "comparisons")
     ordered = comparisons.in_declared_order(*_with_specs(spark, data_dir))
     write_csv(ordered.orderBy("run_id", "place"), folder)
     return read_csv(spark, folder, ordered.schema)

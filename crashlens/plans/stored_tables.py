@@ -10,6 +10,7 @@ from crashlens.functions.cleaning import is_serious
 from crashlens.jobs.ingest import apply_updates
 from crashlens.operators.partitioning import spread
 from crashlens.operators.profiling import IS_LATE
+from crashlens.plans.wiring import replaceable_folder
 from crashlens.sources.csv_files import read_csv, write_csv
 from crashlens.sources.tables import table
 from crashlens.sources.year_store import YearStore
@@ -18,7 +19,7 @@ from crashlens.storage import new_folder
 
 def yearly_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one CSV folder per source year, and reconcile it by counting the files read back."""
-    folder = output_dir or new_folder(spark, "yearly")
+    folder = replaceable_folder(spark, output_dir, "yearly")
     accidents = spread(table(spark, data_dir, "accidents"), ROW_KEY)
     records = accidents.selectExpr(*RECORD_TYPES, "year_source")
     write_csv(records, folder, partition_by=["year_source"])
@@ -37,7 +38,7 @@ def yearly_sink(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def combined_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the combined accident table as CSV, and return it read back under its schema."""
-    folder = output_dir or new_folder(spark, "combined")
+    folder = replaceable_folder(spark, output_dir, "combined")
     accidents = table(spark, data_dir, "accidents")
     write_csv(spread(accidents, ROW_KEY), folder)
     return read_csv(spark, folder, accidents.schema)

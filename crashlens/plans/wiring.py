@@ -1,4 +1,4 @@
-"""The two inputs that most modelling queries start from."""
+"""The inputs that most queries start from, and where their files go."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.preparation import labelled, with_label
 from crashlens.sources.tables import table
+from crashlens.storage import new_folder
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +17,8 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest extract, with a ``label`` where the severity is already known."""
     return with_label(table(spark, data_dir, "new_accidents"))
+
+
+def replaceable_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where an output goes that each run replaces: inside ``output_dir``, never that itself."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)

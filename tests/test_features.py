@@ -16,7 +16,7 @@ from crashlens.features.vocabulary import Vocabulary
 from crashlens.models.base import scores
 from crashlens.persistence import load_model, save_model
 from crashlens.plans import features
-from crashlens.plans.inputs import training_rows
+from crashlens.plans.wiring import training_rows
 from crashlens.sources.tables import local_table, table
 from tests.support import assert_same_rows, frame, rows_of
 

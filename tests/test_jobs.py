@@ -23,7 +23,7 @@ from crashlens.models.base import MajorityClassifier, MajorityModel
 from crashlens.models.catalogue import study_models
 from crashlens.persistence import load_model, save_model
 from crashlens.plans import experiments, ingest_sql, profiles, reports
-from crashlens.plans.inputs import training_rows
+from crashlens.plans.wiring import training_rows
 from crashlens.sources.download import Download
 from crashlens.sources.tables import table
 from tests.support import assert_same_rows, file_stamps, frame, pair_auc, run_sql
@@ -71,11 +71,11 @@ def test_a_resumed_comparison_keeps_its_first_two_models(spark, tiny_dir, tmp_pa
     assert resumed.model[resumed.reused].tolist() == ["majority_baseline", "naive_logreg"]
     assert len(published(tmp_path / "comparison")) == len(resumed) == 4
 
-    alone = experiments.fit_and_evaluate(spark, tiny_dir, str(tmp_path / "report")).first()
+    alone = experiments.fit_and_evaluate(spark, tiny_dir, str(tmp_path / "alone")).first()
     kept = resumed.set_index("model").loc["naive_logreg"]
     assert (kept.macro_f1, kept.roc_auc) == pytest.approx((alone.macro_f1, alone.roc_auc))
     assert alone.tp + alone.fp + alone.fn + alone.tn == alone.n_test == kept.n_test
-    assert len(published(tmp_path / "report")) == 5
+    assert len(published(tmp_path / "alone/class_report")) == 5
 
 
 def test_only_finished_models_of_the_same_run_are_reused(spark, tiny_dir, tmp_path):
@@ -168,7 +168,7 @@ def test_a_report_without_comparisons_still_counts_the_accidents(spark, awkward_
 def test_unknown_severities_are_errors(spark, awkward_dir, tmp_path):
     accidents = table(spark, awkward_dir, "accidents")
     named = profiles.decode_strict(spark, awkward_dir, str(tmp_path))
-    errors = spark.read.parquet(str(tmp_path))
+    errors = spark.read.parquet(str(tmp_path / "unknown_severities"))
     assert named.count() + errors.count() == accidents.where("humrat_teuna IS NOT NULL").count()
     with pytest.raises(Exception, match=r"Unknown severity code -?\d"):
         profiles.decode_strict(spark, awkward_dir, stop_on_unknown=True).collect()
@@ -180,6 +180,6 @@ def test_commands_chain_through_their_folders(spark, tiny_dir, tmp_path):
     assert set(published(tmp_path / "report/overview").series) == {"severity", "class", "year"}
     cli.main(["query", tiny_dir, str(tmp_path), "yearly_sink"])
     years = pd.read_parquet(tmp_path / "yearly_sink.parquet").year_source
-    assert all((tmp_path / f"yearly_sink/year_source={year}").exists() for year in years)
+    assert all((tmp_path / f"yearly_sink/yearly/year_source={year}").exists() for year in years)
     with pytest.raises(FileNotFoundError, match="accidents is missing"):
         cli.main(["train", str(tmp_path / "report"), str(tmp_path / "training")])

@@ -13,7 +13,7 @@ from crashlens.models.linear import LogisticClassifier
 from crashlens.models.weight_tables import score_with_weights
 from crashlens.operators.split import stratified_holdout
 from crashlens.plans import experiments, models
-from crashlens.plans.inputs import new_rows, training_rows
+from crashlens.plans.wiring import new_rows, training_rows
 from crashlens.sources.tables import table
 from tests.exact_linear import ExactLinearModel, accidents
 from tests.support import assert_same_rows, frame, macro_f1, pair_auc
@@ -59,7 +59,7 @@ def test_exported_svm_weights_score_like_the_exact_minimiser(spark, awkward_dir,
     assert set(exported.feature[exported.fill.notna()]) == set(ALL_FEATURES.numeric)
     assert set(exported.feature[exported.category == ""]) == {*ALL_FEATURES.numeric, "intercept"}
 
-    stored = spark.read.parquet(str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "linear_weights.parquet"))
     assert stored.dtypes == table(spark, awkward_dir, "linear_weights").dtypes
     scored = frame(score_with_weights(new_rows(spark, awkward_dir), stored), "row_id")
     exact = ExactLinearModel(accidents(awkward_dir), hinge=True)

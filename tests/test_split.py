@@ -8,7 +8,7 @@ from crashlens.accidents import FeatureSet
 from crashlens.operators import preparation
 from crashlens.operators.split import Quotas, stratified_holdout
 from crashlens.plans import features
-from crashlens.plans.inputs import training_rows
+from crashlens.plans.wiring import training_rows
 from crashlens.sources.tables import local_table
 from tests.support import assert_same_rows, frame, rows_of
 

@@ -5,10 +5,19 @@ import pytest
 from crashlens import storage
 from crashlens.jobs.ingest import apply_updates
 from crashlens.operators.updates import merge_updates
+from crashlens.plans import stored_tables, stored_tables_sql
 from crashlens.sources.tables import local_table, table
 from crashlens.sources.versioned import VersionedTable
 from crashlens.sources.year_store import YearStore
-from tests.support import assert_same_rows, file_stamps, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, file_stamps, rows_of
+
+
+def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, tiny_dir, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    stored_tables.yearly_sink(spark, awkward_dir, str(tmp_path))
+    rerun = stored_tables.yearly_sink(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(rerun, stored_tables_sql.YEARLY_RECONCILIATION, tiny_dir)
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_load_replaces_only_its_own_years(spark, tmp_path):

@@ -13,7 +13,7 @@ from crashlens.models.tree_nodes import TreeSettings, descend
 from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
 from crashlens.operators.split import stratified_holdout
 from crashlens.plans import models
-from crashlens.plans.inputs import new_rows, training_rows
+from crashlens.plans.wiring import new_rows, training_rows
 from tests.support import assert_same_rows, frame, macro_f1, pair_auc
 
 L2 = 0.5
