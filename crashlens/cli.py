@@ -44,7 +44,6 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         specs=optional_table(spark, args.input, "model_specs"),
         source=args.input,
         resume=args.resume,
-        one_by_one=args.one_by_one,
     )
 
 
@@ -116,7 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", ingest_pages)
     fitting = add("train", train)
     fitting.add_argument("--resume", action="store_true", help="keep the split and finished models")
-    fitting.add_argument("--one-by-one", action="store_true", help="time each model on its own")
     add("report", report).add_argument("--training", help="output folder of a train job to chart")
     add("study", study)
     add("score", score).add_argument("--model", required=True, help="such as <training>/best_model")

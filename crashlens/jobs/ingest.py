@@ -44,7 +44,7 @@ def ingest(download: Download, output_dir: str) -> DataFrame:
         ],
     )
     storage.mark_finished(spark, combined)
-    return csv_files.read_cells(spark, combined, len(anchor), "year_source int")
+    return csv_files.read_cells(spark, combined, anchor, "year_source int")
 
 
 def _write_accidents(accidents: Download, output_dir: str) -> list[str]:
@@ -73,16 +73,16 @@ def export_codebooks(download: Download, folder: str) -> DataFrame:
     spark = download.pages.sparkSession
     codebooks = download.of_kind(CODEBOOK)
     records = codebooks.own_cells()
-    widths = []
-    for layout in codebooks.headers.select("fields").distinct().toLocalIterator():
-        rows = records.where(F.col("fields") == F.lit(layout.fields)).select("cells", "resource_id")
-        mode = "append" if widths else "overwrite"
-        csv_files.write_cells(rows, layout.fields, folder, ["resource_id"], mode)
-        widths.append(len(layout.fields))
-    if not widths:
+    widest = None
+    for (header,) in codebooks.headers.select("fields").distinct().toLocalIterator():
+        rows = records.where(F.col("fields") == F.lit(header)).select("cells", "resource_id")
+        mode = "overwrite" if widest is None else "append"
+        csv_files.write_cells(rows, header, folder, ["resource_id"], mode)
+        widest = max(widest or [], header, key=len)
+    if widest is None:
         schema = "resource_id string, header array<string>, cells array<string>"
         return local_table(spark, [], schema)
-    stored = csv_files.read_cells(spark, folder, max(widths), "resource_id string")
+    stored = csv_files.read_cells(spark, folder, widest, "resource_id string")
     return lookup_join(stored, codebooks.headers, ["resource_id"]).selectExpr(
         "resource_id", "fields AS header", "slice(cells, 1, array_size(fields)) AS cells"
     )

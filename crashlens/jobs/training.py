@@ -12,9 +12,8 @@ Its output folder holds:
 from __future__ import annotations
 
 import logging
-import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -28,9 +27,10 @@ from crashlens.functions.literals import literal
 from crashlens.jobs.experiments import (
     HEADLINE_METRICS,
     Result,
-    evaluate,
+    assess,
     evaluate_together,
     results_table,
+    timed,
 )
 from crashlens.jobs.manifest import MODELS_FOLDER, manifests, publish_manifests
 from crashlens.models.base import Classifier, scores, shared_profile
@@ -69,7 +69,6 @@ def train_and_compare(
     models: Mapping[str, Estimator] | None = None,
     source: str = "",
     resume: bool = False,
-    one_by_one: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the published comparison.
 
@@ -77,7 +76,7 @@ def train_and_compare(
     ``output_dir`` goes on with its split and its finished models.
     """
     run = TrainingRun.open(labelled(accidents), output_dir, resume=resume)
-    return run.publish(run.fit(models or study_models(), one_by_one), specs, source)
+    return run.publish(run.fit(models or study_models()), specs, source)
 
 
 def read_comparison(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -137,38 +136,32 @@ class TrainingRun:
     def model_dir(self, name: str) -> str:
         return f"{self.folder}/{MODELS_FOLDER}/{name}"
 
-    def fit(self, models: Mapping[str, Estimator], one_by_one: bool = False) -> list[Result]:
+    def fit(self, models: Mapping[str, Estimator]) -> list[Result]:
         """Fit, measure and save the models that this run has not finished yet.
 
-        Side by side, one model's tasks fill the gaps between another's passes. ``one_by_one``
-        takes longer, but gives each model the cluster to itself while it is timed.
+        The fits run in turn, so that their times can be compared. Each model is measured and
+        saved while the next one is being fitted.
         """
-        steps = self.steps(models)
-        return [step() for step in steps] if one_by_one else concurrently(self.spark, steps)
+        return concurrently(self.spark, self.fit_in_turn(models))
 
-    def steps(self, models: Mapping[str, Estimator]) -> list[Callable[[], Result]]:
-        """For each model, the action that finishes it and returns its result.
+    def fit_in_turn(self, models: Mapping[str, Estimator]) -> Iterator[Callable[[], Result]]:
+        """Fit one model at a time, and yield the action that finishes it.
 
-        Preprocessing is learned here, once for all of them, and its time is charged to each.
+        Preprocessing is learned once for all of them, and its time is charged to each.
         """
         finished = {name: self._finished_result(name) for name in models}
         sharing = [m for n, m in models.items() if isinstance(m, Classifier) and not finished[n]]
-        started = time.perf_counter()
-        profile = shared_profile(sharing, self.holdout.train) if sharing else None
-        profile_seconds = time.perf_counter() - started
+        train = self.holdout.train
+        profile, profile_seconds = timed(lambda: sharing and shared_profile(sharing, train))
 
-        def finish(name: str, estimator: Estimator) -> Result:
+        for name, estimator in models.items():
             if finished[name]:
-                return finished[name]
-            charged = 0.0
-            if isinstance(estimator, Classifier):
-                estimator, charged = replace(estimator, profile=profile), profile_seconds
-            model, result = evaluate(name, estimator, self.holdout)
-            result = replace(result, train_seconds=result.train_seconds + charged)
-            self._save(model, result, self.model_dir(name))
-            return result
-
-        return [partial(finish, name, estimator) for name, estimator in models.items()]
+                yield partial(replace, finished[name], reused=True)
+            elif estimator in sharing:
+                model, seconds = timed(partial(replace(estimator, profile=profile).fit, train))
+                yield partial(self._finish, name, model, profile_seconds + seconds)
+            else:
+                yield partial(self._finish, name, *timed(partial(estimator.fit, train)))
 
     def fit_linear(self, classifiers: Mapping[str, LinearClassifier]) -> list[Result]:
         """Like :meth:`fit`, but in shared passes: quicker, without a time for each model."""
@@ -213,20 +206,23 @@ class TrainingRun:
         write_csv(ordered, f"{self.folder}/{COMPARISON_FOLDER}")
         return read_comparison(self.spark, self.folder)
 
+    def _finish(self, name: str, model: Model, train_seconds: float) -> Result:
+        result = assess(name, model, train_seconds, self.holdout)
+        self._save(model, result, self.model_dir(name))
+        return result
+
     def _save(self, model: Model, result: Result, folder: str) -> None:
         save_model(model, folder)
         stored = {"token": self.token, "result": asdict(result)}
         storage.write_json(self.spark, f"{folder}/{_RESULT_FILE}", stored)
         storage.mark_finished(self.spark, folder)
-        log.info("Saved %s to %s", result, folder)
+        log.info("Saved %s (ROC-AUC %s) to %s", result.model, result.roc_auc, folder)
 
     def _finished_result(self, name: str) -> Result | None:
         if not storage.is_finished(self.spark, self.model_dir(name)):
             return None
         stored = storage.read_json(self.spark, f"{self.model_dir(name)}/{_RESULT_FILE}")
-        if stored["token"] != self.token:
-            return None
-        return replace(Result(**stored["result"]), reused=True)
+        return Result(**stored["result"]) if stored["token"] == self.token else None
 
 
 def described(lines: DataFrame, specs: DataFrame | None) -> DataFrame:

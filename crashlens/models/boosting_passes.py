@@ -26,7 +26,9 @@ from crashlens.models.passes import Block, cached, cached_blocks, packed, total
 from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
 
 TREES_PER_PASS = 24
-PASSES_PER_CHECKPOINT = 32
+
+# Each batch of trees adds a step to the blocks' lineage, which a lost block has to replay.
+BATCHES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class Booster:
                 values.extend(self._leaf_values(*sums, self.rate, self.l2))
                 added = list(zip(shapes, values[wanted.start :], strict=True))
                 held.append(cached(held[-1].map(partial(_add_trees, trees=added))))
-                if len(steps) % (PASSES_PER_CHECKPOINT * self.trees_per_pass) == 0:
+                if len(steps) % (BATCHES_PER_CHECKPOINT * self.trees_per_pass) == 0:
                     held[-1].checkpoint()
         finally:
             for state in held:

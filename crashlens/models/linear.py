@@ -9,9 +9,8 @@ preconditioner that cuts this to about a dozen.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from typing import ClassVar
 
 import numpy as np
@@ -25,8 +24,8 @@ from crashlens.features.profile import TrainingProfile
 from crashlens.functions.literals import literal, quoted
 from crashlens.models.base import Classifier, from_margin
 from crashlens.models.descent import Descent, solver_for
-from crashlens.models.passes import PACKED_SCHEMA, Block, by_label, cached_blocks, packed, total
-from crashlens.operators.blocks import in_blocks, matrix
+from crashlens.models.linear_passes import Layout, Loss, log_loss, squared_hinge
+from crashlens.models.passes import PACKED_SCHEMA, by_label, cached_blocks, total
 from crashlens.operators.categories import CategoryLookup
 from crashlens.operators.partitioning import settle, spread
 from crashlens.operators.preparation import balanced_weights
@@ -39,28 +38,9 @@ log = logging.getLogger(__name__)
 INTERCEPT = "intercept"
 RARE = "__RARE__"
 
-# Up to this many coefficients the preconditioner is a full matrix (128 MB); beyond, its diagonal.
-MAX_DENSE_WIDTH = 4096
-
-# Blocks this short keep their working arrays in the processor's cache.
-CACHE_SIZED_ROWS = 30_000
-
 # Every task holds one coefficient vector (128 MB at this width).
 MAX_WIDTH = 2**24
 
-# Maps each row's margin towards its own class to its loss and that loss's slope.
-Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
-def log_loss(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    loss = np.log1p(np.exp(-np.abs(agreement))) + np.maximum(-agreement, 0)
-    return loss, np.expm1(-loss)
-
-
-def squared_hinge(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shortfall = np.maximum(1 - agreement, 0)
-    return shortfall**2, -2 * shortfall
-
 
 @dataclass(eq=False)
 class LinearClassifier(Classifier):
@@ -70,6 +50,7 @@ class LinearClassifier(Classifier):
     balanced: bool = True
     max_iterations: int = 2000
 
+    # What sets the models apart. ``curvature`` is the loss's second derivative at margin zero.
     loss: ClassVar[Loss]
     curvature: ClassVar[float]
     link: ClassVar[str]
@@ -163,7 +144,7 @@ def fit_together(
 
     They may differ in loss, weighting and features; ``profile`` must cover all of the features.
     """
-    layout = _Layout.of(profile)
+    layout = Layout.of(profile)
     if layout.width > MAX_WIDTH:
         raise ValueError(f"{layout.width} coefficients are too many; pool more categories as rare")
     encoded = profile.linear_design(rows).selectExpr("label", "slots", "numbers")
@@ -179,95 +160,6 @@ def fit_together(
     return concurrently(rows.sparkSession, [problem.model for problem in problems])
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Where each coefficient sits: the code columns' slots, the numerics, then the intercept.
-
-    In a block, ``slots[j]`` holds each row's slot within code column ``j``, and ``numbers`` holds
-    the numerics and a row of ones.
-    """
-
-    codes: dict[str, slice]
-    numbers: slice
-
-    @classmethod
-    def of(cls, profile: TrainingProfile) -> _Layout:
-        codes, start = {}, 0
-        for name, n_slots in profile.vocabulary.n_slots.items():
-            codes[name] = slice(start, start + n_slots)
-            start += n_slots
-        return cls(codes, slice(start, start + len(profile.numerics) + 1))
-
-    @property
-    def width(self) -> int:
-        return self.numbers.stop
-
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = np.array([part.start for part in self.codes.values()], np.int32)
-        for table in in_blocks(batches, CACHE_SIZED_ROWS):
-            slots = matrix(table["slots"], null=-1) - starts
-            if (slots < 0).any():
-                raise ValueError("A training row has a category that the profile has not seen")
-            block = Block(
-                slots=np.ascontiguousarray(slots.T, np.min_scalar_type(self.width)),
-                numbers=np.vstack([matrix(table["numbers"]).T.copy(), np.ones(table.num_rows)]),
-                label=table["label"].to_numpy().astype(np.uint8),
-            )
-            yield from packed(block).to_batches()
-
-    def products(self, block: Block, row_weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The block's share of the weighted ``X'X``, in the pieces that :meth:`gram` assembles."""
-        weight, slots = row_weights[block.label], block.slots.astype(np.intp)
-        diagonal = self._column_sums(slots, block.numbers**2, weight)
-        if self.width > MAX_DENSE_WIDTH:
-            return (diagonal,)
-        columns = zip(slots, (part.stop - part.start for part in self.codes.values()), strict=True)
-        pair_tables = (
-            np.bincount(first * n_second + second, weight, n_first * n_second).reshape(n_first, -1)
-            for (first, n_first), (second, n_second) in combinations(columns, 2)
-        )
-        by_number = [self._column_sums(slots, block.numbers, weight * x) for x in block.numbers]
-        return diagonal, np.array(by_number), *pair_tables
-
-    def gram(self, products: Sequence[np.ndarray]) -> np.ndarray:
-        """The weighted ``X'X``; for a wide design, only its diagonal."""
-        if self.width > MAX_DENSE_WIDTH:
-            return products[0]
-        diagonal, by_number, *pair_tables = products
-        gram = np.diag(diagonal)
-        gram[self.numbers], gram[:, self.numbers] = by_number, by_number.T
-        pairs = combinations(self.codes.values(), 2)
-        for (first, second), together in zip(pairs, pair_tables, strict=True):
-            gram[first, second], gram[second, first] = together, together.T
-        return gram
-
-    def objectives(
-        self, block: Block, trials: Sequence[tuple[Loss, np.ndarray, np.ndarray]]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The block's summed loss and its gradient, for each loss, row weights and coefficients."""
-        slots, sign = block.slots.astype(np.intp), 2.0 * block.label - 1
-        values, gradients = [], []
-        for loss, row_weights, coefficients in trials:
-            margin = (coefficients[self.numbers, None] * block.numbers).sum(axis=0)
-            for column, part in zip(slots, self.codes.values(), strict=True):
-                margin += coefficients[part].take(column, mode="wrap")
-            weight = row_weights[block.label]
-            losses, slopes = loss(sign * margin)
-            values.append((weight * losses).sum())
-            gradients.append(self._column_sums(slots, block.numbers, weight * sign * slopes))
-        return np.array(values), np.array(gradients)
-
-    def _column_sums(
-        self, slots: np.ndarray, numbers: np.ndarray, amount: np.ndarray
-    ) -> np.ndarray:
-        """``X' amount``, where ``X`` is the design matrix that slots and numbers stand for."""
-        by_slot = [
-            np.bincount(column, amount, part.stop - part.start)
-            for column, part in zip(slots, self.codes.values(), strict=True)
-        ]
-        return np.concatenate([*by_slot, (numbers * amount).sum(axis=1)])
-
-
 class _Problem:
     """One classifier's search, over the coefficients of its own features."""
 
@@ -275,7 +167,7 @@ class _Problem:
         self,
         classifier: LinearClassifier,
         profile: TrainingProfile,
-        layout: _Layout,
+        layout: Layout,
         gram: np.ndarray,
     ) -> None:
         self.classifier = classifier
@@ -343,7 +235,7 @@ class _Problem:
         )
 
 
-def _advance(problems: Sequence[_Problem], blocks: RDD, layout: _Layout) -> None:
+def _advance(problems: Sequence[_Problem], blocks: RDD, layout: Layout) -> None:
     trials = [problem.trial() for problem in problems]
     losses, gradients = total(blocks, lambda block: layout.objectives(block, trials))
     for problem, loss, gradient in zip(problems, losses, gradients, strict=True):

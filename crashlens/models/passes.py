@@ -1,7 +1,7 @@
 """Training rows as cached blocks of NumPy arrays, for models that pass over them many times.
 
 Spark encodes, shuffles and packs the rows once. A pass then maps the blocks to small sums and adds
-those up in a tree. This is the one place that uses an RDD: a pass has nothing for the optimizer
+those up in a tree. The blocks are an RDD, because a pass has nothing for the optimizer
 to plan, and skipping the planner halves its fixed cost.
 """
 

@@ -17,18 +17,21 @@ def running_sums(
     """Add, for each named amount, its running sum ``<name>`` and its group's ``<name>_total``.
 
     ``order`` lists ascending expressions that tell the rows of a group apart, and a running sum
-    includes its own row.
+    includes its own row. Without ``keys``, all rows are one group.
 
     A plain window sorts each group in one task. Unless the input is small, the rows are cut
     into even ranges of ``(keys, order)`` instead, summed inside each range, and corrected by
     what the group holds in other ranges.
     """
-    if is_small(rows):
+    if keys and is_small(rows):
         return rows.selectExpr("*", *_window_sums(keys, order, amounts))
 
+    # The range bounds come from a sample, so the ranges are stored before they are read twice.
     ranged = materialize(
         rows.repartitionByRange(*map(F.expr, [*keys, *order])).selectExpr(
-            "*", "spark_partition_id() AS range_no", f"struct({', '.join(keys)}) AS range_group"
+            "*",
+            "spark_partition_id() AS range_no",
+            f"struct({', '.join(keys) or 0}) AS range_group",
         )
     )
     piece = ["range_no", "range_group"]
@@ -38,7 +41,8 @@ def running_sums(
         for column in (name, f"{name}_total")
     ]
     return (
-        ranged.selectExpr("*", *_window_sums(piece, order, amounts))
+        ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "range_no")
+        .selectExpr("*", *_window_sums(piece, order, amounts))
         .join(F.broadcast(_held_elsewhere(ranged, amounts)), piece, "left")
         .selectExpr(*map(quoted, rows.columns), *corrected)
     )

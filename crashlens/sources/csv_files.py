@@ -58,15 +58,18 @@ def write_cells(
 
 
 def read_cells(
-    spark: SparkSession, folder: str, width: int, *others: str, line_end: str = "\n"
+    spark: SparkSession, folder: str, header: Sequence[str], *others: str, line_end: str = "\n"
 ) -> DataFrame:
-    """Read the first ``width`` cells as the array ``cells``; ``others`` declare what follows."""
-    names = [f"cell_{n}" for n in range(width)]
+    """Read the columns of ``header`` by position as ``cells``; ``others`` declare what follows."""
+    # Spark refuses names that differ only in case, and warns of any that differ from the file's.
+    taken = {name.lower() for name in (*header, *(other.split()[0] for other in others))}
+    usable = len(taken) == len(header) + len(others)
+    names = [quoted(name) if usable else f"cell_{n}" for n, name in enumerate(header)]
     schema = ", ".join([*(f"{name} string" for name in names), *others])
     rows = _reader(spark, folder).csv(folder, schema=schema, lineSep=line_end)
     return rows.selectExpr(
         f"cast(array({', '.join(names)}) AS array<string>) AS cells",
-        *map(quoted, rows.columns[width:]),
+        *map(quoted, rows.columns[len(header) :]),
     )
 
 
@@ -75,7 +78,7 @@ def read_undeclared(spark: SparkSession, path: str) -> tuple[list[str], DataFram
     header = [name or "" for name in _reader(spark, path).csv(path, header=False).first()]
     line_end = "\r\n" if header[-1].endswith("\r") else "\n"
     header[-1] = header[-1].removesuffix("\r")
-    return header, read_cells(spark, path, len(header), line_end=line_end)
+    return header, read_cells(spark, path, header, line_end=line_end)
 
 
 def _reader(spark: SparkSession, folder: str):

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from crashlens.accidents import ALL_FEATURES, FEATURE_GROUPS, FIRST_GUESS_FEATURES, FeatureSet
 from crashlens.features.stages import ClassWeights, LinearFeatures
-from crashlens.models import linear
+from crashlens.models import linear_passes
 from crashlens.models.base import scores
 from crashlens.models.linear import LogisticClassifier
 from crashlens.models.weight_tables import score_with_weights
@@ -74,7 +74,7 @@ def test_many_saved_models_are_scored_by_a_join(spark, awkward_dir):
 
 
 def test_a_wide_design_reaches_the_optimum_of_the_stock_solver(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_DENSE_WIDTH", 4)
+    monkeypatch.setattr(linear_passes, "MAX_DENSE_WIDTH", 4)
     rows = training_rows(spark, tiny_dir)
     stock = LogisticRegression(
         weightCol="weight", regParam=1 / rows.count(), standardization=False, tol=1e-10

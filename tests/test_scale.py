@@ -37,6 +37,12 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, small
     assert "salt" in physical_plan(lookup_join(skewed, table, ["key"]))
 
 
+def test_running_sums_without_keys_never_use_a_single_task(skewed):
+    summed = running_sums(skewed, [], ["id"], {"rank": "1"})
+    assert "SinglePartition" not in physical_plan(summed)
+    assert summed.where("rank = id + 1 AND rank_total = 9000").count() == 9_000
+
+
 def test_running_sums_over_ranges_equal_one_window(skewed, small_table_limit):
     def summed():
         return running_sums(skewed, ["key"], ["-id"], {"rank": "1", "amount": "id % 7"})
