@@ -37,10 +37,13 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, small
     assert "salt" in physical_plan(lookup_join(skewed, table, ["key"]))
 
 
-def test_running_sums_without_keys_never_use_a_single_task(skewed):
-    summed = running_sums(skewed, [], ["id"], {"rank": "1"})
-    assert "SinglePartition" not in physical_plan(summed)
-    assert summed.where("rank = id + 1 AND rank_total = 9000").count() == 9_000
+def test_one_large_group_is_summed_by_many_tasks(spark):
+    summed = running_sums(spark.range(2_000_000), [], ["id"], {"rank": "1"})
+    right = summed.where("rank = id + 1 AND rank_total = 2000000")
+    per_task = right.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    n_right, most = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert n_right == 2_000_000
+    assert most < n_right / 2
 
 
 def test_running_sums_over_ranges_equal_one_window(skewed, small_table_limit):
