@@ -10,6 +10,7 @@ from crashlens.functions.literals import literal
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 _INTEGER = literal(r"\A *[+-]?\d+ *\z")
+_PLAINLY_WHOLE = literal(r"\A[+-]?\d++(?:\.0*+)?\z")
 _DECIMAL = literal(r"\A *[+-]?(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))? *\z")
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -41,7 +42,7 @@ def whole_number(text: str) -> str:
     significant = f"length(trim(TRAILING '0' FROM concat({units}, {fraction})))"
     before_point = f"length({units}) + coalesce(double(nullif({exponent}, '')), 0)"
     return f"""CASE
-        WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS bigint)
+        WHEN {text} RLIKE {_PLAINLY_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS bigint)
         WHEN {text} IS NULL OR NOT {is_decimal(text)} THEN NULL
         WHEN {significant} = 0 THEN 0
         WHEN {significant} <= {before_point} AND abs(double({text})) < 1e19

@@ -166,12 +166,12 @@ records AS (
     SELECT *, [CASE WHEN c NOT IN {_NULL_TOKENS} THEN c END FOR c IN texts] AS cells
     FROM split LEFT JOIN headers USING (file_id) WHERE line_no <> 0),
 long AS (
-    SELECT file_id, line_no, unnest(header) AS name, unnest(cells) AS cell,
+    SELECT file_id, line_no, header, unnest(header) AS name, unnest(cells) AS cell,
         unnest(range(1, len(header) + 1)) AS column_no
     FROM records WHERE len(cells) = len(header)),
 unfit AS (
     SELECT file_id, line_no, arg_min(name, column_no) AS bad_field FROM long
-    WHERE cell IS NOT NULL AND CASE
+    WHERE cell IS NOT NULL AND column_no = list_position(header, name) AND CASE
         WHEN name = 'ACCIDENT_ID' THEN {_typed("cell", "bigint")} IS NULL
         WHEN name IN ('X', 'Y') THEN {_typed("cell", "double")} IS NULL
         WHEN name IN ({for_each((n for n, t in RECORD_TYPES.items() if t == "int"), "'{C}'")})

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from crashlens.accidents import FeatureSet
+from crashlens.models import boosting_passes, passes
 from crashlens.models.base import scores
 from crashlens.models.binning import to_bins
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
@@ -116,6 +117,19 @@ def test_leaf_values_are_newton_steps_over_all_rows(spark, small_dir, trees_per_
         assert model.losses[tree_no, 0] == pytest.approx(loss)
 
 
+def test_boosting_rebuilds_blocks_that_are_lost(spark, tiny_dir, monkeypatch):
+    def forgetful_total(blocks, measure):
+        sums = passes.total(blocks, measure)
+        blocks.unpersist(blocking=True)
+        return sums
+
+    rows = training_rows(spark, tiny_dir)
+    classifier = BoostedTreesClassifier(max_trees=12, trees_per_pass=1)
+    undisturbed = classifier.fit(rows).ensemble
+    monkeypatch.setattr(boosting_passes, "total", forgetful_total)
+    assert np.array_equal(classifier.fit(rows).ensemble.values, undisturbed.values)
+
+
 def test_boosting_stops_at_the_first_stall(spark, tiny_dir):
     trace = frame(models.boosting_early_stop(spark, tiny_dir), "round_no")
     assert trace.round_no.tolist() == list(range(len(trace)))
