@@ -129,22 +129,26 @@ class CategoryLookup:
         keyed = rows.selectExpr("*", f"{category(name)} AS {key}")
         return lookup_join(keyed, entries, [key], "left"), value
 
-    # Spark searches a map from end to end, so the entries go into an array of very short maps.
-
     def _by_integer(self, name: str, entries: Mapping[str, Any]) -> str:
-        codes = {text: value for text, value in entries.items() if _is_integer_text(text)}
+        codes = {int(text): value for text, value in entries.items() if _is_integer_text(text)}
         buckets = _bucketed(codes, int)
-        for_null = {"0": entries[MISSING]} if MISSING in entries else {}
-        maps = constant([*buckets, for_null], f"array<map<string, {self._value_type}>>")
-        typed = f"cast({maps} AS array<map<bigint, {self._value_type}>>)"
-        bucket = f"coalesce(int(pmod({name}, {len(buckets)})), {len(buckets)})"
-        return f"get({typed}, {bucket})[coalesce({name}, 0)]"
+        bucket = f"coalesce(pmod({name}, {len(buckets)}), {len(buckets)})"
+        for_null = {0: entries[MISSING]} if MISSING in entries else {}
+        return self._search([*buckets, for_null], bucket, f"coalesce({name}, 0L)", "bigint")
 
     def _by_text(self, name: str, entries: Mapping[str, Any]) -> str:
         buckets = _bucketed(entries, lambda text: zlib.crc32(text.encode()))
-        maps = constant(buckets, f"array<map<string, {self._value_type}>>")
-        text = category(name)
-        return f"get({maps}, int(crc32(binary({text})) % {len(buckets)}))[{text}]"
+        bucket = f"crc32(binary({category(name)})) % {len(buckets)}"
+        return self._search(buckets, bucket, category(name), "string")
+
+    def _search(self, buckets: list[dict], bucket: str, key: str, key_type: str) -> str:
+        """SQL for the value of ``key``. Spark searches from end to end, hence the short buckets."""
+        keys = constant([list(entries) for entries in buckets], f"array<array<{key_type}>>")
+        values = constant(
+            [list(entries.values()) for entries in buckets], f"array<array<{self._value_type}>>"
+        )
+        place = f"int(array_position(get({keys}, int({bucket})), {key})) - 1"
+        return f"get(get({values}, int({bucket})), {place})"
 
 
 def _is_integer_text(text: str) -> bool:
@@ -155,9 +159,10 @@ def _is_integer_text(text: str) -> bool:
         return False
 
 
-def _bucketed(entries: Mapping[str, Any], number_of: Callable[[str], int]) -> list[dict[str, Any]]:
+def _bucketed(entries: Mapping, number_of: Callable[[Any], int]) -> list[dict]:
     # Only a few bucket counts occur, so similar tables share their compiled code.
-    buckets: list[dict[str, Any]] = [{} for _ in range(2 ** (len(entries) | 15).bit_length() - 1)]
-    for text, value in entries.items():
-        buckets[number_of(text) % len(buckets)][text] = value
+    n_buckets = 2 ** max(4, len(entries).bit_length()) - 1
+    buckets: list[dict] = [{} for _ in range(n_buckets)]
+    for key, value in entries.items():
+        buckets[number_of(key) % n_buckets][key] = value
     return buckets
