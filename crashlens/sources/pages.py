@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.literals import literal, quoted
 from crashlens.operators.evaluation import evaluate_once
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import lookup_join, prefiltered
 from crashlens.operators.partitioning import materialize, spread
 
 PAGE_SLOT = ["resource_id", "page_offset"]
@@ -117,7 +117,8 @@ def faulty_pages(pages: DataFrame, resources: DataFrame) -> DataFrame:
 
     ``recovered`` tells whether another response for the same resource and offset is usable.
     """
-    faults = materialize(outline(spread(pages, "page_id")).select("page_id", *PAGE_SLOT, "fault"))
+    outlined = outline(spread(pages, "page_id")).select("page_id", *PAGE_SLOT, "fault")
+    faults = materialize(outlined.distinct())
     usable = (
         faults.where("fault IS NULL")
         .groupBy(*PAGE_SLOT)
@@ -133,8 +134,8 @@ def faulty_pages(pages: DataFrame, resources: DataFrame) -> DataFrame:
                 WHEN last_usable > page_id THEN 'superseded' END AS reason""",
         "coalesce(first_usable != page_id OR last_usable != page_id, false) AS recovered",
     )
-    rejected = judged.where("reason IS NOT NULL").distinct()
-    return lookup_join(pages, rejected, ["page_id"]).dropDuplicates(["page_id"])
+    rejected = materialize(judged.where("reason IS NOT NULL"))
+    return distinct_pages(prefiltered(pages, rejected, ["page_id"])).join(rejected, "page_id")
 
 
 def _parsed_records(payload: str, record_type: str) -> str:

@@ -4,34 +4,40 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import storage
 
-_VERSION_FOLDER = re.compile(r"(\d{12})-(full|changes)")
+_VERSION_FOLDER = re.compile(r".*/(\d{12})-(full|changes)")
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """Each version is a folder with either the full table or changes to the one before.
 
     A version counts once it is marked finished. ``fold`` reduces rows of several versions to one
-    row per key; it must give the same result in any order and grouping. Older versions are left
-    in place for readers that still use them, and for the storage's own retention rules.
+    row per key; it must give the same result in any order and grouping. There is one writer at a
+    time.
     """
 
-    spark: SparkSession
-    folder: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
-    max_changes: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        max_changes: int = 16,
+    ) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.fold = fold
+        self.max_changes = max_changes
+        self._written = storage.OwnFolders(spark)
 
     def read(self) -> DataFrame:
         current = self._current_folders()
         if not current:
             raise FileNotFoundError(f"No finished version in {self.folder}")
-        rows = self._read(current)
+        rows = self.spark.read.parquet(*current)
         return self.fold(rows) if len(current) > 1 else rows
 
     def exists(self) -> bool:
@@ -45,7 +51,8 @@ class VersionedTable:
         """Fold ``changes`` in as ``version``. Repeating a finished version changes nothing.
 
         Only the changes are written, until ``max_changes`` of them have gathered; then the
-        table is written in full again, which keeps reading cheap.
+        table is written in full again, which keeps reading cheap. The versions that this
+        replaces stay for readers that still use them, and older ones of this run are removed.
         """
         current = self._current_folders()
         if version <= _latest_version(current):
@@ -54,7 +61,8 @@ class VersionedTable:
         elif not current:
             self._write(self.fold(changes), version, "full")
         elif len(current) > self.max_changes:
-            everything = self.fold(changes).unionByName(self._read(current))
+            self._written.remove(keeping=current)
+            everything = self.fold(changes).unionByName(self.spark.read.parquet(*current))
             self._write(self.fold(everything), version, "full")
         else:
             self._write(self.fold(changes), version, "changes")
@@ -63,18 +71,16 @@ class VersionedTable:
         """The finished versions from the newest back to the last full one."""
         current = []
         for name in reversed(storage.children(self.spark, self.folder)):
-            match = _VERSION_FOLDER.fullmatch(name)
-            if match and storage.is_finished(self.spark, f"{self.folder}/{name}"):
-                current.append(name)
+            match = _VERSION_FOLDER.fullmatch(f"{self.folder}/{name}")
+            if match and storage.is_finished(self.spark, match[0]):
+                current.append(match[0])
                 if match[2] == "full":
                     break
         return current
 
-    def _read(self, names: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.folder}/{name}" for name in names))
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         target = f"{self.folder}/{version:012d}-{kind}"
+        self._written.claim(target)
         rows.write.parquet(target, mode="overwrite")
         storage.mark_finished(self.spark, target)
 

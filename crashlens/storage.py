@@ -6,7 +6,7 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -112,12 +112,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class OwnFolders:
+    """Folders that this run has made. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, folder: str) -> None:
+        """Note that ``folder`` is about to be made, unless something is there already."""
+        if not exists(self._spark, folder):
+            self._made.add(folder)
+
+    def remove(self, keeping: Collection[str] = ()) -> None:
+        for folder in self._made - set(keeping):
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._made.remove(folder)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent`` that readers of ``parent`` ignore. It is removed on exit."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    folder, own = f"{parent}/_staging-{uuid.uuid4().hex}", OwnFolders(spark)
+    own.claim(folder)
     try:
         yield folder
     finally:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
+        own.remove()

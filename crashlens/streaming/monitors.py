@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,7 +52,7 @@ class SeverityCounts:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @property
+    @cached_property
     def _table(self) -> VersionedTable:
         def fold(counts: DataFrame) -> DataFrame:
             return sum_counts(counts, ["utc_day", "district"], SEVERITY_COUNTS)
@@ -75,7 +76,7 @@ class DailyMetrics:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @property
+    @cached_property
     def _table(self) -> VersionedTable:
         def fold(counts: DataFrame) -> DataFrame:
             daily = sum_counts(counts, ["model", "utc_day"])

@@ -7,6 +7,7 @@ depend on order, so neither lateness nor batch boundaries can affect the result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class PageStore:
             "* EXCEPT (records)", "posexplode(records) AS (record_index, record)"
         )
 
-    @property
+    @cached_property
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/pages", _latest_pages)
 
@@ -87,7 +88,7 @@ class AccidentStore:
     def read(self) -> DataFrame:
         return updates.current_versions(self._table.read())
 
-    @property
+    @cached_property
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/accidents", updates.fold_histories)
 

@@ -46,12 +46,15 @@ def test_upserts_count_once_and_are_compacted(spark, tmp_path):
     def fold(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
 
-    versioned = VersionedTable(spark, str(tmp_path), fold, max_changes=1)
-    for version in (0, 1, 1, 2, 3):
-        versioned.upsert(local_table(spark, [("a", 10**version)], "key string, n bigint"), version)
-    assert rows_of(versioned.read()) == [("a", 1111)]
-    kinds = [name.partition("-")[2] for name in storage.children(spark, str(tmp_path))]
-    assert kinds == ["full", "changes", "full", "changes"]
+    for versions_of_run in ((0,), (0, 1, 2, 3, 3, 4, 5)):
+        versioned = VersionedTable(spark, str(tmp_path), fold, max_changes=1)
+        for n in versions_of_run:
+            versioned.upsert(local_table(spark, [("a", 10**n)], "key string, n bigint"), n)
+    assert rows_of(versioned.read()) == [("a", 111_111)]
+
+    # Versions 0 and 1 are long out of use, but only version 1 was made by the last run.
+    left = [name[11:] for name in storage.children(spark, str(tmp_path))]
+    assert left == ["0-full", "2-full", "3-changes", "4-full", "5-changes"]
 
 
 def test_update_feeds_may_be_repeated_and_reordered(spark, awkward_dir, tmp_path):
