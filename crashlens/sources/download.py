@@ -15,10 +15,10 @@ from crashlens.operators.joins import lookup_join, prefiltered
 from crashlens.operators.partitioning import materialize
 from crashlens.sources.pages import (
     counting_pages,
-    distinct_pages,
     outline,
     record_cells,
     record_maps,
+    with_payloads,
 )
 from crashlens.sources.tables import table
 
@@ -64,33 +64,29 @@ class Download:
         years = self.resources.select("resource_id", "year_source")
         return lookup_join(rows, years, ["resource_id"])
 
-    def with_payloads(self, wanted: DataFrame) -> DataFrame:
-        """The pages that ``wanted`` names by ``page_id``, once each, with its other columns."""
-        return distinct_pages(self._candidates).join(wanted.drop("resource_id"), "page_id")
-
     def anchor(self) -> list[str] | None:
         return paging.anchor_fields(self.with_years(self.index))
 
     def records(self) -> DataFrame:
         """Every record read, whole, as a map from field to text."""
-        return _one_row_per_record(self.with_payloads(self.with_years(self._path)), "year_source")
+        return _one_row_per_record(self._landed(self.with_years(self._path)), "year_source")
 
     def own_cells(self) -> DataFrame:
         """Every record read, as ``cells`` under its own resource's ``fields``."""
-        pages = self.with_payloads(lookup_join(self._path, self.headers, ["resource_id"]))
+        pages = self._landed(lookup_join(self._path, self.headers, ["resource_id"]))
         return _one_row_per_record(pages, "fields").selectExpr(
             "* EXCEPT (record)", "transform(fields, name -> try_element_at(record, name)) AS cells"
         )
 
     def conformed_cells(self, fields: Sequence[str]) -> DataFrame:
         """Every record read, from all years, as ``cells`` under ``fields`` plus ``year_source``."""
-        pages = self.with_payloads(self.with_years(self._path))
+        pages = self._landed(self.with_years(self._path))
         return record_cells(pages, fields).select("cells", "year_source")
 
     def typed_landed_records(self, types: Mapping[str, str]) -> DataFrame:
         """The records of every usable page, on the path or not, as the columns of ``types``."""
         listed = self.with_years(self.pages.select("page_id", "resource_id").distinct())
-        usable = outline(self.with_payloads(listed)).where("fault IS NULL")
+        usable = outline(self._landed(listed)).where("fault IS NULL")
         cells = record_cells(
             usable.select("page_id", "year_source", "payload"), [name.upper() for name in types]
         )
@@ -98,6 +94,9 @@ class Download:
             "page_id", "record_index", *types, "year_source"
         )
 
+    def _landed(self, wanted: DataFrame) -> DataFrame:
+        return with_payloads(wanted.drop("resource_id"), self._candidates)
+
     @cached_property
     def _candidates(self) -> DataFrame:
         pages = self.pages.select("page_id", "resource_id", "page_offset", "payload")

@@ -84,9 +84,11 @@ def counting_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each ``page_id`` once."""
-    return spread(pages, "page_id").dropDuplicates(["page_id"])
+def with_payloads(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages that ``wanted`` names by ``page_id``, once each, with its other columns."""
+    once = spread(pages, "page_id").dropDuplicates(["page_id"])
+    # Payloads compress so well that their size on disk would tempt the planner to broadcast them.
+    return once.join(wanted.hint("merge"), "page_id")
 
 
 def record_maps(payload: str = "payload") -> str:
@@ -135,7 +137,7 @@ def faulty_pages(pages: DataFrame, resources: DataFrame) -> DataFrame:
         "coalesce(first_usable != page_id OR last_usable != page_id, false) AS recovered",
     )
     rejected = materialize(judged.where("reason IS NOT NULL"))
-    return distinct_pages(prefiltered(pages, rejected, ["page_id"])).join(rejected, "page_id")
+    return with_payloads(rejected, prefiltered(pages, rejected, ["page_id"]))
 
 
 def _parsed_records(payload: str, record_type: str) -> str:
