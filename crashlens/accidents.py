@@ -58,7 +58,10 @@ RECORD_TYPES = {
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The columns a model may see. An allow-list, so that outcome columns cannot leak in."""
+    """The columns a model may see. An allow-list, so that outcome columns cannot leak in.
+
+    Their names must be plain SQL identifiers.
+    """
 
     categorical: tuple[str, ...] = ()
     numeric: tuple[str, ...] = ()

@@ -13,7 +13,7 @@ from crashlens.features.vocabulary import (
     MIN_FREQUENT_ROWS,
     PRIOR_RATE,
     SERIOUS_RATE,
-    UNSEEN_POSITION,
+    UNSEEN,
     Vocabulary,
 )
 from crashlens.functions.cleaning import finite
@@ -91,14 +91,14 @@ class TrainingProfile:
             self.linear_design(rows)
             .selectExpr(key, "numbers", f"concat(slots, array({numeric_slots})) AS slots")
             .selectExpr(key, "numbers", "posexplode_outer(slots) AS (place, slot)")
-            .where("slot IS NOT NULL")
+            .where(f"slot != {UNSEEN}")
             .selectExpr(key, "slot", f"coalesce(get(numbers, place - {n_codes}), 1d) AS amount")
         )
 
     def tree_design(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: ordinal positions, then filled but unscaled numerics."""
         numerics = [stats.imputed(name) for name, stats in self.numerics.items()]
-        return self._dense_design(rows, "position", UNSEEN_POSITION, numerics)
+        return self._dense_design(rows, "position", UNSEEN, numerics)
 
     def rate_design(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the categories' serious rates, then numerics with their gaps kept."""

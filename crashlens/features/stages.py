@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from crashlens.accidents import ALL_FEATURES, FeatureSet
 from crashlens.features.profile import TrainingProfile
-from crashlens.features.vocabulary import MIN_FREQUENT_ROWS
+from crashlens.features.vocabulary import MIN_FREQUENT_ROWS, UNSEEN
 from crashlens.operators.preparation import balanced_weights, class_sizes, per_label
 from crashlens.persistence import StoredModel
 
@@ -50,12 +50,13 @@ class LinearFeaturesModel(StoredModel):
     def _transform(self, rows: DataFrame) -> DataFrame:
         width = self.profile.vocabulary.width
         size = width + len(self.profile.numerics)
+        seen = f"array_remove(slots, {UNSEEN})"
         numeric_slots = ", ".join(map(str, range(width, size)))
         # A sparse vector has no SQL constructor, but Spark reads one from its stored form.
         stored_form = f"""to_json(named_struct('vector', named_struct(
             'type', 0, 'size', {size},
-            'indices', concat(array_compact(slots), array({numeric_slots})),
-            'values', concat(array_repeat(1d, array_size(array_compact(slots))), numbers))))"""
+            'indices', concat({seen}, array({numeric_slots})),
+            'values', concat(array_repeat(1d, array_size({seen})), numbers))))"""
         vector = F.from_json(F.expr(stored_form), StructType([StructField("vector", VectorUDT())]))
         encoded = self.profile.linear_design(rows)
         return encoded.withColumn("features", vector["vector"]).drop("slots", "numbers")

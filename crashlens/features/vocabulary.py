@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crashlens.functions.literals import constant, literal
+from crashlens.functions.literals import constant, literal, quoted
 from crashlens.operators.categories import CategoryLookup, count_categories
 from crashlens.operators.partitioning import settle
 from crashlens.operators.running import running_sums
@@ -21,7 +21,8 @@ MIN_FREQUENT_ROWS = 40
 PRIOR_RATE = 0.5
 SERIOUS_RATE = f"(n_serious + {literal(PRIOR_RATE)}) / (n_rows + 1)"
 
-UNSEEN_POSITION = -1
+# The position, and the slot, of a category that no training row has.
+UNSEEN = -1
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ class Vocabulary:
 
     ``position`` numbers a feature's categories in text order. ``slot`` does the same for the
     frequent ones, and all rare ones share the slot after them. Rare categories keep their rows,
-    because a rare category sets that slot and an unseen one does not.
+    because a rare category sets that slot and an unseen one does not. ``share_before`` and
+    ``share_through`` are the shares of training rows up to the category, without and with it.
     """
 
     table: DataFrame
@@ -109,16 +111,16 @@ class Vocabulary:
         return CategoryLookup(self.table.selectExpr("feature", "category", f"{value} AS value"))
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
-        """Add ``slots``: for each column the overall slot that the row sets, null if unseen."""
-        attached, slots = self.lookup(self.overall_slot).attach(rows, self.columns)
+        """Add ``slots``: for each column the overall slot that the row sets, -1 if unseen."""
+        attached, found = self.lookup(self.overall_slot).attach(rows, self.columns)
+        slots = ", ".join(f"coalesce({slot}, {UNSEEN})" for slot in found.values())
         return attached.selectExpr(
-            *(f"`{name}`" for name in rows.columns),
-            f"cast(array({', '.join(slots.values())}) AS array<int>) AS slots",
+            *map(quoted, rows.columns), f"cast(array({slots}) AS array<int>) AS slots"
         )
 
     def ordinal(self, rows: DataFrame) -> DataFrame:
         """Replace each code by its position, or by -1 if no training row had it."""
-        return self.lookup("position").replace(rows, self.columns, str(UNSEEN_POSITION))
+        return self.lookup("position").replace(rows, self.columns, str(UNSEEN))
 
     def target_rates(self, rows: DataFrame) -> DataFrame:
         """Replace each code by its smoothed serious rate over all training rows.

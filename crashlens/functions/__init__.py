@@ -1 +1,5 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text."""
+"""Scalar building blocks. Each takes and returns Spark SQL expression text.
+
+Text is used because every ``Column`` operation is a separate call into the JVM, which makes an
+expression over 25 columns some twenty times slower to build.
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.cleaning import MISSING, category
-from crashlens.functions.literals import constant, literal
+from crashlens.functions.literals import constant, literal, quoted
 from crashlens.operators.evaluation import in_short_methods
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import small_table_bytes
@@ -93,7 +93,7 @@ class CategoryLookup:
             *(
                 f"coalesce({values[name]}, {default.format(name)}) AS {name}"
                 if name in values
-                else f"`{name}`"
+                else quoted(name)
                 for name in rows.columns
             )
         )

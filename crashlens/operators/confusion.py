@@ -140,7 +140,7 @@ def macro_f1_intervals(
     def bounds(groups: pa.Array) -> pa.Array:
         return pa.array(map(interval, groups.to_pylist()), pa.list_(pa.float64()))
 
-    return spread(counts, *keys).withColumn("bounds", bounds(F.array(*COUNTS))).selectExpr(
+    return spread(counts).withColumn("bounds", bounds(F.array(*COUNTS))).selectExpr(
         *keys,
         f"{N_ROWS} AS n_rows",
         *metrics("macro_f1"),

@@ -21,7 +21,7 @@ from crashlens.accidents import (
 from crashlens.features.numeric import fit_numerics, transform_numerics
 from crashlens.features.profile import TrainingProfile
 from crashlens.features.target_rates import OrderedRates
-from crashlens.features.vocabulary import Vocabulary
+from crashlens.features.vocabulary import UNSEEN, Vocabulary
 from crashlens.models.bootstrap import bag_weights
 from crashlens.operators import preparation
 from crashlens.operators.split import Quotas, stratified_holdout
@@ -90,7 +90,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     training, rows = _with_origins(spark, data_dir, CODE_COLUMNS)
     vocabulary = Vocabulary.fit(training, CODE_COLUMNS)
     return vocabulary.one_hot(rows).selectExpr(
-        "origin", ROW_KEY, f"{vocabulary.width} AS width", "array_compact(slots) AS slots"
+        "origin", ROW_KEY, f"{vocabulary.width} AS width", f"array_remove(slots, {UNSEEN}) AS slots"
     )
 
 

@@ -37,8 +37,9 @@ class PageStore:
         """Unusable and unlisted pages go to ``quarantine``, with their payload and a reason."""
 
         def store(batch: DataFrame, batch_no: int) -> None:
-            outlined = pages.outline(spread(batch, *pages.PAGE_SLOT))
-            judged = lookup_join(outlined, resources, ["resource_id"], "left").selectExpr(
+            arrived = spread(batch, *pages.PAGE_SLOT)
+            listed = lookup_join(arrived, resources, ["resource_id"], "left", salt_by=["page_id"])
+            judged = pages.outline(listed).selectExpr(
                 *batch.columns,
                 "kind",
                 "year_source",

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from crashlens import cli
 from crashlens.jobs import ingest
 from crashlens.operators import paging
 from crashlens.sources.download import Download
@@ -153,6 +154,17 @@ def test_download_survives_short_pages_failures_and_missing_totals(spark, tmp_pa
     assert again.pages.select("page_id").distinct().count() == again.pages.count()
 
 
+def test_the_download_command_lands_pages_for_ingest(spark, tmp_path):
+    (tmp_path / "a-0.json").write_text(payload(numbered_records(0, 2), 3))
+    (tmp_path / "a-2.json").write_text(payload(numbered_records(2, 1), 3))
+    resources = local_table(spark, [("a", "accidents", 2024)], SCHEMAS["resource_list"])
+    resources.write.parquet(str(tmp_path / "resource_list.parquet"))
+    url = tmp_path.as_uri() + "/{resource_id}-{offset}.json"
+    cli.main(["download", str(tmp_path), str(tmp_path), "--url", url])
+    records = Download.in_folder(spark, str(tmp_path)).own_cells()
+    assert rows_of(records.selectExpr("cells[0]")) == [("0",), ("1",), ("2",)]
+
+
 def test_a_request_fills_in_the_url(tmp_path):
     (tmp_path / "a b-7-3.json").write_text("עמוד", encoding="utf-8")
     portal = Portal(tmp_path.as_uri() + "/{resource_id}-{limit}-{offset}.json")

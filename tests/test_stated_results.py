@@ -94,6 +94,7 @@ SIZE_DEPENDENT = {
     ingest.page_audit: 0,
     ingest.page_quarantine: 0,
     ingest.csv_rejects: 0,
+    streams.stream_page_ingest: 0,
     stored_tables.merge_accident_updates: 0,
     profiles.serious_rate_by_code: 0,
     features.pool_rare: 0,
