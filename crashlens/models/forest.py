@@ -27,7 +27,7 @@ from crashlens.models.base import Classifier
 from crashlens.models.binning import Edges, bin_matrix, binned, to_bins, tree_design_edges
 from crashlens.models.bootstrap import N_BAGS, bag_weights, bootstrap_draw, times_drawn
 from crashlens.models.crowns import grow_crown
-from crashlens.models.tree_nodes import NODE, TreeSettings, descend
+from crashlens.models.tree_nodes import NODE, Router, TreeSettings
 from crashlens.models.trunks import Trunks
 from crashlens.operators.blocks import BLOCK_ROWS, prepare_worker
 from crashlens.operators.joins import salt_hot_keys
@@ -148,12 +148,13 @@ class ForestModel(StoredModel):
             by_cell.setdefault(crown["cell"], []).append(crown["nodes"])
         crowns = rows.sparkSession.sparkContext.broadcast(by_cell)
         nodes, trees_per_trunk, edges = self.trunks.nodes, self._trees_per_trunk, self.edges
+        router = Router(nodes)
 
         @F.arrow_udf("double")
         def vote(features: pa.Array) -> pa.Array:
             bins, votes = to_bins(features, edges).T.copy(), np.zeros(len(features))
             for root, n_trees in enumerate(trees_per_trunk):
-                for cell, inside in _rows_by_cell(descend(nodes, bins, root)):
+                for cell, inside in _rows_by_cell(router.leaves(bins, root)):
                     grown = crowns.value.get(cell, ())
                     votes[inside] += _votes(nodes[cell], n_trees, grown, bins[inside])
             return pa.array(votes)
@@ -193,7 +194,7 @@ def _votes(cell: np.void, n_trees: int, crowns: Iterable[bytes], bins: np.ndarra
     votes = np.full(len(bins), own * n_trees)
     for crown in crowns:
         nodes = np.frombuffer(crown, NODE)
-        votes += nodes["value"][descend(nodes, bins)].astype(float) - own
+        votes += nodes["value"][Router(nodes).leaves(bins)].astype(float) - own
     return votes
 
 

@@ -59,14 +59,21 @@ def bins_asked(
     return bins.take(place, mode="wrap")
 
 
-def descend(nodes: np.ndarray, bins: np.ndarray, root: int = 0) -> np.ndarray:
-    """The leaf that each row of ``bins`` (rows by features) ends in."""
-    left, feature = nodes["left"].astype(np.intp), nodes["feature"].astype(np.intp)
-    threshold = nodes["threshold"].copy()
-    node, row_start = np.full(len(bins), root, np.intp), np.arange(len(bins)) * bins.shape[1]
-    while True:
-        below = left.take(node, mode="wrap")
-        below += bins_asked(bins, row_start, feature, node) > threshold.take(node, mode="wrap")
-        if np.array_equal(below, node):
-            return node
-        node = below
+class Router:
+    """A tree's splits, laid out once for sending many rows down it."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self._left = nodes["left"].astype(np.intp)
+        self._feature = nodes["feature"].astype(np.intp)
+        self._threshold = nodes["threshold"].copy()
+
+    def leaves(self, bins: np.ndarray, root: int = 0) -> np.ndarray:
+        """The leaf that each row of ``bins`` (rows by features) ends in."""
+        node, row_start = np.full(len(bins), root, np.intp), np.arange(len(bins)) * bins.shape[1]
+        while True:
+            asked = bins_asked(bins, row_start, self._feature, node)
+            below = self._left.take(node, mode="wrap")
+            below += asked > self._threshold.take(node, mode="wrap")
+            if np.array_equal(below, node):
+                return node
+            node = below

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.literals import literal
 from crashlens.models.binning import bin_matrix
 from crashlens.models.passes import by_label
-from crashlens.models.tree_nodes import TreeSettings, descend, new_leaves, split_leaves
+from crashlens.models.tree_nodes import Router, TreeSettings, new_leaves, split_leaves
 from crashlens.operators.blocks import in_blocks
 from crashlens.operators.preparation import balanced_weights
 
@@ -70,13 +70,13 @@ class Trunks:
 
     def route(self, rows: DataFrame, wanted: np.ndarray) -> DataFrame:
         """Each row once per trunk, with that ``root`` and its ``cell`` there, if that is wanted."""
-        nodes, n_trunks = self.nodes, self.n_trunks
-        number = np.where(wanted, np.arange(len(nodes), dtype=np.int32), -1)
+        router, n_trunks = Router(self.nodes), self.n_trunks
+        number = np.where(wanted, np.arange(len(wanted), dtype=np.int32), -1)
 
         @F.arrow_udf("array<int>")
         def cells_of(packed: pa.Array) -> pa.Array:
             bins = bin_matrix(packed)
-            cells = np.column_stack([descend(nodes, bins, root) for root in range(n_trunks)])
+            cells = np.column_stack([router.leaves(bins, root) for root in range(n_trunks)])
             starts = np.arange(len(bins) + 1) * n_trunks
             return pa.ListArray.from_arrays(starts, number[cells.ravel()])
 
@@ -87,16 +87,19 @@ class Trunks:
         self, rows: DataFrame, crowded: np.ndarray, candidates: np.ndarray, n_features: int
     ) -> DataFrame:
         """The ``light`` and ``serious`` rows per crowded node, candidate feature and bin."""
-        nodes, roots = self.nodes, np.unique(self.root[crowded])
-        names, shape = ["node", "feature", "bin", "label", "n"], (len(nodes), n_features, 256, 2)
+        router, roots = Router(self.nodes), np.unique(self.root[crowded])
+        place = np.full(len(self.nodes), -1, np.int32)
+        place[crowded] = np.arange(len(crowded))
+        candidates = candidates.astype(np.uint16)
+        names, shape = ["node", "feature", "bin", "label", "n"], (len(place), n_features, 256, 2)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batches):
                 bins, label = bin_matrix(block["bins"]), block["label"].to_numpy()
                 for root in roots:
-                    node = descend(nodes, bins, root)
-                    row = np.flatnonzero(np.isin(node, crowded))[:, None]
-                    feature = candidates[np.searchsorted(crowded, node[row[:, 0]])]
+                    node = router.leaves(bins, root)
+                    row = np.flatnonzero(place[node] >= 0)[:, None]
+                    feature = candidates[place[node[row[:, 0]]]]
                     index = (node[row], feature, bins[row, feature], label[row])
                     found, n = np.unique(np.ravel_multi_index(index, shape), return_counts=True)
                     yield pa.record_batch([*np.unravel_index(found, shape), n], names)

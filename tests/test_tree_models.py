@@ -10,7 +10,7 @@ from crashlens.models.binning import to_bins
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
 from crashlens.models.crowns import grow_crown
 from crashlens.models.forest import ForestClassifier
-from crashlens.models.tree_nodes import TreeSettings, descend
+from crashlens.models.tree_nodes import Router, TreeSettings
 from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
 from crashlens.operators.split import stratified_holdout
 from crashlens.plans import models
@@ -86,7 +86,7 @@ def test_each_node_of_a_crown_has_the_lowest_gini_split(sample):
         options = [sides for sides in options if min(side.sum() for side in sides) >= 2]
         if node["left"] == number:
             assert depth == 7 or not options or len(set(label[rows])) == 1
-            assert (descend(nodes, by_row[rows]) == number).all()
+            assert (Router(nodes).leaves(by_row[rows]) == number).all()
             return
         moves = bins[node["feature"]] > node["threshold"]
         assert depth < 7
@@ -183,7 +183,8 @@ def test_a_crowd_of_identical_rows_never_reaches_a_task(spark):
     )
     classifier = ForestClassifier(FeatureSet(("code",)), n_trees=4, max_depth=3, cell_rows=200)
     model = classifier.fit(rows)
-    crowd = {descend(model.trunks.nodes, np.zeros((1, 1), np.uint8), root)[0] for root in range(4)}
+    router = Router(model.trunks.nodes)
+    crowd = {router.leaves(np.zeros((1, 1), np.uint8), root)[0] for root in range(4)}
     assert crowd.isdisjoint(frame(model.crowns, "cell").cell)
     by_code = frame(model.transform(rows).select("code", "probability").distinct(), "code")
     assert by_code.probability[0] == pytest.approx(0.5)
