@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,10 @@ class Booster:
     tolerance: float = 1e-7
     trees_per_pass: int = TREES_PER_PASS
 
+    def __post_init__(self) -> None:
+        if self.l2 <= 0:
+            raise ValueError("The leaf penalty must be positive, because a leaf can be empty")
+
     def fit(self, blocks: DataFrame, n_blocks: int, edges: Edges) -> tuple[Ensemble, np.ndarray]:
         """Boost on random blocks that :func:`pack_block` has made.
 
@@ -68,15 +73,18 @@ class Booster:
         held = [cached_blocks(blocks)]
         steps, values, losses = [], [], []
         try:
+            # Of a handful of rows a block may get none, so turns go only to blocks that exist.
+            present = held[0].map(lambda block: block.block_no).takeOrdered(self.n_trees)
+            proposers = list(islice(cycle(present), self.n_trees))
             while True:
-                wanted = range(len(steps), min(len(steps) + self.trees_per_pass, self.n_trees))
+                turns = proposers[len(steps) : len(steps) + self.trees_per_pass]
                 loss_sums, class_sizes, proposals = total(
-                    held[-1], partial(self._report_and_propose, wanted=wanted, n_blocks=n_blocks)
+                    held[-1], partial(self._report_and_propose, turns=turns, n_blocks=n_blocks)
                 )
                 while len(held) > 1:
                     held.pop(0).unpersist()
                 losses.extend(_balanced_means(loss_sums, class_sizes))
-                n_kept = self.stopping_point([validation for _, validation in losses])
+                n_kept = self._stopping_point([validation for _, validation in losses])
                 if n_kept is not None:
                     ensemble = Ensemble(edges, np.array(steps[:n_kept]), np.array(values[:n_kept]))
                     return ensemble, np.array(losses[: n_kept + 1])
@@ -84,8 +92,8 @@ class Booster:
                 shapes = [shape for _, shape in sorted(proposals, key=lambda found: found[0])]
                 sums = total(held[-1], partial(self._leaf_sums, shapes=shapes, n_blocks=n_blocks))
                 steps.extend(shapes)
-                values.extend(self._leaf_values(*sums, self.rate, self.l2))
-                added = list(zip(shapes, values[wanted.start :], strict=True))
+                values.extend(_leaf_values(*sums, self.rate, self.l2))
+                added = list(zip(shapes, values[-len(shapes) :], strict=True))
                 held.append(cached(held[-1].map(partial(_add_trees, trees=added))))
                 if len(steps) % (BATCHES_PER_CHECKPOINT * self.trees_per_pass) == 0:
                     held[-1].checkpoint()
@@ -93,7 +101,7 @@ class Booster:
             for state in held:
                 state.unpersist()
 
-    def stopping_point(self, validation_losses: list[float]) -> int | None:
+    def _stopping_point(self, validation_losses: list[float]) -> int | None:
         """How many trees to keep, or None while boosting should go on."""
         if self.patience:
             for n_trees in range(self.patience, len(validation_losses)):
@@ -102,29 +110,31 @@ class Booster:
                     return n_trees
         return self.n_trees if len(validation_losses) > self.n_trees else None
 
-    def _report_and_propose(self, block: Block, wanted: range, n_blocks: int) -> tuple:
+    def _report_and_propose(self, block: Block, turns: list[int], n_blocks: int) -> tuple:
+        """The block's latest losses and class sizes, and a tree for each of its ``turns``."""
         part, proposals = block.fitted, []
-        own_turns = [tree_no for tree_no in wanted if tree_no % n_blocks == block.block_no]
+        own_turns = [turn for turn, block_no in enumerate(turns) if block_no == block.block_no]
         margin, splits = part.margin, Histograms(part.bins) if own_turns else None
         # Between two turns of this block, every other block adds a tree as well.
         rate = 1 - (1 - self.rate) ** n_blocks
-        for tree_no in own_turns:
+        for turn in own_turns:
             gradient, hessian = self._derivatives(margin, part.label)
             shape = self.shape.grow(splits, gradient + 1j * hessian, self.l2)
-            proposals.append((tree_no, shape))
+            proposals.append((turn, shape))
             leaf = leaves_of(part.bins, shape)
             sums = self._per_leaf(leaf, gradient, hessian)
-            margin = margin + self._leaf_values(*sums, rate, self.l2)[leaf]
+            margin = margin + _leaf_values(*sums, rate, self.l2)[leaf]
         class_sizes = [np.bincount(p.label, minlength=2) for p in (block.fitted, block.validation)]
         return block.loss_sums, np.array(class_sizes), proposals
 
     def _leaf_sums(self, block: Block, shapes: list[np.ndarray], n_blocks: int) -> tuple:
+        """The block's summed gradients and hessians, each by tree and leaf."""
         part, all_sums = block.fitted, []
         margin = part.margin
         for shape in shapes:
             leaf = leaves_of(part.bins, shape)
             sums = self._per_leaf(leaf, *self._derivatives(margin, part.label))
-            margin = margin + self._leaf_values(*sums, self.rate, self.l2 / n_blocks)[leaf]
+            margin = margin + _leaf_values(*sums, self.rate, self.l2 / n_blocks)[leaf]
             all_sums.append(sums)
         return tuple(np.stack(all_sums, axis=1))
 
@@ -135,9 +145,9 @@ class Booster:
     def _per_leaf(self, leaf: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
         return np.array([np.bincount(leaf, amount, self.shape.n_leaves) for amount in amounts])
 
-    @staticmethod
-    def _leaf_values(gradient: np.ndarray, hessian: np.ndarray, rate: float, l2: float):
-        return -rate * gradient / (hessian + l2)
+
+def _leaf_values(gradient: np.ndarray, hessian: np.ndarray, rate: float, l2: float) -> np.ndarray:
+    return -rate * gradient / (hessian + l2)
 
 
 def pack_block(rows: pa.Table, bins: np.ndarray, validates: np.ndarray) -> pa.Table:
@@ -153,9 +163,7 @@ def pack_block(rows: pa.Table, bins: np.ndarray, validates: np.ndarray) -> pa.Ta
     return packed(block)
 
 
-def _add_trees(
-    block: Block, trees: list[tuple[np.ndarray, np.ndarray]]
-) -> Block:
+def _add_trees(block: Block, trees: list[tuple[np.ndarray, np.ndarray]]) -> Block:
     """The block with the trees added to its margins, and its losses after each of them."""
     parts = [Block(**vars(part)) for part in (block.fitted, block.validation)]
     loss_sums = []

@@ -58,7 +58,7 @@ def test_estimated_area_is_close_on_any_scale(spark):
     scales = {
         "crowded": 0.5 + signal * 1e-12,
         "unbounded": np.sinh(signal * 40),
-        "tied": np.where(np.abs(signal) < 0.5, 0, signal),
+        "tied": np.where(np.abs(signal) < 0.5, signal * 0.0, signal),
     }
     scored = pd.DataFrame({"label": label, **scales}).melt("label", None, "name", "score")
     for row in roc.approximate_area(spark.createDataFrame(scored), ["name"]).collect():

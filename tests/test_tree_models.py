@@ -152,6 +152,13 @@ def test_held_out_quality_with_the_study_settings(spark, small_dir, query):
     assert macro_f1(known.label, known.prediction) > 0.64
 
 
+@pytest.mark.parametrize("row_id", range(3))
+def test_boosting_a_single_row_still_gives_every_tree(spark, row_id):
+    row = spark.range(1).selectExpr(f"{row_id}L AS row_id", "1 AS label", "2.5d AS x")
+    model = CategoricalBoostingClassifier(FeatureSet(numeric=("x",)), n_trees=3).fit(row)
+    assert len(model.ensemble.steps) == 3
+
+
 def test_missing_numbers_are_a_signal_for_categorical_boosting(spark):
     rows = spark.range(600).selectExpr(
         "id AS row_id",
