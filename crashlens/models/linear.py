@@ -24,7 +24,7 @@ from crashlens.features.profile import TrainingProfile
 from crashlens.functions.literals import literal, quoted
 from crashlens.models.base import Classifier, from_margin
 from crashlens.models.descent import Descent, solver_for
-from crashlens.models.linear_passes import Layout, Loss, log_loss, squared_hinge
+from crashlens.models.linear_passes import Gram, Layout, Loss, log_loss, squared_hinge
 from crashlens.models.passes import PACKED_SCHEMA, by_label, cached_blocks, total
 from crashlens.operators.categories import CategoryLookup
 from crashlens.operators.partitioning import settle, spread
@@ -144,7 +144,7 @@ def fit_together(
 
     They may differ in loss, weighting and features; ``profile`` must cover all of the features.
     """
-    layout = Layout.of(profile)
+    layout = Layout.of(profile.vocabulary.n_slots, len(profile.numerics))
     if layout.width > MAX_WIDTH:
         raise ValueError(f"{layout.width} coefficients are too many; pool more categories as rare")
     encoded = profile.linear_design(rows).selectExpr("label", "slots", "numbers")
@@ -168,28 +168,33 @@ class _Problem:
         classifier: LinearClassifier,
         profile: TrainingProfile,
         layout: Layout,
-        gram: np.ndarray,
+        gram: Gram,
     ) -> None:
         self.classifier = classifier
         self.profile = profile.restricted_to(profile.features.among(classifier.features.columns))
         self.row_weights = classifier.c * _row_weights(profile, classifier.balanced)
 
-        self.used = np.zeros(layout.width, bool)
-        for name in self.profile.vocabulary.columns:
-            self.used[layout.codes[name]] = True
+        self.used = layout.covers(self.profile.vocabulary.columns)
         self.used[layout.numbers] = [*(n in self.profile.numerics for n in profile.numerics), True]
         self.penalty = np.append(np.ones(self.used.sum() - 1), classifier.intercept_penalty)
         self.descent = Descent(len(self.penalty), self._preconditioner(gram))
 
-    def _preconditioner(self, gram: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    def _preconditioner(self, gram: Gram) -> Callable[[np.ndarray], np.ndarray]:
         """The inverse of the Hessian at the starting point, where all margins are zero."""
         curvature = self.classifier.c * self.classifier.curvature
-        if gram.ndim == 1:
-            diagonal = curvature * gram[self.used] + self.penalty
-            return lambda vector: vector / diagonal
-        hessian = curvature * gram[np.ix_(self.used, self.used)]
-        # Next to sums over trillions of rows the penalty would vanish in floating-point error.
-        return solver_for(hessian + np.diag(self.penalty + 1e-10 * hessian.diagonal()))
+        # Next to sums over trillions of rows the penalty alone would vanish in floating point.
+        diagonal = (1 + 1e-10) * curvature * gram.diagonal[self.used] + self.penalty
+        kept, is_dense = self.used[gram.is_dense], gram.is_dense[self.used]
+        hessian = curvature * gram.dense[np.ix_(kept, kept)]
+        np.fill_diagonal(hessian, diagonal[is_dense])
+        solve_dense = solver_for(hessian)
+
+        def solve(vector: np.ndarray) -> np.ndarray:
+            solution = vector / diagonal
+            solution[is_dense] = solve_dense(vector[is_dense])
+            return solution
+
+        return solve
 
     @property
     def is_finished(self) -> bool:

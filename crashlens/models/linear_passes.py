@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from crashlens.features.profile import TrainingProfile
 from crashlens.models.passes import Block, packed
 from crashlens.operators.blocks import in_blocks, matrix
 
-# Up to this many coefficients the preconditioner is a full matrix (128 MB); beyond, its diagonal.
+# The preconditioner is a full matrix (128 MB) for this many coefficients at most. Code columns
+# that do not fit into it, the widest ones, get only their diagonal.
 MAX_DENSE_WIDTH = 4096
 
 # Blocks this short keep their working arrays in the processor's cache.
@@ -33,6 +35,14 @@ def squared_hinge(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shortfall**2, -2 * shortfall
 
 
+class Gram(NamedTuple):
+    """The weighted ``X'X``: its diagonal, and all of it among the coefficients marked dense."""
+
+    diagonal: np.ndarray
+    is_dense: np.ndarray
+    dense: np.ndarray
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where each coefficient sits: the code columns' slots, the numerics, then the intercept.
@@ -45,12 +55,12 @@ class Layout:
     numbers: slice
 
     @classmethod
-    def of(cls, profile: TrainingProfile) -> Layout:
+    def of(cls, n_slots: Mapping[str, int], n_numerics: int) -> Layout:
         codes, start = {}, 0
-        for name, n_slots in profile.vocabulary.n_slots.items():
-            codes[name] = slice(start, start + n_slots)
-            start += n_slots
-        return cls(codes, slice(start, start + len(profile.numerics) + 1))
+        for name, size in n_slots.items():
+            codes[name] = slice(start, start + size)
+            start += size
+        return cls(codes, slice(start, start + n_numerics + 1))
 
     @property
     def width(self) -> int:
@@ -69,31 +79,43 @@ class Layout:
             )
             yield from packed(block).to_batches()
 
+    @cached_property
+    def dense(self) -> Layout:
+        """The layout of the full matrix: as many of the narrowest code columns as fit."""
+        sizes = {name: part.stop - part.start for name, part in self.codes.items()}
+        n_numbers = self.numbers.stop - self.numbers.start
+        while sizes and sum(sizes.values()) + n_numbers > MAX_DENSE_WIDTH:
+            del sizes[max(sizes, key=sizes.get)]
+        return Layout.of(sizes, n_numbers - 1)
+
+    def covers(self, code_columns: Iterable[str]) -> np.ndarray:
+        """Which coefficients belong to these code columns, to a numeric or to the intercept."""
+        covered = np.zeros(self.width, bool)
+        for part in (*map(self.codes.get, code_columns), self.numbers):
+            covered[part] = True
+        return covered
+
     def products(self, block: Block, row_weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """The block's share of the weighted ``X'X``, in the pieces that :meth:`gram` assembles."""
         weight, slots = row_weights[block.label], block.slots.astype(np.intp)
-        diagonal = self._column_sums(slots, block.numbers**2, weight)
-        if self.width > MAX_DENSE_WIDTH:
-            return (diagonal,)
-        columns = zip(slots, (part.stop - part.start for part in self.codes.values()), strict=True)
+        by_name = dict(zip(self.codes, slots, strict=True))
+        columns = [(by_name[name], at.stop - at.start) for name, at in self.dense.codes.items()]
         pair_tables = (
             np.bincount(first * n_second + second, weight, n_first * n_second).reshape(n_first, -1)
             for (first, n_first), (second, n_second) in combinations(columns, 2)
         )
         by_number = [self._column_sums(slots, block.numbers, weight * x) for x in block.numbers]
-        return diagonal, np.array(by_number), *pair_tables
+        return self._column_sums(slots, block.numbers**2, weight), np.array(by_number), *pair_tables
 
-    def gram(self, products: Sequence[np.ndarray]) -> np.ndarray:
-        """The weighted ``X'X``; for a wide design, only its diagonal."""
-        if self.width > MAX_DENSE_WIDTH:
-            return products[0]
+    def gram(self, products: Sequence[np.ndarray]) -> Gram:
         diagonal, by_number, *pair_tables = products
-        gram = np.diag(diagonal)
-        gram[self.numbers], gram[:, self.numbers] = by_number, by_number.T
-        pairs = combinations(self.codes.values(), 2)
+        is_dense, numbers = self.covers(self.dense.codes), self.dense.numbers
+        dense = np.diag(diagonal[is_dense])
+        dense[numbers], dense[:, numbers] = by_number[:, is_dense], by_number[:, is_dense].T
+        pairs = combinations(self.dense.codes.values(), 2)
         for (first, second), together in zip(pairs, pair_tables, strict=True):
-            gram[first, second], gram[second, first] = together, together.T
-        return gram
+            dense[first, second], dense[second, first] = together, together.T
+        return Gram(diagonal, is_dense, dense)
 
     def objectives(
         self, block: Block, trials: Sequence[tuple[Loss, np.ndarray, np.ndarray]]
