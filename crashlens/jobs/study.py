@@ -12,6 +12,7 @@ from crashlens import storage
 from crashlens.accidents import YEAR
 from crashlens.jobs import ingest, training
 from crashlens.jobs.reporting import build_report
+from crashlens.operators.preparation import labelled
 from crashlens.sources.download import Download
 
 log = logging.getLogger(__name__)
@@ -39,11 +40,14 @@ def run_study(
         ingest.ingest(download, data_dir)
     elif storage.exists(spark, progress_file):
         finished = storage.read_json(spark, progress_file)
-    training_began = "load" in finished
+
+    def split() -> None:
+        accidents = ingest.load_combined(spark, combined, typed)
+        training.TrainingRun.open(labelled(accidents), training_dir)
 
     def train() -> None:
         accidents = spark.read.parquet(typed)
-        training.train_and_compare(accidents, training_dir, specs, models, combined, training_began)
+        training.train_and_compare(accidents, training_dir, specs, models, combined, resume=True)
 
     def report() -> None:
         accidents = spark.read.parquet(typed)
@@ -52,12 +56,7 @@ def run_study(
         comparison = training.as_run(training.read_comparison(spark, training_dir))
         build_report(accidents, comparison, specs, f"{output_dir}/report")
 
-    stages = {
-        "load": lambda: ingest.load_combined(spark, combined, typed),
-        "train": train,
-        "report": report,
-    }
-    for name, stage in stages.items():
+    for name, stage in {"split": split, "train": train, "report": report}.items():
         if name in finished:
             log.info("Stage %s is already finished", name)
             continue
