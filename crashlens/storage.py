@@ -39,6 +39,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make ``folder`` if it is missing, and return its full URI."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, origin = _locate(spark, source)
