@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import warc
+from crashlens.llm import bpe, warc
 from crashlens.llm.corpus import or_empty
 from crashlens.llm.exact_dedup import exact_groups, normalised
 from crashlens.llm.mixing import plan_mix
+from crashlens.llm.quality_model import fit_quality_model, score_quality
+from crashlens.llm.quality_rules import judge_quality
+from crashlens.llm.simhash import near_groups
+from crashlens.llm.substring_dedup import remove_repeats
 from crashlens.llm.url_filter import Rule, judge_urls
+from crashlens.llm.vocabularies import read_ranks, tokenizer_file
 from crashlens.sources.tables import table
 from crashlens.storage import new_folder
 
@@ -20,6 +25,9 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
+GOOD_SCORE = 0.7
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +35,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of the held-out quarter."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    taught = labels.where(f"NOT ({HELD_OUT})").selectExpr("doc_id", "quality AS label")
+    return score_quality(docs, fit_quality_model(docs, taught)).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {GOOD_SCORE}D) AS predicted",
+        "* EXCEPT (doc_id, score)",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every page, make the archives seekable, and report what reads back by the index."""
     folder = output_dir or new_folder(spark, "warc")
@@ -35,6 +56,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warc.audit_pages(warc.read_records(index))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near copies."""
+    return near_groups(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a fair-queued mix of the sources takes from each document."""
     return plan_mix(table(spark, data_dir, "documents")).takings()
@@ -48,3 +76,39 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(docs, carry=["text_sha256"]).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and tokeniser fertility, and whether the quality rules keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    verdicts = judge_quality(table(spark, data_dir, "documents"))
+    return verdicts.select(*leading, *verdicts.drop(*leading).columns)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    return remove_repeats(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with digests of the ids and of the bytes."""
+    return round_trip_digests(table(spark, data_dir, "documents")).drop("ids")
+
+
+def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ``ids`` of ``docs``, after their count and the digests of a round trip."""
+    ranks = read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
+    return bpe.encode(docs, ranks, with_decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "ids",
+    )
