@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.cleaning import finite
 from crashlens.functions.literals import constant, literal, quoted
+from crashlens.operators.running import running_sums
 
 HISTOGRAM_BUCKETS = 4096
-N_QUANTILE_BINS = 255
-SKETCH_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -64,14 +63,28 @@ def fit_numerics(rows: DataFrame, columns: Sequence[str]) -> dict[str, NumericSt
     return statistics
 
 
-def fit_quantiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
-    """Values that cut each column's finite values into about equally filled bins."""
+def fit_quantiles(rows: DataFrame, columns: Sequence[str], n_bins: int) -> list[np.ndarray]:
+    """Per column, the values that cut its finite values into at most ``n_bins`` bins.
+
+    A column with that few values has a bin for each; otherwise bins are equally filled. The cuts
+    come from exact counts, so they do not depend on how the rows are laid out.
+    """
     if not columns:
-        return {}
-    levels = constant([n / N_QUANTILE_BINS for n in range(1, N_QUANTILE_BINS)], "array<double>")
-    sketches = (f"approx_percentile({finite(c)}, {levels}, {SKETCH_ACCURACY}) {c}" for c in columns)
-    found = rows.selectExpr(*sketches).first().asDict()
-    return {name: np.unique(quantiles) for name, quantiles in found.items() if quantiles}
+        return []
+    counts = (
+        rows.selectExpr(f"posexplode(array({', '.join(map(finite, columns))})) AS (place, number)")
+        .where("number IS NOT NULL")
+        .groupBy("place", "number")
+        .count()
+    )
+    before, through = (f"{n} * {n_bins} div covered_total" for n in ("(covered - count)", "covered"))
+    found = (
+        running_sums(counts, ["place"], ["number"], {"covered": "count", "seen": "1"})
+        .where(f"seen < seen_total AND (seen_total <= {n_bins} OR {before} < {through})")
+        .select("place", "number")
+        .collect()
+    )
+    return [np.sort([cut for place, cut in found if place == n]) for n in range(len(columns))]
 
 
 def transform_numerics(

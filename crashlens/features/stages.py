@@ -8,29 +8,53 @@ deviation, and an indicator of its own for unseen values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
+from typing import Self
 
 from pyspark.ml import Estimator
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from crashlens.accidents import ALL_FEATURES, FeatureSet
 from crashlens.features.profile import TrainingProfile
-from crashlens.features.vocabulary import MIN_FREQUENT_ROWS, UNSEEN
+from crashlens.features.vocabulary import MIN_FREQUENT_ROWS
+from crashlens.functions.literals import quoted
 from crashlens.operators.preparation import balanced_weights, class_sizes, per_label
 from crashlens.persistence import StoredModel
 
 
 @dataclass(eq=False)
 class Stage(Estimator):
-    """An estimator whose settings are dataclass fields."""
+    """An estimator whose settings are dataclass fields.
+
+    ``getParam(name)`` gives a field's ``Param``, for ``ParamGridBuilder`` and ``fit(rows, params)``.
+    """
 
     def __post_init__(self) -> None:
         super().__init__()
 
+    @property
+    def params(self) -> list[Param]:
+        return [Param(self, field.name, str(field.type)) for field in fields(self)]
+
+    def hasParam(self, paramName: str) -> bool:
+        return any(param.name == paramName for param in self.params)
+
+    def getParam(self, paramName: str) -> Param:
+        return {param.name: param for param in self.params}[paramName]
+
+    def getOrDefault(self, param: str | Param) -> object:
+        return getattr(self, self._resolveParam(param).name)
+
+    def copy(self, extra: dict[Param, object] | None = None) -> Self:
+        changes = {param.name: extra[param] for param in self.params if param in (extra or {})}
+        changed = replace(self, **changes)
+        changed.uid = self.uid
+        return changed
+
 
 @dataclass(eq=False)
 class LinearFeatures(Stage):
@@ -48,18 +72,28 @@ class LinearFeaturesModel(StoredModel):
     profile: TrainingProfile
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        width = self.profile.vocabulary.width
-        size = width + len(self.profile.numerics)
-        seen = f"array_remove(slots, {UNSEEN})"
-        numeric_slots = ", ".join(map(str, range(width, size)))
-        # A sparse vector has no SQL constructor, but Spark reads one from its stored form.
-        stored_form = f"""to_json(named_struct('vector', named_struct(
-            'type', 0, 'size', {size},
-            'indices', concat({seen}, array({numeric_slots})),
-            'values', concat(array_repeat(1d, array_size({seen})), numbers))))"""
-        vector = F.from_json(F.expr(stored_form), StructType([StructField("vector", VectorUDT())]))
-        encoded = self.profile.linear_design(rows)
-        return encoded.withColumn("features", vector["vector"]).drop("slots", "numbers")
+        vocabulary = self.profile.vocabulary
+        encoded, slots = vocabulary.lookup("slot").attach(rows, vocabulary.columns)
+        # An unseen category takes one more slot, the last, which the encoder drops.
+        indices = [
+            F.expr(f"coalesce({slots[name]}, {n_slots})").alias(
+                f"{name}__slot", metadata={"ml_attr": {"type": "nominal", "num_vals": n_slots + 1}}
+            )
+            for name, n_slots in vocabulary.n_slots.items()
+        ]
+        numbers = [
+            F.expr(stats.standardized(name)).alias(f"{name}__part")
+            for name, stats in self.profile.numerics.items()
+        ]
+        encoded = encoded.select("*", *indices, *numbers)
+        parts = [f"{name}__part" for name in self.profile.features.columns]
+        if slots:
+            encoder = OneHotEncoder(
+                inputCols=[f"{name}__slot" for name in slots], outputCols=parts[: len(slots)]
+            )
+            encoded = encoder.fit(encoded).transform(encoded)
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
+        return assembled.select(*map(quoted, rows.columns), "features")
 
 
 @dataclass(eq=False)

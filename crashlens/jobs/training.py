@@ -2,7 +2,8 @@
 
 Its output folder holds:
 
-    split.json      the split, so that a restart uses the same one
+    split.json      the split and a checksum of its rows, so that a restart uses the same one
+    encoding.json   the seconds that the preprocessing took, which all models share
     models/<name>/  each fitted model with its preprocessing and its result
     best_model/     the winner again, under a name that scoring jobs can rely on
     class_report/, ranking/, manifest/
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens import storage
 from crashlens.accidents import ALL_FEATURES, ROW_KEY, SEVERITY
 from crashlens.functions.hashing import DEFAULT_SEED
-from crashlens.functions.literals import literal
+from crashlens.functions.literals import literal, quoted
 from crashlens.jobs.experiments import (
     HEADLINE_METRICS,
     Result,
@@ -33,8 +34,9 @@ from crashlens.jobs.experiments import (
     timed,
 )
 from crashlens.jobs.manifest import MODELS_FOLDER, manifests, publish_manifests
-from crashlens.models.base import Classifier, scores, shared_profile
+from crashlens.models.base import Classifier, scores, shared_designs
 from crashlens.models.catalogue import study_models
+from crashlens.models.designs import Designs
 from crashlens.models.linear import LinearClassifier
 from crashlens.operators import comparisons, confusion
 from crashlens.operators.preparation import class_sizes, labelled, with_label
@@ -112,9 +114,10 @@ class TrainingRun:
         cls, rows: DataFrame, folder: str, seed: int = DEFAULT_SEED, resume: bool = False
     ) -> TrainingRun:
         spark, record = rows.sparkSession, f"{folder}/split.json"
+        checksum = _checksum(rows)
         if resume and storage.exists(spark, record):
             stored, quotas = storage.read_json(spark, record), Quotas.of(class_sizes(rows))
-            if dict(stored["class_sizes"]) != quotas.sizes:
+            if dict(stored["class_sizes"]) != quotas.sizes or stored.get("checksum") != checksum:
                 raise ValueError(f"The input has changed since the run in {folder} began")
             holdout = Holdout(rows, quotas, dict(stored["cutoffs"]), stored["seed"])
             return cls(holdout, folder, stored["token"])
@@ -123,6 +126,7 @@ class TrainingRun:
         stored = {
             "token": run.token,
             "seed": seed,
+            "checksum": checksum,
             "class_sizes": list(run.holdout.quotas.sizes.items()),
             "cutoffs": list(run.holdout.cutoffs.items()),
         }
@@ -137,31 +141,24 @@ class TrainingRun:
         return f"{self.folder}/{MODELS_FOLDER}/{name}"
 
     def fit(self, models: Mapping[str, Estimator]) -> list[Result]:
-        """Fit, measure and save the models that this run has not finished yet.
+        """Fit, measure and save the models that this run has not finished yet."""
+        return list(self.fit_in_turn(models))
 
-        The fits run in turn, so that their times can be compared. Each model is measured and
-        saved while the next one is being fitted.
-        """
-        return concurrently(self.spark, self.fit_in_turn(models))
-
-    def fit_in_turn(self, models: Mapping[str, Estimator]) -> Iterator[Callable[[], Result]]:
-        """Fit one model at a time, and yield the action that finishes it.
+    def fit_in_turn(self, models: Mapping[str, Estimator]) -> Iterator[Result]:
+        """Finish one model at a time, so that nothing else runs while a fit is timed.
 
-        Preprocessing is learned once for all of them, and its time is charged to each.
+        Each encoding is built once beforehand, and its time is charged to no model.
         """
         finished = {name: self._finished_result(name) for name in models}
         sharing = [m for n, m in models.items() if isinstance(m, Classifier) and not finished[n]]
-        train = self.holdout.train
-        profile, profile_seconds = timed(lambda: sharing and shared_profile(sharing, train))
-
+        designs = self._encode(sharing) if sharing else None
         for name, estimator in models.items():
             if finished[name]:
-                yield partial(replace, finished[name], reused=True)
-            elif estimator in sharing:
-                model, seconds = timed(partial(replace(estimator, profile=profile).fit, train))
-                yield partial(self._finish, name, model, profile_seconds + seconds)
-            else:
-                yield partial(self._finish, name, *timed(partial(estimator.fit, train)))
+                yield replace(finished[name], reused=True)
+                continue
+            if estimator in sharing:
+                estimator = replace(estimator, designs=designs)
+            yield self._finish(name, *timed(partial(estimator.fit, self.holdout.train)))
 
     def fit_linear(self, classifiers: Mapping[str, LinearClassifier]) -> list[Result]:
         """Like :meth:`fit`, but in shared passes: quicker, without a time for each model."""
@@ -206,6 +203,13 @@ class TrainingRun:
         write_csv(ordered, f"{self.folder}/{COMPARISON_FOLDER}")
         return read_comparison(self.spark, self.folder)
 
+    def _encode(self, classifiers: Sequence[Classifier]) -> Designs:
+        designs, profiling = timed(partial(shared_designs, classifiers, self.holdout.train))
+        _, encoding = timed(lambda: [classifier.encode(designs) for classifier in classifiers])
+        seconds = {"profile_seconds": profiling, "encoding_seconds": encoding}
+        storage.write_json(self.spark, f"{self.folder}/encoding.json", seconds)
+        return designs
+
     def _finish(self, name: str, model: Model, train_seconds: float) -> Result:
         result = assess(name, model, train_seconds, self.holdout)
         self._save(model, result, self.model_dir(name))
@@ -225,6 +229,14 @@ class TrainingRun:
         return Result(**stored["result"]) if stored["token"] == self.token else None
 
 
+def _checksum(rows: DataFrame) -> str:
+    """Changes with any key, label or feature of the rows, but not with their order."""
+    columns = (ROW_KEY, "label", *ALL_FEATURES.among(rows.columns).columns)
+    # A hash skips nulls, so it would miss a value that moves to the next column.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return str(rows.selectExpr(f"sum(cast(xxhash64({values}) AS decimal(28, 0)))").first()[0])
+
+
 def described(lines: DataFrame, specs: DataFrame | None) -> DataFrame:
     """Add each model's ``family`` and ``act``; null for a model that ``specs`` does not list."""
     if specs is None:

@@ -7,48 +7,77 @@ model carries its preprocessing, and adds ``prediction`` together with a ``proba
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from abc import abstractmethod
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
+from fractions import Fraction
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.accidents import ALL_FEATURES, ROW_KEY, FeatureSet
-from crashlens.features.profile import TrainingProfile
 from crashlens.features.stages import Stage
+from crashlens.functions.hashing import DEFAULT_SEED
+from crashlens.models.binning import MAX_BINS, Edges
+from crashlens.models.designs import Designs
 from crashlens.operators.preparation import class_sizes
+from crashlens.operators.split import stratified_holdout
 from crashlens.persistence import StoredModel
 
 
 @dataclass(eq=False)
 class Classifier(Stage):
-    """``profile``, if given, must come from the training rows; models then need not relearn it."""
+    """``designs``, if given, must be those of the training rows; they are then not built again."""
 
     features: FeatureSet = ALL_FEATURES
     key: str = ROW_KEY
-    profile: TrainingProfile | None = field(default=None, repr=False)
+    designs: Designs | None = field(default=None, repr=False)
 
-    needs_quantiles: ClassVar[bool] = False
+    def designs_of(self, rows: DataFrame) -> Designs:
+        return self.designs or Designs(rows, self.features)
 
-    def profile_of(self, rows: DataFrame) -> TrainingProfile:
-        profile = self.profile
-        if profile is None or (self.needs_quantiles and profile.quantiles is None):
-            profile = shared_profile([self], rows)
-        return profile.restricted_to(self.features)
+    @abstractmethod
+    def encode(self, designs: Designs) -> object:
+        """The encoding that this classifier is fitted on."""
 
 
-def shared_profile(classifiers: Collection[Classifier], rows: DataFrame) -> TrainingProfile:
-    """One profile of ``rows`` that holds what any of the classifiers needs."""
-    profile = TrainingProfile.fit(
-        rows,
-        FeatureSet.union([classifier.features for classifier in classifiers]),
-        with_quantiles=any(classifier.needs_quantiles for classifier in classifiers),
-    )
-    if not profile.n_rows:
-        raise ValueError("There are no labelled rows to train on")
-    return profile
+@dataclass(eq=False)
+class TreeClassifier(Classifier):
+    """Trees split on at most ``max_bins`` bins per feature.
+
+    They are fitted on every training row up to ``max_rows``, and beyond that on a seeded,
+    stratified sample of exactly that size. ``None`` lifts the bound. Encodings are always learned
+    from all rows.
+    """
+
+    seed: int = DEFAULT_SEED
+    max_bins: int = MAX_BINS
+    max_rows: int | None = 10_000_000
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not 2 <= self.max_bins <= MAX_BINS:
+            raise ValueError(f"max_bins must be from 2 to {MAX_BINS}")
+
+    def encode(self, designs: Designs) -> tuple[Edges, DataFrame]:
+        return designs.ordinal_bins(self.features, self.max_bins, self.key)
+
+    def within_bound(
+        self, rows: DataFrame, sizes: Mapping[int, int]
+    ) -> tuple[DataFrame, Mapping[int, int]]:
+        """The rows to fit on, and the sizes of their classes."""
+        n_rows = sum(sizes.values())
+        if self.max_rows is None or n_rows <= self.max_rows:
+            return rows, sizes
+        left_out = Fraction(n_rows - self.max_rows, n_rows)
+        sample = stratified_holdout(rows, left_out, self.seed, self.key, purpose="row bound")
+        return sample.train, {label: n for label, n in sample.quotas.train.items() if n}
+
+
+def shared_designs(classifiers: Collection[Classifier], rows: DataFrame) -> Designs:
+    """Designs of ``rows`` that cover the features of all the classifiers."""
+    return Designs(rows, FeatureSet.union([classifier.features for classifier in classifiers]))
 
 
 @dataclass(eq=False)

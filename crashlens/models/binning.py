@@ -7,34 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlens.features.numeric import N_QUANTILE_BINS
-from crashlens.features.profile import TrainingProfile
-from crashlens.operators.blocks import matrix, prepare_worker
+from crashlens.operators.blocks import matrix
 
-# Serious rates lie between 0 and 1, and are cut into this many equal bins.
-RATE_BINS = 32
+# One more bin must stay free for missing numbers.
+MAX_BINS = 255
 
 # For each feature, the ascending upper ends of all its bins but the last.
 Edges = tuple[np.ndarray, ...]
 
 
-def tree_design_edges(profile: TrainingProfile) -> Edges:
-    """Edges for ``tree_design``: a bin per category where that fits, else equally filled bins."""
-    by_code = profile.vocabulary.position_quantiles(N_QUANTILE_BINS)
-    return (*by_code.values(), *profile.quantiles.values())
-
-
-def rate_design_edges(profile: TrainingProfile) -> Edges:
-    """Edges for ``rate_design``. A missing number gets the lowest bin to itself."""
-    return (
-        *[np.arange(1, RATE_BINS) / RATE_BINS] * len(profile.vocabulary.columns),
-        *(np.append(-np.inf, quantiles) for quantiles in profile.quantiles.values()),
-    )
-
-
 def to_bins(features: pa.Array | pa.ChunkedArray | pa.Table, edges: Edges) -> np.ndarray:
     """The bins of an array column, or of a table's columns: one matrix row per feature."""
-    prepare_worker()
     if isinstance(features, pa.Table):
         columns = [column.fill_null(-np.inf).to_numpy() for column in features.columns]
     else:

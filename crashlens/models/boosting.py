@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,30 +13,30 @@ from pyspark.sql import functions as F
 from crashlens.features.profile import TrainingProfile
 from crashlens.features.target_rates import OrderedRates
 from crashlens.functions.cleaning import finite
-from crashlens.functions.hashing import DEFAULT_SEED, row_draw
-from crashlens.models.base import Classifier, from_margin
-from crashlens.models.binning import (
-    bin_matrix,
-    binned,
-    rate_design_edges,
-    to_bins,
-    tree_design_edges,
-)
-from crashlens.models.boosting_passes import TREES_PER_PASS, Booster, Ensemble, pack_block
-from crashlens.models.passes import PACKED_SCHEMA, by_label
+from crashlens.functions.hashing import row_draw
+from crashlens.models.base import TreeClassifier, from_margin
+from crashlens.models.binning import MAX_BINS, Edges, bin_matrix, to_bins
+from crashlens.models.boosting_passes import Booster, BoostingBlock, Ensemble, splits_of
+from crashlens.models.designs import Designs
+from crashlens.models.passes import PACKED_SCHEMA, by_label, packed
 from crashlens.models.tree_shapes import BestFirstTrees, SymmetricTrees
-from crashlens.operators.blocks import block_count, block_of, by_block
+from crashlens.operators.blocks import block_of, by_block
 from crashlens.operators.partitioning import spread
 from crashlens.operators.preparation import balanced_weights, max_scaled_weights
-from crashlens.operators.split import Holdout, stratified_holdout
+from crashlens.operators.split import stratified_holdout
 from crashlens.persistence import StoredModel
-from crashlens.session import concurrently
 from crashlens.sources.tables import local_table
 
+# About 30 MB, and less work per pass than it costs to start the task.
+BLOCK_ROWS = 262_144
+
 
 @dataclass(eq=False)
-class BoostedTreesClassifier(Classifier):
-    """Best-first trees on the ordinal design, until a validation share stops improving."""
+class BoostedTreesClassifier(TreeClassifier):
+    """Best-first trees on the ordinal design, until a validation share stops improving.
+
+    ``block_rows`` is how many rows a task sums at a time. It does not change the model.
+    """
 
     max_trees: int = 350
     rate: float = 0.06
@@ -45,86 +46,78 @@ class BoostedTreesClassifier(Classifier):
     l2: float = 0.05
     validation_share: float = 0.1
     patience: int = 10
-    seed: int = DEFAULT_SEED
-    trees_per_pass: int = TREES_PER_PASS
-
-    needs_quantiles = True
+    block_rows: int = BLOCK_ROWS
 
     def _fit(self, rows: DataFrame) -> BoostedModel:
-        def split() -> Holdout:
-            share = self.validation_share
-            return stratified_holdout(rows, share, self.seed, self.key, purpose="validation")
+        designs = self.designs_of(rows)
+        profile, (edges, encoded) = designs.profile, self.encode(designs)
+        encoded, sizes = self.within_bound(encoded, profile.class_sizes)
+        split = stratified_holdout(encoded, self.validation_share, self.seed, self.key, "validation")
+        weights = by_label(balanced_weights(split.quotas.train))
 
         def pack(block: pa.Table) -> pa.Table:
-            block = block.sort_by("draw")
-            return pack_block(block, bin_matrix(block["bins"]).T, block["validates"].to_numpy())
+            label, validates = (block[name].to_numpy() for name in ("label", "validates"))
+            bins = bin_matrix(block["bins"]).T
+            return packed(BoostingBlock(bins, label, validates, weights, splits_of(edges)))
 
-        profile, holdout = concurrently(rows.sparkSession, [lambda: self.profile_of(rows), split])
-        edges, n_blocks = tree_design_edges(profile), block_count(profile.n_rows)
-        draw = row_draw(self.key, self.seed, "blocks")
-        dealt = profile.tree_design(rows).select(
+        n_blocks = math.ceil(sum(sizes.values()) / self.block_rows)
+        dealt = encoded.selectExpr(
             "label",
-            binned(edges),
-            F.expr(f"NOT {holdout.in_train} AS validates"),
-            F.expr(f"{draw} AS draw"),
-            F.expr(f"{block_of(draw, n_blocks)} AS block_no"),
+            "bins",
+            f"NOT {split.in_train} AS validates",
+            f"{block_of(row_draw(self.key, self.seed, 'blocks'), n_blocks)} AS block_no",
         )
         blocks = by_block(dealt, n_blocks).groupBy("block_no").applyInArrow(pack, PACKED_SCHEMA)
-        booster = Booster(
-            BestFirstTrees(self.max_depth, self.max_leaves, self.min_leaf_rows),
-            self.max_trees,
-            self.rate,
-            self.l2,
-            by_label(balanced_weights(holdout.quotas.train)),
-            patience=self.patience,
-            trees_per_pass=self.trees_per_pass,
-        )
-        return BoostedModel(profile, "ordinal", *booster.fit(blocks, n_blocks, edges))
+        shape = BestFirstTrees(self.max_depth, self.max_leaves, self.min_leaf_rows)
+        booster = Booster(shape, edges, self.max_trees, self.rate, self.l2, self.patience)
+        fitted = booster.fit(blocks, n_blocks)
+        return BoostedModel(profile.restricted_to(self.features), "ordinal", *fitted)
 
 
 @dataclass(eq=False)
-class CategoricalBoostingClassifier(Classifier):
+class CategoricalBoostingClassifier(TreeClassifier):
     """Symmetric trees on unordered categories and on numerics whose missing values rank lowest.
 
     A category enters as its serious rate: among earlier rows while training, so that no row sees
-    its own label, and among all training rows when scoring.
+    its own label, and among all training rows when scoring. Rates are cut into ``rate_bins`` equal
+    bins. ``block_rows`` is how many rows a task sums at a time, and does not change the model.
     """
 
     n_trees: int = 600
     rate: float = 0.07
     depth: int = 8
     l2: float = 3.0
-    seed: int = DEFAULT_SEED
-    trees_per_pass: int = TREES_PER_PASS
-
-    needs_quantiles = True
+    rate_bins: int = 32
+    block_rows: int = BLOCK_ROWS
+
+    def encode(self, designs: Designs) -> tuple[Edges, DataFrame]:
+        if not 2 <= self.rate_bins <= MAX_BINS:
+            raise ValueError(f"rate_bins must be from 2 to {MAX_BINS}")
+        features = self.features.among(designs.profile.features.columns)
+        by_rate = [np.arange(1, self.rate_bins) / self.rate_bins] * len(features.categorical)
+        by_number = designs.numeric_edges(features.numeric, self.max_bins)
+        numerics = (f"{finite(name)} AS {name}" for name in features.numeric)
+        return (
+            (*by_rate, *(np.append(-np.inf, upper_ends) for upper_ends in by_number)),
+            designs.rows.selectExpr(self.key, "label", *features.categorical, *numerics),
+        )
 
     def _fit(self, rows: DataFrame) -> BoostedModel:
-        profile = self.profile_of(rows)
-        features, edges = profile.features, rate_design_edges(profile)
-        n_blocks = block_count(profile.n_rows)
+        designs = self.designs_of(rows)
+        profile, (edges, rows) = designs.profile.restricted_to(self.features), self.encode(designs)
+        rows, sizes = self.within_bound(rows, profile.class_sizes)
+        features, weights = profile.features, by_label(max_scaled_weights(sizes))
 
         def pack(block: pa.Table) -> pa.Table:
-            bins = to_bins(block.select(features.columns), edges)
-            return pack_block(block, bins, np.zeros(block.num_rows, bool))
-
-        # A stretch of the random order is a random sample, so it serves as a block as it is.
-        numerics = (f"{finite(name)} AS {name}" for name in features.numeric)
-        blocks = OrderedRates(features.categorical, self.seed, self.key).map_stretches(
-            rows.selectExpr(self.key, "label", *features.categorical, *numerics),
-            n_blocks,
-            pack,
-            PACKED_SCHEMA,
-        )
-        booster = Booster(
-            SymmetricTrees(self.depth),
-            self.n_trees,
-            self.rate,
-            self.l2,
-            by_label(max_scaled_weights(profile.class_sizes)),
-            trees_per_pass=self.trees_per_pass,
-        )
-        return BoostedModel(profile, "rates", *booster.fit(blocks, n_blocks, edges))
+            bins, label = to_bins(block.select(features.columns), edges), block["label"].to_numpy()
+            validates = np.zeros(len(label), bool)
+            return packed(BoostingBlock(bins, label, validates, weights, splits_of(edges)))
+
+        n_blocks = math.ceil(sum(sizes.values()) / self.block_rows)
+        rates = OrderedRates(features.categorical, self.seed, self.key)
+        blocks = rates.map_stretches(rows, n_blocks, pack, PACKED_SCHEMA)
+        booster = Booster(SymmetricTrees(self.depth), edges, self.n_trees, self.rate, self.l2)
+        return BoostedModel(profile, "rates", *booster.fit(blocks, n_blocks))
 
 
 @dataclass(eq=False, repr=False)

@@ -1,35 +1,42 @@
-"""Gradient boosting of log loss in few passes over the data.
+"""Gradient boosting of log loss, from histograms that Spark sums over every block of rows.
 
-Finding every split from sums over all rows takes one Spark job per tree level: 4,800 jobs for 600
-trees of depth 8. Here a batch of trees takes two.
-
-1. *Shapes.* Blocks take turns in proposing the splits of the next trees. A block is a random
-   sample, so this is stochastic gradient boosting (Friedman, 2002).
-2. *Values.* Every block runs its rows through the proposed trees in order and reports each leaf's
-   gradient sums. Spark adds them up, so each leaf's Newton step rests on all rows.
-
-Within a batch, a block follows the earlier trees by its own estimate of their values; the true
-ones replace these in the next pass. With ``trees_per_pass=1`` nothing is estimated.
+Every split is the best over all training rows at their true margins, which takes one pass over the
+blocks per level of a symmetric tree and one per split of a best-first tree. Derivatives are rounded
+to a binary grid, on which they add up exactly in any order. So the trees do not depend on how the
+rows are divided.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
-from functools import partial
-from itertools import cycle, islice
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crashlens.models.binning import Edges, to_bins
-from crashlens.models.passes import Block, cached, cached_blocks, packed, total
-from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
+from crashlens.models.passes import cached, cached_blocks, total
+from crashlens.models.tree_shapes import (
+    BestFirstTrees,
+    Splits,
+    Step,
+    SymmetricTrees,
+    leaves_of,
+    take_step,
+)
 
-TREES_PER_PASS = 24
+# As fine as single precision, and exact in sums over half a billion rows.
+DERIVATIVE_GRID = 2.0**-24
 
-# Each batch of trees adds a step to the blocks' lineage, which a lost block has to replay.
-BATCHES_PER_CHECKPOINT = 10
+# Each tree adds a step to the blocks' lineage, which a lost block has to replay.
+TREES_PER_CHECKPOINT = 10
+
+# Pieces this short keep their temporary arrays in the processor's cache.
+CACHE_SIZED_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -52,138 +59,169 @@ class Booster:
     """With ``patience``, boosting ends once that many trees have not helped the validation rows."""
 
     shape: BestFirstTrees | SymmetricTrees
+    edges: Edges
     n_trees: int
     rate: float
     l2: float
-    row_weights: np.ndarray
     patience: int | None = None
     tolerance: float = 1e-7
-    trees_per_pass: int = TREES_PER_PASS
 
     def __post_init__(self) -> None:
         if self.l2 <= 0:
             raise ValueError("The leaf penalty must be positive, because a leaf can be empty")
 
-    def fit(self, blocks: DataFrame, n_blocks: int, edges: Edges) -> tuple[Ensemble, np.ndarray]:
-        """Boost on random blocks that :func:`pack_block` has made.
+    def fit(self, packed_blocks: DataFrame, n_blocks: int) -> tuple[Ensemble, np.ndarray]:
+        """Boost on a table of packed :class:`BoostingBlock`.
 
         Also returns the class-balanced mean loss of the fitted and the validation rows, before
         the first tree and after each.
         """
-        held = [cached_blocks(blocks)]
-        steps, values, losses = [], [], []
-        try:
-            # Of a handful of rows a block may get none, so turns go only to blocks that exist.
-            present = held[0].map(lambda block: block.block_no).takeOrdered(self.n_trees)
-            proposers = list(islice(cycle(present), self.n_trees))
-            while True:
-                turns = proposers[len(steps) : len(steps) + self.trees_per_pass]
-                loss_sums, class_sizes, proposals = total(
-                    held[-1], partial(self._report_and_propose, turns=turns, n_blocks=n_blocks)
-                )
-                while len(held) > 1:
-                    held.pop(0).unpersist()
-                losses.extend(_balanced_means(loss_sums, class_sizes))
-                n_kept = self._stopping_point([validation for _, validation in losses])
-                if n_kept is not None:
-                    ensemble = Ensemble(edges, np.array(steps[:n_kept]), np.array(values[:n_kept]))
-                    return ensemble, np.array(losses[: n_kept + 1])
-
-                shapes = [shape for _, shape in sorted(proposals, key=lambda found: found[0])]
-                sums = total(held[-1], partial(self._leaf_sums, shapes=shapes, n_blocks=n_blocks))
-                steps.extend(shapes)
-                values.extend(_leaf_values(*sums, self.rate, self.l2))
-                added = list(zip(shapes, values[-len(shapes) :], strict=True))
-                held.append(cached(held[-1].map(partial(_add_trees, trees=added))))
-                if len(steps) % (BATCHES_PER_CHECKPOINT * self.trees_per_pass) == 0:
-                    held[-1].checkpoint()
-        finally:
-            for state in held:
-                state.unpersist()
-
-    def _stopping_point(self, validation_losses: list[float]) -> int | None:
-        """How many trees to keep, or None while boosting should go on."""
-        if self.patience:
-            for n_trees in range(self.patience, len(validation_losses)):
-                before, *latest = validation_losses[n_trees - self.patience : n_trees + 1]
-                if min(latest) >= before - self.tolerance:
-                    return n_trees
-        return self.n_trees if len(validation_losses) > self.n_trees else None
-
-    def _report_and_propose(self, block: Block, turns: list[int], n_blocks: int) -> tuple:
-        """The block's latest losses and class sizes, and a tree for each of its ``turns``."""
-        part, proposals = block.fitted, []
-        own_turns = [turn for turn, block_no in enumerate(turns) if block_no == block.block_no]
-        margin, splits = part.margin, Histograms(part.bins) if own_turns else None
-        # Between two turns of this block, every other block adds a tree as well.
-        rate = 1 - (1 - self.rate) ** n_blocks
-        for turn in own_turns:
-            gradient, hessian = self._derivatives(margin, part.label)
-            shape = self.shape.grow(splits, gradient + 1j * hessian, self.l2)
-            proposals.append((turn, shape))
-            leaf = leaves_of(part.bins, shape)
-            sums = self._per_leaf(leaf, gradient, hessian)
-            margin = margin + _leaf_values(*sums, rate, self.l2)[leaf]
-        class_sizes = [np.bincount(p.label, minlength=2) for p in (block.fitted, block.validation)]
-        return block.loss_sums, np.array(class_sizes), proposals
-
-    def _leaf_sums(self, block: Block, shapes: list[np.ndarray], n_blocks: int) -> tuple:
-        """The block's summed gradients and hessians, each by tree and leaf."""
-        part, all_sums = block.fitted, []
-        margin = part.margin
-        for shape in shapes:
-            leaf = leaves_of(part.bins, shape)
-            sums = self._per_leaf(leaf, *self._derivatives(margin, part.label))
-            margin = margin + _leaf_values(*sums, self.rate, self.l2 / n_blocks)[leaf]
-            all_sums.append(sums)
-        return tuple(np.stack(all_sums, axis=1))
-
-    def _derivatives(self, margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        probability, weight = (1 + np.tanh(margin / 2)) / 2, self.row_weights[label]
-        return weight * (probability - label), weight * probability * (1 - probability)
-
-    def _per_leaf(self, leaf: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(leaf, amount, self.shape.n_leaves) for amount in amounts])
-
-
-def _leaf_values(gradient: np.ndarray, hessian: np.ndarray, rate: float, l2: float) -> np.ndarray:
-    return -rate * gradient / (hessian + l2)
-
-
-def pack_block(rows: pa.Table, bins: np.ndarray, validates: np.ndarray) -> pa.Table:
-    """``rows``, with their ``label`` and ``block_no``, as a fitted and a validation part."""
-    label = rows["label"].to_numpy().astype(np.uint8)
-    fitted, validation = (
-        Block(bins=bins.compress(side, axis=1), label=label[side], margin=np.zeros(side.sum()))
-        for side in (~validates, validates)
-    )
-    loss_sums = np.array([[_loss_by_class(fitted), _loss_by_class(validation)]])
-    block_no = rows["block_no"][0].as_py()
-    block = Block(block_no=block_no, fitted=fitted, validation=validation, loss_sums=loss_sums)
-    return packed(block)
-
-
-def _add_trees(block: Block, trees: list[tuple[np.ndarray, np.ndarray]]) -> Block:
-    """The block with the trees added to its margins, and its losses after each of them."""
-    parts = [Block(**vars(part)) for part in (block.fitted, block.validation)]
-    loss_sums = []
-    for steps, values in trees:
-        for part in parts:
-            part.margin = part.margin + values[leaves_of(part.bins, steps)]
-        loss_sums.append([_loss_by_class(part) for part in parts])
-    return Block(
-        block_no=block.block_no, fitted=parts[0], validation=parts[1], loss_sums=np.array(loss_sums)
-    )
-
-
-def _loss_by_class(part: Block) -> np.ndarray:
-    as_light = np.log1p(np.exp(-np.abs(part.margin))) + np.maximum(part.margin, 0)
-    of_serious = (as_light * part.label).sum()
-    return np.array([as_light.sum() - of_serious, of_serious - (part.margin * part.label).sum()])
+        if n_blocks == 1:
+            # There is nothing to add a single block's sums to, so its passes need no job each.
+            fitted = packed_blocks.rdd.map(lambda row: self.boost(pickle.loads(row[0])))
+            steps, values, losses = fitted.collect()[0]
+        else:
+            with AllBlocks(packed_blocks) as blocks:
+                steps, values, losses = self.boost(blocks)
+        return Ensemble(self.edges, steps, values), losses
+
+    def boost(self, rows: AllBlocks | BoostingBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        splits, steps, values = splits_of(self.edges), [], []
+        losses = [_balanced_means(*rows.losses())]
+        while len(steps) < self.n_trees and not self._has_stalled(losses):
+            shape, sums = self.shape.grow(rows, splits, self.l2)
+            steps.append(shape)
+            values.append(-self.rate * sums.real / (sums.imag + self.l2))
+            rows = rows.with_tree(shape, values[-1])
+            losses.append(_balanced_means(*rows.losses()))
+        return np.array(steps), np.array(values), np.array(losses)
+
+    def _has_stalled(self, losses: list[np.ndarray]) -> bool:
+        if not self.patience or len(losses) <= self.patience:
+            return False
+        before, *latest = (validation for _, validation in losses[-self.patience - 1 :])
+        return min(latest) >= before - self.tolerance
+
+
+def splits_of(edges: Edges) -> Splits:
+    return Splits([len(upper_ends) + 1 for upper_ends in edges])
+
+
+class BoostingBlock:
+    """Some rows at their current margins, and their share of every sum that boosting asks for."""
+
+    def __init__(
+        self,
+        bins: np.ndarray,
+        label: np.ndarray,
+        validates: np.ndarray,
+        class_weights: np.ndarray,
+        splits: Splits,
+    ) -> None:
+        # Rows are sorted into four runs: fitted or validating, and light or serious.
+        run = 2 * validates + label
+        order = np.argsort(run, kind="stable")
+        self.run_sizes = np.bincount(run, minlength=4)
+        self.n_fitted = self.run_sizes[:2].sum()
+        self.bins, self.label = bins.take(order, axis=1), label[order].astype(np.uint8)
+        self.class_weights, self.splits = class_weights, splits
+        first_cells = splits.starts[:-1].astype(np.min_scalar_type(splits.starts[-1]))
+        self.cells = np.add(self.bins.T[: self.n_fitted], first_cells, order="C")
+        self._move_to(np.zeros(len(label)))
+
+    def with_tree(self, steps: np.ndarray, values: np.ndarray) -> BoostingBlock:
+        block = copy(self)
+        block._move_to(self.margin + values[leaves_of(self.bins, steps)])
+        return block
+
+    def losses(self) -> np.ndarray:
+        """The summed loss above the number of rows, each by part and class."""
+        margin = self.margin
+        loss = np.log1p(np.exp(-np.abs(margin))) + np.maximum(margin, 0) - margin * self.label
+        sums = [run.sum() for run in np.split(loss, self.run_sizes.cumsum()[:-1])]
+        return np.reshape([sums, self.run_sizes], (2, 2, 2))
+
+    def of_leaf(self, steps: list[Step], leaf: int) -> np.ndarray:
+        sums = np.zeros((2, len(self.splits.feature)), complex)
+        rows = np.flatnonzero(self._leaves_after(steps) == leaf)
+        self._add_up(sums, rows)
+        for start in range(0, len(rows), 4 * CACHE_SIZED_ROWS):
+            cells = self.cells.take(rows[start : start + 4 * CACHE_SIZED_ROWS], axis=0)
+            sums[1] += np.bincount(cells.ravel(), minlength=sums.shape[1])
+        return self.splits.accumulated(sums)
+
+    def of_level(self, steps: list[Step], moved: bool) -> np.ndarray:
+        leaf, n_leaves = self._leaves_after(steps), 2 ** max(0, len(steps) - 1)
+        sums = np.zeros((n_leaves, len(self.splits.feature)), complex)
+        rows = np.flatnonzero((leaf >= n_leaves) == moved)
+        self._add_up(sums, rows, (leaf[rows] & (n_leaves - 1)).astype(np.intp) * sums.shape[1])
+        return self.splits.accumulated(sums)
+
+    def _move_to(self, margin: np.ndarray) -> None:
+        label = self.label[: self.n_fitted]
+        probability = (1 + np.tanh(margin[: self.n_fitted] / 2)) / 2
+        weight = np.repeat(self.class_weights / DERIVATIVE_GRID, self.run_sizes[:2])
+        self.derivatives = np.empty(self.n_fitted, complex)
+        self.derivatives.real = np.rint(weight * (probability - label)) * DERIVATIVE_GRID
+        self.derivatives.imag = np.rint(weight * probability * (1 - probability)) * DERIVATIVE_GRID
+        self.margin, self._leaf, self._n_steps = margin, np.zeros(self.n_fitted, np.uint16), 0
+
+    def _leaves_after(self, steps: list[Step]) -> np.ndarray:
+        """A tree only gains steps, so those that this copy of the block has taken still hold."""
+        for step_no in range(self._n_steps, len(steps)):
+            take_step(self._leaf, self.bins[:, : self.n_fitted], step_no, steps[step_no])
+        self._n_steps = len(steps)
+        return self._leaf
+
+    def _add_up(self, sums: np.ndarray, rows: np.ndarray, shift: np.ndarray | None = None) -> None:
+        derivatives, flat = self.derivatives[rows], sums.ravel()
+        for start in range(0, len(rows), CACHE_SIZED_ROWS):
+            some = slice(start, start + CACHE_SIZED_ROWS)
+            cells = self.cells.take(rows[some], axis=0).astype(np.intp)
+            if shift is not None:
+                cells += shift[some, None]
+            np.add.at(flat, cells.ravel(), derivatives[some].repeat(len(self.bins)))
+
+
+class AllBlocks:
+    """The cached blocks of a table. Each sum of a :class:`BoostingBlock` is one Spark job here."""
+
+    def __init__(self, packed_blocks: DataFrame) -> None:
+        self._held = [cached_blocks(packed_blocks)]
+        self._n_trees = 0
+
+    def __enter__(self) -> AllBlocks:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for blocks in self._held:
+            blocks.unpersist()
+
+    def with_tree(self, steps: np.ndarray, values: np.ndarray) -> AllBlocks:
+        self._held.append(cached(self._held[-1].map(methodcaller("with_tree", steps, values))))
+        self._n_trees += 1
+        if self._n_trees % TREES_PER_CHECKPOINT == 0:
+            self._held[-1].checkpoint()
+        return self
+
+    def losses(self) -> np.ndarray:
+        return self._total(methodcaller("losses"))
+
+    def of_leaf(self, steps: list[Step], leaf: int) -> np.ndarray:
+        return self._total(methodcaller("of_leaf", steps, leaf))
+
+    def of_level(self, steps: list[Step], moved: bool) -> np.ndarray:
+        return self._total(methodcaller("of_level", steps, moved))
+
+    def _total(self, measure: Callable[[BoostingBlock], np.ndarray]) -> np.ndarray:
+        (sums,) = total(self._held[-1], lambda block: (measure(block),))
+        while len(self._held) > 1:
+            self._held.pop(0).unpersist()
+        return sums
 
 
 def _balanced_means(loss_sums: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """Per tree and part, the mean over the classes present of their mean loss; NaN if empty."""
+    """Per part, the mean over the classes present of their mean loss; NaN if it is empty."""
     n_classes = (class_sizes > 0).sum(axis=-1)
     class_means = loss_sums / np.maximum(class_sizes, 1)
     return class_means.sum(axis=-1) / np.where(n_classes > 0, n_classes, np.nan)

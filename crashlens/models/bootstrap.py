@@ -33,12 +33,16 @@ def bootstrap_draw(key: str, seed: int) -> str:
     return row_draw(key, seed, "bootstrap")
 
 
-def times_drawn(draws: np.ndarray, bag: int) -> np.ndarray:
-    """How often each row is in ``bag``: the bag-th output of SplitMix64, as a Poisson count."""
-    state = draws.view(np.uint64) + np.uint64((bag + 1) * 0x9E3779B97F4A7C15 % 2**64)
+def mixed(seeds: np.ndarray, step: int) -> np.ndarray:
+    """For each 64-bit seed, its random number at ``step``, by SplitMix64."""
+    state = seeds.view(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    uniform = (state >> 32).astype(np.uint32)
+    return (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+
+
+def times_drawn(draws: np.ndarray, bag: int) -> np.ndarray:
+    """How often each row is in ``bag``: its random number for the bag, as a Poisson count."""
+    uniform = (mixed(draws, bag) >> 32).astype(np.uint32)
     return (uniform >= _POISSON_STEPS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 

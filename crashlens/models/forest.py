@@ -1,204 +1,125 @@
-"""A random forest of deep trees, each on a class-balanced bootstrap sample of all rows.
-
-Splitting a deep tree level by level from cluster-wide histograms drowns in tiny nodes, so a tree
-is grown in two parts (Panda et al., VLDB 2009; Gieseke and Igel, KDD 2018).
-
-- The *trunk* is split by Spark aggregations, until every leaf, a *cell*, is small enough for a
-  task. Bootstrap noise is negligible in nodes that large, so a group of trees shares one trunk,
-  and with it one shuffle of the rows. Tree ``t`` stands on trunk ``t % n_trunks``.
-- The *crowns* continue each tree below a cell, from that cell's rows and the tree's own bootstrap
-  counts. They stay a table, because their size grows with the data.
-"""
+"""A random forest: independent deep trees, each on its own class-balanced bootstrap sample."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+import pickle
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.features.profile import TrainingProfile
-from crashlens.functions.hashing import DEFAULT_SEED
-from crashlens.models.base import Classifier
-from crashlens.models.binning import Edges, bin_matrix, binned, to_bins, tree_design_edges
-from crashlens.models.bootstrap import N_BAGS, bag_weights, bootstrap_draw, times_drawn
-from crashlens.models.crowns import grow_crown
-from crashlens.models.tree_nodes import NODE, Router, TreeSettings
-from crashlens.models.trunks import Trunks
-from crashlens.operators.blocks import BLOCK_ROWS, prepare_worker
-from crashlens.operators.joins import salt_hot_keys
+from crashlens.models.base import TreeClassifier
+from crashlens.models.binning import Edges, bin_matrix, to_bins
+from crashlens.models.bootstrap import N_BAGS, bag_weights, bootstrap_draw
+from crashlens.models.forest_levels import MAX_BLOCK_ROWS, MAX_DEPTH, Levels
+from crashlens.models.passes import PACKED_SCHEMA, Block, packed
+from crashlens.models.tree_nodes import NODE, leaves_reached
+from crashlens.operators.blocks import block_count, block_of, by_block
 from crashlens.operators.partitioning import materialize, small_table_bytes, spread
 from crashlens.persistence import StoredModel
-from crashlens.session import concurrently
 
-CELLS_PER_TASK = 8
+BLOCKS_PER_SHARD = 8
 
-# A forest up to this many small tables in size is sent to the rows, instead of the rows to it.
+# Trees are sent to the rows in portions of this many small tables.
 BROADCAST_FACTOR = 8
 
 
 @dataclass(eq=False)
-class ForestClassifier(Classifier):
-    """``n_trunks = n_trees`` makes the trees fully independent, at one shuffled copy per tree.
+class ForestClassifier(TreeClassifier):
+    """Every split rests on its own tree's bootstrap counts, class weights and candidate features.
 
     ``n_candidates`` defaults to the square root of the number of features, rounded down.
+    ``block_rows`` is how many rows a task counts at most, and does not change the model.
     """
 
     n_trees: int = N_BAGS
     max_depth: int = 20
     min_leaf_rows: int = 2
     n_candidates: int | None = None
-    seed: int = DEFAULT_SEED
-    n_trunks: int = 8
-    cell_rows: int = BLOCK_ROWS
-
-    needs_quantiles = True
+    block_rows: int = 60_000
+
+    def levels(self, class_weights: np.ndarray, n_features: int, n_blocks: int = 1) -> Levels:
+        if not 1 <= self.max_depth <= MAX_DEPTH or self.block_rows > MAX_BLOCK_ROWS:
+            raise ValueError(f"Depth is from 1 to {MAX_DEPTH}, and a block {MAX_BLOCK_ROWS} rows")
+        return Levels(
+            class_weights=class_weights,
+            n_features=n_features,
+            n_candidates=min(n_features, self.n_candidates or math.isqrt(n_features)),
+            max_depth=self.max_depth,
+            min_leaf_rows=self.min_leaf_rows,
+            seed=self.seed,
+            n_shards=math.ceil(n_blocks / BLOCKS_PER_SHARD),
+        )
 
     def _fit(self, rows: DataFrame) -> ForestModel:
-        (profile, edges, encoded), weights = concurrently(
-            rows.sparkSession, [lambda: self._encode(rows), lambda: self._class_weights(rows)]
-        )
-        n_candidates = min(len(edges), self.n_candidates or math.isqrt(len(edges)))
-        settings = TreeSettings(len(edges), n_candidates, self.max_depth, self.min_leaf_rows)
-        n_trunks = min(self.n_trunks, self.n_trees)
-        trunks = Trunks.grow(
-            encoded, profile.class_sizes, settings, n_trunks, self.cell_rows, self.seed
-        )
-        crowns = materialize(self._crowns(encoded, trunks, settings, weights))
-        crown_bytes = crowns.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0]
-        return ForestModel(profile, self.key, edges, self.n_trees, trunks, crowns, crown_bytes)
-
-    def _encode(self, rows: DataFrame) -> tuple[TrainingProfile, Edges, DataFrame]:
-        profile = self.profile_of(rows)
-        edges = tree_design_edges(profile)
-        draw = F.expr(f"{bootstrap_draw(self.key, self.seed)} AS draw")
-        encoded = profile.tree_design(rows).select("label", draw, binned(edges))
-        return profile, edges, materialize(spread(encoded, "draw"))
-
-    def _class_weights(self, rows: DataFrame) -> np.ndarray:
-        """For each tree, the weights that balance the classes in its bootstrap sample."""
+        designs = self.designs_of(rows)
+        profile, (edges, rows) = designs.profile.restricted_to(self.features), self.encode(designs)
+        rows, sizes = self.within_bound(rows, profile.class_sizes)
         weights = np.zeros((self.n_trees, 2))
         for drawn in bag_weights(rows, self.n_trees, self.seed, self.key).collect():
             weights[drawn.bag, drawn.label] = drawn.weight
-        return weights
-
-    def _crowns(
-        self, encoded: DataFrame, trunks: Trunks, settings: TreeSettings, weights: np.ndarray
-    ) -> DataFrame:
-        """``(cell, tree, nodes)`` for every tree in every cell that can grow further."""
-        seed, n_trunks, depth = self.seed, trunks.n_trunks, trunks.depth
-
-        def grow(rows: pa.Table) -> pa.Table:
-            prepare_worker()
-            root, cell = (rows[name][0].as_py() for name in ("root", "cell"))
-            bins, label = bin_matrix(rows["bins"]), rows["label"].to_numpy().astype(np.uint8)
-            below = replace(settings, max_depth=settings.max_depth - depth[cell])
-            draws, grown = rows["draw"].to_numpy(), []
-            for tree in range(root, len(weights), n_trunks):
-                times = times_drawn(draws, tree)
-                if len(drawn := np.flatnonzero(times)):
-                    sample = bins.take(drawn, axis=0), label[drawn], times[drawn]
-                    generator = np.random.default_rng([seed, tree, cell])
-                    nodes = grow_crown(*sample, weights[tree], below, generator)
-                    grown.append({"cell": cell, "tree": tree, "nodes": nodes.tobytes()})
-            schema = pa.schema({"cell": pa.int32(), "tree": pa.int32(), "nodes": pa.binary()})
-            return pa.Table.from_pylist(grown, schema)
-
-        # A cell that is still crowded could not be split, and stays a leaf without being shuffled.
-        growing = trunks.is_cell & (trunks.n_rows <= self.cell_rows) & (depth < self.max_depth)
-        n_tasks = max(n_trunks, int(growing.sum()) // CELLS_PER_TASK)
-        # Each trunk holds all rows, so while cells are few, a trunk per task is the even share.
-        return (
-            trunks.route(encoded, growing)
-            .repartitionById(n_tasks, "root" if n_tasks == n_trunks else "cell")
-            .groupBy("root", "cell")
-            .applyInArrow(grow, "cell int, tree int, nodes binary")
+
+        n_blocks = block_count(sum(sizes.values()), self.block_rows)
+        draw = bootstrap_draw(self.key, self.seed)
+        dealt = rows.selectExpr("*", f"{draw} AS draw", f"{block_of(draw, n_blocks)} AS block_no")
+        blocks = by_block(dealt, n_blocks).groupBy("block_no").applyInArrow(_pack, PACKED_SCHEMA)
+        grown = self.levels(weights, len(edges), n_blocks).grow(
+            blocks.rdd.map(lambda row: pickle.loads(row[0])), n_blocks
         )
+        trees = materialize(rows.sparkSession.createDataFrame(grown, "tree int, nodes binary"))
+        tree_bytes = [size for _, size in sorted(trees.select("tree", F.length("nodes")).collect())]
+        return ForestModel(profile, edges, trees, np.array(tree_bytes))
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    label, draws = rows["label"].to_numpy().astype(np.uint8), rows["draw"].to_numpy()
+    block = Block(bins=bin_matrix(rows["bins"]), label=label, draws=draws)
+    return packed((rows["block_no"][0].as_py(), block))
 
 
 @dataclass(eq=False, repr=False)
 class ForestModel(StoredModel):
-    """A forest too large to broadcast can only score rows in which ``key`` is unique."""
+    """``trees`` is a table of ``tree`` and ``nodes``, because its size grows with the data.
+
+    Rows are scored where they are, by one bounded portion of the trees after another. They need no
+    key, and their scores do not depend on the number of portions.
+    """
 
     profile: TrainingProfile
-    key: str
     edges: Edges
-    n_trees: int
-    trunks: Trunks
-    crowns: DataFrame
-    crown_bytes: int
+    trees: DataFrame
+    tree_bytes: np.ndarray
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        fits = self.crown_bytes < BROADCAST_FACTOR * small_table_bytes(rows)
-        voted = self._vote_in_place(rows) if fits else self._vote_by_cell(rows)
-        scored = voted.selectExpr("* EXCEPT (votes)", f"votes / {self.n_trees} AS probability")
+        n_trees, limit = len(self.tree_bytes), max(1, BROADCAST_FACTOR * small_table_bytes(rows))
+        _, firsts = np.unique(self.tree_bytes.cumsum() // limit, return_index=True)
+        voted = self.profile.tree_design(spread(rows)).withColumn("votes", F.lit(0.0))
+        for first, stop in pairwise([*firsts.tolist(), n_trees]):
+            portion = self.trees.where(F.col("tree").between(first, stop - 1)).toArrow()
+            sent = rows.sparkSession.sparkContext.broadcast(
+                portion.sort_by("tree")["nodes"].to_pylist()
+            )
+            voted = voted.withColumn("votes", _more_votes(sent, self.edges))
+            if stop < n_trees:
+                voted = materialize(voted)
+                sent.unpersist()
+        scored = voted.selectExpr("* EXCEPT (votes, features)", f"votes / {n_trees} AS probability")
         return scored.selectExpr("*", "int(probability > 0.5d) AS prediction")
 
-    @property
-    def _trees_per_trunk(self) -> np.ndarray:
-        return np.bincount(np.arange(self.n_trees) % self.trunks.n_trunks)
-
-    def _vote_in_place(self, rows: DataFrame) -> DataFrame:
-        by_cell: dict[int, list[bytes]] = {}
-        for crown in sorted(self.crowns.toArrow().to_pylist(), key=lambda crown: crown["tree"]):
-            by_cell.setdefault(crown["cell"], []).append(crown["nodes"])
-        crowns = rows.sparkSession.sparkContext.broadcast(by_cell)
-        nodes, trees_per_trunk, edges = self.trunks.nodes, self._trees_per_trunk, self.edges
-        router = Router(nodes)
-
-        @F.arrow_udf("double")
-        def vote(features: pa.Array) -> pa.Array:
-            bins, votes = to_bins(features, edges).T.copy(), np.zeros(len(features))
-            for root, n_trees in enumerate(trees_per_trunk):
-                for cell, inside in _rows_by_cell(router.leaves(bins, root)):
-                    grown = crowns.value.get(cell, ())
-                    votes[inside] += _votes(nodes[cell], n_trees, grown, bins[inside])
-            return pa.array(votes)
-
-        design = self.profile.tree_design(spread(rows))
-        return design.withColumn("votes", vote("features")).drop("features")
-
-    def _vote_by_cell(self, rows: DataFrame) -> DataFrame:
-        nodes, trees_per_trunk, key = self.trunks.nodes, self._trees_per_trunk, self.key
-
-        def vote(visitors: pa.Table, crowns: pa.Table) -> pa.Table:
-            votes = np.empty(0)
-            if visitors.num_rows:
-                root, cell = (visitors[name][0].as_py() for name in ("root", "cell"))
-                grown = crowns.sort_by("tree")["nodes"].to_pylist()
-                bins = bin_matrix(visitors["bins"])
-                votes = _votes(nodes[cell], trees_per_trunk[root], grown, bins)
-            return pa.table({key: visitors[key], "votes": votes})
-
-        encoded = self.profile.tree_design(rows).select(key, binned(self.edges))
-        routed = materialize(self.trunks.route(encoded, self.trunks.is_cell))
-        visitors, crowns = salt_hot_keys(routed, self.crowns, ["cell"], BLOCK_ROWS)
-        by_trunk = (
-            visitors.groupBy("cell", "salt")
-            .cogroup(crowns.groupBy("cell", "salt"))
-            .applyInArrow(vote, f"{key} {dict(rows.dtypes)[key]}, votes double")
-        )
-        return rows.join(by_trunk.groupBy(key).agg(F.expr("sum(votes) AS votes")), key)
-
 
-def _votes(cell: np.void, n_trees: int, crowns: Iterable[bytes], bins: np.ndarray) -> np.ndarray:
-    """The summed leaf values of a trunk's trees, for rows in one of its cells.
+def _more_votes(trees: Broadcast, edges: Edges) -> Column:
+    @F.arrow_udf("double")
+    def vote(features: pa.Array, so_far: pa.Array) -> pa.Array:
+        bins, votes = to_bins(features, edges).T.copy(), so_far.to_numpy().copy()
+        for tree in trees.value:
+            nodes = np.frombuffer(tree, NODE)
+            votes += nodes["value"][leaves_reached(nodes, bins)]
+        return pa.array(votes)
 
-    A tree without a crown there ends in the cell, and votes with the cell's own value.
-    """
-    own = float(cell["value"])
-    votes = np.full(len(bins), own * n_trees)
-    for crown in crowns:
-        nodes = np.frombuffer(crown, NODE)
-        votes += nodes["value"][Router(nodes).leaves(bins)].astype(float) - own
-    return votes
-
-
-def _rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(cells)
-    found, starts = np.unique(cells[order], return_index=True)
-    return zip(found.tolist(), np.split(order, starts[1:]), strict=False)
+    return vote("features", "votes")

@@ -19,15 +19,17 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.accidents import FeatureSet
 from crashlens.features.numeric import NumericStats
 from crashlens.features.profile import TrainingProfile
 from crashlens.functions.literals import literal, quoted
 from crashlens.models.base import Classifier, from_margin
 from crashlens.models.descent import Descent, solver_for
+from crashlens.models.designs import Designs
 from crashlens.models.linear_passes import Gram, Layout, Loss, log_loss, squared_hinge
-from crashlens.models.passes import PACKED_SCHEMA, by_label, cached_blocks, total
+from crashlens.models.passes import by_label, cached_blocks, total
 from crashlens.operators.categories import CategoryLookup
-from crashlens.operators.partitioning import settle, spread
+from crashlens.operators.partitioning import settle
 from crashlens.operators.preparation import balanced_weights
 from crashlens.persistence import StoredModel
 from crashlens.session import concurrently
@@ -38,9 +40,6 @@ log = logging.getLogger(__name__)
 INTERCEPT = "intercept"
 RARE = "__RARE__"
 
-# Every task holds one coefficient vector (128 MB at this width).
-MAX_WIDTH = 2**24
-
 
 @dataclass(eq=False)
 class LinearClassifier(Classifier):
@@ -56,8 +55,11 @@ class LinearClassifier(Classifier):
     link: ClassVar[str]
     intercept_penalty: ClassVar[float]
 
+    def encode(self, designs: Designs) -> tuple[Layout, DataFrame]:
+        return designs.one_hot(self.features)
+
     def _fit(self, rows: DataFrame) -> LinearModel:
-        return fit_together([self], rows, self.profile_of(rows))[0]
+        return fit_together([self], self.designs_of(rows))[0]
 
 
 @dataclass(eq=False)
@@ -137,18 +139,14 @@ class LinearModel(StoredModel):
         )
 
 
-def fit_together(
-    classifiers: Sequence[LinearClassifier], rows: DataFrame, profile: TrainingProfile
-) -> list[LinearModel]:
+def fit_together(classifiers: Sequence[LinearClassifier], designs: Designs) -> list[LinearModel]:
     """Fit several linear models on the same rows, sharing the encoding and every pass.
 
-    They may differ in loss, weighting and features; ``profile`` must cover all of the features.
+    They may differ in loss, weighting and features; ``designs`` must cover all of the features.
     """
-    layout = Layout.of(profile.vocabulary.n_slots, len(profile.numerics))
-    if layout.width > MAX_WIDTH:
-        raise ValueError(f"{layout.width} coefficients are too many; pool more categories as rare")
-    encoded = profile.linear_design(rows).selectExpr("label", "slots", "numbers")
-    blocks = cached_blocks(spread(encoded.mapInArrow(layout.pack, PACKED_SCHEMA)))
+    features = FeatureSet.union([classifier.features for classifier in classifiers])
+    profile, (layout, encoded) = designs.profile.restricted_to(features), designs.one_hot(features)
+    blocks = cached_blocks(encoded)
     try:
         balanced = _row_weights(profile, balanced=True)
         gram = layout.gram(total(blocks, lambda block: layout.products(block, balanced)))
@@ -157,7 +155,7 @@ def fit_together(
             _advance(searching, blocks, layout)
     finally:
         blocks.unpersist()
-    return concurrently(rows.sparkSession, [problem.model for problem in problems])
+    return concurrently(encoded.sparkSession, [problem.model for problem in problems])
 
 
 class _Problem:

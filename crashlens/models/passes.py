@@ -14,10 +14,9 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-from crashlens.operators.blocks import prepare_worker
 from crashlens.operators.partitioning import materialize
 
 PACKED_SCHEMA = "block binary"
@@ -27,9 +26,9 @@ REDUCE_FAN_IN = 32
 Block = SimpleNamespace
 
 
-def packed(block: Block) -> pa.Table:
+def packed(block: object) -> pa.Table:
     """A block as the one row of a table with ``PACKED_SCHEMA``."""
-    return pa.table({"block": [pickle.dumps(block)]})
+    return pa.table({"block": [cloudpickle.dumps(block)]})
 
 
 def cached_blocks(packed_rows: DataFrame) -> RDD:
@@ -43,13 +42,8 @@ def cached(blocks: RDD) -> RDD:
 
 def total(blocks: RDD, measure: Callable[[Block], tuple]) -> tuple:
     """The sum over all blocks of ``measure``, part by part."""
-
-    def measured(block: Block) -> tuple:
-        prepare_worker()
-        return measure(block)
-
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN)))
-    return blocks.map(measured).treeReduce(
+    return blocks.map(measure).treeReduce(
         lambda left, right: tuple(a + b for a, b in zip(left, right, strict=True)), depth
     )
 

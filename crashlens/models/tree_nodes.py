@@ -1,9 +1,7 @@
-"""Forest trees as flat arrays of nodes, and the settings that they grow under."""
+"""Forest trees as flat arrays of nodes."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
 # A row goes to ``left``, or to the node after it if its bin exceeds the threshold. A leaf points
@@ -11,40 +9,22 @@ import numpy as np
 NODE = np.dtype([("left", "<i4"), ("value", "<f4"), ("feature", "<u2"), ("threshold", "u1")])
 NO_SPLIT = 255
 
+# While a tree grows, a node is known by its path: 1 for the root, then 2n and 2n + 1 below n.
+SPLIT = np.dtype([("path", "<i8"), ("feature", "<u2"), ("threshold", "u1"), ("values", "<f4", 2)])
 
-@dataclass(frozen=True)
-class TreeSettings:
-    n_features: int
-    n_candidates: int
-    max_depth: int
-    min_leaf_rows: int
-
-    def draw_candidates(self, generator: np.random.Generator, n_nodes: int) -> np.ndarray:
-        """For each node, the different features that it may split on."""
-        order = generator.random((n_nodes, self.n_features), np.float32).argsort(axis=1)
-        return order[:, : self.n_candidates]
-
-
-def new_leaves(first: int, class_weights: np.ndarray) -> np.ndarray:
-    """Leaves numbered from ``first``, given the weight of both classes in each."""
-    leaves = np.zeros(len(class_weights), NODE)
-    leaves["left"] = np.arange(first, first + len(leaves))
-    leaves["threshold"] = NO_SPLIT
-    leaves["value"] = class_weights[:, 1] / (class_weights[:, 0] + class_weights[:, 1])
-    return leaves
 
-
-def split_leaves(
-    nodes: np.ndarray,
-    parents: np.ndarray,
-    feature: np.ndarray,
-    threshold: np.ndarray,
-    children: np.ndarray,
-) -> None:
-    """Turn the leaves at ``parents`` into splits. ``children`` holds a pair for each."""
-    nodes["left"][parents] = children["left"][::2]
-    nodes["feature"][parents] = feature
-    nodes["threshold"][parents] = threshold
+def assemble(splits: np.ndarray, root_value: float) -> np.ndarray:
+    """A tree's nodes, level by level, from all its splits in any order."""
+    splits = splits[np.argsort(splits["path"], kind="stable")]
+    paths = np.append(1, 2 * splits["path"][:, None] + [0, 1])
+    nodes = np.zeros(len(paths), NODE)
+    nodes["left"], nodes["threshold"] = np.arange(len(nodes)), NO_SPLIT
+    nodes["value"] = np.append(root_value, splits["values"])
+    parents = np.searchsorted(paths, splits["path"])
+    nodes["left"][parents] = np.arange(1, len(nodes), 2)
+    nodes["feature"][parents] = splits["feature"]
+    nodes["threshold"][parents] = splits["threshold"]
+    return nodes
 
 
 def bins_asked(
@@ -59,21 +39,14 @@ def bins_asked(
     return bins.take(place, mode="wrap")
 
 
-class Router:
-    """A tree's splits, laid out once for sending many rows down it."""
-
-    def __init__(self, nodes: np.ndarray) -> None:
-        self._left = nodes["left"].astype(np.intp)
-        self._feature = nodes["feature"].astype(np.intp)
-        self._threshold = nodes["threshold"].copy()
-
-    def leaves(self, bins: np.ndarray, root: int = 0) -> np.ndarray:
-        """The leaf that each row of ``bins`` (rows by features) ends in."""
-        node, row_start = np.full(len(bins), root, np.intp), np.arange(len(bins)) * bins.shape[1]
-        while True:
-            asked = bins_asked(bins, row_start, self._feature, node)
-            below = self._left.take(node, mode="wrap")
-            below += asked > self._threshold.take(node, mode="wrap")
-            if np.array_equal(below, node):
-                return node
-            node = below
+def leaves_reached(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The leaf that each row of ``bins`` (rows by features) ends in."""
+    left, feature = nodes["left"].astype(np.intp), nodes["feature"].astype(np.intp)
+    threshold = nodes["threshold"].copy()
+    node, row_start = np.zeros(len(bins), np.intp), np.arange(len(bins)) * bins.shape[1]
+    while True:
+        below = left.take(node, mode="wrap")
+        below += bins_asked(bins, row_start, feature, node) > threshold.take(node, mode="wrap")
+        if np.array_equal(below, node):
+            return node
+        node = below

@@ -1,12 +1,16 @@
-"""Choosing the splits of one boosting tree from the gradients of one block.
+"""Choosing the splits of one boosting tree from histograms that are summed over all rows.
 
 A tree is an array of steps ``(leaf, feature, threshold)``. A step moves the rows of ``leaf`` whose
 bin exceeds the threshold to a new leaf; with ``EVERY_LEAF`` it splits all leaves at once.
+
+Nothing here sees a row. A histogram holds, for every possible split, the sum over the rows that
+would stay left of ``gradient + hessian * 1j``, so that each array operation serves both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -15,85 +19,74 @@ EVERY_LEAF = -1
 # A step that moves no row. Trees that stop early are padded with it, so all have one shape.
 NO_STEP = (0, 0, 255)
 
+Step = tuple[int, int, int]
+
+
+class Histograms(Protocol):
+    """Sums over all training rows, under the ``steps`` that a tree has taken so far."""
+
+    def of_leaf(self, steps: list[Step], leaf: int) -> np.ndarray:
+        """One leaf's histogram, above the same with row counts."""
+
+    def of_level(self, steps: list[Step], moved: bool) -> np.ndarray:
+        """Per leaf before the last step, the histogram of the rows that it ``moved``, or left."""
+
+
+class Splits:
+    """Every possible split, features laid end to end: its ``feature`` and ``threshold``."""
+
+    def __init__(self, n_bins: list[int]) -> None:
+        self.starts = np.cumsum([0, *n_bins])
+        self.feature = np.repeat(np.arange(len(n_bins)), n_bins)
+        self.threshold = np.arange(len(self.feature)) - self.starts[self.feature]
+
+    def step(self, leaf: int, split: int) -> Step:
+        return leaf, int(self.feature[split]), int(self.threshold[split])
+
+    def accumulated(self, sums: np.ndarray) -> np.ndarray:
+        """Sums per bin as running sums that restart at each feature. All have the same total."""
+        sums[:, self.starts[1:-1]] -= sums[:, : self.starts[1]].sum(axis=1, keepdims=True)
+        return sums.cumsum(axis=1, out=sums)
+
+
+def take_step(leaf: np.ndarray, bins: np.ndarray, step_no: int, step: Step) -> None:
+    """Move the rows in ``leaf`` as the step says."""
+    parent, feature, threshold = step
+    moves = bins[feature] > threshold
+    if parent == EVERY_LEAF:
+        leaf += moves * np.uint16(2**step_no)
+    else:
+        leaf += (moves & (leaf == parent)) * np.uint16(step_no + 1 - parent)
+
 
 def leaves_of(bins: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """The leaf that each row falls into."""
     leaf = np.zeros(bins.shape[1], np.uint16)
-    for step_no, (parent, feature, threshold) in enumerate(steps.tolist()):
-        moves = bins[feature] > threshold
-        if parent == EVERY_LEAF:
-            leaf += moves * np.uint16(2**step_no)
-        else:
-            leaf += (moves & (leaf == parent)) * np.uint16(step_no + 1 - parent)
+    for step_no, step in enumerate(steps.tolist()):
+        take_step(leaf, bins, step_no, step)
     return leaf.astype(np.intp)
 
 
-class Histograms:
-    """Sums over one block's rows for every possible split, features laid end to end.
-
-    A row's derivatives travel as one complex number, ``gradient + hessian * 1j``, so that each
-    array operation sums both.
-    """
-
-    def __init__(self, bins: np.ndarray) -> None:
-        sizes = bins.max(axis=1, initial=0).astype(np.intp) + 1
-        self._ends = sizes.cumsum()
-        starts = self._ends - sizes
-        self.bins = bins
-        self.feature = np.repeat(np.arange(len(bins)), sizes)
-        self.threshold = np.arange(sizes.sum()) - starts[self.feature]
-        self._cells = np.add(bins.T, starts.astype(np.min_scalar_type(sizes.sum())), order="C")
-
-    def left_sums(
-        self,
-        rows: np.ndarray,
-        derivatives: np.ndarray,
-        leaf: np.ndarray | None = None,
-        n_leaves: int = 1,
-    ) -> np.ndarray:
-        """Per leaf and split, the summed derivatives of those ``rows`` that would stay left."""
-        sums = np.zeros((n_leaves, len(self.feature)), complex)
-        for some in _chunks(rows):
-            cells = self._cells.take(some, axis=0).astype(np.intp)
-            if leaf is not None:
-                cells += leaf[some, None] * len(self.feature)
-            np.add.at(sums.ravel(), cells.ravel(), derivatives[some].repeat(len(self.bins)))
-        return self._accumulated(sums)
-
-    def left_counts(self, rows: np.ndarray) -> np.ndarray:
-        counts = np.zeros((1, len(self.feature)))
-        for some in _chunks(rows):
-            counts += np.bincount(self._cells.take(some, axis=0).ravel(), minlength=counts.size)
-        return self._accumulated(counts)
-
-    def _accumulated(self, sums: np.ndarray) -> np.ndarray:
-        """Running sums that restart at each feature. All features have the same total."""
-        sums[:, self._ends[:-1]] -= sums[:, : self._ends[0]].sum(axis=1, keepdims=True)
-        return sums.cumsum(axis=1, out=sums)
-
-
 @dataclass(frozen=True)
 class SymmetricTrees:
     """Trees that ask the same question in every node of a level, which resists overfitting."""
 
     depth: int
 
-    @property
-    def n_leaves(self) -> int:
-        return 2**self.depth
-
-    def grow(self, splits: Histograms, derivatives: np.ndarray, l2: float) -> np.ndarray:
-        leaf, steps = np.zeros(len(derivatives), np.intp), []
-        sums = splits.left_sums(np.arange(len(leaf)), derivatives)
+    def grow(self, rows: Histograms, splits: Splits, l2: float) -> tuple[np.ndarray, np.ndarray]:
+        """The tree's steps, and the sum in each of its leaves."""
+        sums, steps = rows.of_level([], moved=False), []
         while True:
             best = _fit_after_split(sums, l2).sum(axis=0).argmax()
-            steps.append((EVERY_LEAF, splits.feature[best], splits.threshold[best]))
+            steps.append(splits.step(EVERY_LEAF, best))
+            stay, move = sums[:, best], sums[:, -1] - sums[:, best]
             if len(steps) == self.depth:
-                return np.array(steps, np.int32)
-            smaller = np.flatnonzero(_smaller_side(splits.bins[steps[-1][1]] > steps[-1][2]))
-            split_off = splits.left_sums(smaller, derivatives, leaf, len(sums))
-            leaf[smaller] += len(sums)
-            sums = np.concatenate([sums - split_off, split_off])
+                return np.array(steps, np.int32), np.concatenate([stay, move])
+            # Only the lighter side is summed; the other is what remains of the parent.
+            moved = bool(move.imag.sum() < stay.imag.sum())
+            lighter = rows.of_level(steps, moved)
+            sums -= lighter
+            sums = np.concatenate([sums, lighter] if moved else [lighter, sums])
 
 
 @dataclass(frozen=True)
@@ -104,56 +97,44 @@ class BestFirstTrees:
     n_leaves: int = 31
     min_leaf_rows: int = 20
 
-    def grow(self, splits: Histograms, derivatives: np.ndarray, l2: float) -> np.ndarray:
-        def sums_of(rows: np.ndarray) -> np.ndarray:
-            return np.vstack([splits.left_sums(rows, derivatives), splits.left_counts(rows)])
-
-        everyone = np.arange(len(derivatives))
-        leaves = [self._leaf(everyone, sums_of(everyone), 0, l2)]
-        steps = np.tile(np.array(NO_STEP, np.int32), (self.n_leaves - 1, 1))
-        for step in steps:
+    def grow(self, rows: Histograms, splits: Splits, l2: float) -> tuple[np.ndarray, np.ndarray]:
+        """The tree's steps, and the sum in each of its leaves."""
+        leaves, steps = [self._leaf(rows.of_leaf([], 0), 0, l2)], []
+        while len(leaves) < self.n_leaves:
             chosen = max(range(len(leaves)), key=lambda number: leaves[number].gain)
             parent = leaves[chosen]
             if parent.gain <= 0:
                 break
-            step[:] = chosen, splits.feature[parent.best], splits.threshold[parent.best]
-            moves = splits.bins[step[1]][parent.rows] > step[2]
-            stay, moved = parent.rows[~moves], parent.rows[moves]
-            sums = sums_of(stay) if len(stay) < len(moved) else parent.sums - sums_of(moved)
-            leaves[chosen] = self._leaf(stay, sums, parent.depth + 1, l2)
-            leaves.append(self._leaf(moved, parent.sums - sums, parent.depth + 1, l2))
-        return steps
-
-    def _leaf(self, rows: np.ndarray, sums: np.ndarray, depth: int, l2: float) -> _Leaf:
+            steps.append(splits.step(chosen, parent.best))
+            n_staying, n_rows = parent.sums[1, [parent.best, -1]].real
+            if 2 * n_staying < n_rows:
+                staying = rows.of_leaf(steps, chosen)
+            else:
+                staying = parent.sums - rows.of_leaf(steps, len(leaves))
+            leaves[chosen] = self._leaf(staying, parent.depth + 1, l2)
+            leaves.append(self._leaf(parent.sums - staying, parent.depth + 1, l2))
+        n_unused = self.n_leaves - len(leaves)
+        totals = [leaf.sums[0, -1] for leaf in leaves] + [0] * n_unused
+        return np.array(steps + [NO_STEP] * n_unused, np.int32), np.array(totals)
+
+    def _leaf(self, sums: np.ndarray, depth: int, l2: float) -> _Leaf:
         fits, n_left = _fit_after_split(sums[0], l2), sums[1].real
-        allowed = np.minimum(n_left, len(rows) - n_left) >= self.min_leaf_rows
+        allowed = np.minimum(n_left, n_left[-1] - n_left) >= self.min_leaf_rows
         gains = np.where(allowed & (depth < self.max_depth), fits - fits[-1], 0)
-        return _Leaf(rows, sums, depth, gains.argmax(), gains.max())
+        return _Leaf(sums, depth, gains.argmax(), gains.max())
 
 
-@dataclass(frozen=True)
-class _Leaf:
+class _Leaf(NamedTuple):
     """A leaf of a growing tree, with its best split."""
 
-    rows: np.ndarray
     sums: np.ndarray
     depth: int
     best: int
     gain: float
 
 
-def _chunks(rows: np.ndarray, size: int = 1024) -> list[np.ndarray]:
-    """Pieces short enough that their temporary arrays stay in the processor's cache."""
-    return [rows[start : start + size] for start in range(0, len(rows), size)]
-
-
-def _smaller_side(moves: np.ndarray) -> np.ndarray:
-    """Only the smaller side of a split is summed; the other is what remains of the parent."""
-    return moves if 2 * np.count_nonzero(moves) < len(moves) else ~moves
-
-
 def _fit_after_split(left_sums: np.ndarray, l2: float) -> np.ndarray:
     """Twice the loss that Newton steps on both sides of each split would remove."""
     gradient, hessian = left_sums.real.copy(), left_sums.imag.copy()
-    right = (gradient[..., -1:] - gradient) ** 2 / (hessian[..., -1:] + l2 - hessian)
+    right = (gradient[..., -1:] - gradient) ** 2 / (hessian[..., -1:] - hessian + l2)
     return gradient**2 / (hessian + l2) + right

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Iterator
 
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame
 BLOCK_ROWS = 131_072
 BLOCKS_PER_TASK = 32
 
-# A modest table is still dealt into several blocks, as long as each is a useful sample.
+# A modest table is still dealt into several blocks, as long as each is worth a task.
 MIN_BLOCKS, PREFERRED_BLOCKS, MIN_BLOCK_ROWS = 2, 8, 2_048
 
 
-def block_count(n_rows: int) -> int:
-    """How many random blocks to deal. It never depends on the cluster, so results do not."""
+def block_count(n_rows: int, block_rows: int = BLOCK_ROWS) -> int:
+    """How many blocks of about ``block_rows`` rows at most to deal."""
     preferred = min(PREFERRED_BLOCKS, n_rows // MIN_BLOCK_ROWS)
-    return max(MIN_BLOCKS, preferred, math.ceil(n_rows / BLOCK_ROWS))
+    return max(MIN_BLOCKS, preferred, math.ceil(n_rows / block_rows))
 
 
 def block_of(draw: str, n_blocks: int) -> str:
@@ -40,7 +39,6 @@ def in_blocks(
     batches: Iterator[pa.RecordBatch], block_rows: int = BLOCK_ROWS
 ) -> Iterator[pa.Table]:
     """A task's Arrow batches, joined into tables of about ``block_rows`` rows."""
-    prepare_worker()
     held, n_rows = [], 0
     for batch in batches:
         held.append(batch)
@@ -56,13 +54,3 @@ def matrix(lists: pa.Array | pa.ChunkedArray, null: float | int = np.nan) -> np.
     """A column of equally long arrays as a matrix with one row per table row."""
     values = pc.list_flatten(lists).fill_null(null)
     return values.to_numpy().reshape(len(lists), len(values) // max(1, len(lists)))
-
-
-def prepare_worker() -> None:
-    """Rid a Python worker, once, of two costs that would otherwise dominate short array tasks."""
-    if gc.get_freeze_count() < 10_000:
-        # PySpark collects garbage after every task, which walks all imported modules each time.
-        gc.freeze()
-        # Once a buffer this large has been freed, the C allocator keeps smaller ones for reuse
-        # instead of getting fresh pages from the kernel for every temporary array.
-        np.empty(31 * 2**20, np.uint8)

@@ -7,10 +7,10 @@ from functools import partial, reduce
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.accidents import FIRST_GUESS_FEATURES, ROW_KEY
-from crashlens.features.profile import TrainingProfile
+from crashlens.accidents import ALL_FEATURES, FIRST_GUESS_FEATURES, ROW_KEY
 from crashlens.models.base import Classifier, MajorityClassifier, scores
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
+from crashlens.models.designs import Designs
 from crashlens.models.forest import ForestClassifier
 from crashlens.models.linear import LogisticClassifier, SvmClassifier
 from crashlens.models.weight_tables import score_with_weights
@@ -87,11 +87,11 @@ def model_save_reload(
     """
     folder = output_dir or new_folder(spark, "models")
     training, new = training_rows(spark, data_dir), new_rows(spark, data_dir)
-    profile = TrainingProfile.fit(training, with_quantiles=True)
+    designs = Designs(training, ALL_FEATURES)
     classifiers = {
-        "logistic_regression": LogisticClassifier(profile=profile),
-        "random_forest": ForestClassifier(profile=profile, n_trees=24, max_depth=10),
-        "categorical_boosting": CategoricalBoostingClassifier(profile=profile, n_trees=24, depth=6),
+        "logistic_regression": LogisticClassifier(designs=designs),
+        "random_forest": ForestClassifier(designs=designs, n_trees=24, max_depth=10),
+        "categorical_boosting": CategoricalBoostingClassifier(designs=designs, n_trees=24, depth=6),
     }
 
     def compare(name: str, classifier: Classifier) -> DataFrame:

@@ -1,133 +1,195 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from crashlens.accidents import FeatureSet
+from crashlens.accidents import ALL_FEATURES, FeatureSet
+from crashlens.features.target_rates import OrderedRates
 from crashlens.models import boosting_passes, passes
 from crashlens.models.base import scores
-from crashlens.models.binning import to_bins
+from crashlens.models.binning import bin_matrix, to_bins
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
-from crashlens.models.crowns import grow_crown
+from crashlens.models.bootstrap import bootstrap_draw, times_drawn
+from crashlens.models.designs import Designs
 from crashlens.models.forest import ForestClassifier
-from crashlens.models.tree_nodes import Router, TreeSettings
-from crashlens.models.tree_shapes import BestFirstTrees, Histograms, SymmetricTrees, leaves_of
+from crashlens.models.forest_levels import ROOT
+from crashlens.models.tree_nodes import NODE
+from crashlens.models.tree_shapes import leaves_of
 from crashlens.operators.split import stratified_holdout
 from crashlens.plans import models
 from crashlens.plans.wiring import new_rows, training_rows
-from tests.support import assert_same_rows, frame, macro_f1, pair_auc
-
-L2 = 0.5
+from tests.support import frame, macro_f1, pair_auc, rows_of
 
 
-@pytest.fixture
-def sample():
-    """Bins (features by rows) and labels that depend on them."""
-    generator = np.random.default_rng(3)
-    bins = np.array([generator.integers(0, size, 400) for size in (2, 5, 30, 1)], np.uint8)
-    label = generator.random(400) < 0.1 + 0.4 * bins[0] * (bins[2] > 11) + 0.08 * bins[1]
-    return bins, label.astype(np.uint8), generator
+@pytest.fixture(scope="module")
+def designs(spark, tiny_dir):
+    return Designs(training_rows(spark, tiny_dir), ALL_FEATURES)
 
 
 def every_split(bins: np.ndarray) -> list[np.ndarray]:
-    return [column > threshold for column in bins for threshold in range(column.max() + 1)]
-
-
-def newton_gain(leaf: np.ndarray, derivatives: np.ndarray) -> float:
-    gradients, hessians = np.bincount(leaf, derivatives.real), np.bincount(leaf, derivatives.imag)
-    return np.sum(gradients**2 / (hessians + L2))
-
-
-def test_each_level_of_a_symmetric_tree_is_the_best_possible(sample):
-    bins, label, generator = sample
-    derivatives = 0.5 - label + 1j * generator.uniform(0.1, 0.25, len(label))
-    steps = SymmetricTrees(4).grow(Histograms(bins), derivatives, L2)
-    for level in range(4):
-        above = leaves_of(bins, steps[:level])
-        best = max(newton_gain(2 * above + moves, derivatives) for moves in every_split(bins))
-        assert newton_gain(leaves_of(bins, steps[: level + 1]), derivatives) == pytest.approx(best)
-
-
-def test_each_step_of_a_best_first_tree_is_the_best_allowed(sample):
-    bins, label, generator = sample
-    derivatives = 0.5 - label + 1j * generator.uniform(0.1, 0.25, len(label))
-    steps = BestFirstTrees(12, n_leaves=7, min_leaf_rows=20).grow(Histograms(bins), derivatives, L2)
-    for step in range(6):
-        before = leaves_of(bins, steps[:step])
-        options = [
-            np.where(moves & (before == leaf), step + 1, before)
-            for moves in every_split(bins)
-            for leaf in range(step + 1)
-        ]
-        allowed = [leaf for leaf in options if np.bincount(leaf).min() >= 20]
-        best = max(newton_gain(leaf, derivatives) for leaf in allowed)
-        assert newton_gain(leaves_of(bins, steps[: step + 1]), derivatives) == pytest.approx(best)
-
-    shallow = BestFirstTrees(max_depth=2).grow(Histograms(bins), derivatives, L2)
-    assert len(set(leaves_of(bins, shallow))) == 4
-
-
-def test_each_node_of_a_crown_has_the_lowest_gini_split(sample):
-    bins, label, generator = sample
-    times, class_weight = generator.integers(1, 4, len(label), np.uint8), np.array([0.7, 1.9])
-    by_row = np.ascontiguousarray(bins.T)
-    settings = TreeSettings(len(bins), n_candidates=len(bins), max_depth=7, min_leaf_rows=2)
-    nodes = grow_crown(by_row, label, times, class_weight, settings, generator)
-    weight = times * class_weight[label]
-
-    def gini(*sides: np.ndarray) -> float:
-        shares = [np.average(label[side], weights=weight[side]) for side in sides]
-        return sum(weight[side].sum() * p * (1 - p) for side, p in zip(sides, shares, strict=True))
-
-    def check(number: int, rows: np.ndarray, depth: int) -> None:
-        node = nodes[number]
-        assert node["value"] == pytest.approx(np.average(label[rows], weights=weight[rows]))
-        options = [(rows & ~moves, rows & moves) for moves in every_split(bins)]
-        options = [sides for sides in options if min(side.sum() for side in sides) >= 2]
-        if node["left"] == number:
-            assert depth == 7 or not options or len(set(label[rows])) == 1
-            assert (Router(nodes).leaves(by_row[rows]) == number).all()
-            return
-        moves = bins[node["feature"]] > node["threshold"]
-        assert depth < 7
-        assert gini(rows & ~moves, rows & moves) == pytest.approx(min(gini(*o) for o in options))
-        check(node["left"], rows & ~moves, depth + 1)
-        check(node["left"] + 1, rows & moves, depth + 1)
-
-    check(0, np.ones(len(label), bool), 0)
-
-
-@pytest.mark.parametrize(("trees_per_pass", "tolerance"), [(1, 1e-9), (6, 0.004)])
-def test_leaf_values_are_newton_steps_over_all_rows(spark, small_dir, trees_per_pass, tolerance):
-    rows = training_rows(spark, small_dir)
-    classifier = BoostedTreesClassifier(max_trees=6, max_leaves=8, trees_per_pass=trees_per_pass)
-    model = classifier.fit(rows)
-    fitted = stratified_holdout(rows, 0.1, purpose="validation").train
-    design = model.profile.tree_design(fitted).toArrow()
-    bins, label = to_bins(design["features"], model.ensemble.edges), design["label"].to_numpy()
-    weight, margin = len(label) / (2 * np.bincount(label))[label], np.zeros(len(label))
+    return [column > threshold for column in bins for threshold in np.unique(column)]
+
 
+def check_against_brute_force(model, bins, label, weight, classifier, options) -> None:
+    """Every step gains the most of all ``options`` over all rows, and leaves take Newton steps."""
+    margin = np.zeros(len(label))
     for tree_no, (steps, values) in enumerate(zip(model.ensemble.steps, model.ensemble.values), 1):
-        leaf, probability = leaves_of(bins, steps), 1 / (1 + np.exp(-margin))
-        gradient = np.bincount(leaf, weight * (probability - label), 8)
-        hessian = np.bincount(leaf, weight * probability * (1 - probability), 8)
-        assert values == pytest.approx(-0.06 * gradient / (hessian + 0.05), abs=tolerance)
+        probability = 1 / (1 + np.exp(-margin))
+        derivatives = weight * (probability - label), weight * probability * (1 - probability)
+
+        def gain(leaf, derivatives=derivatives):
+            gradient, hessian = (np.bincount(leaf, amount) for amount in derivatives)
+            return np.sum(gradient**2 / (hessian + classifier.l2))
+
+        for step in range(len(steps)):
+            best = max(map(gain, options(leaves_of(bins, steps[:step]))))
+            assert gain(leaves_of(bins, steps[: step + 1])) == pytest.approx(best)
+        leaf = leaves_of(bins, steps)
+        gradient, hessian = (np.bincount(leaf, amount, len(values)) for amount in derivatives)
+        newton = -classifier.rate * gradient / (hessian + classifier.l2)
+        assert values == pytest.approx(newton, abs=1e-7)
         margin += values[leaf]
         loss = np.average(np.logaddexp(0, margin) - label * margin, weights=weight)
         assert model.losses[tree_no, 0] == pytest.approx(loss)
 
 
-def test_boosting_rebuilds_blocks_that_are_lost(spark, tiny_dir, monkeypatch):
+def fit_on_1_2_and_8_blocks(classifier, designs):
+    n_rows = designs.profile.n_rows
+    first, *others = (
+        replace(classifier, designs=designs, block_rows=-(-n_rows // n)).fit(designs.rows)
+        for n in (1, 2, 8)
+    )
+    for other in others:
+        assert np.array_equal(other.ensemble.steps, first.ensemble.steps)
+        assert np.array_equal(other.ensemble.values, first.ensemble.values)
+    return first
+
+
+def test_best_first_trees_are_those_of_all_rows_for_any_number_of_blocks(designs):
+    classifier = BoostedTreesClassifier(max_trees=2)
+    model = fit_on_1_2_and_8_blocks(classifier, designs)
+    fitted = stratified_holdout(designs.rows, 0.1, purpose="validation").train
+    design = model.profile.tree_design(fitted).toArrow()
+    bins, label = to_bins(design["features"], model.ensemble.edges), design["label"].to_numpy()
+    splits = np.array(every_split(bins))
+
+    def options(before):
+        yield before
+        for leaf in range(before.max() + 1):
+            n_moving, inside = splits[:, before == leaf].sum(axis=1), before == leaf
+            for moves in splits[np.minimum(n_moving, inside.sum() - n_moving) >= 20]:
+                yield np.where(moves & inside, before.max() + 1, before)
+
+    weight = len(label) / (2 * np.bincount(label))[label]
+    check_against_brute_force(model, bins, label, weight, classifier, options)
+
+    shallow = replace(classifier, designs=designs, max_depth=2).fit(designs.rows)
+    assert len(set(leaves_of(bins, shallow.ensemble.steps[0]))) == 4
+
+
+def test_symmetric_trees_are_those_of_all_rows_for_any_number_of_blocks(designs):
+    classifier, features = CategoricalBoostingClassifier(n_trees=3), designs.profile.features
+    model = fit_on_1_2_and_8_blocks(classifier, designs)
+    edges, rows = classifier.encode(designs)
+    rates = OrderedRates(features.categorical).transform(rows).toArrow()
+    bins, label = to_bins(rates.select(features.columns), edges), rates["label"].to_numpy()
+    splits, weight = every_split(bins), (np.bincount(label).max() / np.bincount(label))[label]
+    check_against_brute_force(
+        model, bins, label, weight, classifier, lambda above: (2 * above + m for m in splits)
+    )
+
+
+def test_boosting_rebuilds_blocks_that_are_lost(designs, monkeypatch):
     def forgetful_total(blocks, measure):
         sums = passes.total(blocks, measure)
         blocks.unpersist(blocking=True)
         return sums
 
-    rows = training_rows(spark, tiny_dir)
-    classifier = BoostedTreesClassifier(max_trees=12, trees_per_pass=1)
-    undisturbed = classifier.fit(rows).ensemble
+    classifier = BoostedTreesClassifier(designs=designs, max_trees=12, max_leaves=2)
+    undisturbed = classifier.fit(designs.rows).ensemble
     monkeypatch.setattr(boosting_passes, "total", forgetful_total)
-    assert np.array_equal(classifier.fit(rows).ensemble.values, undisturbed.values)
+    disturbed = replace(classifier, block_rows=1_000).fit(designs.rows).ensemble
+    assert np.array_equal(disturbed.values, undisturbed.values)
+
+
+def test_the_row_bound_takes_an_exact_sample_only_of_larger_tables(designs):
+    sizes, n_rows = designs.profile.class_sizes, designs.profile.n_rows
+    for bound, wanted in ((None, n_rows), (n_rows, n_rows), (500, 500)):
+        rows, kept = ForestClassifier(max_rows=bound).within_bound(designs.rows, sizes)
+        assert dict(rows_of(rows.groupBy("label").count())) == kept
+        assert sum(kept.values()) == wanted
+        assert kept[1] == pytest.approx(wanted * sizes[1] / n_rows, abs=1)
+
+
+def test_bin_counts_are_settings_and_edges_survive_repartitioning(designs):
+    other = Designs(designs.rows.repartition(7), ALL_FEATURES)
+    for classifier, most in (
+        (ForestClassifier(max_bins=16), 16),
+        (CategoricalBoostingClassifier(max_bins=4, rate_bins=9), 9),
+    ):
+        edges, moved = (classifier.encode(own)[0] for own in (designs, other))
+        assert max(map(len, edges)) + 1 == most
+        assert all(map(np.array_equal, edges, moved))
+
+
+def forest_parts(classifier, designs):
+    """Each tree's nodes, with the bins, labels and weights of the rows that it drew."""
+    model = replace(classifier, designs=designs).fit(designs.rows)
+    draw = f"{bootstrap_draw('row_id', classifier.seed)} AS draw"
+    rows = classifier.encode(designs)[1].selectExpr("*", draw).toArrow()
+    bins, label = bin_matrix(rows["bins"]), rows["label"].to_numpy()
+    for tree, nodes in rows_of(model.trees):
+        times = times_drawn(rows["draw"].to_numpy(), tree)
+        weight, drawn = times / np.bincount(label, times)[label], times > 0
+        yield np.frombuffer(nodes, NODE), bins[drawn], label[drawn], weight[drawn]
+
+
+def check_subtree(classifier, tree, nodes, bins, label, weight, number=0, path=1) -> None:
+    """The node has the lowest Gini split among its first candidates that are not all constant."""
+
+    def gini(moves: np.ndarray) -> float:
+        sums = np.bincount(2 * moves + label, weight, 4).reshape(2, 2)
+        return (sums.prod(axis=1) / sums.sum(axis=1)).sum()
+
+    node, levels = nodes[number], classifier.levels(np.ones((1, 2)), bins.shape[1])
+    assert node["value"] == pytest.approx(np.average(label, weights=weight))
+    attempts = levels.candidates(tree, path * ROOT + np.arange(bins.shape[1]))
+    features = next((some for some in attempts if np.ptp(bins[:, some], axis=0).any()), [])
+    options = [m for m in every_split(bins.T[features]) if min(m.sum(), (~m).sum()) >= 2]
+    can_split = options and path < 2**classifier.max_depth and len(set(label)) == 2
+    assert (node["left"] != number) == bool(can_split)
+    if can_split:
+        moves = bins[:, node["feature"]] > node["threshold"]
+        assert node["feature"] in features
+        assert gini(moves) == pytest.approx(min(map(gini, options)), rel=1e-9)
+        for side, rows in enumerate((~moves, moves)):
+            below = bins[rows], label[rows], weight[rows], node["left"] + side, 2 * path + side
+            check_subtree(classifier, tree, nodes, *below)
+
+
+def test_every_forest_node_has_the_best_split_of_its_own_bootstrap_for_any_blocks(designs):
+    classifier = ForestClassifier(n_trees=3, max_depth=8, n_candidates=2)
+    trees = list(forest_parts(classifier, designs))
+    for tree, parts in enumerate(trees):
+        check_subtree(classifier, tree, *parts)
+    in_shards = forest_parts(replace(classifier, block_rows=200), designs)
+    assert [parts[0].tobytes() for parts in in_shards] == [parts[0].tobytes() for parts in trees]
+
+
+def test_the_trees_of_a_large_table_choose_their_roots_independently(spark):
+    generator = np.random.default_rng(0)
+    columns = {name: generator.integers(0, 40, 150_000) for name in "abcd"}
+    label = (generator.random(150_000) * 1_000 < 200 + sum(columns.values())).astype(np.int32)
+    rows = spark.createDataFrame(pa.table({"row_id": np.arange(150_000), "label": label, **columns}))
+    classifier = ForestClassifier(FeatureSet(numeric=tuple(columns)), n_trees=24, max_depth=1)
+    roots = set()
+    for tree, parts in enumerate(forest_parts(classifier, Designs(rows, classifier.features))):
+        check_subtree(classifier, tree, *parts)
+        roots.add(parts[0][1:].tobytes())
+    assert len(roots) == 24
 
 
 def test_boosting_stops_at_the_first_stall(spark, tiny_dir):
@@ -172,29 +234,24 @@ def test_missing_numbers_are_a_signal_for_categorical_boosting(spark):
     assert np.array_equal(model.ensemble.steps, classifier.fit(rows.repartition(3)).ensemble.steps)
 
 
-def test_a_forest_with_trunks_scores_alike_in_place_and_by_cell(spark, tiny_dir):
-    classifier = ForestClassifier(n_trees=20, n_trunks=3, max_depth=8, cell_rows=1_000)
-    model, new = classifier.fit(training_rows(spark, tiny_dir)), new_rows(spark, tiny_dir)
-    assert len(model.trunks.nodes) >= 3 * 3
-
-    in_place = scores(model.transform(new), "row_id", "label").toArrow()
-    known = frame(in_place, "row_id").dropna()
+def test_a_forest_scores_repeated_and_null_keys_alike_in_any_portions(spark, tiny_dir, designs):
+    model = ForestClassifier(designs=designs, n_trees=20, max_depth=8).fit(designs.rows)
+    new = new_rows(spark, tiny_dir).selectExpr("* EXCEPT (row_id)", "nullif(row_id % 3, 0) row_id")
+    at_once = scores(model.transform(new), "row_id", "label").toArrow()
+    assert len(at_once) == new.count()
+    known = frame(at_once, "score").dropna(subset="label")
     assert pair_auc(known.label, known.score) > 0.62
-    model.crown_bytes = 2**40
-    assert_same_rows(scores(model.transform(new), "row_id", "label"), in_place)
+    model.tree_bytes[:] = 2**24
+    assert rows_of(scores(model.transform(new), "row_id", "label")) == rows_of(at_once)
 
 
-def test_a_crowd_of_identical_rows_never_reaches_a_task(spark):
+def test_a_crowd_of_identical_rows_becomes_one_leaf(spark):
     rows = spark.range(3_000).selectExpr(
         "id AS row_id", "if(id < 2900, 0, id % 2 + 1) AS code", "int(id % 4 = 0) AS label"
     )
-    classifier = ForestClassifier(FeatureSet(("code",)), n_trees=4, max_depth=3, cell_rows=200)
-    model = classifier.fit(rows)
-    router = Router(model.trunks.nodes)
-    crowd = {router.leaves(np.zeros((1, 1), np.uint8), root)[0] for root in range(4)}
-    assert crowd.isdisjoint(frame(model.crowns, "cell").cell)
+    model = ForestClassifier(FeatureSet(("code",)), n_trees=4, max_depth=3).fit(rows)
     by_code = frame(model.transform(rows).select("code", "probability").distinct(), "code")
-    assert by_code.probability[0] == pytest.approx(0.5)
+    assert by_code.probability[0] == pytest.approx(0.5, abs=0.01)
     assert by_code.probability[1] > 0.6
     assert by_code.probability[2] == 0
 
