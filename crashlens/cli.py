@@ -12,23 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import storage
 from crashlens.jobs import ingest, training
+from crashlens.jobs.loading import load_csv
 from crashlens.jobs.reporting import build_report
-from crashlens.operators import paging
 from crashlens.plans import QUERY_AREAS
 from crashlens.plans.experiments import run_full_study
 from crashlens.session import build_session
-from crashlens.sources.download import Download
+from crashlens.sources.download import ACCIDENTS, CODEBOOK, Download
 from crashlens.sources.portal import Portal, land_resources
-from crashlens.sources.tables import optional_table, table, table_path, write_table
-
-
-def download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fetch the resources in resource_list into api_pages, and list those still incomplete."""
-    resources = table(spark, args.input, "resource_list")
+from crashlens.sources.tables import (
+    SCHEMAS,
+    local_table,
+    optional_table,
+    table,
+    table_path,
+    write_table,
+)
+
+
+def download(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the named resources, or those in resource_list, into api_pages. Fails if incomplete."""
+    listed = [(name, ACCIDENTS, year) for year, name in args.resource]
+    newest = max((year for year, _ in args.resource), default=0)
+    listed += [(name, CODEBOOK, newest) for name in args.codebook]
+    if len({name for name, _, _ in listed}) < len(listed) or not (listed or args.input):
+        raise SystemExit("Name each resource once, or give a folder with a resource_list")
+    if listed:
+        resources = local_table(spark, listed, SCHEMAS["resource_list"])
+        resources = write_table(resources, table_path(args.output, "resource_list"))
+    else:
+        resources = table(spark, args.input, "resource_list")
     portal = Portal(args.url, page_size=args.page_size, connections=args.connections)
     landed = land_resources(resources, portal, table_path(args.output, "api_pages"))
-    report = paging.completeness(paging.follow_pages(landed.index), resources)
-    return report.where("NOT is_complete")
+    incomplete = landed.completeness().where("NOT is_complete")
+    if n_incomplete := incomplete.count():
+        incomplete.show(truncate=False)
+        raise SystemExit(f"Incomplete resources: {n_incomplete}. Run again to fetch the rest.")
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check a CSV file or folder, quarantine bad records and store the rest as accidents."""
+    return load_csv(spark, args.input, args.output).select("file", "n_kept", "n_rejected")
 
 
 def ingest_pages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,23 +119,34 @@ def _accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.load_combined(spark, combined, storage.new_folder(spark, "accidents"))
 
 
+def _yearly_resource(text: str) -> tuple[int, str]:
+    year, _, name = text.partition("=")
+    if not (year.isdecimal() and name):
+        raise argparse.ArgumentTypeError(f"{text!r} is not YEAR=ID")
+    return int(year), name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("crashlens", description="Road-accident severity analytics.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, job) -> argparse.ArgumentParser:
+    def add(name: str, job, **input_options) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("input", help="folder of input tables")
+        command.add_argument("input", help="folder of input tables", **input_options)
         command.add_argument("output", help="folder to write to")
         command.set_defaults(job=job)
         return command
 
-    fetching = add("download", download)
+    fetching = add("download", download, nargs="?")
+    repeated = {"action": "append", "default": []}
+    fetching.add_argument("--resource", type=_yearly_resource, metavar="YEAR=ID", **repeated)
+    fetching.add_argument("--codebook", metavar="ID", **repeated)
     fetching.add_argument("--url", required=True, help="with {resource_id}, {limit} and {offset}")
     fetching.add_argument("--page-size", type=int, default=Portal.page_size)
     fetching.add_argument("--connections", type=int, default=Portal.connections)
     add("ingest", ingest_pages)
+    add("load", load)
     fitting = add("train", train)
     fitting.add_argument("--resume", action="store_true", help="keep the split and finished models")
     add("report", report).add_argument("--training", help="output folder of a train job to chart")

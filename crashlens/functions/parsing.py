@@ -13,8 +13,10 @@ _INTEGER = literal(r"\A *[+-]?\d+ *\z")
 _PLAINLY_WHOLE = literal(r"\A[+-]?\d++(?:\.0*+)?\z")
 _DECIMAL = literal(r"\A *[+-]?(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))? *\z")
 
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
 _RECORD = literal(rf"\A{_CELL}(?:,{_CELL})*+\z")
+_OPEN_RECORD = literal(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
 _NEXT_CELL = literal(rf"\G,({_CELL})")
 
 
@@ -61,6 +63,21 @@ def null_if_token(cell: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
     return f"if({cell} IN ({', '.join(map(literal, tokens))}), NULL, {cell})"
 
 
+def opens_quotes(line: str) -> str:
+    """Whether a physical line is the well-quoted start of a record and ends in a quoted cell."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {_OPEN_RECORD})"""
+
+
+def stays_in_quotes(line: str) -> str:
+    """Whether a physical line that begins in a quoted cell is well quoted and ends in one."""
+    return f"""(NOT contains({line}, '"') OR concat('"', {line}) RLIKE {_OPEN_RECORD})"""
+
+
+def closes_quotes(line: str) -> str:
+    """Whether a physical line that begins in a quoted cell would end a well-quoted record."""
+    return f"""(contains({line}, '"') AND concat('"', {line}) RLIKE {_RECORD})"""
+
+
 def csv_cells(line: str) -> str:
     """The unquoted cells of one CSV record; null if a quote is unclosed or stray.
 

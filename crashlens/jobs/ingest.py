@@ -12,7 +12,7 @@ from crashlens.accidents import RECORD_TYPES, ROW_KEY, SEVERITY
 from crashlens.operators.cells import typed_columns
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import materialize
-from crashlens.operators.updates import merge_updates
+from crashlens.operators.updates import as_revisions, fold_revisions, merge_updates
 from crashlens.session import concurrently
 from crashlens.sources import csv_files, csv_lines
 from crashlens.sources.download import ACCIDENTS, CODEBOOK, Download
@@ -25,28 +25,42 @@ log = logging.getLogger(__name__)
 CODEBOOK_FOLDER = "codebook"
 YEARLY_FOLDER = "yearly"
 COMBINED_FOLDER = "combined"
+INCOMPLETE_FOLDER = "incomplete"
 ROW_COUNTS_FILE = "row_counts.json"
 
+# Identical records are numbered in runs this long, so that no array grows with their count.
+COPIES_PER_ROW = 100_000
+
 
 def ingest(download: Download, output_dir: str) -> DataFrame:
     """Write the codebook, one CSV output per year and the combined CSV; return the last, read back.
 
-    Years drift in their fields, so all are forced onto those of the newest. The combined folder
-    is marked finished after everything else is written.
+    Years drift in their fields, so all are forced onto those of the newest. Resources that were
+    not read up to their declared total are logged, and listed in the folder ``incomplete``. The
+    combined folder is marked finished after everything else is written.
     """
-    spark = download.pages.sparkSession
+    spark, download = download.pages.sparkSession, download.indexed()
     combined = f"{output_dir}/{COMBINED_FOLDER}"
-    anchor, _ = concurrently(
+    anchor, *_ = concurrently(
         spark,
         [
             lambda: _write_accidents(download.of_kind(ACCIDENTS), output_dir),
             lambda: export_codebooks(download, f"{output_dir}/{CODEBOOK_FOLDER}"),
+            lambda: _report_incomplete(download, f"{output_dir}/{INCOMPLETE_FOLDER}"),
         ],
     )
     storage.mark_finished(spark, combined)
     return csv_files.read_cells(spark, combined, anchor, "year_source int")
 
 
+def _report_incomplete(download: Download, folder: str) -> None:
+    incomplete = download.completeness().where("NOT is_complete").drop("is_complete")
+    csv_files.write_csv(incomplete, folder)
+    n_resources = csv_files.read_csv(incomplete.sparkSession, folder, incomplete.schema).count()
+    if n_resources:
+        log.warning("Resources not read up to their declared total: %d, in %s", n_resources, folder)
+
+
 def _write_accidents(accidents: Download, output_dir: str) -> list[str]:
     spark = accidents.pages.sparkSession
     anchor = accidents.anchor()
@@ -54,31 +68,34 @@ def _write_accidents(accidents: Download, output_dir: str) -> list[str]:
         raise ValueError("No listed accident resource has a usable first page to take columns from")
     rows = materialize(accidents.conformed_cells(anchor))
     yearly, combined = f"{output_dir}/{YEARLY_FOLDER}", f"{output_dir}/{COMBINED_FOLDER}"
+    years = sorted(accidents.resources.agg(F.collect_set("year_source")).first()[0])
     counts, *_ = concurrently(
         spark,
         [
             rows.groupBy("year_source").count().collect,
-            lambda: csv_files.write_cells(rows, anchor, yearly, ["year_source"]),
+            lambda: csv_files.write_cells_by(rows, anchor, yearly, "year_source", years),
             lambda: csv_files.write_cells(rows, anchor, combined),
         ],
     )
-    written = {**dict(sorted(counts)), "total": sum(count for _, count in counts)}
+    written = dict.fromkeys(years, 0) | dict(counts) | {"total": sum(n for _, n in counts)}
     storage.write_json(spark, f"{output_dir}/{ROW_COUNTS_FILE}", written)
     log.info("Rows written: %s", written)
     return anchor
 
 
 def export_codebooks(download: Download, folder: str) -> DataFrame:
-    """Write each codebook resource as CSV under its own fields, and return that read back."""
+    """Replace ``folder`` with each codebook as CSV under its own fields; return that read back.
+
+    A codebook without records gets its header alone, and one without a first page gets nothing.
+    """
     spark = download.pages.sparkSession
     codebooks = download.of_kind(CODEBOOK)
-    records = codebooks.own_cells()
-    widest = None
-    for (header,) in codebooks.headers.select("fields").distinct().toLocalIterator():
-        rows = records.where(F.col("fields") == F.lit(header)).select("cells", "resource_id")
-        mode = "overwrite" if widest is None else "append"
-        csv_files.write_cells(rows, header, folder, ["resource_id"], mode)
-        widest = max(widest or [], header, key=len)
+    empty = codebooks.index.where("page_offset = 0 AND n_records = 0").selectExpr(
+        "resource_id", "fields", "0L AS record_no"
+    )
+    records = codebooks.own_cells().drop("page_id").unionByName(empty, allowMissingColumns=True)
+    csv_files.write_tables(records, folder, "resource_id")
+    widest = codebooks.headers.selectExpr("max_by(fields, array_size(fields))").first()[0]
     if widest is None:
         schema = "resource_id string, header array<string>, cells array<string>"
         return local_table(spark, [], schema)
@@ -92,7 +109,11 @@ def load_combined(spark: SparkSession, combined: str, working_copy: str) -> Data
     """Turn a combined CSV into a typed Parquet table with a ``row_id``, and return that.
 
     A field stands for the column whose upper-case name it bears; columns without a field are
-    left out. The severity is cut to an integer.
+    left out. The severity is cut to an integer. A cell that is no number becomes null; the load
+    job is the one that rejects such records.
+
+    The key is a hash of a record's cells and its number among identical records, so it does not
+    depend on how the records are spread over files and tasks.
     """
     header, records = csv_files.read_undeclared(spark, combined)
     fields = {**{name: name.upper() for name in RECORD_TYPES}, "year_source": "year_source"}
@@ -102,13 +123,17 @@ def load_combined(spark: SparkSession, combined: str, working_copy: str) -> Data
 
     types = {**RECORD_TYPES, "year_source": "int", SEVERITY: "double"}
     cells = ", ".join(f"cells[{header.index(fields[name])}]" for name in present)
-    typed = typed_columns(
-        records.selectExpr(f"array({cells}) AS cells"), {name: types[name] for name in present}
-    ).selectExpr(
-        f"monotonically_increasing_id() AS {ROW_KEY}",
-        *(f"try_cast({name} AS int) AS {name}" if name == SEVERITY else name for name in present),
+    keyed = (
+        records.groupBy("cells")
+        .count()
+        .selectExpr("*", f"explode(sequence(1, count, {COPIES_PER_ROW})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_ROW - 1}, count))) n")
+        .selectExpr(f"xxhash64(to_json(cells), n) AS {ROW_KEY}", f"array({cells}) AS cells")
     )
-    return write_table(typed, working_copy)
+    severity = f"int(sign({SEVERITY}) * least(abs({SEVERITY}), {2**31 - 1})) AS {SEVERITY}"
+    typed = typed_columns(keyed, {name: types[name] for name in present})
+    columns = (severity if name == SEVERITY else name for name in present)
+    return write_table(typed.selectExpr(ROW_KEY, *columns), working_copy)
 
 
 def store_records(
@@ -128,31 +153,31 @@ def store_records(
 def scan_csv_lines(lines: DataFrame) -> tuple[DataFrame, int]:
     """The typed accidents in landed CSV lines, and how many records had to be left out."""
     checked = csv_lines.check_records(lines, RECORD_TYPES)
-    accidents = materialize(csv_lines.good_records(checked, RECORD_TYPES))
-    left_out = lines.where("line_no != 0").count() - accidents.count()
+    left_out = checked.selectExpr("count(reason)").first()[0]
     log.log(logging.WARNING if left_out else logging.INFO, "CSV records left out: %d", left_out)
-    return accidents, left_out
+    return csv_lines.good_records(checked, RECORD_TYPES), left_out
 
 
 def apply_updates(accidents: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
     """Merge ``updates`` into the table under ``output_dir``, which starts out as ``accidents``.
 
-    The merge is a new version of the table, so the earlier one stays readable until it is
-    complete. Updates that name no accident go to ``quarantine``.
+    Each feed is a new version of the table, so the earlier one stays readable until it is
+    complete. After the first, a version holds only the feed's winning updates, until enough have
+    gathered to be worth compacting. Updates that name no accident go to ``quarantine``.
     """
     spark = accidents.sparkSession
-    merged = VersionedTable(spark, f"{output_dir}/accidents")
-    current = merged.read() if merged.exists() else accidents
+    merged = VersionedTable(spark, f"{output_dir}/accidents", fold_revisions)
+
+    def merge() -> None:
+        if merged.exists():
+            merged.upsert(as_revisions(updates))
+        else:
+            merged.replace(merge_updates(accidents, updates))
+
     quarantine = f"{output_dir}/quarantine"
     nameless = updates.where("accident_id IS NULL").dropDuplicates(["update_id"])
     if storage.exists(spark, quarantine):
         known = spark.read.schema(updates.schema).parquet(quarantine)
         nameless = nameless.join(known, "update_id", "anti")
-    concurrently(
-        spark,
-        [
-            lambda: merged.replace(merge_updates(current, updates)),
-            lambda: nameless.write.parquet(quarantine, mode="append"),
-        ],
-    )
+    concurrently(spark, [merge, lambda: nameless.write.parquet(quarantine, mode="append")])
     return merged.read()

@@ -12,6 +12,7 @@ from crashlens.operators.joins import lookup_join
 RECORD_COLUMNS = (*RECORD_TYPES, "year_source")
 _DETAILS = tuple(name for name in RECORD_COLUMNS if name != "accident_id")
 _REVISION = ("revised_at", "update_id", *_DETAILS)
+_MERGED = ("row_id", "update_id", *RECORD_COLUMNS, "revised_at")
 
 # The latest edit wins, whenever it arrived. In a struct, a null time sorts as the oldest.
 _WINNER = f"max_by(struct({', '.join(_REVISION)}), struct(revised_at, update_id)) AS winner"
@@ -23,28 +24,34 @@ def merge_updates(accidents: DataFrame, updates: DataFrame) -> DataFrame:
     The result remembers ``update_id`` and ``revised_at``. Merged again, it keeps a row unless a
     later edit comes, so feeds may be repeated or applied in any order.
     """
-    candidates = updates.where("accident_id IS NOT NULL").selectExpr("accident_id", *_REVISION)
-    updated = candidates.selectExpr("accident_id", "true AS is_updated").distinct()
     if "update_id" not in accidents.columns:
         accidents = accidents.selectExpr(
             "*", "bigint(NULL) AS update_id", "timestamp(NULL) AS revised_at"
         )
-    marked = lookup_join(accidents, updated, ["accident_id"], "left", salt_by=["row_id"])
-    replaced, untouched = marked.where("is_updated"), marked.where("is_updated IS NULL")
-    earlier_winners = replaced.where("update_id IS NOT NULL").selectExpr(*candidates.columns)
+    accidents, candidates = accidents.selectExpr(*_MERGED), as_revisions(updates)
+    updated = candidates.select("accident_id").distinct()
+    replaced, untouched = (
+        lookup_join(accidents, updated, ["accident_id"], how, salt_by=["row_id"])
+        for how in ("semi", "anti")
+    )
     winners = (
-        candidates.union(earlier_winners)
+        candidates.unionByName(replaced)
         .groupBy("accident_id")
-        .agg(F.expr(_WINNER))
-        .join(
-            replaced.groupBy("accident_id").agg(F.expr("min(row_id) AS row_id")),
-            "accident_id",
-            "left",
-        )
+        .agg(F.expr(_WINNER), F.expr("min(row_id) AS row_id"))
         .select("accident_id", "row_id", "winner.*")
     )
-    columns = ("row_id", "update_id", *RECORD_COLUMNS, "revised_at")
-    return untouched.selectExpr(*columns).union(winners.selectExpr(*columns))
+    return untouched.unionByName(winners).selectExpr(*_MERGED)
+
+
+def as_revisions(updates: DataFrame) -> DataFrame:
+    """The updates that name an accident, in the layout of the merged table."""
+    named = updates.where("accident_id IS NOT NULL")
+    return named.withColumn("row_id", F.lit(None).cast("long")).selectExpr(*_MERGED)
+
+
+def fold_revisions(rows: DataFrame) -> DataFrame:
+    """A merged table together with later revisions, as one merged table."""
+    return merge_updates(rows, rows.where("update_id IS NOT NULL"))
 
 
 def as_histories(updates: DataFrame) -> DataFrame:

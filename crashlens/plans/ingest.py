@@ -81,8 +81,7 @@ def page_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each resource's download ended, so that silent truncation shows."""
-    download = Download.in_folder(spark, data_dir)
-    return paging.completeness(paging.follow_pages(download.index), download.resources)
+    return Download.in_folder(spark, data_dir).completeness()
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

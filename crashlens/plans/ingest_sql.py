@@ -44,8 +44,12 @@ usable AS (
         [id FOR id IN json_extract_string(body, '$.result.fields[*].id') IF id <> '_id'] AS fields,
         json_extract(body, '$.result.records[*]') AS records,
         len(records) AS n_records,
-        CASE WHEN json_type(body, '$.result.total') IN ('BIGINT', 'UBIGINT')
-            THEN json_extract_string(body, '$.result.total')::bigint END AS declared_total
+        json_extract_string(body, '$.result.total') AS total_text,
+        CASE WHEN regexp_full_match(total_text, ' *[+-]?[0-9]+ *')
+                THEN try_cast(trim(total_text) AS bigint)
+            WHEN json_type(body, '$.result.total') = 'DOUBLE'
+                THEN try_cast(trunc(try_cast(total_text AS double)) AS bigint)
+            END AS declared_total
     FROM judged WHERE fault IS NULL),
 counting AS MATERIALIZED (
     SELECT * FROM usable

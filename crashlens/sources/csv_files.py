@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens import storage
@@ -36,7 +37,7 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
         else quoted(name)
         for name, sql_type in rows.dtypes
     ]
-    _write(rows.selectExpr(*cleaned), folder, partition_by, "overwrite")
+    _write(rows.selectExpr(*cleaned), folder, partition_by)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -44,17 +45,49 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return _reader(spark, folder).csv(folder, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
-def write_cells(
-    rows: DataFrame,
-    header: Sequence[str],
-    folder: str,
-    partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
-) -> None:
-    """Write the array ``cells`` under ``header``, followed by the other columns of ``rows``."""
+def write_cells(rows: DataFrame, header: Sequence[str], folder: str) -> None:
+    """Replace ``folder`` with the array ``cells`` under ``header``, then the other columns."""
     others = [name for name in rows.columns if name != "cells"]
-    flat = rows.selectExpr(*(f"cells[{n}]" for n in range(len(header))), *map(quoted, others))
-    _write(flat.toDF(*header, *others), folder, partition_by, mode)
+    _write(_flattened(rows, header, others).toDF(*header, *others), folder)
+
+
+def write_cells_by(
+    rows: DataFrame, header: Sequence[str], folder: str, key: str, values: Sequence[int]
+) -> None:
+    """Replace ``folder`` with a subfolder ``key=value`` for each of ``values``, even if empty."""
+    spark, written_as = rows.sparkSession, key
+    while written_as.lower() in {name.lower() for name in header}:
+        written_as += "_"
+    _write(_flattened(rows, header, [key]).toDF(*header, written_as), folder, [written_as])
+    for value in values:
+        written, wanted = f"{folder}/{written_as}={value}", f"{folder}/{key}={value}"
+        if not storage.exists(spark, written):
+            write_cells(rows.select("cells").limit(0), header, wanted)
+        elif written != wanted:
+            storage.move(spark, written, wanted)
+
+
+def write_tables(rows: DataFrame, folder: str, key: str) -> None:
+    """Replace ``folder`` with a subfolder per ``key``, each under its own header, in one pass.
+
+    A row has its table's ``fields``, its ``record_no`` from 0 and its ``cells``. A table without
+    records is one row, numbered 0, whose ``cells`` are null.
+    """
+
+    def line(cells: str) -> str:
+        quote = """concat('"', replace(cell, '"', '""'), '"')"""
+        cell = f"""if(cell RLIKE '[",\\r\\n]', {quote}, coalesce(cell, ''))"""
+        joined = f"array_join(transform({cells}, cell -> {cell}), ',')"
+        return f"""if({cells} IS NULL, NULL, coalesce(nullif({joined}, ''), '""'))"""
+
+    header = f"if(record_no % {RECORDS_PER_FILE} = 0, {line('fields')}, NULL)"
+    lines = (
+        rows.repartition(key, F.expr(f"record_no div {RECORDS_PER_FILE}"))
+        .sortWithinPartitions(key, "record_no")
+        .selectExpr(key, f"concat_ws('\\n', {header}, {line('cells')}) AS line")
+    )
+    options = {"maxRecordsPerFile": RECORDS_PER_FILE, "partitionOverwriteMode": "static"}
+    lines.write.partitionBy(key).options(**options).mode("overwrite").text(folder)
 
 
 def read_cells(
@@ -87,7 +120,11 @@ def _reader(spark: SparkSession, folder: str):
     return spark.read.options(**_DIALECT, multiLine=True)
 
 
-def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> None:
+def _flattened(rows: DataFrame, header: Sequence[str], others: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"cells[{n}]" for n in range(len(header))), *map(quoted, others))
+
+
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     # A lone empty cell needs quotes, or its record would be a blank line that readers skip.
     empty = '""' if len(rows.columns) - len(partition_by) == 1 else ""
     rows.write.partitionBy(*partition_by).options(
@@ -96,4 +133,4 @@ def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str)
         emptyValue=empty,
         maxRecordsPerFile=RECORDS_PER_FILE,
         partitionOverwriteMode="static",
-    ).csv(folder, mode=mode)
+    ).csv(folder, mode="overwrite")

@@ -36,6 +36,7 @@ class Download:
 
     pages: DataFrame
     resources: DataFrame
+    wider_index: DataFrame | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Download:
@@ -46,11 +47,17 @@ class Download:
 
     def where(self, condition: str) -> Download:
         """The part of the download whose resources meet ``condition``."""
-        return Download(self.pages, self.resources.where(condition))
+        return Download(self.pages, self.resources.where(condition), self.wider_index)
+
+    def indexed(self) -> Download:
+        """The same download, whose parts all use one index instead of reading payloads again."""
+        return Download(self.pages, self.resources, self.index)
 
     @cached_property
     def index(self) -> DataFrame:
         """The listed resources' pages that count, without payloads."""
+        if self.wider_index is not None:
+            return lookup_join(self.wider_index, self.resources, ["resource_id"], "semi")
         counting = counting_pages(self._candidates)
         return materialize(lookup_join(counting, self.resources, ["resource_id"], "semi"))
 
@@ -67,6 +74,9 @@ class Download:
     def anchor(self) -> list[str] | None:
         return paging.anchor_fields(self.with_years(self.index))
 
+    def completeness(self) -> DataFrame:
+        return paging.completeness(paging.follow_pages(self.index), self.resources)
+
     def records(self) -> DataFrame:
         """Every record read, whole, as a map from field to text."""
         return _one_row_per_record(self._landed(self.with_years(self._path)), "year_source")

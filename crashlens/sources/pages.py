@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import literal, quoted
+from crashlens.functions.parsing import is_bigint
 from crashlens.operators.evaluation import evaluate_once
 from crashlens.operators.joins import lookup_join, prefiltered
 from crashlens.operators.partitioning import materialize, spread
@@ -25,7 +26,7 @@ ROW_COUNTER_FIELD = "_id"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _OUTLINE = (
     "page array<struct<result: struct<fields: array<string>, records: array<struct<>>, "
-    "total: bigint>>>, closed boolean"
+    "total: variant>>>, closed boolean"
 )
 
 # Finds any number that Spark would print differently: with an exponent, negative zero, of ten
@@ -64,7 +65,7 @@ def outline(pages: DataFrame) -> DataFrame:
         f"""filter(transform({result}.fields, field -> get_json_object(field, '$.id')),
                    id -> id != '{ROW_COUNTER_FIELD}') AS fields""",
         "n_records",
-        f"{result}.total AS declared_total",
+        f"{_declared_total(f'{result}.total')} AS declared_total",
     )
 
 
@@ -140,6 +141,14 @@ def faulty_pages(pages: DataFrame, resources: DataFrame) -> DataFrame:
     return with_payloads(rejected, prefiltered(pages, rejected, ["page_id"]))
 
 
+def _declared_total(value: str) -> str:
+    """A JSON number cut toward zero, or a string of digits; null for anything else."""
+    text, kind = f"try_cast({value} AS string)", f"schema_of_variant({value})"
+    return f"""CASE
+        WHEN {kind} = 'STRING' THEN if({is_bigint(text)}, try_cast({text} AS bigint), NULL)
+        WHEN {kind} != 'BOOLEAN' THEN try_cast({value} AS bigint) END"""
+
+
 def _parsed_records(payload: str, record_type: str) -> str:
     schema = literal(f"result struct<records: array<{record_type}>>")
     return f"from_json({payload}, {schema}).result.records"

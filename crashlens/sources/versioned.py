@@ -47,14 +47,16 @@ class VersionedTable:
         """Make ``rows``, which may be computed from this very table, its next version."""
         self._write(rows, _latest_version(self._current_folders()) + 1, "full")
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Fold ``changes`` in as ``version``. Repeating a finished version changes nothing.
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Fold ``changes`` in as ``version``, or as the next. Repeating a version changes nothing.
 
         Only the changes are written, until ``max_changes`` of them have gathered; then the
         table is written in full again, which keeps reading cheap. The versions that this
         replaces stay for readers that still use them, and older ones of this run are removed.
         """
         current = self._current_folders()
+        if version is None:
+            version = _latest_version(current) + 1
         if version <= _latest_version(current):
             # A stream that repeats a batch still has to compute it, to rebuild its state.
             changes.write.format("noop").mode("append").save()

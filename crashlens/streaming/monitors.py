@@ -95,7 +95,7 @@ class ScoreLog:
     def follow(self, updates: DataFrame, weights: DataFrame) -> DataStreamWriter:
         def store(batch: DataFrame, batch_no: int) -> None:
             with persisted(batch):
-                scored = score_with_weights(batch, weights, key="update_id")
+                scored = score_with_weights(batch, weights)
                 kept = scored.selectExpr("update_id", "model", "accident_id", "score", "prediction")
                 write_batch(kept, f"{self.folder}/scores", batch_no)
 

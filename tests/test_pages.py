@@ -10,6 +10,7 @@ import pytest
 from crashlens import cli
 from crashlens.jobs import ingest
 from crashlens.operators import paging
+from crashlens.sources import csv_files
 from crashlens.sources.download import Download
 from crashlens.sources.portal import Portal, land_resources
 from crashlens.sources.tables import SCHEMAS, local_table
@@ -31,7 +32,7 @@ def first_pages(spark, payloads: dict[str, str], years=None, kinds=None) -> Down
 def csv_records(folder: Path) -> tuple[set[tuple], list[list[str]]]:
     """The distinct headers and all records of a CSV folder, read without Spark."""
     headers, records = set(), []
-    for file in folder.glob("*.csv"):
+    for file in folder.glob("part-*"):
         with file.open(newline="", encoding="utf-8") as text:
             header, *rest = csv.reader(text)
         headers.add(tuple(header))
@@ -101,6 +102,53 @@ def test_ingest_forces_all_years_onto_the_newest_fields(spark, tmp_path):
     assert counts == {"2020": 2, "2024": 1, "total": 3}
 
 
+def test_clashing_fields_and_empty_resources_get_their_files(spark, tmp_path):
+    fields = ["YEAR_SOURCE", "year_source"]
+    payloads = {
+        "new": payload([{"YEAR_SOURCE": "own", "year_source": "too"}], 1, fields),
+        "old": payload([], 0, ["A"]),
+        "book": payload([{"RESOURCE_ID": 'a,"b"\r\n'}, {}], 2, ["RESOURCE_ID"]),
+        "blank": payload([], 0, ["CODE", "LABEL, LONG"]),
+    }
+    kinds = dict.fromkeys(("book", "blank"), "codebook")
+    download = first_pages(spark, payloads, {"old": 2020}, kinds)
+    assert rows_of(ingest.ingest(download, str(tmp_path))) == [(["own", "too"], 2024)]
+    assert csv_records(tmp_path / "yearly/year_source=2024") == ({(*fields,)}, [["own", "too"]])
+    assert csv_records(tmp_path / "yearly/year_source=2020") == ({(*fields,)}, [])
+    codebook = tmp_path / "codebook"
+    assert csv_records(codebook / "resource_id=book") == ({("RESOURCE_ID",)}, [[""], ['a,"b"\r\n']])
+    assert csv_records(codebook / "resource_id=blank") == ({("CODE", "LABEL, LONG")}, [])
+    exported = ingest.export_codebooks(download, str(codebook))
+    assert rows_of(exported) == [("book", ["RESOURCE_ID"], [c]) for c in (None, 'a,"b"\r\n')]
+
+    unusable = first_pages(spark, {"book": "<html>"}, kinds=kinds)
+    assert ingest.export_codebooks(unusable, str(codebook)).isEmpty()
+    assert not list(codebook.glob("resource_id=*"))
+
+
+def test_a_long_codebook_has_its_header_in_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 2)
+    page = payload([{"N": n} for n in range(21)], 21, ["N"])
+    ingest.export_codebooks(first_pages(spark, {"b": page}, kinds={"b": "codebook"}), str(tmp_path))
+    assert len(list(tmp_path.glob("*/part-*"))) == 11
+    assert csv_records(tmp_path / "resource_id=b") == ({("N",)}, sorted([str(n)] for n in range(21)))
+
+
+def test_ingest_reports_truncated_resources(spark, tmp_path, caplog):
+    payloads = {name: payload(numbered_records(0, 1), n) for name, n in (("cut", 500), ("all", 1))}
+    ingest.ingest(first_pages(spark, payloads), str(tmp_path))
+    assert "not read up to their declared total: 1" in caplog.text
+    assert csv_records(tmp_path / "incomplete")[1] == [["cut", "1", "1", "500", "missing_page", "0"]]
+
+
+def test_totals_are_numbers_cut_toward_zero_or_strings_of_digits(spark):
+    totals = {"53": 53, "53.9": 53, "-2.5": -2, "1e3": 1000, '" +53 "': 53, str(2**63 - 1): 2**63 - 1}
+    totals |= dict.fromkeys(['"53.0"', '"many"', "true", "null", "[1]", "{}", str(2**63), "1e30"])
+    envelope = '{"result":{"fields":[],"total":%s,"records":[]}}'
+    download = first_pages(spark, {text: envelope % text for text in totals})
+    assert dict(rows_of(download.index.select("resource_id", "declared_total"))) == totals
+
+
 def test_ingest_needs_a_first_page(spark, tmp_path):
     with pytest.raises(ValueError, match="usable first page"):
         ingest.ingest(first_pages(spark, {"only": "<html>"}), str(tmp_path))
@@ -165,6 +213,18 @@ def test_the_download_command_lands_pages_for_ingest(spark, tmp_path):
     assert rows_of(records.selectExpr("cells[0]")) == [("0",), ("1",), ("2",)]
 
 
+def test_the_download_command_takes_ids_and_fails_while_incomplete(spark, tmp_path):
+    (tmp_path / "a-0.json").write_text(payload(numbered_records(0, 2), 2))
+    url = tmp_path.as_uri() + "/{resource_id}-{offset}.json"
+    command = ["download", str(tmp_path), "--url", url, "--resource", "2023=a", "--codebook", "b"]
+    with pytest.raises(SystemExit, match="Incomplete resources: 1"):
+        cli.main(command)
+    (tmp_path / "b-0.json").write_text(payload([{"CODE": 1}], 1, ["CODE"]))
+    cli.main(command)
+    listed = Download.in_folder(spark, str(tmp_path)).resources
+    assert rows_of(listed) == [("a", "accidents", 2023), ("b", "codebook", 2023)]
+
+
 def test_a_request_fills_in_the_url(tmp_path):
     (tmp_path / "a b-7-3.json").write_text("עמוד", encoding="utf-8")
     portal = Portal(tmp_path.as_uri() + "/{resource_id}-{limit}-{offset}.json")

@@ -67,6 +67,19 @@ def test_update_feeds_may_be_repeated_and_reordered(spark, awkward_dir, tmp_path
     assert_same_rows(quarantined, updates.where("accident_id IS NULL").distinct())
 
 
+def test_a_small_second_feed_writes_only_its_own_rows(spark, tiny_dir, tmp_path):
+    accidents, updates = (table(spark, tiny_dir, n) for n in ("accidents", "accident_updates"))
+    apply_updates(accidents, updates.where("update_id % 50 != 0"), str(tmp_path))
+    before, later = file_stamps(tmp_path / "accidents"), updates.where("update_id % 50 = 0")
+    merged = apply_updates(accidents, later, str(tmp_path))
+    assert_same_rows(merged, merge_updates(accidents, updates))
+
+    after = file_stamps(tmp_path / "accidents")
+    assert before.items() <= after.items()
+    added = [str(file) for file in after.keys() - before.keys() if file.suffix == ".parquet"]
+    assert 0 < spark.read.parquet(*added).count() <= later.count()
+
+
 def test_working_folders_lie_in_the_configured_checkpoint_folder(spark):
     root = storage.checkpoint_root(spark)
     assert root == spark.conf.get(storage.CHECKPOINT_SETTING, root)

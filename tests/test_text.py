@@ -83,7 +83,8 @@ def test_a_combined_file_from_another_writer_is_typed_by_its_header(spark, tmp_p
         csv.writer(file).writerows(records)
     typed = load_combined(spark, str(tmp_path / "combined.csv"), str(tmp_path / "typed"))
     assert typed.columns == ["row_id", "humrat_teuna", "shaa", "location_note", "year_source"]
-    assert rows_of(typed) == [(0, 2, 7, 'two\n"lines"', 2024), (1, None, None, None, 2023)]
+    assert rows_of(typed.drop("row_id")) == [(None, None, None, 2023), (2, 7, 'two\n"lines"', 2024)]
+    assert typed.select("row_id").distinct().count() == 2
 
 
 def test_missing_input_is_a_clear_error(spark, tmp_path):
