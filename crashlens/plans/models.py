@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.accidents import ALL_FEATURES, FIRST_GUESS_FEATURES, ROW_KEY
 from crashlens.models.base import Classifier, MajorityClassifier, scores
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
+from crashlens.models.calibration import fit_calibration, with_risk
 from crashlens.models.designs import Designs
 from crashlens.models.forest import ForestClassifier
 from crashlens.models.linear import LogisticClassifier, SvmClassifier
@@ -119,6 +120,21 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each saved model's map from margin to real risk, and apply it to the new extract."""
+    weights = table(spark, data_dir, "linear_weights")
+
+    def margins(rows: DataFrame) -> DataFrame:
+        scored = score_with_weights(rows, weights)
+        return scored.selectExpr("model", ROW_KEY, "label", "round(margin, 9) AS margin")
+
+    maps = fit_calibration(margins(training_rows(spark, data_dir)))
+    stored = write_table(maps, replaceable_folder(spark, output_dir, "calibration"))
+    return with_risk(margins(new_rows(spark, data_dir)), stored, ROW_KEY)
+
+
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each saved linear model on the whole accident history, year by year."""
     weights = table(spark, data_dir, "linear_weights")

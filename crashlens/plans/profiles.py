@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.accidents import ALL_FEATURES, CODE_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, SEVERITY
 from crashlens.features.vocabulary import MIN_FREQUENT_ROWS
-from crashlens.operators import decoding, exploration, profiling
+from crashlens.operators import decoding, exploration, interactions, profiling
 from crashlens.plans.wiring import replaceable_folder, training_rows
 from crashlens.sources.tables import table, write_table
 
@@ -60,6 +60,11 @@ def preconception_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.risk_factor_cube(training_rows(spark, data_dir))
 
 
+def code_pair_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs of scene codes tell more about severity together than apart."""
+    return interactions.pair_information(training_rows(spark, data_dir), CODE_COLUMNS)
+
+
 def decode_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on_unknown: bool = False
 ) -> DataFrame:

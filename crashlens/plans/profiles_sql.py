@@ -79,3 +79,33 @@ _DECODED = """coalesce(
     {c}::text, '__MISSING__') AS {c}"""
 
 LABELLED_CODES = f"SELECT row_id, {for_each(CODE_COLUMNS, _DECODED)} FROM accidents"
+
+PAIR_INFORMATION = f"""
+WITH cells AS (FROM {categories_of(TRAINING, "row_id", "label")}),
+paired AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, a.label,
+        a.category || ',' || b.category AS codes
+    FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.feature_no <= b.feature_no),
+counted AS (
+    SELECT feature_a, feature_b, label, codes, count(*) AS n,
+        sum(count(*)) OVER (PARTITION BY feature_a, feature_b, codes) AS in_group
+    FROM paired GROUP BY feature_a, feature_b, label, codes),
+merged AS (
+    SELECT feature_a, feature_b, label, if(in_group < 40, 'rest', codes) AS name, sum(n) AS n
+    FROM counted GROUP BY ALL),
+shares AS (
+    SELECT *, sum(n) OVER (PARTITION BY feature_a, feature_b) AS total,
+        sum(n) OVER (PARTITION BY feature_a, feature_b, name) AS in_group,
+        sum(n) OVER (PARTITION BY feature_a, feature_b, label) AS in_class
+    FROM merged),
+measured AS (
+    SELECT feature_a, feature_b, count(DISTINCT name) AS n_groups,
+        sum(n / total * ln(n * total / (in_group * in_class)))
+            - (n_groups - 1) / (2 * max(total)) AS info
+    FROM shares GROUP BY feature_a, feature_b)
+SELECT pair.feature_a, pair.feature_b, pair.n_groups, a.info AS info_a, b.info AS info_b,
+    pair.info AS info_pair, pair.info - a.info - b.info AS synergy
+FROM measured pair
+JOIN measured a ON a.feature_a = pair.feature_a AND a.feature_b = pair.feature_a
+JOIN measured b ON b.feature_a = pair.feature_b AND b.feature_b = pair.feature_b
+WHERE pair.feature_a <> pair.feature_b"""

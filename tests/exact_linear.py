@@ -29,13 +29,14 @@ class ExactLinearModel:
         features: FeatureSet = ALL_FEATURES,
         hinge: bool = False,
         balanced: bool = True,
+        penalty: float = 1,
     ) -> None:
         self.train, self.features, self.hinge = train, features, hinge
         self.design = self.encode(train)
         self.sign = 2.0 * train.label.to_numpy() - 1
         class_rows = train.label.map(train.label.value_counts()).to_numpy()
         self.row_weight = len(train) / (2 * class_rows) if balanced else np.ones(len(train))
-        self.penalty = np.append(np.ones(self.design.shape[1] - 1), float(hinge))
+        self.penalty = penalty * np.append(np.ones(self.design.shape[1] - 1), float(hinge))
 
         x, self.solution = self.design.to_numpy(), np.zeros(self.design.shape[1])
         for _ in range(30):

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.tuning import ParamGridBuilder
 
 from crashlens.accidents import CODE_COLUMNS, FIRST_GUESS_FEATURES, FeatureSet
-from crashlens.features.numeric import NumericStats, fit_numerics, transform_numerics
+from crashlens.features.numeric import NumericStats, fit_numerics, fit_quantiles, transform_numerics
 from crashlens.features.stages import ClassWeights, LinearFeatures, TreeFeatures
 from crashlens.features.target_rates import OrderedRates
 from crashlens.features.vocabulary import Vocabulary
@@ -94,6 +95,21 @@ def test_ordered_rates_ignore_the_own_label_and_the_number_of_stretches(spark):
     assert_same_rows(*own_rates)
 
 
+def test_quantile_edges_are_exact(spark):
+    rows = spark.range(1, 101).selectExpr("double(id * id) AS wide", "id % 3 AS few")
+    edges = fit_quantiles(rows, rows.columns, n_bins=4)
+    assert [cuts.tolist() for cuts in edges] == [[25**2, 50**2, 75**2], [0, 1]]
+
+
+def test_settings_can_be_given_as_params(spark):
+    rows = local_table(spark, [(c, 0) for c in "aabc"], "c string, label int")
+    stage = LinearFeatures(FeatureSet(("c",)))
+    grid = ParamGridBuilder().addGrid(stage.getParam("min_rows"), [1, 2]).build()
+    fitted = Pipeline(stages=[stage]).fit(rows, grid)
+    assert [model.stages[0].profile.vocabulary.width for model in fitted] == [3, 2]
+    assert stage.getOrDefault("min_rows") == 40
+
+
 def test_stages_save_and_load_inside_a_stock_pipeline(spark, tiny_dir, tmp_path):
     tree = DecisionTreeClassifier(weightCol="weight", maxDepth=3)
     pipeline = Pipeline(stages=[TreeFeatures(FIRST_GUESS_FEATURES), ClassWeights(), tree])

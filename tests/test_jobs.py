@@ -19,6 +19,7 @@ from crashlens.features.stages import LinearFeatures
 from crashlens.jobs import training
 from crashlens.jobs.experiments import Result, results_table
 from crashlens.jobs.study import run_study
+from crashlens.models import designs
 from crashlens.models.base import MajorityClassifier, MajorityModel
 from crashlens.models.catalogue import study_models
 from crashlens.persistence import load_model, save_model
@@ -90,6 +91,18 @@ def test_only_finished_models_of_the_same_run_are_reused(spark, tiny_dir, tmp_pa
     assert not (tmp_path / "comparison").exists()
     with pytest.raises(ValueError, match="input has changed"):
         training.TrainingRun.open(rows.where("year_source > 2020"), folder, resume=True)
+    for name in ("row_id", "shaa"):
+        with pytest.raises(ValueError, match="input has changed"):
+            training.TrainingRun.open(rows.withColumn(name, rows[name] + 1), folder, resume=True)
+
+
+def test_models_share_an_encoding_that_is_timed_apart(spark, tiny_dir, tmp_path, monkeypatch):
+    built, materialize = [], designs.materialize
+    monkeypatch.setattr(designs, "materialize", lambda rows: built.append(rows) or materialize(rows))
+    run = training.TrainingRun.open(training_rows(spark, tiny_dir), str(tmp_path))
+    run.fit(study_models("logistic_regression", "linear_svm"))
+    assert len(built) == 1
+    assert min(json.loads((tmp_path / "encoding.json").read_text()).values()) > 0
 
 
 def test_promotion_leaves_nothing_of_an_earlier_winner(spark, small_dir, tmp_path):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -7,8 +9,10 @@ from pyspark.ml.classification import LogisticRegression
 
 from crashlens.accidents import ALL_FEATURES, FEATURE_GROUPS, FIRST_GUESS_FEATURES, FeatureSet
 from crashlens.features.stages import ClassWeights, LinearFeatures
+from crashlens.jobs.tuning import tune
 from crashlens.models import linear_passes
 from crashlens.models.base import scores
+from crashlens.models.boosting import CategoricalBoostingClassifier
 from crashlens.models.linear import LogisticClassifier
 from crashlens.models.weight_tables import score_with_weights
 from crashlens.operators.split import stratified_holdout
@@ -16,7 +20,7 @@ from crashlens.plans import experiments, models
 from crashlens.plans.wiring import new_rows, training_rows
 from crashlens.sources.tables import table
 from tests.exact_linear import ExactLinearModel, accidents
-from tests.support import assert_same_rows, frame, macro_f1, pair_auc
+from tests.support import assert_same_rows, frame, macro_f1, pair_auc, rows_of
 
 FEW_FEATURES = FeatureSet(("sug_dereh", "yom_layla"), ("x",))
 
@@ -145,3 +149,44 @@ def test_repeated_holdout_refits_on_each_split(spark, tiny_dir):
     for row in results[results.split_seed == 44].itertuples():
         exact = ExactLinearModel(rows[~in_test], hinge=row.model == "linear_svm")
         assert_measured_like(row, exact, rows[in_test])
+
+
+def test_tuning_matches_exact_fits_on_each_fold(spark, tiny_dir, tmp_path):
+    tuned = frame(experiments.cross_validated_tuning(spark, tiny_dir, str(tmp_path)), "penalty")
+    rows = accidents(tiny_dir)
+    fold = rows.groupby("label").cumcount() % 5
+    for row in tuned.itertuples():
+        measured = []
+        for number, held_out in rows.groupby(fold):
+            margins = ExactLinearModel(rows[fold != number], penalty=row.penalty).margins(held_out)
+            label = held_out.label
+            measured.append((macro_f1(label, margins > 0), pair_auc(label, margins)))
+        assert (row.cv_macro_f1, row.cv_roc_auc) == pytest.approx(np.mean(measured, 0), abs=0.002)
+
+    (best,) = tuned[tuned.is_best].itertuples()
+    assert best.cv_macro_f1 == tuned.cv_macro_f1.max()
+    assert tuned.test_roc_auc.notna().equals(tuned.is_best)
+    new = accidents(tiny_dir, "new_accidents")
+    margins = ExactLinearModel(rows, penalty=best.penalty).margins(new)
+    assert best.test_roc_auc == pytest.approx(pair_auc(new.label, margins), abs=0.001)
+    saved = json.loads((tmp_path / "tuned_model/setting.json").read_text())
+    assert saved == {"c": 1 / best.penalty}
+
+
+def test_any_classifier_can_be_tuned(spark, tmp_path):
+    rows = spark.range(200).selectExpr(
+        "id AS row_id", "id % 2 AS x", "int(id % 3 = 0) AS y", "int(id % 2 = int(id % 3 = 0)) label"
+    )
+    classifier = CategoricalBoostingClassifier(FeatureSet(numeric=("x", "y")), n_trees=2)
+    tuned = tune(classifier, [{"depth": 1}, {"depth": 2}], rows, rows, str(tmp_path), n_folds=2)
+    assert rows_of(tuned.select("place", "test_macro_f1")) == [(0, None), (1, 1.0)]
+
+
+def test_both_ways_of_scoring_treat_repeated_and_null_keys_alike(spark, tiny_dir):
+    new = new_rows(spark, tiny_dir).selectExpr("* EXCEPT (row_id)", "nullif(row_id % 3, 0) row_id")
+    weights = table(spark, tiny_dir, "linear_weights")
+    in_place, by_join = (
+        score_with_weights(new, weights, max_inline_models=most).select("row_id", "model", "margin")
+        for most in (32, 0)
+    )
+    assert_same_rows(by_join, in_place)

@@ -49,6 +49,7 @@ STATED = {
     profiles.severity_by_year: profiles_sql.SEVERITY_PER_YEAR,
     profiles.serious_rate_by_code: profiles_sql.SERIOUS_RATES,
     profiles.preconception_check: profiles_sql.RISK_FACTOR_CUBE,
+    profiles.code_pair_interactions: profiles_sql.PAIR_INFORMATION,
     profiles.decode_strict: profiles_sql.NAMED_SEVERITIES,
     profiles.decode_default: profiles_sql.LABELLED_CODES,
     features.prepare_training_table: features_sql.TRAINING_TABLE,
