@@ -36,7 +36,7 @@ DERIVATIVE_GRID = 2.0**-24
 TREES_PER_CHECKPOINT = 10
 
 # Pieces this short keep their temporary arrays in the processor's cache.
-CACHE_SIZED_ROWS = 256
+CACHE_SIZED_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,11 @@ def splits_of(edges: Edges) -> Splits:
 
 
 class BoostingBlock:
-    """Some rows at their current margins, and their share of every sum that boosting asks for."""
+    """Some rows at their current margins, and their share of every sum that boosting asks for.
+
+    A *cell* is one bin of one feature. Rows are added only to their unusual cells, which halves
+    the work; each feature's commonest cell gets what is left of the total.
+    """
 
     def __init__(
         self,
@@ -118,15 +122,20 @@ class BoostingBlock:
         class_weights: np.ndarray,
         splits: Splits,
     ) -> None:
+        first_cells = splits.starts[:-1].astype(np.min_scalar_type(splits.starts[-1]))
+        cells = np.add(bins.T, first_cells, order="C")
+        self.usual = first_cells + [np.bincount(column).argmax() for column in bins]
+        n_unusual = (cells != self.usual).sum(axis=1)
+        cells = np.take_along_axis(cells, np.argsort(cells == self.usual, kind="stable"), axis=1)
+
         # Rows are sorted into four runs: fitted or validating, and light or serious.
         run = 2 * validates + label
-        order = np.argsort(run, kind="stable")
+        order = np.lexsort((n_unusual, run))
         self.run_sizes = np.bincount(run, minlength=4)
         self.n_fitted = self.run_sizes[:2].sum()
+        self.cells, self.n_unusual = cells[order], n_unusual[order].astype(np.uint16)
         self.bins, self.label = bins.take(order, axis=1), label[order].astype(np.uint8)
         self.class_weights, self.splits = class_weights, splits
-        first_cells = splits.starts[:-1].astype(np.min_scalar_type(splits.starts[-1]))
-        self.cells = np.add(self.bins.T[: self.n_fitted], first_cells, order="C")
         self._move_to(np.zeros(len(label)))
 
     def with_tree(self, steps: np.ndarray, values: np.ndarray) -> BoostingBlock:
@@ -142,20 +151,15 @@ class BoostingBlock:
         return np.reshape([sums, self.run_sizes], (2, 2, 2))
 
     def of_leaf(self, steps: list[Step], leaf: int) -> np.ndarray:
-        sums = np.zeros((2, len(self.splits.feature)), complex)
         rows = np.flatnonzero(self._leaves_after(steps) == leaf)
-        self._add_up(sums, rows)
-        for start in range(0, len(rows), 4 * CACHE_SIZED_ROWS):
-            cells = self.cells.take(rows[start : start + 4 * CACHE_SIZED_ROWS], axis=0)
-            sums[1] += np.bincount(cells.ravel(), minlength=sums.shape[1])
-        return self.splits.accumulated(sums)
+        amounts = self.derivatives[rows], np.ones(len(rows))
+        return np.vstack([self._histograms(rows, amount, None, 1) for amount in amounts])
 
     def of_level(self, steps: list[Step], moved: bool) -> np.ndarray:
         leaf, n_leaves = self._leaves_after(steps), 2 ** max(0, len(steps) - 1)
-        sums = np.zeros((n_leaves, len(self.splits.feature)), complex)
         rows = np.flatnonzero((leaf >= n_leaves) == moved)
-        self._add_up(sums, rows, (leaf[rows] & (n_leaves - 1)).astype(np.intp) * sums.shape[1])
-        return self.splits.accumulated(sums)
+        above = (leaf[rows] & (n_leaves - 1)).astype(np.intp) if n_leaves > 1 else None
+        return self._histograms(rows, self.derivatives[rows], above, n_leaves)
 
     def _move_to(self, margin: np.ndarray) -> None:
         label = self.label[: self.n_fitted]
@@ -173,14 +177,26 @@ class BoostingBlock:
         self._n_steps = len(steps)
         return self._leaf
 
-    def _add_up(self, sums: np.ndarray, rows: np.ndarray, shift: np.ndarray | None = None) -> None:
-        derivatives, flat = self.derivatives[rows], sums.ravel()
-        for start in range(0, len(rows), CACHE_SIZED_ROWS):
+    def _histograms(
+        self, rows: np.ndarray, amounts: np.ndarray, leaf: np.ndarray | None, n_leaves: int
+    ) -> np.ndarray:
+        sums = np.zeros((n_leaves, len(self.splits.feature)), amounts.dtype)
+        starts = np.arange(0, len(rows), CACHE_SIZED_ROWS)
+        widths = np.maximum.reduceat(self.n_unusual[rows], starts)
+        for start, width in zip(starts.tolist(), widths.tolist(), strict=True):
             some = slice(start, start + CACHE_SIZED_ROWS)
-            cells = self.cells.take(rows[some], axis=0).astype(np.intp)
-            if shift is not None:
-                cells += shift[some, None]
-            np.add.at(flat, cells.ravel(), derivatives[some].repeat(len(self.bins)))
+            cells = self.cells.take(rows[some], axis=0)[:, :width].T.astype(np.intp, order="C")
+            if leaf is not None:
+                cells += leaf[some] * sums.shape[1]
+            np.add.at(sums.ravel(), cells.ravel(), amounts[None, some].repeat(width, 0).ravel())
+
+        totals = np.zeros(n_leaves, amounts.dtype)
+        if leaf is None:
+            totals += amounts.sum()
+        else:
+            np.add.at(totals, leaf, amounts)
+        sums[:, self.usual] += totals[:, None] - np.add.reduceat(sums, self.splits.starts[:-1], 1)
+        return self.splits.accumulated(sums)
 
 
 class AllBlocks:

@@ -20,11 +20,11 @@ from crashlens.models.bootstrap import N_BAGS, bag_weights, bootstrap_draw
 from crashlens.models.forest_levels import MAX_BLOCK_ROWS, MAX_DEPTH, Levels
 from crashlens.models.passes import PACKED_SCHEMA, Block, packed
 from crashlens.models.tree_nodes import NODE, leaves_reached
-from crashlens.operators.blocks import block_count, block_of, by_block
+from crashlens.operators.blocks import BLOCK_ROWS, MIN_BLOCKS, block_of, by_block
 from crashlens.operators.partitioning import materialize, small_table_bytes, spread
 from crashlens.persistence import StoredModel
 
-BLOCKS_PER_SHARD = 8
+BLOCKS_PER_SHARD = 2
 
 # Trees are sent to the rows in portions of this many small tables.
 BROADCAST_FACTOR = 8
@@ -42,7 +42,7 @@ class ForestClassifier(TreeClassifier):
     max_depth: int = 20
     min_leaf_rows: int = 2
     n_candidates: int | None = None
-    block_rows: int = 60_000
+    block_rows: int = BLOCK_ROWS
 
     def levels(self, class_weights: np.ndarray, n_features: int, n_blocks: int = 1) -> Levels:
         if not 1 <= self.max_depth <= MAX_DEPTH or self.block_rows > MAX_BLOCK_ROWS:
@@ -65,7 +65,7 @@ class ForestClassifier(TreeClassifier):
         for drawn in bag_weights(rows, self.n_trees, self.seed, self.key).collect():
             weights[drawn.bag, drawn.label] = drawn.weight
 
-        n_blocks = block_count(sum(sizes.values()), self.block_rows)
+        n_blocks = max(MIN_BLOCKS, math.ceil(sum(sizes.values()) / self.block_rows))
         draw = bootstrap_draw(self.key, self.seed)
         dealt = rows.selectExpr("*", f"{draw} AS draw", f"{block_of(draw, n_blocks)} AS block_no")
         blocks = by_block(dealt, n_blocks).groupBy("block_no").applyInArrow(_pack, PACKED_SCHEMA)

@@ -1,9 +1,9 @@
 """Growing all trees of a forest level by level, with one aggregation by tree and node per level.
 
-Blocks of rows stay where they are cached. For each tree, a block counts its drawn rows by node,
-candidate feature, bin and label. Spark brings the counts of a node together, where its best split
-is chosen, and each block is told the splits of just the nodes in which it has rows. So no task
-holds the table or the forest, and nothing is collected.
+A *tile* is a block of rows with a quarter of the trees, and stays where it is cached. For each of
+its trees, it counts the drawn rows by node, candidate feature, bin and label. Spark brings the
+counts of a node together, where its best split is chosen, and each tile is told the splits of just
+the nodes in which it has rows. So no task holds the table or the forest, and nothing is collected.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from crashlens.models.bootstrap import mixed, times_drawn
 from crashlens.models.passes import Block, cached
 from crashlens.models.tree_nodes import NO_SPLIT, SPLIT, assemble, bins_asked
 
+TILES_PER_BLOCK = 4
+
 # An open node is its path, above the number of times that its candidates were all constant.
 ATTEMPT_BITS = 16
 MAX_DEPTH = 62 - ATTEMPT_BITS
@@ -33,10 +35,10 @@ TAG_BITS = TIMES_BITS + 1
 OPTION_SHIFT = BIN_BITS + TAG_BITS
 MAX_BLOCK_ROWS = 2 ** (COUNT_BITS - 1)
 
-# What a block is told about a node: its question, and the open nodes below it or 0.
+# What a tile is told about a node: its question, and the open nodes below it or 0.
 MOVE = np.dtype([("below", "<i8", 2), ("feature", "<u2"), ("threshold", "u1")])
 
-# A block's rows in open nodes of one tree, their tags, their places in a list of nodes, that list.
+# A tile's rows in open nodes of one tree, their tags, their places in a list of nodes, that list.
 Walk = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -64,8 +66,9 @@ class Levels:
 
     def grow(self, blocks: RDD, n_blocks: int) -> RDD:
         """``(tree, nodes)`` from ``(block_no, block)``, a block having bins, labels and draws."""
-        n_tasks = max(n_blocks, blocks.context.defaultParallelism)
-        walking = cached(blocks.partitionBy(n_blocks).mapValues(self._plant))
+        n_tiles = n_blocks * TILES_PER_BLOCK
+        n_tasks = max(n_tiles, blocks.context.defaultParallelism)
+        walking = cached(blocks.flatMap(_tiles).partitionBy(n_tiles).map(self._plant, True))
         levels, left_behind = [], None
         while True:
             level = cached(walking.flatMap(self._count).groupByKey(n_tasks).map(self._decide))
@@ -76,7 +79,7 @@ class Levels:
                 done.unpersist()
             if not is_growing:
                 break
-            news = level.flatMap(itemgetter(2)).partitionBy(n_blocks)
+            news = level.flatMap(itemgetter(2)).partitionBy(n_tiles)
             left_behind = walking
             walking = cached(walking.union(news).mapPartitions(self._advance, True))
         walking.unpersist()
@@ -98,18 +101,19 @@ class Levels:
     def _shard(self, nodes: np.ndarray) -> np.ndarray:
         return (mixed(nodes, 0) >> 32) % self.n_shards
 
-    def _plant(self, block: Block) -> Block:
+    def _plant(self, numbered: tuple[int, Block]) -> tuple[int, Block]:
+        tile_no, block = numbered
         walks, short = {}, np.min_scalar_type(len(block.label))
-        for tree in range(len(self.class_weights)):
+        for tree in range(tile_no % TILES_PER_BLOCK, len(self.class_weights), TILES_PER_BLOCK):
             times = times_drawn(block.draws, tree)
             if len(rows := np.flatnonzero(times).astype(short)):
                 tag = block.label[rows] << TIMES_BITS | times[rows]
                 walks[tree] = rows, tag, np.zeros(len(rows), short), np.array([ROOT])
-        return Block(bins=block.bins, walks=walks)
+        return tile_no, Block(bins=block.bins, walks=walks)
 
     def _count(self, numbered: tuple[int, Block]) -> Iterator[tuple[int, tuple]]:
-        """Per tree and shard: the block's nodes, and its sorted keys above their row counts."""
-        block_no, block = numbered
+        """Per tree and shard: the tile's nodes, and its sorted keys above their row counts."""
+        tile_no, block = numbered
         for tree, (rows, tag, place, nodes) in block.walks.items():
             row_start, place = rows.astype(np.intp) * self.n_features, place.astype(np.intp)
             n_keys = len(nodes) * self.n_candidates << OPTION_SHIFT
@@ -127,14 +131,14 @@ class Levels:
             cuts = np.searchsorted(counted, firsts[1:] * self._per_node)
             pieces = np.split(nodes, firsts[1:]), np.split(counted, cuts)
             for shard, first, own, part in zip(shards.tolist(), firsts, *pieces, strict=True):
-                yield tree * self.n_shards + shard, (block_no, own, part - first * self._per_node)
+                yield tree * self.n_shards + shard, (tile_no, own, part - first * self._per_node)
 
     @property
     def _per_node(self) -> int:
         return self.n_candidates << OPTION_SHIFT + COUNT_BITS
 
     def _decide(self, group: tuple[int, Iterable[tuple]]) -> tuple[int, np.ndarray, list, bool]:
-        """The tree, the splits of a shard, the news for each block, and whether a node is open."""
+        """The tree, the splits of a shard, the news for each tile, and whether a node is open."""
         (tree, shard), reports = divmod(group[0], self.n_shards), list(group[1])
         nodes = np.sort(np.concatenate([own for _, own, _ in reports]))
         nodes = nodes[np.diff(nodes, prepend=0) > 0]
@@ -161,8 +165,8 @@ class Levels:
         moves["below"][parent] = paths * ROOT * (can_split & (paths < 2**self.max_depth))
         moves["feature"][parent], moves["threshold"][parent] = splits["feature"], cuts.threshold
         news = [
-            (block_no, (tree, shard, moves.take(place).tobytes()))
-            for place, (block_no, _, _) in zip(places, reports, strict=True)
+            (tile_no, (tree, shard, moves.take(place).tobytes()))
+            for place, (tile_no, _, _) in zip(places, reports, strict=True)
         ]
         return tree, splits, news, bool(moves["below"].any())
 
@@ -200,21 +204,21 @@ class Levels:
         return cuts, np.bincount(node, minlength=n_nodes) > 0
 
     def _advance(self, items: Iterator[tuple[int, Block | tuple]]) -> Iterator[tuple[int, Block]]:
-        """Move the rows of a partition's block one level down, by the news that it was sent."""
+        """Move the rows of a partition's tile one level down, by the news that it was sent."""
         blocks, news = {}, defaultdict(list)
-        for block_no, item in items:
+        for tile_no, item in items:
             if isinstance(item, Block):
-                blocks[block_no] = item
+                blocks[tile_no] = item
             else:
-                news[block_no, item[0]].append(item)
-        for block_no, block in blocks.items():
+                news[tile_no, item[0]].append(item)
+        for tile_no, block in blocks.items():
             walks = {}
             for tree, walk in block.walks.items():
-                moves = b"".join(told for _, _, told in sorted(news[block_no, tree]))
+                moves = b"".join(told for _, _, told in sorted(news[tile_no, tree]))
                 walk = self._step(block.bins, walk, np.frombuffer(moves, MOVE))
                 if len(walk[0]):
                     walks[tree] = walk
-            yield block_no, Block(bins=block.bins, walks=walks)
+            yield tile_no, Block(bins=block.bins, walks=walks)
 
     def _step(self, bins: np.ndarray, walk: Walk, moves: np.ndarray) -> Walk:
         rows, tag, place, _ = walk
@@ -235,6 +239,11 @@ class Levels:
         return tree, assemble(np.concatenate(list(splits)), root_value).tobytes()
 
 
+def _tiles(numbered: tuple[int, Block]) -> list[tuple[int, Block]]:
+    block_no, block = numbered
+    return [(block_no * TILES_PER_BLOCK + tile, block) for tile in range(TILES_PER_BLOCK)]
+
+
 def _gini(side: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Half the Gini impurity, times the weight, of sides given as rows, light and serious draws."""
     light, serious = side[1] * weights[0], side[2] * weights[1]

@@ -175,7 +175,7 @@ def test_every_forest_node_has_the_best_split_of_its_own_bootstrap_for_any_block
     trees = list(forest_parts(classifier, designs))
     for tree, parts in enumerate(trees):
         check_subtree(classifier, tree, *parts)
-    in_shards = forest_parts(replace(classifier, block_rows=200), designs)
+    in_shards = forest_parts(replace(classifier, block_rows=700), designs)
     assert [parts[0].tobytes() for parts in in_shards] == [parts[0].tobytes() for parts in trees]
 
 
