@@ -54,12 +54,12 @@ def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .where("NOT all_stay"),
         "dropped-rows",
     )
-    packed = docs.select(row_key(), carried(docs.columns))
-    staying = lookup_join(packed, contested.select("row_key"), ["row_key"], "anti")
+    packed, key = docs.select(row_key(), carried(docs.columns)), ["row_key"]
+    staying = lookup_join(packed, contested.select("row_key"), key, "anti", salt_by=key)
     repeated = contested.where("one_stays").select("row_key")
     if not repeated.isEmpty():
         staying = staying.unionByName(
-            lookup_join(packed, repeated, ["row_key"], "semi")
+            lookup_join(packed, repeated, key, "semi", salt_by=key)
             .groupBy("row_key")
             .agg(F.min_by("carried", F.col("carried").cast("string")).alias("carried"))
         )

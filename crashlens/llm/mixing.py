@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     packed = docs.select(row_key(), _queue(), carried(docs.columns))
     # Repeated rows share a key, under which their uses were added up.
     return (
-        lookup_join(packed, uses, keys)
+        lookup_join(packed, uses, keys, salt_by=keys)
         .dropDuplicates(keys)
         .select("carried", F.explode(F.sequence(F.lit(1), "count")))
         .select("carried.*")

@@ -41,7 +41,8 @@ BASE_QUALITY_COUNTS = rf"""
     ), placed AS (
         SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
     ), windows AS (
-        SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+        SELECT doc_id, place,
+            word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
         FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     ), repeats AS (
         SELECT doc_id, count(DISTINCT place + step) AS n

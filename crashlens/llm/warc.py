@@ -89,7 +89,7 @@ def normalise_archives(
             yield batch
 
     listing = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
-    done = listing.select("path").mapInArrow(rewrite, "path string")
+    done = listing.selectExpr("_metadata.file_path AS path").mapInArrow(rewrite, "path string")
     done.write.save(format="noop", mode="append")
     storage.mark_finished(spark, folder)
     return read_index(spark, folder)

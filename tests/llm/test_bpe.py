@@ -14,7 +14,8 @@ from crashlens.sources.tables import local_table, table
 from tests.llm.samples import documents, prose
 from tests.support import rows_of
 
-PARTS = [*" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ​\0'sé😀漢٣½.-_7", "  ", "'ll", "'T", "the", "aaa"]
+BLANKS = " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ​\0"
+PARTS = [*BLANKS, *" 'sé😀漢٣½.-_7", "  ", "'ll", "'T", "the", "aaa"]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def test_the_leftmost_pair_of_least_rank_merges_and_whole_tokens_stay(spark):
 
 def test_missing_and_unknown_ids(spark, ranks):
     assert bpe.encode(documents(spark, []), ranks, with_decoded=True).isEmpty()
-    assert rows_of(bpe.decode(local_table(spark, [(1, None)], bpe.ENCODED), ranks)) == [(1, [], b"")]
+    without_ids = local_table(spark, [(1, None)], bpe.ENCODED)
+    assert rows_of(bpe.decode(without_ids, ranks)) == [(1, [], b"")]
     with pytest.raises(PythonException, match="not in the vocabulary"):
         bpe.decode(local_table(spark, [(1, [5, 60_000])], bpe.ENCODED), ranks).collect()
 

@@ -61,8 +61,8 @@ def test_turns_and_masked_text_read_back_exactly(spark):
         for conv_id, turns in CONVERSATIONS.items()
         for turn, (role, text) in enumerate(turns)
     ]
-    rows += [(6, None, "user", "last"), (6, 1, "user", "b"), (6, 1, "user", "a"), (6, 0, None, None)]
-    rows += [(6, 1, "user", "a")]
+    rows += [(6, None, "user", "last"), (6, 1, "user", "b"), (6, 1, "user", "a")]
+    rows += [(6, 1, "user", "a"), (6, 0, None, None)]
     odd = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     turns = local_table(spark, rows[::-1], "conv_id long, turn long, role string, text string")
     audit = audit_conversations(format_conversations(as_replies(with_clashes(turns))))
@@ -73,14 +73,15 @@ def test_turns_and_masked_text_read_back_exactly(spark):
 @pytest.mark.parametrize("branches", [3, None])
 def test_paths_match_a_walk_from_every_leaf(spark, branches):
     draw = random.Random(0)
-    parents = {0: None} | {n: draw.choice([0, n - 1, n - 1, draw.randrange(n)]) for n in range(1, 90)}
+    parents = {0: None}
+    parents |= {n: draw.choice([0, n - 1, n - 1, draw.randrange(n)]) for n in range(1, 90)}
     scores = {node: float(draw.randrange(4)) for node in parents}
 
     def path(node):
         return [] if node is None else [*path(parents[node]), node]
 
     paths = [path(leaf) for leaf in parents.keys() - parents.values()]
-    paths.sort(key=lambda nodes: (-sum(map(scores.get, nodes)) / len(nodes), -len(nodes), nodes[-1]))
+    paths.sort(key=lambda own: (-sum(map(scores.get, own)) / len(own), -len(own), own[-1]))
     wanted = [(p[-1], turn, str(node)) for p in paths[:branches] for turn, node in enumerate(p)]
     rows = [(7, node, parent, "user", str(node), scores[node]) for node, parent in parents.items()]
     found = best_paths(local_table(spark, rows, MESSAGES), branches)

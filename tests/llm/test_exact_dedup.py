@@ -14,7 +14,7 @@ ROWS_AND_RESULTS = [
     ((1, "a b"), (2, 3, False)),
     ((2, "a\t\x0bb"), (2, 3, True)),
     ((3, "\rab\n"), (2, 3, False)),
-    ((4, "a b"), (4, 1, True)),
+    ((4, "a\xa0b"), (4, 1, True)),
     ((5, "ba"), (5, 1, True)),
     ((6, None), (8, 3, False)),
     ((7, ""), (8, 3, False)),

@@ -30,7 +30,8 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     model = GatedAttention.untrained(np.full(6, 100.0), seed=0)
     model.weights["output"] += draw.normal(size=model.weights["output"].shape)
-    features, counts, label = draw.integers(256, size=(9, 6)), np.array([1, 5, 3]), np.array([1, 0, 1])
+    features = draw.integers(256, size=(9, 6))
+    counts, label = np.array([1, 5, 3]), np.array([1, 0, 1])
 
     def loss():
         return -np.log(abs(1 - label - model.run(features, counts).score)).mean()
@@ -59,7 +60,8 @@ def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark):
 def test_odd_rows_change_neither_the_bounded_fit_nor_its_saved_copy(spark, tmp_path):
     rows = [(number, prose(number) + NOISE * (number % 2)) for number in range(40)]
     taught = [(number, 1 - number % 2) for number in range(40)]
-    odd = documents(spark, [*rows[::-1], *rows, (None, None), (50, ""), (51, " "), (52, "é" * 10**6)])
+    unlabelled = [(None, None), (50, ""), (51, " "), (52, "é" * 10**6)]
+    odd = documents(spark, rows[::-1] + rows + unlabelled)
     odd_labels = labels(spark, [*taught, *taught, (None, 1), (50, None), (51, 7), (1, 1)])
     bounds = {"max_labelled": 30, "max_passages": 40, "steps": 30}
     model = fit_quality_model(documents(spark, rows), labels(spark, taught), **bounds)
@@ -80,8 +82,8 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, small_dir):
-    scored = queries.quality_scores(spark, small_dir).join(table(spark, small_dir, "labels"), "doc_id")
-    scored = frame(scored, "doc_id")
+    scored = queries.quality_scores(spark, small_dir)
+    scored = frame(scored.join(table(spark, small_dir, "labels"), "doc_id"), "doc_id")
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % doc) % 4 == 2 for doc in scored.doc_id]
     held_out = scored[scored.held_out]
     assert pair_auc(held_out.quality, held_out.score) >= 0.98

@@ -18,12 +18,12 @@ from tests.support import assert_matches_sql, frame, rows_of
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def shuffled(words: str | list[str], n_words: int = 80) -> str:
+def shuffled(words: list[str], n_words: int = 80) -> str:
     return " ".join(random.Random(0).choices(words, k=n_words))
 
 
-RUSSIAN = shuffled("мы долго шли по тихой улице и говорили о том как быстро меняется наш старый город".split())
-GREEK = shuffled("το πρωί τα παιδιά πήγαν στο σχολείο και μετά έπαιξαν στην αυλή με τους φίλους".split())
+RUSSIAN = "мы долго шли по тихой улице и говорили о том как быстро меняется наш старый город"
+GREEK = "το πρωί τα παιδιά πήγαν στο σχολείο και μετά έπαιξαν στην αυλή με τους φίλους"
 
 # Deliberately corrupted texts, made up for the test.
 GLYPHS = shuffled([f"ab{chr(0x1F300 + k)}{chr(0x1F700 + k)}" for k in range(60)])
@@ -48,8 +48,8 @@ def test_counts_of_odd_texts_worked_out_by_hand(spark):
 
 
 def test_fertility_matches_the_tokenisers_and_decides_by_script_and_language(spark):
-    rules, texts = QualityRules(), [RUSSIAN, GREEK, GLYPHS, TWO_LETTERS, DECORATED, DECORATED]
-    texts += [prose(seed) for seed in range(30)]
+    rules, texts = QualityRules(), [shuffled(RUSSIAN.split()), shuffled(GREEK.split())]
+    texts += [GLYPHS, TWO_LETTERS, DECORATED, DECORATED, *map(prose, range(30))]
     rows = [(number, text, "xx" if number == 5 else "en") for number, text in enumerate(texts)]
     docs = documents(spark, rows)
     found = frame(judge_quality(docs), "doc_id")

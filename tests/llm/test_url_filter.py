@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, frame, rows_of
 
 # All addresses and pages here are made up.
 RULED = [
-    ("https://WWW.Example.com/en/a?x=/y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    ("http://WWW.Example.com/en/a?/y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/#top", "m.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),

@@ -41,7 +41,7 @@ def archived(spark, rows, folder):
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
-    index = archived(spark, [page for page, _ in PAGES_AND_ORIGINALS], tmp_path / "a folder")
+    index = archived(spark, [page for page, _ in PAGES_AND_ORIGINALS], tmp_path / "100% odd")
     wanted = Counter()
     for (page_id, _, html), original in PAGES_AND_ORIGINALS:
         payload, kind = (html or "").encode(), "response" if original is None else "revisit"
