@@ -77,10 +77,11 @@ def fit_quantiles(rows: DataFrame, columns: Sequence[str], n_bins: int) -> list[
         .groupBy("place", "number")
         .count()
     )
-    before, through = (f"{n} * {n_bins} div covered_total" for n in ("(covered - count)", "covered"))
+    in_bins = f"* {n_bins} div covered_total"
+    ends_bin = f"(covered - count) {in_bins} < covered {in_bins}"
     found = (
         running_sums(counts, ["place"], ["number"], {"covered": "count", "seen": "1"})
-        .where(f"seen < seen_total AND (seen_total <= {n_bins} OR {before} < {through})")
+        .where(f"seen < seen_total AND (seen_total <= {n_bins} OR {ends_bin})")
         .select("place", "number")
         .collect()
     )

@@ -30,7 +30,7 @@ from crashlens.persistence import StoredModel
 class Stage(Estimator):
     """An estimator whose settings are dataclass fields.
 
-    ``getParam(name)`` gives a field's ``Param``, for ``ParamGridBuilder`` and ``fit(rows, params)``.
+    ``getParam`` gives a field's ``Param``, for ``ParamGridBuilder`` and ``fit(rows, params)``.
     """
 
     def __post_init__(self) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.functions.literals import constant, literal, quoted
 from crashlens.operators.categories import CategoryLookup, count_categories
-from crashlens.operators.partitioning import settle
+from crashlens.operators.partitioning import is_small, settle
 from crashlens.operators.running import running_sums
 
 # A category in fewer training rows than this is rare.
@@ -44,6 +44,9 @@ class Vocabulary:
         cls, rows: DataFrame, columns: Sequence[str], min_rows: int = MIN_FREQUENT_ROWS
     ) -> Vocabulary:
         counts = settle(count_categories(rows, columns, "count_if(label = 1) AS n_serious"))
+        if is_small(counts):
+            # In one partition, the categories are ranked without a shuffle.
+            counts = counts.coalesce(1)
         ranked = running_sums(
             counts.selectExpr("*", f"n_rows < {min_rows} AS is_rare"),
             ["feature"],

@@ -52,7 +52,8 @@ class BoostedTreesClassifier(TreeClassifier):
         designs = self.designs_of(rows)
         profile, (edges, encoded) = designs.profile, self.encode(designs)
         encoded, sizes = self.within_bound(encoded, profile.class_sizes)
-        split = stratified_holdout(encoded, self.validation_share, self.seed, self.key, "validation")
+        share = self.validation_share
+        split = stratified_holdout(encoded, share, self.seed, self.key, purpose="validation")
         weights = by_label(balanced_weights(split.quotas.train))
 
         def pack(block: pa.Table) -> pa.Table:

@@ -20,6 +20,9 @@ from crashlens.operators.partitioning import materialize, spread
 # Every task holds one coefficient vector (128 MB at this width).
 MAX_LINEAR_WIDTH = 2**24
 
+# A pass over fewer rows than this takes less time than starting its task.
+MIN_TASK_ROWS = 20_000
+
 
 def _built_once[Build: Callable](build: Build) -> Build:
     @wraps(build)
@@ -71,4 +74,4 @@ class Designs:
 
     def _spread(self, profile: TrainingProfile, *more: str) -> DataFrame:
         columns = dict.fromkeys([*more, "label", *profile.features.columns])
-        return spread(self.rows.select(*columns))
+        return spread(self.rows.select(*columns), most_tasks=profile.n_rows // MIN_TASK_ROWS + 1)

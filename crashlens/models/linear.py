@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from crashlens.accidents import FeatureSet
 from crashlens.features.numeric import NumericStats
 from crashlens.features.profile import TrainingProfile
-from crashlens.functions.literals import literal, quoted
+from crashlens.features.vocabulary import Vocabulary
+from crashlens.functions.literals import constant, literal, quoted
 from crashlens.models.base import Classifier, from_margin
 from crashlens.models.descent import Descent, solver_for
 from crashlens.models.designs import Designs
@@ -40,6 +41,9 @@ log = logging.getLogger(__name__)
 INTERCEPT = "intercept"
 RARE = "__RARE__"
 
+# The weights of up to this many categories are written into the plan instead of being joined.
+MAX_INLINE_WEIGHTS = 16_384
+
 
 @dataclass(eq=False)
 class LinearClassifier(Classifier):
@@ -217,17 +221,9 @@ class _Problem:
             descent.iterations,
         )
         by_slot, (*by_numeric, intercept) = np.split(descent.point, [vocabulary.width])
-        weights = vocabulary.table.sparkSession.createDataFrame(
-            pa.table({"overall_slot": np.arange(len(by_slot)), "weight": by_slot})
-        )
-        categories = (
-            vocabulary.table.selectExpr("*", f"{vocabulary.overall_slot} AS overall_slot")
-            .join(weights, "overall_slot")
-            .selectExpr("feature", "category", "n_rows", "is_rare", "weight")
-        )
         return LinearModel(
             code_columns=tuple(vocabulary.columns),
-            categories=settle(categories),
+            categories=_category_weights(vocabulary, by_slot),
             numerics=self.profile.numerics,
             numeric_weights=dict(zip(self.profile.numerics, map(float, by_numeric), strict=True)),
             intercept=float(intercept),
@@ -238,6 +234,18 @@ class _Problem:
         )
 
 
+def _category_weights(vocabulary: Vocabulary, by_slot: np.ndarray) -> DataFrame:
+    categories = vocabulary.table.selectExpr("*", f"{vocabulary.overall_slot} AS overall_slot")
+    if sum(vocabulary.n_categories.values()) <= MAX_INLINE_WEIGHTS:
+        weights = constant(by_slot.tolist(), "array<double>")
+        categories = categories.coalesce(1).selectExpr("*", f"{weights}[overall_slot] AS weight")
+    else:
+        weights = pa.table({"overall_slot": np.arange(len(by_slot)), "weight": by_slot})
+        weights = categories.sparkSession.createDataFrame(weights)
+        categories = categories.join(weights, "overall_slot")
+    return settle(categories.select("feature", "category", "n_rows", "is_rare", "weight"))
+
+
 def _advance(problems: Sequence[_Problem], blocks: RDD, layout: Layout) -> None:
     trials = [problem.trial() for problem in problems]
     losses, gradients = total(blocks, lambda block: layout.objectives(block, trials))

@@ -31,7 +31,7 @@ def is_small(rows: DataFrame) -> bool:
     return planned_bytes(rows) < small_table_bytes(rows)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, most_tasks: int | None = None) -> DataFrame:
     """Share out an input that is too small to give every core a split, ahead of heavy row work.
 
     A large input already has enough splits and is not shuffled.
@@ -40,7 +40,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     size = planned_bytes(rows)
     if size >= cores * SMALL_TABLE_BYTES:
         return rows
-    return rows.repartition(max(2, min(cores, size // MIN_TASK_BYTES)), *keys)
+    return rows.repartition(max(2, min(cores, most_tasks or size // MIN_TASK_BYTES)), *keys)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def test_only_finished_models_of_the_same_run_are_reused(spark, tiny_dir, tmp_pa
 
 def test_models_share_an_encoding_that_is_timed_apart(spark, tiny_dir, tmp_path, monkeypatch):
     built, materialize = [], designs.materialize
-    monkeypatch.setattr(designs, "materialize", lambda rows: built.append(rows) or materialize(rows))
+    monkeypatch.setattr(designs, "materialize", lambda own: built.append(own) or materialize(own))
     run = training.TrainingRun.open(training_rows(spark, tiny_dir), str(tmp_path))
     run.fit(study_models("logistic_regression", "linear_svm"))
     assert len(built) == 1

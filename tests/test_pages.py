@@ -131,18 +131,21 @@ def test_a_long_codebook_has_its_header_in_every_file(spark, tmp_path, monkeypat
     page = payload([{"N": n} for n in range(21)], 21, ["N"])
     ingest.export_codebooks(first_pages(spark, {"b": page}, kinds={"b": "codebook"}), str(tmp_path))
     assert len(list(tmp_path.glob("*/part-*"))) == 11
-    assert csv_records(tmp_path / "resource_id=b") == ({("N",)}, sorted([str(n)] for n in range(21)))
+    records = sorted([str(n)] for n in range(21))
+    assert csv_records(tmp_path / "resource_id=b") == ({("N",)}, records)
 
 
 def test_ingest_reports_truncated_resources(spark, tmp_path, caplog):
     payloads = {name: payload(numbered_records(0, 1), n) for name, n in (("cut", 500), ("all", 1))}
     ingest.ingest(first_pages(spark, payloads), str(tmp_path))
     assert "not read up to their declared total: 1" in caplog.text
-    assert csv_records(tmp_path / "incomplete")[1] == [["cut", "1", "1", "500", "missing_page", "0"]]
+    _, listed = csv_records(tmp_path / "incomplete")
+    assert listed == [["cut", "1", "1", "500", "missing_page", "0"]]
 
 
 def test_totals_are_numbers_cut_toward_zero_or_strings_of_digits(spark):
-    totals = {"53": 53, "53.9": 53, "-2.5": -2, "1e3": 1000, '" +53 "': 53, str(2**63 - 1): 2**63 - 1}
+    totals = {"53": 53, "53.9": 53, "-2.5": -2, "1e3": 1000, '" +53 "': 53}
+    totals[str(2**63 - 1)] = 2**63 - 1
     totals |= dict.fromkeys(['"53.0"', '"many"', "true", "null", "[1]", "{}", str(2**63), "1e30"])
     envelope = '{"result":{"fields":[],"total":%s,"records":[]}}'
     download = first_pages(spark, {text: envelope % text for text in totals})

@@ -183,7 +183,7 @@ def test_the_trees_of_a_large_table_choose_their_roots_independently(spark):
     generator = np.random.default_rng(0)
     columns = {name: generator.integers(0, 40, 150_000) for name in "abcd"}
     label = (generator.random(150_000) * 1_000 < 200 + sum(columns.values())).astype(np.int32)
-    rows = spark.createDataFrame(pa.table({"row_id": np.arange(150_000), "label": label, **columns}))
+    rows = spark.createDataFrame(pa.table({"row_id": range(150_000), "label": label, **columns}))
     classifier = ForestClassifier(FeatureSet(numeric=tuple(columns)), n_trees=24, max_depth=1)
     roots = set()
     for tree, parts in enumerate(forest_parts(classifier, Designs(rows, classifier.features))):

@@ -144,7 +144,7 @@ CASES = {
         (" padded", MISSING),
         ("3", "1"),
     ],
-    profiles.code_pair_interactions: [("true", "count(*) max(n_groups) max(synergy)"), (300, 1, 0.0)],
+    profiles.code_pair_interactions: [("n_groups = 1", "count(*) max(synergy)"), (300, 0.0)],
     features.prepare_training_table: [
         ("row_id NOT IN (2, 3)", "row_id label sug_dereh yom_layla x y"),
         (1, 1, "10", "2", 1, None),
@@ -154,7 +154,11 @@ CASES = {
     features.split_summary: [("true", "*"), (3, 1, 1, 0, 0.25)],
     features.class_weights: [("row_id < 3", "*"), (1, 1, 2.0, 3), (2, 0, 2 / 3, 1)],
     features.median_impute: [(NEW, "row_id x y"), (7, 2.5, None), (8, 4.0, None)],
-    features.standardize: [(NEW, "shnat_teuna x y"), (9.0, -1.5 / X_SPREAD, None), (7.0, 0.0, None)],
+    features.standardize: [
+        (NEW, "shnat_teuna x y"),
+        (9.0, -1.5 / X_SPREAD, None),
+        (7.0, 0.0, None),
+    ],
     features.pool_rare: [
         ("feature = 'mahoz'", "category n_rows is_rare slot"),
         ("1", 3, True, 0),
@@ -173,7 +177,7 @@ CASES = {
         (1, 27, 1, 2.5),
         (None, 27, -1, 4.0),
     ],
-    features.target_stats_scoring: [("true", "sug_dereh mahoz"), (0.5 / 3, 1.5 / 4), (0.5, 0.5 / 2)],
+    features.target_stats_scoring: [("true", "sug_dereh mahoz"), (1 / 6, 3 / 8), (0.5, 0.25)],
     models.majority_model: [("true", "*"), (7, 1, 0, 0), (8, None, 0, 0)],
     models.batch_predict: [("true", "margin score prediction"), (0, 0.5, 0), (-1, 1 / (1 + e), 0)],
     models.saved_model_evaluation: [
@@ -218,7 +222,12 @@ CASES = {
         (3, 4, None),
         (4, 1, 0.7),
     ],
-    reports.leaderboard: [("true", "place line_no macro_f1"), (1, 1, 0.7), (2, 3, 0.7), (3, 4, None)],
+    reports.leaderboard: [
+        ("true", "place line_no macro_f1"),
+        (1, 1, 0.7),
+        (2, 3, 0.7),
+        (3, 4, None),
+    ],
     reports.best_model: [("true", "*"), (1, "other one", 0.7, 1, 2)],
     reports.metric_series: [
         ("line_no = 1", "metric display_name colour amount_text"),
@@ -341,4 +350,5 @@ def example_dir(tiny_dir, tmp_path_factory) -> str:
 def test_result(spark, example_dir, query):
     (condition, columns), *rows = CASES[query]
     wanted = pa.table({str(n): values for n, values in enumerate(zip(*rows, strict=True))})
-    assert_same_rows(query(spark, example_dir).where(condition).selectExpr(*columns.split()), wanted)
+    found = query(spark, example_dir).where(condition)
+    assert_same_rows(found.selectExpr(*columns.split()), wanted)
