@@ -6,23 +6,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.corpus import stored
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import look_up, stored
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
     """For ``links`` from a ``node`` to a ``lower`` one: each node that is not least, and the least.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014, which need about log n rounds and never add links. A node's
+    MapReduce and Beyond", 2014, which repeat about log n times and never add links. A node's
     neighbours are only ever aggregated or salted, so a hub is not gathered in a task.
     """
     links = stored(links.select("node", "lower").distinct(), "links")
     while not _is_stars(links):
         below = _lowest(links).toDF("lower", "lowest")
-        lifted = lookup_join(links, below, ["lower"], "left")
+        lifted = look_up(links, below, ["lower"], "left")
         lifted = stored(lifted.selectExpr("node", "coalesce(lowest, lower) AS lower"), "links")
-        gathered = lookup_join(lifted, _lowest(lifted), ["node"]).selectExpr(
+        gathered = look_up(lifted, _lowest(lifted), ["node"]).selectExpr(
             "if(lower = lowest, node, lower) AS node", "lowest AS lower"
         )
         links = stored(gathered.distinct(), "links")

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import quoted
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import salted_join
+from crashlens.operators.partitioning import is_small, small_table_bytes
 from crashlens.sources.tables import write_table
 from crashlens.storage import new_folder
 
 SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# What a short row takes in the hash table of a broadcast join.
+BROADCAST_ROW_BYTES = 160
+
 
 def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -32,6 +36,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def look_up(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join ``facts``, whose keys may be hot, by a broadcast of bounded size or else with salt.
+
+    Parquet packs ids so tightly that small files can hold millions of rows, so rows are counted.
+    """
+    if is_small(table) and table.count() * BROADCAST_ROW_BYTES < small_table_bytes(table):
+        return facts.join(F.broadcast(table), list(keys), how)
+    return salted_join(facts, table, keys, how, salt_by=salt_by)
+
+
 def carried(columns: Sequence[str]) -> Column:
     """Columns packed into one, in which they pass through an operator whatever their names."""
     return F.struct(*map(quoted, columns)).alias("carried")
@@ -55,11 +75,11 @@ def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         "dropped-rows",
     )
     packed, key = docs.select(row_key(), carried(docs.columns)), ["row_key"]
-    staying = lookup_join(packed, contested.select("row_key"), key, "anti", salt_by=key)
+    staying = look_up(packed, contested.select("row_key"), key, "anti", salt_by=key)
     repeated = contested.where("one_stays").select("row_key")
     if not repeated.isEmpty():
         staying = staying.unionByName(
-            lookup_join(packed, repeated, key, "semi", salt_by=key)
+            look_up(packed, repeated, key, "semi", salt_by=key)
             .groupBy("row_key")
             .agg(F.min_by("carried", F.col("carried").cast("string")).alias("carried"))
         )

@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.corpus import SPACES, carried, keep_decided, or_empty, row_key, stored
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import SPACES, carried, keep_decided, look_up, or_empty, row_key, stored
 
 PREFIX_CHARS = 64
 SIEVE_WORDS = 2**20
@@ -50,15 +49,15 @@ def exact_groups(
     alone = []
     for keys in (["length"], ["length", "prefix"]):
         shared = stored(suspects.groupBy(*keys).count().where("count > 1").select(*keys), "groups")
-        alone.append(lookup_join(suspects, shared, keys, "anti").select("doc_id", "carried"))
-        suspects = lookup_join(suspects, shared, keys, "semi")
+        alone.append(look_up(suspects, shared, keys, "anti").select("doc_id", "carried"))
+        suspects = look_up(suspects, shared, keys, "semi")
 
     hashed = _sieved(contents, suspects).select(
         "doc_id", "carried", "n_chars", *cheap_keys, F.unhex(F.sha2("content", 256)).alias("digest")
     )
     hashed = stored(hashed.withColumn("row_no", F.monotonically_increasing_id()), "text-digests")
     singles = alone[0].union(alone[1])
-    return _elect(lookup_join(hashed, shared, keys, "semi")).union(
+    return _elect(look_up(hashed, shared, keys, "semi")).union(
         singles.selectExpr("carried.*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
     )
 
@@ -89,6 +88,6 @@ def _elect(hashed: DataFrame) -> DataFrame:
         .agg(F.expr(f"min({precedence}) AS best"), F.expr("count(*) AS group_size"))
         .selectExpr("digest", "best.doc_id AS keep_id", "best.row_no AS keep_no", "group_size")
     )
-    return lookup_join(hashed, stored(groups, "groups"), ["digest"]).selectExpr(
+    return look_up(hashed, stored(groups, "groups"), ["digest"]).selectExpr(
         "carried.*", "keep_id", "group_size", "row_no = keep_no AS kept"
     )

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.hashing import DEFAULT_SEED
-from crashlens.llm.corpus import carried, or_empty, row_key, stored, word_count
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import carried, look_up, or_empty, row_key, stored, word_count
 from crashlens.operators.running import numbered, running_sums
 
 
@@ -87,7 +86,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     sources = sizes.groupBy("queue").agg(F.sum("size").alias("source_size"))
     sources = stored(_weighted(sources, recipe.weights), "sources")
     budget = recipe.budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    documents = lookup_join(sizes, _targets(sources, budget, recipe.max_passes), ["queue"])
+    documents = look_up(sizes, _targets(sources, budget, recipe.max_passes), ["queue"])
 
     passes = documents.where("size > 0 AND target > 0").selectExpr(
         "*", f"explode(sequence(1, {recipe.max_passes})) AS pass_no"
@@ -107,8 +106,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     packed = docs.select(row_key(), _queue(), carried(docs.columns))
     # Repeated rows share a key, under which their uses were added up.
     return (
-        lookup_join(packed, uses, keys, salt_by=keys)
-        .dropDuplicates(keys)
+        packed.dropDuplicates(keys)
+        .join(uses.hint("merge"), keys)
         .select("carried", F.explode(F.sequence(F.lit(1), "count")))
         .select("carried.*")
     )

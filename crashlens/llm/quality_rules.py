@@ -20,10 +20,9 @@ from pyspark.sql.types import StructType
 
 from crashlens.functions.literals import constant
 from crashlens.llm import arrays
-from crashlens.llm.corpus import carried, keep_decided, or_empty, row_key, stored
+from crashlens.llm.corpus import carried, keep_decided, look_up, or_empty, row_key, stored
 from crashlens.llm.text_measures import MEASURES, Meter, script_of_code_points
 from crashlens.llm.vocabularies import read_ranks, tokenizer_file
-from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import spread
 
 BATCH_BYTES = 2**22
@@ -114,7 +113,7 @@ def judge_quality(
         WHEN token_entropy < greatest(band.min_entropy, token_entropy_floor) THEN 'low_entropy'
     END"""
     return (
-        lookup_join(measured, stored(floors, "peer-floors"), ["peers"], "left")
+        look_up(measured, stored(floors, "peer-floors"), ["peers"], "left")
         .withColumn("band", F.expr(f"try_element_at({bands}, script)"))
         .withColumn("reason", F.expr(reason))
         .select("carried.*", *StructType.fromDDL(MEASURES).names, "base_failed", "reason")

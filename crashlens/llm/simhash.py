@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import arrays
 from crashlens.llm.components import least_reachable, unite
-from crashlens.llm.corpus import carried, keep_decided, or_empty, row_key, stored
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import carried, keep_decided, look_up, or_empty, row_key, stored
 from crashlens.operators.partitioning import spread
 
 SHINGLE_WORDS = 3
@@ -77,11 +76,11 @@ def near_groups(
     )
     links = near_links(prints.select("fingerprint").distinct(), max_distance, cell_rows)
     least = least_reachable(links).toDF("fingerprint", "least")
-    members = lookup_join(prints, least, ["fingerprint"], "left")
+    members = look_up(prints, least, ["fingerprint"], "left")
     members = members.withColumn("least", F.coalesce("least", "fingerprint"))
     leaders = members.groupBy("least").agg(F.min("rank").alias("leader"), F.count("*").alias("n"))
     return (
-        lookup_join(members, stored(leaders.where("n > 1"), "leaders"), ["least"], "left")
+        look_up(members, stored(leaders.where("n > 1"), "leaders"), ["least"], "left")
         .withColumn("leader", F.coalesce("leader", "rank"))
         .selectExpr(
             "carried.*", "fingerprint", "leader.doc_id AS component_id", "rank = leader AS kept"
@@ -162,8 +161,9 @@ def _cells(prints: DataFrame, n_bands: int, cell_rows: int) -> DataFrame:
         split = split.withColumn("cell", F.expr(f"({NEAR_COORDINATES}) & pivots"))
         full = split.groupBy(*keys).count().where(F.col("count") > cell_rows)
         full = stored(full.select(*keys), "crowded-cells")
-        settled.append(lookup_join(split, full, keys, "anti"))
-        crowded = lookup_join(split, full, keys, "semi")
+        settled.append(look_up(split, full, keys, "anti"))
+        crowded = look_up(split, full, keys, "semi")
+        # Only the choices of pivots are collected, of which a split makes n_bands times as many.
         fixed = [row.pivots for row in full.select("pivots").distinct().collect()]
     return reduce(DataFrame.unionByName, settled)
 

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant
-from crashlens.llm.corpus import or_empty, stored
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import look_up, or_empty, stored
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
@@ -71,7 +70,7 @@ def judge_urls(
     scores = propagate(host_edges(pages), seeds.where("host != ''"), settings)
     suspect = (F.col("distrust") >= settings.threshold) & (F.col("distrust") > F.col("trust"))
     return (
-        lookup_join(ruled, scores, ["host"], "left")
+        look_up(ruled, scores, ["host"], "left")
         .fillna(0.0, ["trust", "distrust"])
         .withColumn("verdict", F.coalesce("verdict", F.when(suspect, "block").otherwise("allow")))
         .select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
@@ -139,7 +138,7 @@ def propagate(
             *keys, (F.col("mass") * settings.damping / F.col("degree")).alias("mass")
         )
         arrived = stored(
-            lookup_join(moves, leaving, keys)
+            look_up(moves, leaving, keys)
             .groupBy("trusting", F.col("next_host").alias("host"))
             .agg(F.sum("mass").alias("mass")),
             "host-mass",

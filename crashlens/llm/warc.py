@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens import storage
 from crashlens.llm import warc_files
-from crashlens.llm.corpus import or_empty, stored
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import look_up, or_empty, stored
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_ARCHIVE = 100_000
@@ -58,9 +57,8 @@ def write_archives(
         .where("copies > 1")
         .drop("copies")
     )
-    resolved = lookup_join(
-        payloads, stored(originals, "payloads"), ["digest"], "left", salt_by=["page_id"]
-    ).withColumn("original", F.nullif("original", "page_id"))
+    resolved = look_up(payloads, stored(originals, "payloads"), ["digest"], "left", ["page_id"])
+    resolved = resolved.withColumn("original", F.nullif("original", "page_id"))
     options = {"maxRecordsPerFile": RECORDS_PER_ARCHIVE, "zlib.compress.level": "BEST_SPEED"}
     writer = resolved.select(_record(captured_at)).write.options(**options)
     writer.text(folder, compression="gzip", lineSep="\r\n\r\n")
