@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import bpe, warc
+from crashlens.llm.chat import format_conversations
 from crashlens.llm.corpus import or_empty
 from crashlens.llm.exact_dedup import exact_groups, normalised
 from crashlens.llm.mixing import plan_mix
 from crashlens.llm.quality_model import fit_quality_model, score_quality
 from crashlens.llm.quality_rules import judge_quality
+from crashlens.llm.reply_trees import as_replies
 from crashlens.llm.simhash import near_groups
 from crashlens.llm.substring_dedup import remove_repeats
 from crashlens.llm.url_filter import Rule, judge_urls
@@ -97,6 +99,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans of its loss mask."""
+    return format_conversations(as_replies(table(spark, data_dir, "conversations")))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     return round_trip_digests(table(spark, data_dir, "documents")).drop("ids")

@@ -14,7 +14,7 @@ from crashlens.sources.tables import local_table, table
 from tests.llm.samples import documents, prose
 from tests.support import rows_of
 
-BLANKS = " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ​\0"
+BLANKS = " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u2028\u200b\0"
 PARTS = [*BLANKS, *" 'sé😀漢٣½.-_7", "  ", "'ll", "'T", "the", "aaa"]
 
 

@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.llm.__main__ import main
 from crashlens.llm.chat import ChatTemplate, audit_conversations, format_conversations
 from crashlens.llm.reply_trees import as_replies, best_paths
-from crashlens.sources.tables import local_table
+from crashlens.sources.tables import local_table, table
 from tests.llm.samples import prose, with_clashes
 from tests.support import physical_plan, rows_of
 
@@ -103,3 +104,10 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(local_table(spark, [], MESSAGES)).isEmpty()
+
+
+def test_the_command_line_stores_a_text_per_conversation(spark, tiny_dir, tmp_path):
+    main(["formatted_chats", tiny_dir, str(tmp_path)])
+    conversations = table(spark, tiny_dir, "conversations").select("conv_id").distinct()
+    stored = table(spark, str(tmp_path), "formatted_chats").where("text LIKE '<s>[INST]%</s>'")
+    assert rows_of(stored.select("conv_id")) == rows_of(conversations)
