@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 
 from crashlens.llm.arrays import stable_order, starts_run
 
-PARCELS = "address long, kind string, n_bytes long, payload binary"
+PARCELS = "address int, kind string, n_bytes long, payload binary"
 _PARCEL_SCHEMA = pa.schema(
-    {"address": pa.int64(), "kind": pa.string(), "n_bytes": pa.int64(), "payload": pa.binary()}
+    {"address": pa.int32(), "kind": pa.string(), "n_bytes": pa.int64(), "payload": pa.binary()}
 )
 
 
@@ -35,7 +35,7 @@ class Parcel:
         bodies = [records[a:b].serialize() for a, b in pairwise([*starts, len(order)])]
         codec = pa.Codec("zstd")
         columns = [
-            addresses[starts].astype(np.int64),
+            addresses[starts].astype(np.int32),
             [self.kind] * len(bodies),
             [body.size for body in bodies],
             [codec.compress(body, asbytes=True) for body in bodies],

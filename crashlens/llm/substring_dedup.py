@@ -5,8 +5,8 @@ A *window* is a string of the length that counts as a repeat, and its *anchor* i
 its shorter substrings, so equal windows have equal anchors. Consecutive windows with one anchor
 form a *stretch*. Spark shuffles between these steps:
 
-1. Documents are dealt to blocks, which count their anchors.
-2. The counts are added up. An anchor that occurs once in the corpus is in no repeat.
+1. Documents are dealt to blocks, which count the documents of each anchor.
+2. The counts are added up. An anchor that only one document has is in no repeat.
 3. Blocks send their other stretches to the shard of their anchor, identical ones only once. A
    frequent anchor is split over several shards, so that no shard grows with a common passage.
 4. Each shard builds a suffix array and its common prefixes, which bring equal windows together.
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crashlens.llm import arrays
@@ -36,8 +36,8 @@ from crashlens.llm.suffix_arrays import common_prefixes, merge_runs, suffix_arra
 
 WINDOW_BYTES = 50
 BLOCK_BYTES = 8 * 2**20
-SHARDS_PER_BLOCK = 32
-UNSPLIT_STRETCHES = 64
+SHARDS_PER_BLOCK = 8
+UNSPLIT_DOCUMENTS = 1024
 SCAN_BYTES = 2**15
 MULTIPLIER = 0x9E3779B97F4A7C15
 LAST_ID = np.iinfo(np.int64).max
@@ -47,13 +47,16 @@ COUNTS = Parcel("counts", pa.schema({"block": pa.int32(), "key": pa.uint64(), "n
 SPANS = Parcel("spans", pa.schema({**_PLACE, "length": pa.uint32()}))
 WINDOWS = Parcel("windows", pa.schema({**_PLACE, "doc": pa.int64(), "text": pa.large_binary()}))
 STRETCHES = Parcel(
-    "stretches", pa.schema([*WINDOWS.schema, ("shard", pa.uint8()), ("split", pa.bool_())])
+    "stretches", pa.schema([*WINDOWS.schema, ("anchor", pa.uint32()), ("split", pa.bool_())])
 )
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    unsplit_documents: int = UNSPLIT_DOCUMENTS,
 ) -> DataFrame:
     """Remove each byte inside ``window`` bytes that a document with a smaller id has too.
 
@@ -63,44 +66,51 @@ def remove_repeats(
     rows included, take nothing from each other, and a null id counts as the largest. Other columns
     are ignored, and an empty table gives an empty result.
 
-    ``block_bytes`` does not change the result. A task needs about twenty times that in memory.
-    Raise it with the corpus, to have some hundred thousand blocks at most.
+    The last two settings do not change the result. A task needs about twenty times ``block_bytes``
+    in memory; raise it with the corpus, to have some hundred thousand blocks at most. An anchor
+    in more than ``unsplit_documents`` is split over shards.
     """
     if window < 8:
         raise ValueError("A window has at least 8 bytes")
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = _Steps(window, max(n_partitions, math.ceil(n_bytes / block_bytes)))
+    steps = _Steps(window, max(n_partitions, math.ceil(n_bytes / block_bytes)), unsplit_documents)
 
-    address = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.n_blocks))
-    blocks = texts.withColumn("address", address)
-    shared = _per_address(steps.add_counts, _per_address(steps.count_anchors, blocks))
-    shards = _per_block(steps.deal, blocks, shared, PARCELS)
-    spans = _per_address(steps.merge_shards, _per_address(steps.search_shards, shards))
-    return _per_block(steps.cut, blocks, spans, RESULT)
+    def dealt(rows: DataFrame) -> GroupedData:
+        """One address per task. All steps that need the texts read the same shuffle of them."""
+        return rows.repartitionById(steps.n_blocks, "address").groupBy("address")
 
+    def per_address(step: Callable, rows: DataFrame) -> DataFrame:
+        return dealt(rows).applyInArrow(lambda group: step(group), PARCELS)
 
-def _per_address(step: Callable, rows: DataFrame) -> DataFrame:
-    return rows.groupBy("address").applyInArrow(lambda group: step(group), PARCELS)
+    def per_block(step: Callable, parcels: DataFrame, schema: str) -> DataFrame:
+        together = dealt(blocks).cogroup(dealt(parcels))
+        return together.applyInArrow(lambda own, received: step(own, received), schema)
 
-
-def _per_block(step: Callable, blocks: DataFrame, parcels: DataFrame, schema: str) -> DataFrame:
-    """Hand each block its parcels. All steps read the same shuffle of the texts."""
-    together = blocks.groupBy("address").cogroup(parcels.groupBy("address"))
-    return together.applyInArrow(lambda docs, received: step(docs, received), schema)
+    blocks = texts.withColumn("address", F.pmod(F.hash("doc_id", "text"), F.lit(steps.n_blocks)))
+    shared = per_address(steps.add_counts, per_address(steps.count_anchors, blocks))
+    shards = per_block(steps.deal, shared, PARCELS)
+    spans = per_address(steps.merge_shards, per_address(steps.search_shards, shards))
+    return per_block(steps.cut, spans, RESULT)
 
 
 @dataclass(frozen=True)
 class _Steps:
     window: int
     n_blocks: int
+    unsplit_documents: int
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
-        _, _, keys = self._stretches(_Block(docs))
-        keys, n = np.unique(keys, return_counts=True)
-        block = np.full(len(keys), docs["address"][0].as_py())
-        return _table(COUNTS.pack(COUNTS.records(block=block, key=keys, n=n), keys >> 32))
+        block = _Block(docs)
+        starts, _, keys = self._stretches(block)
+        order = arrays.stable_order(keys)
+        keys, rows = keys[order], block.row_at(starts)[order]
+        keys = keys[arrays.starts_run(keys) | arrays.starts_run(rows)]
+        firsts = np.flatnonzero(arrays.starts_run(keys))
+        keys, n = keys[firsts], np.diff(firsts, append=len(keys))
+        counts = COUNTS.records(block=np.full(len(keys), block.number), key=keys, n=n)
+        return _table(COUNTS.pack(counts, keys >> 32))
 
     def add_counts(self, parcels: pa.Table) -> pa.Table:
         block, key, n = _columns(COUNTS.open(parcels), "block", "key", "n")
@@ -116,13 +126,13 @@ class _Steps:
         n = totals["n"].take(pc.index_in(keys, totals["key"])).fill_null(0).to_numpy()
         starts, stops, keys, n = (values[n > 0] for values in (starts, stops, keys, n))
         # The root balances what a shard gets of an anchor with what a merge gets of a window.
-        ways = np.ceil(np.sqrt(n / UNSPLIT_STRETCHES)).astype(np.uint64)
+        ways = np.ceil(np.sqrt(n / self.unsplit_documents)).astype(np.uint64)
         stretches = STRETCHES.records(
             block=np.full(len(starts), block.number),
             start=starts,
             doc=block.ids.fill_null(LAST_ID).take(block.row_at(starts)),
             text=_substrings(block.data, starts, stops - starts),
-            shard=keys % SHARDS_PER_BLOCK,
+            anchor=keys & 0xFFFFFFFF,
             split=ways > 1,
         )
         address = ((keys >> 32) + block.number % ways) % self.n_blocks
@@ -134,10 +144,12 @@ class _Steps:
 
     def search_shards(self, parcels: pa.Table) -> pa.Table:
         stretches = STRETCHES.open(parcels)
-        copy, shard = _is_later_copy(stretches), stretches["shard"].to_numpy()
+        copy = _is_later_copy(stretches)
         spans, runs = [SPANS.open(parcels), _whole(stretches.filter(copy))], []
-        for number in np.unique(shard[~copy]):
-            repeated, undecided = self._search(stretches.filter(~copy & (shard == number)))
+        stretches = _with_rivals(stretches.filter(~copy))
+        shard = stretches["anchor"].to_numpy() % SHARDS_PER_BLOCK
+        for number in np.unique(shard):
+            repeated, undecided = self._search(stretches.filter(shard == number))
             spans.append(repeated)
             runs.append(undecided)
         windows = self._merged(runs)
@@ -273,6 +285,13 @@ def _is_later_copy(stretches: pa.RecordBatch) -> np.ndarray:
     return _is_later(stretches["doc"].to_numpy(), identical)
 
 
+def _with_rivals(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """The stretches whose anchor another document has here, or may have in another shard."""
+    anchor, doc, split = _columns(stretches, "anchor", "doc", "split")
+    anchor = arrays.dense_ranks(anchor)
+    return stretches.filter(split | (np.bincount(anchor, _is_later(doc, anchor)) > 0)[anchor])
+
+
 def _whole(texts: pa.RecordBatch) -> pa.RecordBatch:
     length = pc.binary_length(texts["text"])
     return SPANS.records(block=texts["block"], start=texts["start"], length=length)

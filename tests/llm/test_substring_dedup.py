@@ -60,8 +60,8 @@ def test_merging_runs_and_packed_sorting_are_stable_sorts(runs):
     assert stable_order(keys).tolist() == wanted
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(50, 2**23), (50, 2**15), (9, 2**17)])
-def test_odd_and_hot_texts_match_a_dictionary_of_all_windows(spark, window, block_bytes):
+@pytest.mark.parametrize(("window", "division"), [(50, ()), (50, (2**15, 64)), (9, (2**17, 1))])
+def test_odd_and_hot_texts_match_a_dictionary_of_all_windows(spark, window, division):
     draw, long = random.Random(window), prose(0, 20_000)
     rows = [(1, None), (2, ""), (3, long), (4, long[:49]), (5, long[100:150]), (6, "é" + long[7:])]
     rows += [(7, "😀" * 30), (7, "😀" * 30), (7, "😀" * 40), (None, "😁" + "😀" * 13), (-1, "\0" * 70)]
@@ -71,7 +71,7 @@ def test_odd_and_hot_texts_match_a_dictionary_of_all_windows(spark, window, bloc
     rows += [(100 + k, f"{around[k]}{prose(2)[:40]}{around[-k]}") for k in range(900)]
     found = Counter(
         (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept))
-        for row in remove_repeats(documents(spark, rows), window, block_bytes).collect()
+        for row in remove_repeats(documents(spark, rows), window, *division).collect()
     )
     assert found == Counter(by_dictionary(rows, window))
 
