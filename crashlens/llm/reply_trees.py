@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.corpus import or_empty, stored
-from crashlens.operators.joins import lookup_join
+from crashlens.llm.corpus import look_up, or_empty, stored
 
 
 def as_replies(turns: DataFrame) -> DataFrame:
@@ -83,13 +82,14 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's path length and score up to its root, and its ancestors 1, 2, 4... above."""
     rooted, climbing = links.where("above IS NULL"), links.where("above IS NOT NULL")
     strides: list[DataFrame] = []
-    n_before = None
+    keys, n_before = ["tree", "above"], None
     while (n_climbing := climbing.count()) not in (0, n_before):
         n_before = n_climbing
         strides.append(climbing.select("tree", "node", "above"))
-        onward = rooted.union(climbing).toDF("tree", "above", "beyond", "more_length", "more_score")
+        onward = rooted.union(climbing).toDF(*keys, "beyond", "more_length", "more_score")
+        onward = stored(onward.join(climbing.select(*keys).distinct(), keys, "semi"), "replies")
         doubled = stored(
-            lookup_join(climbing, onward, ["tree", "above"], "left").selectExpr(
+            look_up(climbing, onward, keys, "left").selectExpr(
                 "tree",
                 "node",
                 "beyond AS above",
