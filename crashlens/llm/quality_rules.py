@@ -8,6 +8,7 @@ bands: fixed ones per script, and floors that the corpus sets per language.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from crashlens.llm.text_measures import MEASURES, Meter, script_of_code_points
 from crashlens.llm.vocabularies import read_ranks, tokenizer_file
 from crashlens.operators.partitioning import spread
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 
 
 class Band(NamedTuple):
@@ -144,6 +145,10 @@ def _measured(docs: DataFrame, rules: QualityRules, carry: Sequence[str]) -> Dat
             for rows in arrays.portions(pc.binary_length(batch["text"]), BATCH_BYTES):
                 measures = meter.measure(batch["text"][rows])
                 yield batch[rows].drop_columns("text").append_column("measures", measures)
+        # The worker may now sit idle beside a stage that needs the executor's memory.
+        meter = batch = None
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
     texts = docs.select(carried(["doc_id", *carry]), _language(docs), text)
