@@ -74,15 +74,14 @@ class ChatTemplate:
         )
 
 
-def format_conversations(
+def format_turns(
     messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """One formatted conversation for each path that :func:`best_paths` chooses in ``messages``.
+    """The paths that :func:`best_paths` chooses, formatted turn by turn. None has to fit a task.
 
-    The result has ``conv_id``, ``leaf_id``, ``path_score``, ``text`` and ``loss_spans``: the
-    ``start`` from 0 and ``length``, in code points, of each text of the trained role. An empty
-    text keeps its turn and has an empty span. Odd rows are treated as ``best_paths`` describes.
-    Only one path is ever gathered, because its text is one value of the result.
+    The result has ``conv_id``, ``leaf_id``, ``path_score``, ``turn``, the turn's ``piece`` of the
+    conversation's text, and its ``loss_span`` within that piece, which is null unless the role is
+    trained. Odd rows are treated as ``best_paths`` describes.
     """
     header = F.concat(
         F.when(F.col("turn") == 0, template.opening).otherwise(""),
@@ -90,21 +89,44 @@ def format_conversations(
         template.escape(F.col("role")),
         F.lit(template.role_end),
     )
+    span = F.struct(F.length("header").alias("start"), F.length("body").alias("length"))
+    return (
+        best_paths(messages, branches)
+        .withColumns({"header": header, "body": template.escape(F.col("text"))})
+        .select(
+            "conv_id",
+            "leaf_id",
+            "path_score",
+            "turn",
+            F.concat("header", "body", F.lit(template.turn_end)).alias("piece"),
+            F.when(F.col("role") == template.trained_role, span).alias("loss_span"),
+        )
+    )
+
+
+def format_conversations(
+    messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """One formatted conversation for each path that :func:`best_paths` chooses in ``messages``.
+
+    The result has ``conv_id``, ``leaf_id``, ``path_score``, ``text`` and ``loss_spans``: the
+    ``start`` from 0 and ``length``, in code points, of each text of the trained role. An empty
+    text keeps its turn and has an empty span. Odd rows are treated as ``best_paths`` describes.
+    Only one path is ever gathered, because its text is one value of the result; for paths too
+    long for that, use :func:`format_turns`.
+    """
     so_far = (
         Window.partitionBy("conv_id", "leaf_id")
         .orderBy("turn")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    body_end = F.sum(F.length("piece")).over(so_far) - len(template.turn_end)
-    span = F.struct(
-        (body_end - F.length("body")).cast("int").alias("start"), F.length("body").alias("length")
-    )
+    piece_start = F.sum(F.length("piece")).over(so_far) - F.length("piece")
+    span = F.col("loss_span").withField("start", F.expr("int(piece_start + loss_span.start)"))
     pieces = F.sort_array(F.collect_list(F.struct("turn", "piece")))
     return (
-        best_paths(messages, branches)
-        .withColumn("body", template.escape(F.col("text")))
-        .withColumn("piece", F.concat(header, "body", F.lit(template.turn_end)))
-        .withColumn("span", F.when(F.col("role") == template.trained_role, span))
+        format_turns(messages, branches, template)
+        .withColumn("piece_start", piece_start)
+        .withColumn("span", span)
         .groupBy("conv_id", "leaf_id")
         .agg(
             F.max("path_score").alias("path_score"),

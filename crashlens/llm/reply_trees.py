@@ -10,19 +10,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.corpus import look_up, or_empty, stored
+from crashlens.operators.running import numbered
 
+WINDOW_TURNS = 100_000
+TURN_ORDER = ("turn IS NULL", "turn", "role", "text")
 
-def as_replies(turns: DataFrame) -> DataFrame:
+
+def as_replies(turns: DataFrame, window_turns: int = WINDOW_TURNS) -> DataFrame:
     """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
 
     Every row replies to the one before it by ``turn``. Null turns come last, and rows with the
-    same turn all stay, ordered by role and then text.
+    same turn all stay, ordered by role and then text. A conversation of over ``window_turns`` rows
+    is numbered range by range instead of in one task, which gives the same numbers.
     """
     rows = turns.select(
         "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(in_order)).selectExpr(
+    ).withColumn("tree", F.struct("conv_id"))
+    sizes = rows.groupBy("conv_id").count().where(F.col("count") > window_turns)
+    long = stored(sizes.select(F.struct("conv_id").alias("tree")), "long-conversations")
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*map(F.expr, TURN_ORDER)))
+    if long.isEmpty():
+        placed = rows.withColumn("message_id", place)
+    else:
+        short_rows, long_rows = (look_up(rows, long, ["tree"], how) for how in ("anti", "semi"))
+        placed = short_rows.withColumn("message_id", place).unionByName(
+            numbered(long_rows, ["conv_id"], TURN_ORDER, "message_id")
+        )
+    return placed.selectExpr(
         "conv_id",
         "message_id",
         "nullif(message_id - 1, 0) AS parent_id",

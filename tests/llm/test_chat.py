@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.__main__ import main
-from crashlens.llm.chat import ChatTemplate, audit_conversations, format_conversations
+from crashlens.llm.chat import ChatTemplate, audit_conversations, format_conversations, format_turns
 from crashlens.llm.reply_trees import as_replies, best_paths
 from crashlens.sources.tables import local_table, table
 from tests.llm.samples import prose, with_clashes
@@ -56,6 +56,29 @@ def test_the_best_branch_is_formatted_with_its_loss_spans(spark):
     assert not any(word in physical_plan(formatted) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_path_can_be_formatted_without_gathering_it(spark):
+    turns = format_turns(with_clashes(local_table(spark, TREES, MESSAGES)))
+    found = turns.select("conv_id", "turn", "piece", "loss_span.start", "loss_span.length")
+    assert rows_of(found) == [
+        (None, 0, "<s>[INST]assistant[/INST]</s>", 25, 0),
+        (1, 0, "<s>[INST]user[/INST]Hi</s>", None, None),
+        (1, 1, "[INST]assistant[/INST]a<\\/s>\\\\</s>", 22, 8),
+        (2, 0, "<s>[INST][/INST]</s>", None, None),
+    ]
+    assert "collect_list" not in physical_plan(turns)
+
+
+def test_long_conversations_get_the_same_replies_range_by_range(spark, small_table_limit):
+    rows = [(conv_id, n // 2, "user", str(n % 3)) for conv_id in (1, None) for n in range(300)]
+    rows += [(1, None, None, None), *[(1, 7, "user", "again")] * 3, (2, 0, "user", "short")]
+    turns = local_table(spark, rows, "conv_id long, turn long, role string, text string")
+    in_one_window = rows_of(as_replies(turns))
+    small_table_limit(0)
+    by_ranges = as_replies(with_clashes(turns), window_turns=100)
+    assert "range_no" in physical_plan(by_ranges)
+    assert rows_of(by_ranges) == in_one_window
+
+
 def test_turns_and_masked_text_read_back_exactly(spark):
     rows = [
         (conv_id, 10 * turn, role, text)
