@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.hashing import DEFAULT_SEED
 from crashlens.llm.corpus import carried, look_up, or_empty, row_key, stored, word_count
+from crashlens.operators.joins import salted_join
 from crashlens.operators.running import numbered, running_sums
 
+DOCUMENT_KEY = ["row_key", "queue"]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -100,19 +103,36 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` uses it."""
-    keys = ["row_key", "queue"]
-    uses = stored(plan_mix(docs, recipe).schedule.groupBy(*keys).count(), "document-uses")
-    packed = docs.select(row_key(), _queue(), carried(docs.columns))
+    """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` uses it.
+
+    They come in no particular order; :func:`interleave_sources` sorts them too.
+    """
+    uses = stored(plan_mix(docs, recipe).schedule.groupBy(*DOCUMENT_KEY).count(), "document-uses")
     # Repeated rows share a key, under which their uses were added up.
     return (
-        packed.dropDuplicates(keys)
-        .join(uses.hint("merge"), keys)
+        _keyed_once(docs)
+        .join(uses.hint("merge"), DOCUMENT_KEY)
         .select("carried", F.explode(F.sequence(F.lit(1), "count")))
         .select("carried.*")
     )
 
 
+def interleave_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The mix in training order: each use of a row as ``document``, a struct of all its columns.
+
+    Rows are range-sorted by ``mixed``, the size of the mix up to and including them. A reader that
+    stops at any size has seen the sources in their target proportions. Odd rows are treated as
+    :func:`plan_mix` describes.
+    """
+    order = stored(plan_mix(docs, recipe).schedule.select(*DOCUMENT_KEY, "mixed"), "mix-order")
+    placed = salted_join(order, _keyed_once(docs), DOCUMENT_KEY)
+    return placed.selectExpr("mixed", "carried AS document").orderBy("mixed")
+
+
+def _keyed_once(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), _queue(), carried(docs.columns)).dropDuplicates(DOCUMENT_KEY)
+
+
 def _queue() -> Column:
     """The source as a key that joins when null, and sorts by code point with null last."""
     source = F.col("source").cast("string")

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from crashlens.llm.mixing import Recipe, mix_sources, plan_mix
+from crashlens.llm.mixing import Recipe, interleave_sources, mix_sources, plan_mix
 from tests.llm.samples import documents, prose, words_of
 from tests.support import frame, rows_of
 
@@ -56,6 +56,18 @@ def test_the_mixed_rows_follow_the_plan_under_any_layout(spark, small_table_limi
     assert Counter((row[0], len(words_of(row[1]))) for row in rows_of(mixed)) == +planned
 
 
+def test_interleaved_rows_come_whole_and_in_the_order_of_the_schedule(spark):
+    rows = [*ROWS, *WORDLESS, *[ROWS[5]] * 150, (None, "no id", None, "B")]
+    docs = documents(spark, rows)
+    planned = rows_of(plan_mix(docs).schedule.select("mixed", "row_key.doc_id"))
+    found = interleave_sources(docs.repartition(3)).collect()
+    assert [(mixed, document.doc_id) for mixed, document in found] == planned
+    assert {document[:4] for _, document in found} <= set(rows)
+    sizes = [len(words_of(document.text)) for _, document in found]
+    assert np.cumsum(sizes).tolist() == [mixed for mixed, _ in found]
+    assert interleave_sources(documents(spark, [])).isEmpty()
+
+
 def test_named_weights_leave_other_sources_out(spark):
     mix = plan_mix(documents(spark, ROWS), Recipe({"B": 1, None: 3}, budget_share=2, max_passes=2))
     taken = rows_of(mix.takings().groupBy("source").sum("taken"))
