@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant
 from crashlens.llm.corpus import look_up, or_empty, stored
+from crashlens.operators.joins import salted_join
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
@@ -47,7 +48,7 @@ class Propagation:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     seeds: DataFrame | None = None,
     settings: Propagation = Propagation(),
 ) -> DataFrame:
@@ -77,28 +78,18 @@ def judge_urls(
     )
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each page's ``host`` and ``path``, and the winning ``rule`` and its ``verdict``, or nulls."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
-    listed = F.expr(
-        constant(
-            [rule._asdict() for rule in ranked],
-            "array<struct<verdict: string, host: string, path: string>>",
-        )
-    )
-
-    def fits(rule: Column) -> Column:
-        dot = F.lit(".")
-        in_domain = F.endswith(F.concat(dot, "host"), F.concat(dot, rule["host"]))
-        return in_domain & F.startswith("path", rule["path"])
+def apply_rules(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """Each page's ``host`` and ``path``, and the winning ``rule`` and its ``verdict``, or nulls.
 
+    A few rules are given as a list and tried on every page. A block list of any size is given as a
+    table of ``verdict``, ``host`` and ``path``, and joined. There, a null path is empty, repeated
+    rows count once, and rows without a host or a known verdict fit nothing.
+    """
     path = F.regexp_extract(or_empty("url"), HOST_AND_PATH, 2)
-    return (
-        pages.select("page_id", _own_host().alias("host"), path.alias("path"))
-        .withColumn("winner", F.get(F.filter(listed, fits), 0))
-        .selectExpr(
-            "page_id", "host", "path", "winner.host || winner.path AS rule", "winner.verdict"
-        )
+    urls = pages.select("page_id", _own_host().alias("host"), path.alias("path"))
+    with_winner = _joined_winner if isinstance(rules, DataFrame) else _listed_winner
+    return with_winner(urls, rules).selectExpr(
+        "page_id", "host", "path", "winner.host || winner.path AS rule", "winner.verdict"
     )
 
 
@@ -153,6 +144,47 @@ def propagate(
     return stored(scores, "host-scores")
 
 
+def _listed_winner(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    def precedence(rule: Rule) -> tuple[int, bool, int]:
+        return len(rule.host + rule.path), rule.verdict == "block", len(rule.host)
+
+    def fits(rule: Column) -> Column:
+        dot = F.lit(".")
+        in_domain = F.endswith(F.concat(dot, "host"), F.concat(dot, rule["host"]))
+        return in_domain & F.startswith("path", rule["path"])
+
+    listed = constant(
+        [rule._asdict() for rule in sorted(rules, key=precedence, reverse=True)],
+        "array<struct<verdict: string, host: string, path: string>>",
+    )
+    return urls.withColumn("winner", F.get(F.filter(F.expr(listed), fits), 0))
+
+
+def _joined_winner(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """A URL asks for one prefix per parent domain and path length that has rules, however many."""
+    rules = stored(
+        rules.where("host IS NOT NULL AND verdict IN ('allow', 'block')")
+        .selectExpr("host AS domain", "coalesce(path, '') AS prefix", "verdict")
+        .distinct(),
+        "url-rules",
+    )
+    lengths = stored(rules.selectExpr("domain", "length(prefix) AS n").distinct(), "url-rules")
+    most_labels = rules.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
+    depths = f"sequence(1, least(size(split(host, '[.]')), {most_labels}))"
+    domains = (
+        urls.select("host", "path")
+        .distinct()
+        .selectExpr("*", f"explode({depths}) AS depth")
+        .selectExpr("host", "path", "substring_index(host, '.', -depth) AS domain")
+    )
+    asked = look_up(domains, lengths, ["domain"]).selectExpr("*", "left(path, n) AS prefix")
+    precedence = "struct(length(domain || prefix), verdict = 'block', length(domain))"
+    winner = f"max_by(struct(verdict, domain AS host, prefix AS path), {precedence}) AS winner"
+    fitting = look_up(asked, rules, ["domain", "prefix"])
+    winners = stored(fitting.groupBy("host", "path").agg(F.expr(winner)), "url-winners")
+    return salted_join(urls, winners, ["host", "path"], "left")
+
+
 def _own_host() -> Column:
     return _lower_ascii(F.regexp_extract(or_empty("url"), HOST_AND_PATH, 1))
 

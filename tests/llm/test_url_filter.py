@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -23,6 +25,10 @@ RULED = [
 ]
 
 
+def rule_table(spark, rules):
+    return with_clashes(local_table(spark, rules, "verdict string, host string, path string"))
+
+
 def pages(spark, rows):
     return with_clashes(local_table(spark, rows, "page_id long, url string, html string"))
 
@@ -37,6 +43,27 @@ def test_the_longest_fitting_rule_wins(spark):
     assert rows_of(apply_rules(rows, queries.URL_RULES)) == wanted
 
 
+def test_a_table_of_rules_ignores_its_odd_rows(spark):
+    rows = pages(spark, [(number, case[0], None) for number, case in enumerate(RULED)])
+    odd = [("block", None, "/"), (None, "a.net:80", ""), ("maybe", "example.com", "/EN/")]
+    rules = rule_table(spark, [*queries.URL_RULES * 2, *odd])
+    assert rows_of(apply_rules(rows, rules)) == [(n, *case[1:]) for n, case in enumerate(RULED)]
+    judged = judge_urls(rows, rule_table(spark, [("block", "example.com", None)]))
+    assert rows_of(judged.where("verdict = 'block'").select("page_id")) == [(0,), (1,), (2,), (4,)]
+    assert apply_rules(rows, rule_table(spark, [])).where("rule IS NULL").count() == len(RULED)
+
+
+def test_joined_rules_decide_as_listed_ones_do(spark, small_table_limit):
+    hosts = ["test", "a.test", "ba.test", "b.a.test", "c.b.a.test", "a.test.", ""]
+    paths = ["", "/", "/a", "/a/", "/ab", "/a/b", "/é😀"]
+    every = [Rule(*rule) for rule in product(("allow", "block"), hosts[:4], paths)]
+    rules = [every[n] for n in np.random.default_rng(0).permutation(len(every))[:20]]
+    urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
+    rows = pages(spark, [(n, url, None) for n, url in enumerate(urls + [urls[9]] * 300)])
+    small_table_limit(0)
+    assert rows_of(apply_rules(rows, rule_table(spark, rules))) == rows_of(apply_rules(rows, rules))
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     rows = [
         (1, "http://good.test/", links("Friend.test")),
