@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.corpus import look_up, or_empty, stored
+from crashlens.operators.joins import ROWS_PER_TASK, salt_hot_keys
 from crashlens.operators.running import numbered
 
+MESSAGE_KEY = ("tree", "node")
 WINDOW_TURNS = 100_000
 TURN_ORDER = ("turn IS NULL", "turn", "role", "text")
 
@@ -76,8 +78,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     rooted, strides = _climb(links)
 
-    parents = links.selectExpr("tree", "above AS node").distinct()
-    leaves = rooted.join(parents, ["tree", "node"], "anti").selectExpr(
+    unanswered = _mark_above(rooted, links).where("NOT is_above")
+    leaves = unanswered.selectExpr(
         "tree", "node", "node AS leaf_id", "score / length AS path_score", "length - 1 AS turn"
     )
     if branches is not None:
@@ -85,10 +87,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         ranked = leaves.withColumn("rank", F.row_number().over(ranking))
         leaves = ranked.where(F.col("rank") <= branches).drop("rank")
 
-    return (
-        _unfold(leaves, strides)
-        .join(unique.hint("merge"), ["tree", "node"])
-        .select("tree.conv_id", "leaf_id", "path_score", "turn", "role", "text")
+    # A message near the root is on many paths.
+    members, texts = salt_hot_keys(_unfold(leaves, strides), unique, MESSAGE_KEY, ROWS_PER_TASK)
+    return members.join(texts.hint("merge"), [*MESSAGE_KEY, "salt"]).select(
+        "tree.conv_id", "leaf_id", "path_score", "turn", "role", "text"
     )
 
 
@@ -100,8 +102,8 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while (n_climbing := climbing.count()) not in (0, n_before):
         n_before = n_climbing
         strides.append(climbing.select("tree", "node", "above"))
-        onward = rooted.union(climbing).toDF(*keys, "beyond", "more_length", "more_score")
-        onward = stored(onward.join(climbing.select(*keys).distinct(), keys, "semi"), "replies")
+        needed = _mark_above(rooted.union(climbing), climbing).where("is_above").drop("is_above")
+        onward = stored(needed.toDF(*keys, "beyond", "more_length", "more_score"), "replies")
         doubled = stored(
             look_up(climbing, onward, keys, "left").selectExpr(
                 "tree",
@@ -117,18 +119,31 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     return rooted, strides
 
 
+def _mark_above(links: DataFrame, below: DataFrame) -> DataFrame:
+    """``links`` with ``is_above``: whether a row of ``below`` points at the message.
+
+    An aggregation combines the many rows that point at one message before the shuffle, and unlike a
+    join it is never turned into a broadcast by the packed size of the files.
+    """
+    pointers = below.selectExpr("tree", "above AS node", "true AS is_above")
+    return (
+        links.withColumn("is_above", F.lit(False))
+        .unionByName(pointers, allowMissingColumns=True)
+        .groupBy(*MESSAGE_KEY)
+        .agg(*(F.max(name).alias(name) for name in ("above", "length", "score", "is_above")))
+        .where("length IS NOT NULL")
+    )
+
+
 def _unfold(leaves: DataFrame, strides: list[DataFrame]) -> DataFrame:
     """Fill in each leaf's ancestors, halving the gaps between the known ones with every join."""
-    members = leaves
+    members = stored(leaves, "reply-paths")
     for power, ancestors in reversed(list(enumerate(strides))):
-        members = (
-            members.join(ancestors, ["tree", "node"], "left")
-            .selectExpr(
-                "tree",
-                "leaf_id",
-                "path_score",
-                f"stack(2, node, turn, above, turn - {2**power}) AS (node, turn)",
-            )
-            .where("turn >= 0")
+        filled = look_up(members, ancestors, MESSAGE_KEY, "left").selectExpr(
+            "tree",
+            "leaf_id",
+            "path_score",
+            f"stack(2, node, turn, above, turn - {2**power}) AS (node, turn)",
         )
+        members = stored(filled.where("turn >= 0"), "reply-paths")
     return members
