@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import storage
 from crashlens.accidents import RECORD_TYPES, ROW_KEY, SEVERITY
+from crashlens.functions.parsing import NULL_TOKENS, null_if_token
 from crashlens.operators.cells import typed_columns
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.partitioning import materialize
@@ -109,8 +111,8 @@ def load_combined(spark: SparkSession, combined: str, working_copy: str) -> Data
     """Turn a combined CSV into a typed Parquet table with a ``row_id``, and return that.
 
     A field stands for the column whose upper-case name it bears; columns without a field are
-    left out. The severity is cut to an integer. A cell that is no number becomes null; the load
-    job is the one that rejects such records.
+    left out. The severity is cut to an integer. A cell that is no number of its column's type
+    becomes null, with a warning that counts them by column; the load job rejects such records.
 
     The key is a hash of a record's cells and its number among identical records, so it does not
     depend on how the records are spread over files and tasks.
@@ -131,9 +133,26 @@ def load_combined(spark: SparkSession, combined: str, working_copy: str) -> Data
         .selectExpr(f"xxhash64(to_json(cells), n) AS {ROW_KEY}", f"array({cells}) AS cells")
     )
     severity = f"int(sign({SEVERITY}) * least(abs({SEVERITY}), {2**31 - 1})) AS {SEVERITY}"
-    typed = typed_columns(keyed, {name: types[name] for name in present})
+    types = {name: types[name] for name in present}
     columns = (severity if name == SEVERITY else name for name in present)
-    return write_table(typed.selectExpr(ROW_KEY, *columns), working_copy)
+    typed = typed_columns(keyed, types).selectExpr(ROW_KEY, *columns)
+    given = records.selectExpr(f"array({cells}) AS cells")
+    stored, unfit = concurrently(
+        spark, [lambda: write_table(typed, working_copy), lambda: _unfit_cells(given, types)]
+    )
+    if unfit:
+        log.warning("Cells of %s that fit no number and were read as null: %s", combined, unfit)
+    return stored
+
+
+def _unfit_cells(records: DataFrame, types: Mapping[str, str]) -> dict[str, int]:
+    """For each column that has any, how many ``cells`` hold a value that typing would lose."""
+    counts = (
+        f"count_if({name} IS NULL AND {null_if_token(f'given[{place}]', NULL_TOKENS)} IS NOT NULL)"
+        for place, name in enumerate(types)
+    )
+    found = typed_columns(records.selectExpr("cells", "cells AS given"), types).selectExpr(*counts)
+    return {name: n for name, n in zip(types, found.first(), strict=True) if n}
 
 
 def store_records(

@@ -87,6 +87,17 @@ def test_a_combined_file_from_another_writer_is_typed_by_its_header(spark, tmp_p
     assert typed.select("row_id").distinct().count() == 2
 
 
+def test_unfit_cells_of_a_combined_file_are_counted_in_a_warning(spark, tmp_path, caplog):
+    # The damaged cells are made up for the test.
+    clean, damaged = "HUMRAT_TEUNA,SHAA,X\n1,7.0,NA\nNA,,2.5\n", "two,1.5,3\n3,3000000000,\n"
+    for name, text in {"clean": clean, "damaged": clean + damaged}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+        load_combined(spark, str(tmp_path / f"{name}.csv"), str(tmp_path / name))
+    (warning,) = [message for message in caplog.messages if "read as null" in message]
+    assert "damaged.csv" in warning
+    assert warning.endswith("{'humrat_teuna': 1, 'shaa': 2}")
+
+
 def test_missing_input_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="csv_lines is missing"):
         ingest.csv_scan(spark, str(tmp_path))
