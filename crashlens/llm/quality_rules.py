@@ -3,7 +3,7 @@
 Vocabularies were trained on ordinary prose. Symbol noise, encoded blobs and broken encodings need
 many more tokens per character or fall back to raw bytes; lists and templates use so few tokens that
 their entropy is low. What is ordinary depends on script and language, so there are two sets of
-bands: fixed ones per script, and floors that the corpus sets per language.
+bands: fixed ones per script or language, and floors that the corpus sets per language.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.functions.literals import constant
 from crashlens.llm import arrays
 from crashlens.llm.corpus import carried, keep_decided, look_up, or_empty, row_key, stored
+from crashlens.llm.exact_dedup import normalised
 from crashlens.llm.text_measures import MEASURES, Meter, script_of_code_points
 from crashlens.llm.vocabularies import read_ranks, tokenizer_file
 from crashlens.operators.partitioning import spread
@@ -30,7 +31,7 @@ BATCH_BYTES = 2**21
 
 
 class Band(NamedTuple):
-    """What any prose in a script stays within. Entropy is in bits per piece."""
+    """What any prose in a script or language stays within. Entropy is in bits per piece."""
 
     min_chars_per_token: float
     max_chars_per_token: float
@@ -53,15 +54,32 @@ SCRIPT_BANDS = {
     "none": Band(1.1, 8.0, 0.35, 4.0),
 }
 
+# By script, the languages that the vocabularies know well. These hold however much junk there is.
+LANGUAGE_BANDS = {
+    "Latin": {
+        "de": Band(1.9, 8.0, 0.35, 4.8),
+        "en": Band(1.8, 8.0, 0.35, 4.8),
+        "es": Band(1.7, 8.0, 0.35, 4.8),
+        "fr": Band(1.65, 8.0, 0.35, 4.8),
+    },
+}
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits, and the vocabulary files in ``tokenizer_dir`` (by default ``TOKENIZER_DIR``).
 
-    A document's peers are all documents of its language and script whose word count is in the same
-    power of two. Its characters per token or entropy are too low if they are both ``fence``
-    interquartile ranges below the peers' first quartile and below that share of their median. A
-    document is among its own peers, so a handful of documents cannot reject each other.
+    A document's band is that of its language in its script, or else that of the script. Its peers
+    are all distinct texts of its language and script that pass the base rules and the band, and
+    whose word count is in the same power of two. Its characters per token or entropy are too low if
+    they are both ``fence`` interquartile ranges below the peers' first quartile and below that
+    share of the median of the peers inside this fence. A document is among its own peers, so a
+    handful of documents cannot reject each other.
+
+    Peers may be few or mostly junk, so the floors of the whole language hold where they are higher.
+    Entropy grows with length: its language-wide floor holds only from the median length up, and a
+    text also has to reach the floor of the nearest shorter length that has ``min_peers`` texts.
+    Languages differ too much to lend each other floors.
     """
 
     min_words: int = 50
@@ -73,6 +91,8 @@ class QualityRules:
     tokenizer_dir: str | None = None
     rank_file: str = "byte_bpe_multi_50k.tiktoken"
     piece_file: str = "piece_bpe_32k.model"
+    language_bands: Mapping[str, Mapping[str, Band]] = field(default_factory=LANGUAGE_BANDS.copy)
+    min_peers: int = 20
 
 
 def judge_quality(
@@ -82,41 +102,28 @@ def judge_quality(
 
     ``reason`` names the first band that the text leaves, and is null if there is none. Null, empty
     and blank texts have no words and fail the base rules. A null or absent ``lang`` is a language
-    of its own. Repeated rows are each judged and each count as peers. A value on a limit passes.
+    of its own. Copies are each judged, but count as one peer. A value on a limit passes.
     Other columns are ignored, and an empty table gives an empty result.
     """
     measured = _measured(docs, rules, carry).selectExpr(
         "carried",
+        "text_hash",
         "measures.*",
         "struct(lang, measures.script, int(log2(measures.n_words)) AS octave) AS peers",
         f"""measures.n_words < {rules.min_words} OR
             100 * measures.n_repeat_words > {rules.max_repeat_percent} * measures.n_words
             AS base_failed""",
     )
-    measured = stored(measured, "text-measures")
-    floors = (
-        measured.where("NOT base_failed")
-        .groupBy("peers")
-        .agg(
-            _floor("chars_per_token", rules.fence, rules.chars_per_token_share),
-            _floor("token_entropy", rules.fence, rules.entropy_share),
-        )
-    )
-    bands = constant(
-        {script: band._asdict() for script, band in rules.bands.items()},
-        f"map<string, struct<{', '.join(f'{name}: double' for name in Band._fields)}>>",
+    measured = stored(measured, "text-measures").withColumn("band", _band(rules))
+    in_band = _reason("band.min_chars_per_token", "band.min_entropy").isNull()
+    floors = _floors(measured.where(~F.col("base_failed") & in_band), rules)
+    reason = _reason(
+        "greatest(band.min_chars_per_token, chars_per_token_floor)",
+        "greatest(band.min_entropy, token_entropy_floor)",
     )
-    reason = """CASE
-        WHEN fallback_share > band.max_fallback_share THEN 'byte_fallback'
-        WHEN chars_per_token < greatest(band.min_chars_per_token, chars_per_token_floor)
-            THEN 'short_tokens'
-        WHEN chars_per_token > band.max_chars_per_token THEN 'long_tokens'
-        WHEN token_entropy < greatest(band.min_entropy, token_entropy_floor) THEN 'low_entropy'
-    END"""
     return (
         look_up(measured, stored(floors, "peer-floors"), ["peers"], "left")
-        .withColumn("band", F.expr(f"try_element_at({bands}, script)"))
-        .withColumn("reason", F.expr(reason))
+        .withColumn("reason", reason)
         .select("carried.*", *StructType.fromDDL(MEASURES).names, "base_failed", "reason")
         .withColumn("kept", F.expr("NOT base_failed AND reason IS NULL"))
     )
@@ -151,12 +158,75 @@ def _measured(docs: DataFrame, rules: QualityRules, carry: Sequence[str]) -> Dat
         pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
-    texts = docs.select(carried(["doc_id", *carry]), _language(docs), text)
-    schema = StructType(texts.schema.fields[:2]).add("measures", StructType.fromDDL(MEASURES))
-    return spread(texts).mapInArrow(measure, schema)
+    texts = spread(docs.select(carried(["doc_id", *carry]), _language(docs), text))
+    texts = texts.withColumn("text_hash", F.xxhash64(normalised(F.col("text"))))
+    schema = texts.drop("text").schema.add("measures", StructType.fromDDL(MEASURES))
+    return texts.mapInArrow(measure, schema)
+
 
+def _band(rules: QualityRules) -> Column:
+    def as_dicts(bands: Mapping[str, Band]) -> dict[str, dict[str, float]]:
+        return {name: band._asdict() for name, band in bands.items()}
 
-def _floor(measure: str, fence: float, share: float) -> Column:
-    """Rounding makes the exact quartiles a histogram of some hundred values, which combines."""
-    low, middle, high = (F.percentile(F.round(measure, 2), [0.25, 0.5, 0.75])[k] for k in range(3))
-    return F.least(low - fence * (high - low), share * middle).alias(f"{measure}_floor")
+    by_name = f"map<string, struct<{', '.join(f'{name}: double' for name in Band._fields)}>>"
+    of_scripts = constant(as_dicts(rules.bands), by_name)
+    of_languages = constant(
+        {script: as_dicts(bands) for script, bands in rules.language_bands.items()},
+        f"map<string, {by_name}>",
+    )
+    return F.coalesce(
+        F.expr(f"try_element_at(try_element_at({of_languages}, script), peers.lang)"),
+        F.expr(f"try_element_at({of_scripts}, script)"),
+    )
+
+
+def _reason(min_chars_per_token: str, min_entropy: str) -> Column:
+    return F.expr(f"""CASE
+        WHEN fallback_share > band.max_fallback_share THEN 'byte_fallback'
+        WHEN chars_per_token < {min_chars_per_token} THEN 'short_tokens'
+        WHEN chars_per_token > band.max_chars_per_token THEN 'long_tokens'
+        WHEN token_entropy < {min_entropy} THEN 'low_entropy'
+    END""")
+
+
+def _floors(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Both floors for each group of ``peers``. A language has at most a few dozen groups."""
+    texts = measured.select("peers.*", "text_hash", "chars_per_token", "token_entropy").distinct()
+    floors = F.struct(
+        _floor("chars_per_token", rules.chars_per_token_share, rules),
+        _floor("token_entropy", rules.entropy_share, rules),
+    )
+    texts = texts.withColumn("language", F.struct("lang", "script"))
+    lengths = texts.groupBy("language", "octave").agg(floors.alias("own"), F.count("*").alias("n"))
+    languages = texts.groupBy("language").agg(
+        floors.alias("wide"), F.median("octave").alias("median_octave")
+    )
+    shorter = F.last(F.when(F.col("n") >= rules.min_peers, F.col("own.token_entropy")), True)
+    return lengths.join(languages, "language").select(
+        F.struct("language.lang", "language.script", "octave").alias("peers"),
+        F.greatest("own.chars_per_token", "wide.chars_per_token").alias("chars_per_token_floor"),
+        F.greatest(
+            "own.token_entropy",
+            F.expr("if(octave >= median_octave, wide.token_entropy, NULL)"),
+            shorter.over(
+                Window.partitionBy("language")
+                .orderBy("octave")
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        ).alias("token_entropy_floor"),
+    )
+
+
+def _floor(measure: str, share: float, rules: QualityRules) -> Column:
+    """Rounding makes the exact percentiles a histogram of some hundred values, which combines.
+
+    Junk drags the first quartile down long before it moves the median. So with enough texts, that
+    quartile counts as no further from the median than the third.
+    """
+    percentiles = F.percentile(F.round(measure, 2), [k / 100 for k in range(101)])
+    low, middle, high = (percentiles[k] for k in (25, 50, 75))
+    low = F.greatest(low, F.when(F.count("*") >= rules.min_peers, 2 * middle - high))
+    fence = low - rules.fence * (high - low)
+    n_outside = F.size(F.filter(percentiles, lambda value: value < fence))
+    typical = F.get(percentiles, (50 + n_outside / 2).cast("int"))
+    return F.least(fence, share * typical).alias(measure)

@@ -12,7 +12,7 @@ from crashlens.llm import queries, queries_sql
 from crashlens.llm.quality_rules import QualityRules, drop_low_quality, judge_quality
 from crashlens.llm.vocabularies import SPLIT_PATTERN, read_ranks, tokenizer_file
 from crashlens.sources.tables import table
-from tests.llm.samples import documents, prose, words_of
+from tests.llm.samples import VOCABULARY, documents, prose, words_of
 from tests.support import assert_matches_sql, frame, rows_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -31,6 +31,20 @@ TWO_LETTERS = shuffled(["-".join(random.Random(k).choices("xy", k=9)) for k in r
 DECORATED = " ".join(f"{word}#{k}%" for k, word in enumerate(prose(1).split()))
 
 
+def listing(seed: int, n_words: int = 120) -> str:
+    """Junk made up for the test: every fourth word is the same filler, which lowers the entropy."""
+    words = prose(seed, n_words).split()
+    return " ".join(word if k % 4 else "item" for k, word in enumerate(words))
+
+
+def rejected_of(spark, texts: list[str], lang: str | None) -> list[int]:
+    found = frame(
+        judge_quality(documents(spark, [(n, text, lang) for n, text in enumerate(texts)])), "doc_id"
+    )
+    assert len(found) == len(texts) and not found.base_failed.any()
+    return found.doc_id[~found.kept].tolist()
+
+
 def test_counts_of_odd_texts_worked_out_by_hand(spark):
     half = " ".join([f"w{k}" for k in range(25)] * 2 + [f"v{k}" for k in range(50)])
     cases = [
@@ -73,6 +87,35 @@ def test_fertility_matches_the_tokenisers_and_decides_by_script_and_language(spa
     assert [row[0] for row in rows_of(kept)] == [n for n in range(36) if n not in rejected]
 
 
+def test_a_hot_group_of_junk_copies_counts_as_one_peer(spark):
+    copies = [listing(0) + " " * (n % 100) for n in range(200)]
+    assert rejected_of(spark, [*copies, *map(prose, range(30))], None) == list(range(200))
+
+
+def test_distinct_junk_in_a_third_of_the_peers_does_not_sink_their_floor(spark):
+    variants = [f"{listing(0)} {n}" for n in range(20)]
+    assert rejected_of(spark, [*variants, *map(prose, range(40))], None) == list(range(20))
+
+
+@pytest.mark.parametrize("n_junk", [1, 40])
+def test_long_junk_without_good_peers_is_held_to_the_floor_of_shorter_texts(spark, n_junk):
+    # Made up for the test: long texts of very few different words.
+    junk = [" ".join(random.Random(n).choices(VOCABULARY[:30], k=5000)) for n in range(n_junk)]
+    texts = [*junk, prose(0, 20_000), *map(prose, range(30))]
+    assert rejected_of(spark, texts, None) == list(range(n_junk))
+
+
+def test_a_lone_short_text_is_held_to_the_token_length_but_not_the_entropy_of_long_ones(spark):
+    # Deliberately corrupted text, made up for the test.
+    backwards = prose(0)[::-1]
+    texts = [backwards, prose(2, 50), *(prose(n, 2000) for n in range(30))]
+    assert rejected_of(spark, texts, "en") == [0]
+
+
+def test_the_band_of_a_language_rejects_a_corpus_of_nothing_but_junk(spark):
+    assert rejected_of(spark, [f"{DECORATED} {n}" for n in range(30)], "en") == list(range(30))
+
+
 def test_the_query_counts_as_its_sql_does_and_keeps_good_documents(spark, small_dir):
     verdicts = queries.quality_verdicts(spark, small_dir)
     counts = verdicts.select("doc_id", *COUNTS)
