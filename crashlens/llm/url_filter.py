@@ -3,12 +3,16 @@
 Trust flows from trusted hosts along their links, as personalised PageRank (Gyöngyi et al.,
 "Combating Web Spam with TrustRank", 2004). Distrust flows from blocked hosts against the links, to
 the hosts that point at them (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
+
+Distrust is divided among the hosts that link to a blocked one, so a crowd of them would hide each
+other. *Exposure* takes the same way undivided: a host gets the mean of the hosts that it links to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -21,6 +25,7 @@ from crashlens.operators.joins import salted_join
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
+WALKS = ("trust", "distrust", "exposure")
 
 
 class Rule(NamedTuple):
@@ -36,15 +41,20 @@ class Propagation:
     """How scores spread, and where a host is blocked.
 
     A full seed starts with a score of 1, whatever the size of the graph, and each step passes on
-    ``damping`` of what arrived. Spreading ends after ``max_steps``, or once no host receives
-    ``tolerance``. A host is blocked if its distrust reaches ``threshold`` and exceeds its trust.
+    ``damping`` of what arrived. Spreading ends once each walk moves less than ``tolerance`` over
+    all hosts together, or after ``max_steps`` if that is set. A host is blocked if its distrust
+    exceeds its trust, and its distrust or its exposure reaches ``threshold``.
     """
 
     damping: float = 0.85
-    max_steps: int = 30
+    max_steps: int | None = None
     tolerance: float = 1e-3
     threshold: float = 0.5
 
+    def __post_init__(self) -> None:
+        if self.max_steps is None and not (self.damping < 1 and self.tolerance > 0):
+            raise ValueError("Without max_steps, damping must be below 1 and tolerance above 0")
+
 
 def judge_urls(
     pages: DataFrame,
@@ -69,7 +79,8 @@ def judge_urls(
             F.expr("avg(int(verdict <=> 'block')) AS distrust"),
         )
     scores = propagate(host_edges(pages), seeds.where("host != ''"), settings)
-    suspect = (F.col("distrust") >= settings.threshold) & (F.col("distrust") > F.col("trust"))
+    implicated = F.greatest("distrust", "exposure") >= settings.threshold
+    suspect = implicated & (F.col("distrust") > F.col("trust"))
     return (
         look_up(ruled, scores, ["host"], "left")
         .fillna(0.0, ["trust", "distrust"])
@@ -107,39 +118,41 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def propagate(
     edges: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of every host that a seed reaches.
+    """The ``trust``, ``distrust`` and ``exposure`` of every host that a seed reaches.
 
-    Both walks advance in the same join, one term of the PageRank series per step. What reaches a
-    host without onward links stops there.
+    All walks advance in the same join, one term of the PageRank series per step. What reaches a
+    host without onward links stops there. Only a positive, finite seed value starts a walk.
     """
-    moves = stored(
-        edges.selectExpr(
-            "stack(2, true, source, target, false, target, source) AS (trusting, host, next_host)"
-        ),
-        "host-links",
+    # A move's mass is divided by the number of moves of its walk that have the same ``sharer``.
+    links = stored(edges, "host-links").selectExpr(
+        """stack(3,
+            'trust', source, target, source,
+            'distrust', target, source, target,
+            'exposure', target, source, source
+        ) AS (walk, host, next_host, sharer)"""
     )
-    keys = ["trusting", "host"]
-    degrees = stored(moves.groupBy(*keys).agg(F.count("*").alias("degree")), "host-degrees")
+    degrees = stored(links.groupBy("walk", "sharer").agg(F.count("*").alias("n")), "host-degrees")
+    moves = stored(look_up(links, degrees, ["walk", "sharer"]).drop("sharer"), "host-moves")
     starts = seeds.selectExpr(
-        "host", "stack(2, true, double(trust), false, double(distrust)) AS (trusting, mass)"
+        "host",
+        """stack(3,
+            'trust', double(trust), 'distrust', double(distrust), 'exposure', double(distrust)
+        ) AS (walk, mass)""",
     )
-    total = arrived = stored(starts.where("mass > 0"), "host-mass")
-    for _ in range(settings.max_steps):
-        leaving = arrived.join(degrees, keys).select(
-            *keys, (F.col("mass") * settings.damping / F.col("degree")).alias("mass")
-        )
+    total = arrived = stored(starts.where("mass > 0 AND mass < double('inf')"), "host-mass")
+    for _ in islice(count(), settings.max_steps):
         arrived = stored(
-            look_up(moves, leaving, keys)
-            .groupBy("trusting", F.col("next_host").alias("host"))
-            .agg(F.sum("mass").alias("mass")),
+            look_up(moves, arrived, ["walk", "host"])
+            .groupBy("walk", F.col("next_host").alias("host"))
+            .agg(F.sum(F.col("mass") * settings.damping / F.col("n")).alias("mass")),
             "host-mass",
         )
         total = total.unionByName(arrived)
-        if arrived.where(F.col("mass") >= settings.tolerance).isEmpty():
+        moving = arrived.groupBy("walk").agg(F.sum("mass").alias("mass"))
+        if moving.where(F.col("mass") >= settings.tolerance).isEmpty():
             break
     scores = total.groupBy("host").agg(
-        F.expr("sum(if(trusting, mass, 0)) AS trust"),
-        F.expr("sum(if(trusting, 0, mass)) AS distrust"),
+        *(F.expr(f"sum(if(walk = '{walk}', mass, 0)) AS {walk}") for walk in WALKS)
     )
     return stored(scores, "host-scores")
 

@@ -88,6 +88,32 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("n_linking", [2, 1000])
+def test_many_hosts_that_link_to_a_blocked_one_hide_neither_themselves_nor_a_hub(spark, n_linking):
+    farms = [f"farm{n}.test" for n in range(n_linking)]
+    linked = dict.fromkeys(farms, ["spam.test"]) | {"spam.test": [], "hub.test": farms}
+    rows = [(n, f"http://{host}/", links(*linked[host])) for n, host in enumerate(linked)]
+    found = frame(judge_urls(pages(spark, rows), [Rule("block", "spam.test")]), "page_id")
+    assert found.set_index("host").distrust["hub.test"] == pytest.approx(0.85**2)
+    assert found.verdict.tolist() == ["block"] * len(rows)
+
+
+def test_a_stray_link_to_a_blocked_host_does_not_block(spark):
+    rows = [
+        (1, "http://spam.test/", None),
+        (2, "http://farm.test/", links("spam.test")),
+        (3, "http://news.test/", links("spam.test", "a.test", "b.test")),
+    ]
+    found = judge_urls(pages(spark, rows), [Rule("block", "spam.test")])
+    assert rows_of(found.select("page_id", "verdict")) == [(1, "block"), (2, "block"), (3, "allow")]
+
+
+@pytest.mark.parametrize("endless", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_under_which_spreading_never_ends_are_refused(endless):
+    with pytest.raises(ValueError, match="max_steps"):
+        Propagation(**endless)
+
+
 def test_scores_are_the_terms_of_personalised_pagerank(spark):
     random = np.random.default_rng(0)
     linked = (random.random((30, 30)) < 0.1) & ~np.eye(30, dtype=bool)
