@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ from crashlens.models.boosting_passes import Booster, BoostingBlock, Ensemble, s
 from crashlens.models.designs import Designs
 from crashlens.models.passes import PACKED_SCHEMA, by_label, packed
 from crashlens.models.tree_shapes import BestFirstTrees, SymmetricTrees
-from crashlens.operators.blocks import block_of, by_block
+from crashlens.operators.blocks import block_count, block_of, by_block
 from crashlens.operators.partitioning import spread
 from crashlens.operators.preparation import balanced_weights, max_scaled_weights
 from crashlens.operators.split import stratified_holdout
@@ -35,7 +34,7 @@ BLOCK_ROWS = 262_144
 class BoostedTreesClassifier(TreeClassifier):
     """Best-first trees on the ordinal design, until a validation share stops improving.
 
-    ``block_rows`` is how many rows a task sums at a time. It does not change the model.
+    ``block_rows`` is the most rows a task sums at a time. It does not change the model.
     """
 
     max_trees: int = 350
@@ -61,7 +60,7 @@ class BoostedTreesClassifier(TreeClassifier):
             bins = bin_matrix(block["bins"]).T
             return packed(BoostingBlock(bins, label, validates, weights, splits_of(edges)))
 
-        n_blocks = math.ceil(sum(sizes.values()) / self.block_rows)
+        n_blocks = block_count(sum(sizes.values()), self.block_rows)
         dealt = encoded.selectExpr(
             "label",
             "bins",
@@ -71,7 +70,7 @@ class BoostedTreesClassifier(TreeClassifier):
         blocks = by_block(dealt, n_blocks).groupBy("block_no").applyInArrow(pack, PACKED_SCHEMA)
         shape = BestFirstTrees(self.max_depth, self.max_leaves, self.min_leaf_rows)
         booster = Booster(shape, edges, self.max_trees, self.rate, self.l2, self.patience)
-        fitted = booster.fit(blocks, n_blocks)
+        fitted = booster.fit(blocks)
         return BoostedModel(profile.restricted_to(self.features), "ordinal", *fitted)
 
 
@@ -81,7 +80,7 @@ class CategoricalBoostingClassifier(TreeClassifier):
 
     A category enters as its serious rate: among earlier rows while training, so that no row sees
     its own label, and among all training rows when scoring. Rates are cut into ``rate_bins`` equal
-    bins. ``block_rows`` is how many rows a task sums at a time, and does not change the model.
+    bins. ``block_rows`` is the most rows a task sums at a time, and does not change the model.
     """
 
     n_trees: int = 600
@@ -114,11 +113,11 @@ class CategoricalBoostingClassifier(TreeClassifier):
             validates = np.zeros(len(label), bool)
             return packed(BoostingBlock(bins, label, validates, weights, splits_of(edges)))
 
-        n_blocks = math.ceil(sum(sizes.values()) / self.block_rows)
+        n_blocks = block_count(sum(sizes.values()), self.block_rows)
         rates = OrderedRates(features.categorical, self.seed, self.key)
         blocks = rates.map_stretches(rows, n_blocks, pack, PACKED_SCHEMA)
         booster = Booster(SymmetricTrees(self.depth), edges, self.n_trees, self.rate, self.l2)
-        return BoostedModel(profile, "rates", *booster.fit(blocks, n_blocks))
+        return BoostedModel(profile, "rates", *booster.fit(blocks))
 
 
 @dataclass(eq=False, repr=False)

@@ -8,7 +8,6 @@ rows are divided.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass
@@ -70,22 +69,17 @@ class Booster:
         if self.l2 <= 0:
             raise ValueError("The leaf penalty must be positive, because a leaf can be empty")
 
-    def fit(self, packed_blocks: DataFrame, n_blocks: int) -> tuple[Ensemble, np.ndarray]:
+    def fit(self, packed_blocks: DataFrame) -> tuple[Ensemble, np.ndarray]:
         """Boost on a table of packed :class:`BoostingBlock`.
 
         Also returns the class-balanced mean loss of the fitted and the validation rows, before
         the first tree and after each.
         """
-        if n_blocks == 1:
-            # There is nothing to add a single block's sums to, so its passes need no job each.
-            fitted = packed_blocks.rdd.map(lambda row: self.boost(pickle.loads(row[0])))
-            steps, values, losses = fitted.collect()[0]
-        else:
-            with AllBlocks(packed_blocks) as blocks:
-                steps, values, losses = self.boost(blocks)
+        with AllBlocks(packed_blocks) as blocks:
+            steps, values, losses = self.boost(blocks)
         return Ensemble(self.edges, steps, values), losses
 
-    def boost(self, rows: AllBlocks | BoostingBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def boost(self, rows: AllBlocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         splits, steps, values = splits_of(self.edges), [], []
         losses = [_balanced_means(*rows.losses())]
         while len(steps) < self.n_trees and not self._has_stalled(losses):

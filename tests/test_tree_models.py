@@ -102,6 +102,28 @@ def test_symmetric_trees_are_those_of_all_rows_for_any_number_of_blocks(designs)
     )
 
 
+@pytest.mark.parametrize(
+    "classifier",
+    [
+        BoostedTreesClassifier(max_trees=1, max_leaves=3),
+        CategoricalBoostingClassifier(n_trees=1, depth=3),
+    ],
+    ids=["best_first", "symmetric"],
+)
+def test_a_small_table_is_also_summed_over_several_tasks(designs, monkeypatch, classifier):
+    busy_tasks = []
+
+    def watched_total(blocks, measure):
+        busy_tasks.append(blocks.glom().filter(bool).count())
+        return passes.total(blocks, measure)
+
+    monkeypatch.setattr(boosting_passes, "total", watched_total)
+    replace(classifier, designs=designs).fit(designs.rows)
+    # Three histograms, and the loss before and after the tree.
+    assert len(busy_tasks) == 5
+    assert min(busy_tasks) >= 2
+
+
 def test_boosting_rebuilds_blocks_that_are_lost(designs, monkeypatch):
     def forgetful_total(blocks, measure):
         sums = passes.total(blocks, measure)
