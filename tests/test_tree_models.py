@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -29,6 +30,19 @@ def designs(spark, tiny_dir):
     return Designs(training_rows(spark, tiny_dir), ALL_FEATURES)
 
 
+@pytest.fixture
+def boosting_jobs(monkeypatch):
+    """The blocks that each pass of boosting was run over."""
+    jobs = []
+
+    def watched_total(blocks, measure):
+        jobs.append(blocks)
+        return passes.total(blocks, measure)
+
+    monkeypatch.setattr(boosting_passes, "total", watched_total)
+    return jobs
+
+
 def every_split(bins: np.ndarray) -> list[np.ndarray]:
     return [column > threshold for column in bins for threshold in np.unique(column)]
 
@@ -284,3 +298,19 @@ def test_loaded_models_score_odd_rows_the_same(spark, awkward_dir, tmp_path):
     assert compared.score_after.between(0, 1).all()
     assert (compared.score_before == compared.score_after).all()
     assert (compared.groupby("model").score_after.nunique() > 100).all()
+
+
+def test_boosting_passes_read_lean_blocks_that_several_trees_share(designs, boosting_jobs):
+    CategoricalBoostingClassifier(designs=designs, n_trees=3, depth=1).fit(designs.rows)
+    assert len({blocks.id() for blocks in boosting_jobs}) == 1
+    assert boosting_jobs[-1].map(pickle.dumps).map(len).sum() < 40 * designs.profile.n_rows
+
+
+def test_boosting_does_not_depend_on_how_often_margins_are_stored(designs, monkeypatch):
+    classifier = CategoricalBoostingClassifier(designs=designs, n_trees=5, depth=2)
+    seldom = classifier.fit(designs.rows)
+    monkeypatch.setattr(boosting_passes, "TREES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting_passes, "CACHES_PER_CHECKPOINT", 2)
+    often = classifier.fit(designs.rows)
+    assert np.array_equal(often.ensemble.values, seldom.ensemble.values)
+    assert np.array_equal(often.losses, seldom.losses, equal_nan=True)
