@@ -314,3 +314,10 @@ def test_boosting_does_not_depend_on_how_often_margins_are_stored(designs, monke
     often = classifier.fit(designs.rows)
     assert np.array_equal(often.ensemble.values, seldom.ensemble.values)
     assert np.array_equal(often.losses, seldom.losses, equal_nan=True)
+
+
+def test_a_best_first_tree_takes_one_pass_per_level(designs, boosting_jobs):
+    model = BoostedTreesClassifier(designs=designs, max_trees=1, max_depth=4).fit(designs.rows)
+    assert np.count_nonzero(model.ensemble.values) > 8
+    # The root and four levels, and the loss before and after the tree.
+    assert len(boosting_jobs) == 7
