@@ -321,3 +321,10 @@ def test_a_best_first_tree_takes_one_pass_per_level(designs, boosting_jobs):
     assert np.count_nonzero(model.ensemble.values) > 8
     # The root and four levels, and the loss before and after the tree.
     assert len(boosting_jobs) == 7
+
+
+def test_tracing_the_loss_adds_no_pass_between_trees(designs, boosting_jobs):
+    model = BoostedTreesClassifier(designs=designs, max_trees=4, max_leaves=2).fit(designs.rows)
+    assert len(model.losses) == 5
+    # The first loss and root, then per tree its split, and its loss with the next root.
+    assert len(boosting_jobs) == 2 + 4 * 2
