@@ -9,7 +9,7 @@ import pytest
 
 from crashlens.accidents import ALL_FEATURES, FeatureSet
 from crashlens.features.target_rates import OrderedRates
-from crashlens.models import boosting_passes, passes
+from crashlens.models import boosting_passes, forest, forest_levels, passes
 from crashlens.models.base import scores
 from crashlens.models.binning import bin_matrix, to_bins
 from crashlens.models.boosting import BoostedTreesClassifier, CategoricalBoostingClassifier
@@ -328,3 +328,26 @@ def test_tracing_the_loss_adds_no_pass_between_trees(designs, boosting_jobs):
     assert len(model.losses) == 5
     # The first loss and root, then per tree its split, and its loss with the next root.
     assert len(boosting_jobs) == 2 + 4 * 2
+
+
+def test_a_forest_grows_in_bounded_waves_to_the_same_trees(designs, monkeypatch):
+    classifier = ForestClassifier(designs=designs, n_trees=5, max_depth=2)
+    at_once, n_held = rows_of(classifier.fit(designs.rows).trees), []
+
+    def watched_cached(items):
+        walked = passes.cached(items).flatMap(lambda item: getattr(item[1], "walks", ()))
+        n_held.append(len(set(walked.collect())))
+        return items
+
+    monkeypatch.setattr(forest_levels, "cached", watched_cached)
+    monkeypatch.setattr(forest_levels, "WALKED_PER_TASK", designs.profile.n_rows // 4)
+    assert rows_of(classifier.fit(designs.rows).trees) == at_once
+    assert 1 <= max(n_held) <= 2
+
+
+def test_finishing_small_nodes_from_their_rows_gives_the_same_trees(designs, monkeypatch):
+    classifier = ForestClassifier(designs=designs, n_trees=3, max_depth=14, block_rows=700)
+    monkeypatch.setattr(forest_levels, "CACHE_SIZED_ROWS", 50)
+    finished = rows_of(classifier.fit(designs.rows).trees)
+    monkeypatch.setattr(forest, "SMALL_NODE_SHARE", 0)
+    assert rows_of(classifier.fit(designs.rows).trees) == finished
