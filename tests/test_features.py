@@ -118,3 +118,11 @@ def test_stages_save_and_load_inside_a_stock_pipeline(spark, tiny_dir, tmp_path)
     new = table(spark, tiny_dir, "new_accidents")
     loaded = load_model(spark, str(tmp_path))
     assert_same_rows(*(scores(model.transform(new), "row_id") for model in (loaded, fitted)))
+
+
+def test_codes_beside_a_narrow_range_are_unseen(spark):
+    known = local_table(spark, [(0, 0), (127, 1), (None, 0)], "code bigint, label int")
+    positions = {0: 0, 127: 1, None: 2, -1: -1, 5: -1, 128: -1, 2**32: -1, -(2**63): -1}
+    asked = local_table(spark, list(positions.items()), "code bigint, position int")
+    found = rows_of(Vocabulary.fit(known, ["code"]).ordinal(asked))
+    assert sorted(found) == sorted((position, position) for position in positions.values())

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import json
+import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -190,3 +192,22 @@ def test_both_ways_of_scoring_treat_repeated_and_null_keys_alike(spark, tiny_dir
         for most in (32, 0)
     )
     assert_same_rows(by_join, in_place)
+
+
+def test_bundled_columns_give_the_sums_of_the_full_design():
+    sizes, generator = {"a": 3, "b": 1, "c": 7, "d": 300, "e": 2}, np.random.default_rng(0)
+    layout = linear_passes.Layout.of(sizes, 1)
+    slots = np.array([generator.integers(at.start, at.stop, 90) for at in layout.codes.values()]).T
+    numbers, label = generator.normal(size=(90, 1)), generator.integers(0, 2, 90)
+    rows = pa.record_batch({"label": label, "slots": slots.tolist(), "numbers": numbers.tolist()})
+    (block,) = (pickle.loads(batch["block"][0].as_py()) for batch in layout.pack(iter([rows])))
+    assert len(block.slots) == 2
+
+    design = np.eye(layout.width)[slots].sum(axis=1)
+    design[:, -2], design[:, -1] = numbers[:, 0], 1
+    weights, point = np.array([1.0, 3.0]), generator.normal(size=layout.width)
+    gram = layout.gram(layout.products(block, weights))
+    np.testing.assert_allclose(gram.dense, design.T * weights[label] @ design, atol=1e-10)
+    _, (gradient,) = layout.objectives(block, [(linear_passes.log_loss, weights, point)])
+    residual = weights[label] * (1 / (1 + np.exp(-design @ point)) - label)
+    np.testing.assert_allclose(gradient, residual @ design, atol=1e-10)
