@@ -10,6 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 
 from crashlens.accidents import ALL_FEATURES, FEATURE_GROUPS, FIRST_GUESS_FEATURES, FeatureSet
+from crashlens.features import vocabulary
 from crashlens.features.stages import ClassWeights, LinearFeatures
 from crashlens.jobs.tuning import tune
 from crashlens.models import linear_passes
@@ -211,3 +212,16 @@ def test_bundled_columns_give_the_sums_of_the_full_design():
     _, (gradient,) = layout.objectives(block, [(linear_passes.log_loss, weights, point)])
     residual = weights[label] * (1 / (1 + np.exp(-design @ point)) - label)
     np.testing.assert_allclose(gradient, residual @ design, atol=1e-10)
+
+
+def test_tuning_counts_the_categories_in_one_pass(spark, tiny_dir, tmp_path, monkeypatch):
+    count_categories, counted = vocabulary.count_categories, []
+
+    def watched_count(rows, *columns, **options):
+        counted.append(rows)
+        return count_categories(rows, *columns, **options)
+
+    monkeypatch.setattr(vocabulary, "count_categories", watched_count)
+    rows, classifier = training_rows(spark, tiny_dir), LogisticClassifier(FEW_FEATURES)
+    assert tune(classifier, [{"c": 1.0}], rows, rows, str(tmp_path / "model"), 2).first().is_best
+    assert len(counted) == 1
